@@ -1,0 +1,250 @@
+"""Judge write requests against a catalog.
+
+A request's ``outcome`` is the first that applies of 'invalid', 'not_found', 'wrong_parent' and
+'duplicate', or else 'ok'. Requests are judged by their ids and names alone; their texts and cast
+lists rejoin them at the end, and so are shuffled only once.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelframe.catalog import Catalog, IdMarks
+from reelframe.functions.dates import parse_iso_date
+from reelframe.operators.requests import (
+    ALL_TYPES,
+    CREATES,
+    DELETES,
+    IS_INVALID,
+    REQUEST_KINDS,
+    distinct_requests,
+    is_type,
+    types_using,
+)
+from reelframe.plans.joins import lookup, prune
+from reelframe.plans.numbering import number_within
+from reelframe.plans.staging import freeze_measured, stage_measured
+from reelframe.schemas import ID_COLUMNS, TABLES
+from reelframe.sources.tables import conform
+
+# The tables that requests address, with their id columns.
+_TARGETS = {kind.table: ID_COLUMNS[kind.table] for kind in REQUEST_KINDS.values()}
+
+# New ids skip past the unknown ids in requests, but garbage this large must not use them all up.
+_ID_CEILING = 1 << 62
+
+
+def _by_type(value_of: Callable[[str], str | None]) -> str:
+    """SQL that picks an expression by request type; null for types that have none."""
+    cases = (f"WHEN '{name}' THEN {value_of(name)}" for name in ALL_TYPES if value_of(name))
+    return f"CASE request_type {' '.join(cases)} END"
+
+
+def addresses(id_column: str) -> str:
+    """SQL for whether the request needs the stored row with that id: its target or its parent."""
+    return is_type(name for name, kind in REQUEST_KINDS.items() if id_column in kind.required)
+
+
+_TABLE_NAME = _by_type(lambda name: f"'{REQUEST_KINDS[name].table}'")
+_TARGET_ID = _by_type(lambda name: None if name in CREATES else _TARGETS[REQUEST_KINDS[name].table])
+_CREATE_COUNTS = {
+    REQUEST_KINDS[name].table: f"count_if(request_type = '{name}')" for name in CREATES
+}
+
+
+def _title_key(title: str) -> str:
+    return f"'title/' || {title}"
+
+
+def _song_key(movie_id: str, song_name: str) -> str:
+    """Null for a song without a movie, which therefore never clashes."""
+    return f"string({movie_id}) || '/' || {song_name}"
+
+
+def _address(catalog: Catalog, requests: DataFrame, types: Sequence[str]) -> DataFrame:
+    """One narrow row per request, with what the stored catalog knows of the rows it names.
+
+    ``problem`` is its outcome so far, and ``name_key`` the unique name that it asks for, if any.
+    """
+    outline = distinct_requests(
+        requests.selectExpr(
+            "seq",
+            "request_type",
+            *_TARGETS.values(),
+            f"{IS_INVALID} AS invalid",
+            *(
+                f"if({is_type(types_using(name))}, {name}, NULL) AS {name}"
+                for name in ("movie_name", "song_name")
+            ),
+        )
+    )
+    stored = {
+        "movies": "struct(movie_name) AS movie",
+        "songs": "struct(movie_id, song_name) AS song",
+        "commentaries": "struct(movie_id, song_id) AS commentary",
+    }
+    addressed = outline
+    for table, key in _TARGETS.items():
+        rows = catalog.table(table).selectExpr(key, stored[table])
+        needed = set(types) & set(types_using(key))
+        addressed = lookup(addressed, prune(rows, outline, key) if needed else rows.limit(0), key, "left")
+    song_owner = "if(request_type = 'create_song', movie_id, song.movie_id)"
+    return addressed.selectExpr(
+        "*",
+        f"{_TABLE_NAME} AS table_name",
+        f"{_TARGET_ID} AS target_id",
+        f"coalesce({_title_key('movie_name')}, {_song_key(song_owner, 'song_name')}) AS name_key",
+        f"""CASE WHEN invalid THEN 'invalid'
+                 WHEN {addresses("movie_id")} AND movie IS NULL
+                   OR {addresses("song_id")} AND song IS NULL
+                   OR {addresses("commentary_id")} AND commentary IS NULL THEN 'not_found'
+                 WHEN request_type = 'create_commentary' AND song_id IS NOT NULL
+                  AND NOT song.movie_id <=> movie_id THEN 'wrong_parent'
+            END AS problem""",
+    )
+
+
+def stored_names(catalog: Catalog, requests: DataFrame) -> DataFrame:
+    """``table_name``, ``target_id`` and ``name_key`` of stored rows that requests may clash with."""
+    titles = prune(catalog.movies, requests, "movie_name").selectExpr(
+        "'movies' AS table_name", "movie_id AS target_id", f"{_title_key('movie_name')} AS name_key"
+    )
+    songs = prune(catalog.songs, requests, "song_name").selectExpr(
+        "'songs' AS table_name",
+        "song_id AS target_id",
+        f"{_song_key('movie_id', 'song_name')} AS name_key",
+    )
+    return titles.unionByName(songs).where("name_key IS NOT NULL")
+
+
+def settle_at_once(catalog: Catalog, addressed: DataFrame, names: DataFrame) -> DataFrame:
+    """Outcomes when every request sees the catalog as it was before the batch.
+
+    A stored name stays taken even if its row is being renamed. The lowest ``seq`` wins a free name
+    for its row, and the lowest ``seq`` is the one that deletes a row.
+    """
+    keeps_name = """request_type = 'patch_movie' AND movie_name = movie.movie_name
+                    OR request_type = 'patch_song' AND song_name = song.song_name"""
+    rivals = addressed.selectExpr(
+        "seq",
+        "problem",
+        f"{is_type(DELETES)} AS deletes",
+        f"if({is_type(DELETES)}, NULL, target_id) AS renamed_id",
+        f"""CASE WHEN problem IS NOT NULL OR {keeps_name} THEN NULL
+                 WHEN {is_type(DELETES)} THEN request_type || '/' || target_id
+                 ELSE name_key
+            END AS prize""",
+    )
+    holders = names.selectExpr("name_key AS prize", "true AS taken")
+    winners = (
+        rivals.where("prize IS NOT NULL")
+        .unionByName(holders, allowMissingColumns=True)
+        .groupBy("prize")
+        .agg(
+            F.expr("min(seq) AS first_seq"),
+            F.expr("min_by(renamed_id, seq) AS first_renamed_id"),
+            F.expr("any(taken) AS taken"),
+        )
+        .where("taken IS NULL")
+    )
+    return lookup(rivals, winners, "prize", "left").selectExpr(
+        "seq",
+        """CASE WHEN problem IS NOT NULL THEN problem
+                WHEN prize IS NULL OR seq = first_seq OR renamed_id = first_renamed_id THEN 'ok'
+                WHEN deletes THEN 'not_found'
+                ELSE 'duplicate'
+           END AS outcome""",
+    )
+
+
+def _draw_ids(
+    outline: DataFrame, measured: dict[str, Any], marks: IdMarks
+) -> tuple[DataFrame, dict[str, int]]:
+    creates = outline.where(is_type(CREATES)).select("seq", "table_name")
+    total = sum(measured[table] for table in _CREATE_COUNTS)
+    ranked = number_within(creates, "table_name", ["seq"], row_count=total)
+    mark = " ".join(f"WHEN '{table}' THEN {marks[table]}L" for table in _CREATE_COUNTS)
+    ids = ranked.selectExpr("seq", "table_name", f"CASE table_name {mark} END + position AS new_id")
+    return ids, {**marks, **{table: marks[table] + measured[table] for table in _CREATE_COUNTS}}
+
+
+def assign_ids(requests: DataFrame, marks: IdMarks) -> tuple[DataFrame, dict[str, int]]:
+    """Give every create, in ``seq`` order, its table's next id. Also returns the new marks.
+
+    As with a database sequence, a create that is then rejected leaves a gap.
+    """
+    creates = distinct_requests(requests.select("seq", "request_type"), CREATES)
+    outline, measured = freeze_measured(
+        creates.withColumn("table_name", F.expr(_TABLE_NAME)), **_CREATE_COUNTS
+    )
+    return _draw_ids(outline, measured, marks)
+
+
+@dataclass(frozen=True)
+class Verdicts:
+    """Judged requests.
+
+    Attributes:
+        requests: one row per ``seq`` with its ``outcome`` and a parsed ``release_date``. If it is
+            accepted, ``table_name`` and ``row_id`` name the row that it creates or addresses.
+        id_marks: the catalog's id marks once the creates have drawn theirs.
+        accepted_types: the request types of which any was accepted.
+        last_seq: the highest ``seq``, or None if there were no requests.
+    """
+
+    requests: DataFrame
+    id_marks: IdMarks
+    accepted_types: frozenset[str]
+    last_seq: int | None
+
+    def accepted(self, *types: str) -> DataFrame:
+        return self.requests.where(f"outcome = 'ok' AND {is_type(types)}")
+
+    def rejected(self) -> DataFrame:
+        return self.requests.where("outcome <> 'ok'").selectExpr(
+            "seq", "request_type", "outcome AS reason"
+        )
+
+
+Settle = Callable[[Catalog, DataFrame, DataFrame], DataFrame]
+
+
+def judge(
+    catalog: Catalog,
+    requests: DataFrame,
+    types: Sequence[str] | None = None,
+    settle: Settle = settle_at_once,
+) -> Verdicts:
+    """Judge all requests, or those of some ``types``. Columns that they lack count as null."""
+    requests = conform(requests, TABLES["change_requests"])
+    if types is not None:
+        requests = requests.where(is_type(types))
+    addressed, measured = freeze_measured(
+        _address(catalog, requests, ALL_TYPES if types is None else types),
+        last_seq="max(seq)",
+        named_tables="collect_set(if(name_key IS NULL, NULL, table_name))",
+        **_CREATE_COUNTS,
+        **{key: f"max(if({key} < {_ID_CEILING}, {key}, NULL))" for key in _TARGETS.values()},
+    )
+    marks = {
+        table: max(mark, measured.get(ID_COLUMNS[table]) or 0)
+        for table, mark in catalog.id_marks.items()
+    }
+    new_ids, marks = _draw_ids(addressed, measured, marks)
+    names = stored_names(catalog, requests).where(F.col("table_name").isin(measured["named_tables"]))
+    judged = (
+        distinct_requests(requests)
+        .withColumn("release_date", F.expr(parse_iso_date("release_date")))
+        .join(settle(catalog, addressed, names), "seq")
+        .join(new_ids.drop("table_name"), "seq", "left")
+        .selectExpr(
+            "* EXCEPT (new_id)",
+            f"{_TABLE_NAME} AS table_name",
+            f"if(outcome = 'ok', coalesce(new_id, {_TARGET_ID}), NULL) AS row_id",
+        )
+    )
+    judged, found = stage_measured(judged, types="collect_set(if(outcome = 'ok', request_type, NULL))")
+    return Verdicts(judged, marks, frozenset(found["types"]), measured["last_seq"])

@@ -1,0 +1,79 @@
+"""Running maxima along each key's timeline, with hot keys cut into slices of time."""
+
+from collections.abc import Sequence
+from math import isqrt
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelframe.plans.merging import union_all
+from reelframe.plans.numbering import HOT_GROUP_ROWS, number_rows
+from reelframe.plans.staging import freeze_measured
+
+_SLICE = "_slice"
+
+
+def timeline(
+    events: DataFrame, keys: Sequence[str], order: Sequence[str], hot_group_rows: int = HOT_GROUP_ROWS
+) -> DataFrame:
+    """Freeze events for ``with_neighbours``, slicing time if any of the key columns has a hot value.
+
+    ``order`` starts with the time and must be total.
+    """
+    events, measured = freeze_measured(events)
+    if measured["rows"] <= hot_group_rows:
+        return events
+    sizes = union_all([events.groupBy(key).count().select("count") for key in keys])
+    if sizes.where(f"count > {hot_group_rows}").isEmpty():
+        return events
+    slice_rows = max(hot_group_rows, isqrt(measured["rows"]))
+    return number_rows(events, order, _SLICE).withColumn(_SLICE, F.expr(f"{_SLICE} DIV {slice_rows}"))
+
+
+def with_neighbours(
+    events: DataFrame,
+    key: str,
+    time: str,
+    earlier_max: dict[str, str] | None = None,
+    later_min: dict[str, str] | None = None,
+) -> DataFrame:
+    """Add named SQL values' maximum over the key's earlier events, or minimum over its later ones.
+
+    On a sliced timeline, each window covers one slice, and the other slices come in as one
+    pre-aggregated row each.
+    """
+    measures = [
+        *((name, value, "max", "greatest", "ASC") for name, value in (earlier_max or {}).items()),
+        *((name, value, "min", "least", "DESC") for name, value in (later_min or {}).items()),
+    ]
+
+    def running(pick: str, value: str, partition: str, order: str) -> str:
+        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"{pick}({value}) OVER (PARTITION BY {partition} ORDER BY {order} {frame})"
+
+    if _SLICE not in events.columns:
+        return events.selectExpr(
+            "*",
+            *(
+                f"{running(pick, value, key, f'{time} {way}')} AS {name}"
+                for name, value, pick, _, way in measures
+            ),
+        )
+    slices = events.groupBy(key, _SLICE).agg(
+        *(F.expr(f"{pick}({value}) AS {name}") for name, value, pick, _, _ in measures)
+    )
+    other_slices = slices.selectExpr(
+        key,
+        _SLICE,
+        *(
+            f"{running(pick, name, key, f'{_SLICE} {way}')} AS _other_{name}"
+            for name, _, pick, _, way in measures
+        ),
+    )
+    return events.join(other_slices, [key, _SLICE]).selectExpr(
+        *events.columns,
+        *(
+            f"{merge}(_other_{name}, {running(pick, value, f'{key}, {_SLICE}', f'{time} {way}')}) AS {name}"
+            for name, value, pick, merge, way in measures
+        ),
+    )
