@@ -32,6 +32,9 @@ Source = str | DataFrame
 LOADED_FILES = "loaded_files"
 REJECTED_FILES = "rejected_files"
 
+# How many commits a resumable load is cut into unless the caller says otherwise.
+COMMITS = 10
+
 # What a refresh empties: movies and everything that hangs on them. Actors stay.
 _MOVIE_TABLES = ("movies", "movie_cast", "songs", "commentaries", LOADED_FILES, REJECTED_FILES)
 
@@ -159,7 +162,7 @@ def resume_load(
     source: Source,
     location: str,
     depth: int,
-    commits: int = 10,
+    commits: int = COMMITS,
     options: LoadOptions | None = None,
 ) -> list[LoadResult]:
     """A tree load that may be stopped and started again, and loads every file exactly once.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelframe.functions.text import terms
 from reelframe.plans.parallel import side_by_side, spread
 from reelframe.schemas import LABELS
+from reelframe.sources.tables import literal_path
 
 SUGGESTION_COLUMNS = {"language": "suggested_language", "commentary_type": "suggested_type"}
 
@@ -71,7 +72,7 @@ class LabelModel:
 
     @classmethod
     def load(cls, location: str) -> "LabelModel":
-        return cls(PipelineModel.load(location))
+        return cls(PipelineModel.load(literal_path(location)))
 
     def save(self, location: str) -> None:
         self.pipeline.save(location)

@@ -264,7 +264,10 @@ def answer_lookup_requests(catalog: Catalog, requests: DataFrame) -> DataFrame:
         f"CASE route {key_column} END AS key_column",
         f"CASE route {key} END AS key",
         *(
-            f"coalesce({label}, if({wants_text}, '{DEFAULT_LABELS[label]}', '')) AS {name}"
+            f"""CASE WHEN {wants_text} THEN coalesce({label}, '{DEFAULT_LABELS[label]}')
+                     WHEN endswith(route, '_commentaries') THEN coalesce({label}, '')
+                     ELSE ''
+                END AS {name}"""
             for label, name in zip(LABELS, _FILTERS, strict=True)
         ),
     )

@@ -7,11 +7,30 @@ builds its result from what it wrote.
 ``sql/`` states many of the same results in plain DuckDB SQL, which the tests compare them with.
 """
 
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame
+
 _SQL = files(__name__) / "sql"
 
 
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every function of this package that turns ``(spark, data_dir)`` into a DataFrame, by name."""
+    found = {}
+    for module in pkgutil.iter_modules(__path__, f"{__name__}."):
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+            signature = inspect.signature(function)
+            is_public = function.__module__ == module.name and not name.startswith("_")
+            takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
+            if is_public and takes_folder and signature.return_annotation is DataFrame:
+                found[name] = function
+    return found
+
+
 def sql_definitions() -> dict[str, str]:
     """The SQL statement of every query that has one, by the query's name."""
     statements = (entry for entry in _SQL.iterdir() if entry.name.endswith(".sql"))
