@@ -103,10 +103,14 @@ class Catalog:
     def _measured_ids(self) -> Row:
         def id_columns(table: str) -> DataFrame:
             present = CATALOG_TABLES[table].names
-            ids = (key if key in present else f"bigint(NULL) AS {key}" for key in ID_COLUMNS.values())
+            ids = (
+                key if key in present else f"bigint(NULL) AS {key}" for key in ID_COLUMNS.values()
+            )
             return self.table(table).selectExpr(f"'{table}' AS source", *ids)
 
-        anywhere = ", ".join(f"greatest(max({key}), 0) AS {table}" for table, key in ID_COLUMNS.items())
+        anywhere = ", ".join(
+            f"greatest(max({key}), 0) AS {table}" for table, key in ID_COLUMNS.items()
+        )
         own = ", ".join(
             f"coalesce(max({key}) FILTER (WHERE source = '{table}'), 0) AS {table}"
             for table, key in ID_COLUMNS.items()

@@ -23,6 +23,8 @@ def lowered_contains(lowered: Column, term: str) -> Column:
     Plain substring tests on the term's literal runs come first, so the regular expression behind
     a wildcard only sees text that is likely to match.
     """
+    if not set(term) & set("%_\\"):
+        return lowered.contains(term.lower())
     pattern = f"%{term.lower()}%"
     matches = lowered.like(re.sub(_LIKE_ESCAPE, r"\1", pattern))
     for run in reversed(re.findall(_LITERAL_RUN, pattern)):

@@ -1,7 +1,7 @@
 """Apply write requests to a stored catalog.
 
 Each run is one commit of the changed tables together with two logs: ``rejected_requests``, with
-the reason for each, and ``affected_rows``, with the row that each accepted request wrote or removed.
+the reason for each, and ``affected_rows``, with the row that each accepted request reached.
 """
 
 from collections.abc import Sequence
@@ -33,7 +33,11 @@ class ChangeResult:
 
 
 def _commit(
-    snapshot: Snapshot, catalog: Catalog, verdicts: Verdicts, batch_time: datetime | None, **properties
+    snapshot: Snapshot,
+    catalog: Catalog,
+    verdicts: Verdicts,
+    batch_time: datetime | None,
+    **properties,
 ) -> ChangeResult:
     if verdicts.last_seq is None:
         return ChangeResult(catalog, catalog, snapshot, verdicts)

@@ -22,7 +22,9 @@ def remove_repeated_commentaries(spark: SparkSession, location: str) -> Snapshot
     catalog = Catalog.from_snapshot(snapshot)
     with scratch_scope():
         kept = stage(first_commentaries(catalog.commentaries))
-        repeats = stage(catalog.commentaries.select("commentary_id").join(kept, "commentary_id", "anti"))
+        repeats = stage(
+            catalog.commentaries.select("commentary_id").join(kept, "commentary_id", "anti")
+        )
         changes = {
             "commentaries": TableChange(deletes=[repeats]),
             DEDUPED_COMMENTARIES: TableChange(inserts=kept.where("removed > 0"), truncate=True),

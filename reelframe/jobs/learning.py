@@ -7,13 +7,14 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelframe.catalog import Catalog
 from reelframe.operators.cast_suggestions import share_found, suggest_cast
 from reelframe.operators.credit_graph import stored_links
-from reelframe.operators.label_suggestions import LabelModel, accuracies
+from reelframe.operators.label_suggestions import SUGGESTION_COLUMNS, LabelModel, accuracies
 from reelframe.operators.themes import THEMES, discover_themes
-from reelframe.plans.parallel import side_by_side
+from reelframe.plans.parallel import together
 from reelframe.plans.staging import freeze
 from reelframe.sources.snapshots import Snapshot
 
@@ -34,11 +35,15 @@ def learn_labels(commentaries: DataFrame, location: str) -> Snapshot:
     spark = commentaries.sparkSession
     snapshot = Snapshot.open(spark, location)
     texts = commentaries.select("commentary_id", "language", "commentary_type", "commentary_text")
-    model = LabelModel.train(texts.where(f"NOT {HELD_OUT_COMMENTARIES}"))
+    training = texts.where(f"NOT {HELD_OUT_COMMENTARIES}")
+    if training.isEmpty():
+        unknown = dict.fromkeys(SUGGESTION_COLUMNS.values(), F.expr("string(NULL)"))
+        unlabelled = texts.drop("commentary_text").withColumns(unknown)
+        return snapshot.replace_tables({LABEL_SUGGESTIONS: unlabelled})
+    model = LabelModel.train(training)
     saved_at = f"{snapshot.location}/models/labels-{uuid.uuid4().hex}"
     held_out = model.suggest(texts.where(HELD_OUT_COMMENTARIES)).drop("commentary_text")
-    steps = (lambda: freeze(held_out), lambda: model.save(saved_at))
-    suggestions, _ = side_by_side(spark, lambda step: step(), steps)
+    suggestions, _ = together(spark, lambda: freeze(held_out), lambda: model.save(saved_at))
     accuracy = accuracies(suggestions)
     log.info("held-out label accuracy: %s", accuracy)
     return snapshot.replace_tables(

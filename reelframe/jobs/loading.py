@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from reelframe.catalog import Catalog, commit_catalog
 from reelframe.functions.paths import DEPTHS, at_depth, folder_count, in_base_folder, path_order
-from reelframe.operators.loading import Load, LoadOptions, prepare_files
+from reelframe.operators.loading import Load, LoadOptions, stage_files
 from reelframe.operators.summaries import movie_overview, table_counts
 from reelframe.plans.joins import prune
 from reelframe.plans.merging import TableChange
 from reelframe.plans.numbering import number_after
-from reelframe.plans.staging import scratch_scope, stage_measured
+from reelframe.plans.staging import scratch_scope
 from reelframe.schemas import BIGINT, STRING, struct_of
 from reelframe.sources.folders import scan_folder
 from reelframe.sources.movie_files import accepted, quarantined
@@ -92,18 +92,22 @@ def unseen_files(snapshot: Snapshot, files: DataFrame) -> DataFrame:
     return files
 
 
-def load_files(snapshot: Snapshot, files: DataFrame, options: LoadOptions | None = None) -> LoadResult:
+def load_files(
+    snapshot: Snapshot, files: DataFrame, options: LoadOptions | None = None
+) -> LoadResult:
     """Load all ``.yaml`` files among ``files``, in path order, as one commit after ``snapshot``."""
     options = options or LoadOptions()
     with scratch_scope():
-        prepared, measured = stage_measured(prepare_files(files, options))
-        load = Load(Catalog.from_snapshot(snapshot), accepted(prepared), [path_order()], options)
+        catalog = Catalog.from_snapshot(snapshot)
+        prepared, measured = stage_files(catalog, files, options)
+        load = Load(catalog, accepted(prepared), [path_order()], options)
         after = commit_catalog(snapshot, load.changes() | file_logs(load, prepared), load.id_marks)
     return LoadResult(after, measured["rows"], load.files_loaded, load.new_movies)
 
 
 def _reported(result: LoadResult) -> LoadResult:
-    log.info("committed %s version %d: %s", result.snapshot.location, result.snapshot.version, result.report)
+    if log.isEnabledFor(logging.INFO):
+        log.info("loaded into %s: %s", result.snapshot.location, result.report)
     return result
 
 
@@ -121,7 +125,11 @@ def _tree_files(spark: SparkSession, source: Source, depth: int) -> DataFrame:
 
 
 def load_tree(
-    spark: SparkSession, source: Source, location: str, depth: int, options: LoadOptions | None = None
+    spark: SparkSession,
+    source: Source,
+    location: str,
+    depth: int,
+    options: LoadOptions | None = None,
 ) -> LoadResult:
     """Load a tree whose base is one movie (depth 0), one year (1) or the root of all years (2)."""
     files = _tree_files(spark, source, depth)
@@ -204,17 +212,20 @@ def rebuild_catalog(
     files = files_of(spark, source, max(depths) + 1).withColumn("folders", folder_count())
     snapshot, results = Snapshot.open(spark, location), {}
     with scratch_scope():
-        everything, found = stage_measured(
-            prepare_files(files.where(f"folders BETWEEN {min(depths)} AND {max(depths) + 1}"), options),
+        catalog = Catalog.from_snapshot(snapshot)
+        everything, found = stage_files(
+            catalog,
+            files.where(f"folders BETWEEN {min(depths)} AND {max(depths) + 1}"),
+            options,
             **{f"at_{depth}": f"count_if(folders - {depth} IN (0, 1))" for depth in depths},
         )
         for depth, selected in selections.items():
-            stored = Catalog.from_snapshot(snapshot)
-            emptied = stored.after(_truncating(snapshot, {}), stored.id_marks)
+            emptied = catalog.after(_truncating(snapshot, {}), catalog.id_marks)
             prepared = everything.where(selected)
             load = Load(emptied, accepted(prepared), [path_order()], options)
             changes = _truncating(snapshot, load.changes() | file_logs(load, prepared))
             snapshot = commit_catalog(snapshot, changes, load.id_marks)
             totals = (found[f"at_{depth}"], load.files_loaded, load.new_movies)
             results[depth] = LoadResult(snapshot, *totals)
+            catalog = results[depth].catalog
     return results

@@ -26,7 +26,7 @@ _FULL_VOTE = 1_000
 
 
 def _elect(ballots: DataFrame, node: str) -> DataFrame:
-    """Each node's circle with the most votes; a hash breaks ties so that no id range is favoured."""
+    """Each node's circle with the most votes. A hash breaks ties, so no ids are favoured."""
     tallies = ballots.groupBy(node, "degree", "circle").agg(F.expr("sum(vote) AS votes"))
     winners = tallies.groupBy(node, "degree").agg(
         F.expr("max(struct(votes, xxhash64(circle), circle)) AS winner")
@@ -38,7 +38,9 @@ def actor_circles(graph: CreditGraph, steps: int = PROPAGATION_STEPS) -> DataFra
     """``cast_id``, ``degree`` and ``circle``. A movie's vote grows with the unity of its cast."""
     actors = graph.actors.withColumn("circle", F.col("cast_id"))
     for _ in range(steps):
-        movies = _elect(graph.step(actors.withColumn("vote", F.lit(_FULL_VOTE)), "cast_id"), "movie_id")
+        movies = _elect(
+            graph.step(actors.withColumn("vote", F.lit(_FULL_VOTE)), "cast_id"), "movie_id"
+        )
         voting = movies.selectExpr("* EXCEPT (votes)", "greatest(votes DIV degree, 1) AS vote")
         actors = freeze(_elect(graph.step(voting, "movie_id"), "cast_id").drop("votes"))
     return actors
@@ -64,9 +66,12 @@ def suggest_cast(links: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
     known = graph.links.select("movie_id", "cast_id")
     seats = lookup(known, members, "cast_id").groupBy("movie_id", *circle).count()
     # The movie's own actors may lead the circle, so read that many ranks more, a chunk per task.
-    chunks = seats.selectExpr("*", f"explode(sequence(1, count + {count}, {HOT_GROUP_ROWS})) AS start")
+    chunks = seats.selectExpr(
+        "*", f"explode(sequence(1, count + {count}, {HOT_GROUP_ROWS})) AS start"
+    )
     wanted = chunks.repartition("movie_id", "circle", "start").selectExpr(
-        "*", f"explode(sequence(start, least(start + {HOT_GROUP_ROWS - 1}, count + {count}))) AS rank"
+        "*",
+        f"explode(sequence(start, least(start + {HOT_GROUP_ROWS - 1}, count + {count}))) AS rank",
     )
     scored = (
         lookup(wanted, members, [*circle, "rank"])
@@ -75,7 +80,9 @@ def suggest_cast(links: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
         .join(known, ["movie_id", "cast_id"], "anti")
     )
     best_first = Window.partitionBy("movie_id").orderBy(F.desc("score"), "cast_id")
-    top = scored.withColumn("position", F.row_number().over(best_first)).where(f"position <= {count}")
+    top = scored.withColumn("position", F.row_number().over(best_first)).where(
+        f"position <= {count}"
+    )
     return top.select("movie_id", "position", "cast_id", "score")
 
 

@@ -17,7 +17,7 @@ from reelframe.operators.verdicts import Verdicts
 from reelframe.plans.joins import lookup, prune
 from reelframe.plans.merging import TableChange, last_per_key, last_values, union_all, without_keys
 from reelframe.plans.numbering import number_after
-from reelframe.plans.staging import freeze, stage
+from reelframe.plans.staging import stage
 from reelframe.schemas import (
     BIGINT,
     CATALOG_TABLES,
@@ -82,16 +82,30 @@ def _cast_effects(catalog: Catalog, verdicts: Verdicts) -> Effects:
         .selectExpr("row_id AS movie_id", "seq", "array_distinct(cast_names) AS cast_names")
     )
     mentions = lists.selectExpr("seq", "explode(cast_names) AS cast_name")
-    names = freeze(with_stored_actor(catalog, mentions.groupBy("cast_name").agg(F.expr("min(seq) AS seq"))))
+    names = with_stored_actor(catalog, mentions.groupBy("cast_name").agg(F.expr("min(seq) AS seq")))
     unseen, last_id = number_after(
-        names.where("cast_id IS NULL"), ["seq", "cast_name"], "cast_id", verdicts.id_marks["cast_members"]
+        names.where("cast_id IS NULL"),
+        ["seq", "cast_name"],
+        "cast_id",
+        verdicts.id_marks["cast_members"],
+    )
+    credits = last_per_key(lists, "movie_id", "seq").selectExpr(
+        "movie_id", "explode(cast_names) AS cast_name"
+    )
+    links = lookup(
+        with_stored_actor(catalog, credits),
+        unseen.selectExpr("cast_name", "cast_id AS drawn_id"),
+        "cast_name",
+        "left",
+    ).selectExpr("movie_id", "coalesce(cast_id, drawn_id) AS cast_id")
+    relisted = (
+        [lists.select("movie_id").distinct()] if "patch_movie" in verdicts.accepted_types else []
     )
-    actors = names.where("cast_id IS NOT NULL").unionByName(unseen).drop("seq")
-    last_lists = last_per_key(lists, "movie_id", "seq")
-    links = lookup(last_lists.selectExpr("movie_id", "explode(cast_names) AS cast_name"), actors, "cast_name")
-    relisted = [lists.select("movie_id").distinct()] if "patch_movie" in verdicts.accepted_types else []
     return Effects(
-        {"cast_members": TableChange(inserts=unseen), "movie_cast": TableChange(inserts=links, deletes=relisted)},
+        {
+            "cast_members": TableChange(inserts=unseen),
+            "movie_cast": TableChange(inserts=links, deletes=relisted),
+        },
         {**verdicts.id_marks, "cast_members": last_id},
     )
 
@@ -119,15 +133,19 @@ def effects(catalog: Catalog, verdicts: Verdicts, batch_time: datetime) -> Effec
     return Effects(changes, marks)
 
 
-def affected_rows(catalog: Catalog, verdicts: Verdicts, changes: dict[str, TableChange]) -> DataFrame:
-    """Per accepted request, as JSON, its row after the creates and patches but before any delete."""
+def affected_rows(
+    catalog: Catalog, verdicts: Verdicts, changes: dict[str, TableChange]
+) -> DataFrame:
+    """Per accepted request, as JSON, its row after creates and patches but before deletes."""
     parts = [empty_table(catalog.spark, _AFFECTED)]
     for table, (noun, _) in _ENTITIES.items():
         types = [name for name in sorted(verdicts.accepted_types) if name.endswith(noun)]
         if not types:
             continue
         key, change = ID_COLUMNS[table], changes[table]
-        requests = verdicts.accepted(*types).selectExpr("seq", "request_type", "table_name", "row_id")
+        requests = verdicts.accepted(*types).selectExpr(
+            "seq", "request_type", "table_name", "row_id"
+        )
         stored = prune(catalog.table(table), requests.selectExpr(f"row_id AS {key}"), key)
         rows = TableChange(patches=change.patches).apply(stored).drop("created_at")
         created = _accepted_rows(verdicts, "create", table)

@@ -12,6 +12,7 @@ from reelframe.plans.numbering import HOT_GROUP_ROWS
 from reelframe.plans.parallel import task_count
 from reelframe.plans.staging import freeze, freeze_measured, stage_measured
 
+MAX_BROADCAST_LINKS = 300_000
 LINKS_PER_TASK = 5_000_000
 
 DAMPING = 0.85
@@ -57,8 +58,10 @@ class CreditGraph:
                 other,
                 f"{degrees[other]} AS degree",
             )
-            if not is_small(edges):
-                laid_out = edges.repartition(tasks, node, "slice").sortWithinPartitions(node, "slice")
+            if self.link_count > MAX_BROADCAST_LINKS or not is_small(edges):
+                laid_out = edges.repartition(tasks, node, "slice").sortWithinPartitions(
+                    node, "slice"
+                )
                 edges = laid_out.persist()
             self._outgoing[node] = edges
 
@@ -85,7 +88,9 @@ class CreditGraph:
         copies = nodes.selectExpr(
             "* EXCEPT (degree)", f"explode(sequence(0, {self._last_slice('degree')})) AS slice"
         )
-        return self._outgoing[side].join(copies, [side, "slice"]).drop(side, "slice")
+        edges = self._outgoing[side]
+        joined = (edges.hint("merge") if edges.is_cached else edges).join(copies, [side, "slice"])
+        return joined.drop(side, "slice")
 
 
 def actor_rank(catalog: Catalog, iterations: int = RANK_ITERATIONS) -> DataFrame:

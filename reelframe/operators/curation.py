@@ -11,6 +11,7 @@ from reelframe.functions.text import digest
 from reelframe.plans.components import connected_components
 from reelframe.plans.joins import lookup
 from reelframe.plans.merging import TableChange, first_per_key
+from reelframe.plans.parallel import spread
 from reelframe.plans.staging import freeze, stage
 from reelframe.schemas import LABELS, STRING
 
@@ -52,7 +53,7 @@ def first_commentaries(commentaries: DataFrame) -> DataFrame:
 
 
 def translation_gaps(commentaries: DataFrame) -> DataFrame:
-    """Per original text, the target languages that are ``missing`` or were left ``untranslated``."""
+    """Per original text, the target languages that are ``missing`` or ``untranslated``."""
     relevant = commentaries.where(
         F.col("movie_id").isNotNull() & F.col("language").isin(ORIGINAL_LANGUAGE, *TARGET_LANGUAGES)
     )
@@ -62,7 +63,9 @@ def translation_gaps(commentaries: DataFrame) -> DataFrame:
         first_per_key(texts, _SLOT, "commentary_id")
         .groupBy(*subject)
         .agg(F.expr("collect_list(struct(language, commentary_id, digest)) AS texts"))
-        .selectExpr("*", f"explode(filter(texts, t -> t.language = '{ORIGINAL_LANGUAGE}')) AS original")
+        .selectExpr(
+            "*", f"explode(filter(texts, t -> t.language = '{ORIGINAL_LANGUAGE}')) AS original"
+        )
     )
     targets = f"array{TARGET_LANGUAGES}"
     copies = "filter(texts, t -> t.digest = original.digest)"
@@ -102,7 +105,9 @@ def merge_duplicate_movies(catalog: Catalog) -> MovieMerge:
     )
     movies = _surplus(releases, "movie_id", ["movie_name", "released"])
     homes = catalog.movies.select("movie_id").join(movies, "movie_id", "left")
-    songs = _surplus(_redirected(catalog.songs, homes, "inner"), "song_id", ["movie_id", "song_name"])
+    songs = _surplus(
+        _redirected(catalog.songs, homes, "inner"), "song_id", ["movie_id", "song_name"]
+    )
 
     moved_links = _redirected(catalog.movie_cast, movies, "inner").distinct()
     parents = catalog.commentaries.selectExpr(
@@ -142,18 +147,24 @@ def cast_name_groups(cast_members: DataFrame) -> DataFrame:
     one gap, made by cutting a character out or by opening the name up between two. The names on a
     stencil are all linked to its lowest id, so no pairs are ever compared.
     """
-    stencils = freeze(_normalized_names(cast_members)).selectExpr(
-        "*", "explode(sequence(0, 2 * length(name))) AS cut"
-    )
-    stencils = stencils.selectExpr(
-        "cast_id", "left(name, cut DIV 2) AS head", "substring(name, (cut + 1) DIV 2 + 1) AS tail"
+    names = freeze(_normalized_names(spread(cast_members, "cast_id")))
+    stencils = (
+        names.selectExpr("*", "explode(sequence(0, 2 * length(name))) AS cut")
+        .selectExpr(
+            "cast_id",
+            "left(name, cut DIV 2) AS head",
+            "substring(name, (cut + 1) DIV 2 + 1) AS tail",
+        )
     )
     shared = (
         stencils.groupBy("head", "tail")
         .agg(F.expr("min(cast_id) AS lowest"), F.expr("count(*) AS names"))
         .where("names > 1")
     )
-    edges = lookup(stencils, shared, ["head", "tail"]).selectExpr("lowest AS a", "cast_id AS b")
+    # Spark's size estimate misses that there are dozens of stencils per name, so no broadcast.
+    edges = lookup(stencils, shared.hint("merge"), ["head", "tail"]).selectExpr(
+        "lowest AS a", "cast_id AS b"
+    )
     members = connected_components(edges.distinct()).toDF("cast_id", "leader")
     groups = members.groupBy("leader").agg(
         F.expr("min(cast_id) AS group_id"), F.expr("count(*) AS group_size")

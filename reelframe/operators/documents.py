@@ -17,6 +17,11 @@ from reelframe.schemas import LABELS, MOVIE_FIELDS
 
 _FILE_SIZES = ("file_path", "bigint(length(file_bytes)) AS size_bytes")
 
+# SQL about an ``entry`` of a language ``block``: whether its key is one of the document's songs,
+# and whether it is nested while the block also has that key flat.
+_IS_LISTED = "array_contains(songs_order, entry.key)"
+_IS_SHADOWED = "(entry.nested AND exists(block.entries, e -> NOT e.nested AND e.key = entry.key))"
+
 
 def list_base_folder(files: DataFrame) -> DataFrame:
     """The files that a load of one flat folder selects, with their size and ``load_order``."""
@@ -109,13 +114,13 @@ def upsert_songs(catalog: Catalog, documents: DataFrame) -> DataFrame:
     listed = with_stored_movie(catalog, listed_songs(documents)).selectExpr(
         "movie_id", "song_name", "movie_name AS listed_title", "song_order AS listed_order"
     )
-    titled = lookup(catalog.songs, catalog.movies.select("movie_id", "movie_name"), "movie_id", "left")
-    # A full join cannot split a hot key, so rows without a movie get keys that spread them out.
-    both = titled.withColumn("owner", F.expr("coalesce(string(movie_id), 'song ' || song_id)")).join(
-        listed.withColumn("owner", F.expr("coalesce(string(movie_id), 'title ' || listed_title)")),
-        ["owner", "song_name"],
-        "full",
+    titled = lookup(
+        catalog.songs, catalog.movies.select("movie_id", "movie_name"), "movie_id", "left"
     )
+    # A full join cannot split a hot key, so rows without a movie get keys that spread them out.
+    stored = titled.selectExpr("*", "coalesce(string(movie_id), 'song ' || song_id) AS owner")
+    listed = listed.selectExpr("*", "coalesce(string(movie_id), 'title ' || listed_title) AS owner")
+    both = stored.join(listed, ["owner", "song_name"], "full")
     return both.selectExpr(
         "song_id AS stored_song_id",
         "coalesce(listed_title, movie_name) AS movie_name",
@@ -128,11 +133,6 @@ def upsert_songs(catalog: Catalog, documents: DataFrame) -> DataFrame:
     )
 
 
-def _is_shadowed(entry: str, entries: str) -> str:
-    """SQL for whether an entry is nested and its block also has its key flat."""
-    return f"({entry}.nested AND exists({entries}, other -> NOT other.nested AND other.key = {entry}.key))"
-
-
 def with_texts(documents: DataFrame, nested_songs: bool = True) -> DataFrame:
     """Replace the language blocks with ``texts``, the commentaries that a load stores, in order.
 
@@ -140,12 +140,12 @@ def with_texts(documents: DataFrame, nested_songs: bool = True) -> DataFrame:
     each listed song that it holds. A flat song text wins over a nested one, and with
     ``nested_songs=False`` only flat ones count.
     """
-    skipped = _is_shadowed("entry", "block.entries") if nested_songs else "entry.nested"
+    skipped = _IS_SHADOWED if nested_songs else "entry.nested"
     texts = f"""flatten(transform(commentaries, block -> concat(
         array(struct(block.language AS language, string(NULL) AS song_name,
                      false AS nested, block.entries[0].text AS commentary_text)),
         transform(
-            filter(block.entries, entry -> array_contains(songs_order, entry.key) AND NOT {skipped}),
+            filter(block.entries, entry -> {_IS_LISTED} AND NOT {skipped}),
             entry -> struct(block.language AS language, entry.key AS song_name,
                             entry.nested AS nested, entry.text AS commentary_text)))))"""
     return documents.withColumn("texts", F.expr(texts)).drop("commentaries")
@@ -174,14 +174,13 @@ def unloaded_texts(documents: DataFrame) -> DataFrame:
 
     ``likely_song`` is the listed song that an unlisted key equals but for case and outer spaces.
     """
-    blocks = documents.selectExpr("file_path", "songs_order", "inline(commentaries)")
-    listed = "array_contains(songs_order, entry.key)"
+    blocks = documents.selectExpr("file_path", "songs_order", "explode(commentaries) AS block")
     dropped = blocks.selectExpr(
         "file_path",
         "songs_order",
-        "language",
-        f"""explode(filter(entries, (entry, place) ->
-                place > 0 AND (NOT {listed} OR {_is_shadowed("entry", "entries")}))) AS entry""",
+        "block.language",
+        f"""explode(filter(block.entries, (entry, place) ->
+                place > 0 AND (NOT {_IS_LISTED} OR {_IS_SHADOWED}))) AS entry""",
     )
     lookalike = "filter(songs_order, song -> lower(trim(song)) = lower(trim(entry.key)))"
     return dropped.selectExpr(
@@ -189,8 +188,8 @@ def unloaded_texts(documents: DataFrame) -> DataFrame:
         "language",
         "entry.key AS entry_key",
         "entry.nested AS nested",
-        f"if({listed}, 'shadowed', 'unlisted') AS reason",
-        f"if({listed}, NULL, get({lookalike}, 0)) AS likely_song",
+        f"if({_IS_LISTED}, 'shadowed', 'unlisted') AS reason",
+        f"if({_IS_LISTED}, NULL, get({lookalike}, 0)) AS likely_song",
         "entry.text AS commentary_text",
     )
 
@@ -231,7 +230,9 @@ def metadata_conflicts(catalog: Catalog, documents: DataFrame) -> DataFrame:
     kept = (
         first_documents(described)
         .selectExpr("movie_name", f"{kept_values} AS from_file")
-        .join(stored.selectExpr("movie_name", f"{kept_values} AS from_catalog"), "movie_name", "left")
+        .join(
+            stored.selectExpr("movie_name", f"{kept_values} AS from_catalog"), "movie_name", "left"
+        )
         .selectExpr(
             "movie_name",
             "coalesce(from_catalog, from_file) AS kept",

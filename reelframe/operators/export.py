@@ -29,12 +29,13 @@ def _language_blocks(catalog: Catalog) -> DataFrame:
         "commentary_id",
     )
     song_text = "struct(song_name AS key, commentary_text AS text, true AS nested)"
+    song_texts = f"collect_list({song_text}) FILTER (WHERE song_name IS NOT NULL)"
     blocks = (
-        texts.repartition(task_count(catalog.spark), "movie_id")
+        texts.repartition(task_count(catalog.spark), "movie_id", "commentary_type")
         .groupBy("movie_id", *LABELS)
         .agg(
             F.expr("max(commentary_text) FILTER (WHERE song_name IS NULL) AS movie_text"),
-            F.expr(f"sort_array(collect_list({song_text}) FILTER (WHERE song_name IS NOT NULL)) AS song_texts"),
+            F.expr(f"sort_array({song_texts}) AS song_texts"),
         )
     )
     return (
@@ -47,16 +48,23 @@ def _language_blocks(catalog: Catalog) -> DataFrame:
 def movie_documents(catalog: Catalog) -> DataFrame:
     """One document per dated movie and commentary type, in the shape that decoding gives."""
     songs = catalog.songs.where("movie_id IS NOT NULL").groupBy("movie_id")
-    parts = (
-        _language_blocks(catalog)
-        .join(catalog.movies.where("release_date IS NOT NULL"), "movie_id")
+    headers = (
+        catalog.movies.where("release_date IS NOT NULL")
         .join(cast_names(catalog), "movie_id", "left")
         .join(songs.agg(F.expr(song_list("song_name"))), "movie_id", "left")
     )
+    # Headers are copied to each type, so the texts stay where they were grouped.
+    types = catalog.commentaries.where("song_id IS NULL").select("movie_id", "commentary_type")
+    parts = _language_blocks(catalog).join(
+        lookup(types.distinct(), headers, "movie_id"), types.columns
+    )
     # The loader would read a first key that names a song, or the nested mapping, as that too.
-    key_is_taken = f"movie_name = '{NESTED_SONGS_KEY}' OR array_contains(songs.song_name, movie_name)"
+    key_is_taken = (
+        f"movie_name = '{NESTED_SONGS_KEY}' OR array_contains(songs.song_name, movie_name)"
+    )
     spare_key = "'movie ' || sha2(to_json(coalesce(songs.song_name, array())), 224)"
-    movie_text = f"struct(if({key_is_taken}, {spare_key}, movie_name) AS key, block.movie_text AS text, false AS nested)"
+    first_key = f"if({key_is_taken}, {spare_key}, movie_name)"
+    movie_text = f"struct({first_key} AS key, block.movie_text AS text, false AS nested)"
     return parts.selectExpr(
         "movie_id",
         *MOVIE_FIELDS,

@@ -30,7 +30,9 @@ def _with_features(commentaries: DataFrame) -> DataFrame:
     tokens = spread(commentaries, "commentary_id").withColumn("terms", terms("commentary_text"))
     sizes = """array('characters ' || int(3 * log2(length(commentary_text) + 1)),
                      'terms ' || int(3 * log2(size(terms) + 1)))"""
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_BUCKETS, binary=True)
+    hashing = HashingTF(
+        inputCol="tokens", outputCol="features", numFeatures=HASH_BUCKETS, binary=True
+    )
     return hashing.transform(tokens.withColumn("tokens", F.expr(f"concat(terms, {sizes})")))
 
 
@@ -51,7 +53,7 @@ class LabelModel:
         total = commentaries.count()
         if not total:
             raise ValueError("there are no commentaries to learn from")
-        examples = _with_features(commentaries)
+        examples = _with_features(commentaries).select("features", *LABELS).persist()
 
         def fit(label: str) -> list:
             names = _common_labels(commentaries, label, total)
@@ -67,7 +69,10 @@ class LabelModel:
             )
             return [bayes.fit(classed.where("label >= 0")), naming]
 
-        fitted = side_by_side(commentaries.sparkSession, fit, LABELS)
+        try:
+            fitted = side_by_side(commentaries.sparkSession, fit, LABELS)
+        finally:
+            examples.unpersist()
         return cls(PipelineModel([stage for stages in fitted for stage in stages]))
 
     @classmethod
@@ -78,12 +83,14 @@ class LabelModel:
         self.pipeline.save(location)
 
     def suggest(self, commentaries: DataFrame) -> DataFrame:
-        """Add ``suggested_language`` and ``suggested_type``, from the text alone and in one scan."""
+        """Add ``suggested_language`` and ``suggested_type``, from the text alone."""
         labelled = self.pipeline.transform(_with_features(commentaries))
         return labelled.select(*commentaries.columns, *SUGGESTION_COLUMNS.values())
 
 
 def accuracies(suggestions: DataFrame) -> dict[str, float | None]:
     """For each label, the share of suggestions that equal the stored value."""
-    shares = (f"avg(int({label} = {guess})) AS {label}" for label, guess in SUGGESTION_COLUMNS.items())
+    shares = (
+        f"avg(int({label} = {guess})) AS {label}" for label, guess in SUGGESTION_COLUMNS.items()
+    )
     return suggestions.selectExpr(*shares).first().asDict()

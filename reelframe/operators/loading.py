@@ -10,6 +10,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from reelframe.operators.documents import (
 from reelframe.plans.joins import lookup
 from reelframe.plans.merging import TableChange
 from reelframe.plans.numbering import Order, running_totals
-from reelframe.plans.parallel import side_by_side
+from reelframe.plans.parallel import together
 from reelframe.plans.staging import freeze, stage, stage_measured
 from reelframe.schemas import CATALOG_TABLES, COMMENTARY_FIELDS
 from reelframe.sources.movie_files import decode_movie_files
@@ -55,10 +56,19 @@ class LoadOptions:
     loaded_at: datetime = field(default_factory=utc_now)
 
 
-def prepare_files(files: DataFrame, options: LoadOptions) -> DataFrame:
-    """Decode and validate files. Stage the result: only the commentaries then read ``texts``."""
+def stage_files(
+    catalog: Catalog, files: DataFrame, options: LoadOptions, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Decode and validate files into a staged table, measured as by ``stage_measured``.
+
+    Only the commentaries then read its ``texts``. The catalog's id marks are found meanwhile.
+    """
     decoded = with_texts(decode_movie_files(files), options.nested_songs)
-    return decoded.withColumn("text_count", F.size("texts"))
+    prepared = decoded.withColumn("text_count", F.size("texts"))
+    staged, _ = together(
+        catalog.spark, lambda: stage_measured(prepared, **aggregates), lambda: catalog.id_marks
+    )
+    return staged
 
 
 def _id_of_first_mention(table: str) -> str:
@@ -66,7 +76,7 @@ def _id_of_first_mention(table: str) -> str:
 
 
 class Load:
-    """The effect on a catalog of prepared, accepted documents taken in ``order``.
+    """The effect on a catalog of staged, accepted documents taken in ``order``.
 
     Attributes:
         documents: the documents without texts, each with its ``movie_id`` and ``created_movie``.
@@ -110,7 +120,7 @@ class Load:
             "commentaries": self._song_changes,
         }
         needed = dict.fromkeys(builders[table] for table in tables)
-        built = side_by_side(self._catalog.spark, lambda build: build(), needed)
+        built = together(self._catalog.spark, *needed)
         return {table: part[table] for part in built for table in part if table in tables}
 
     @cached_property
@@ -172,7 +182,9 @@ class Load:
         ids = self.documents.selectExpr(
             "file_path", "movie_name", "movie_id", "load_order.commentaries AS load_order"
         ).join(song_ids, "file_path", "left")
-        texts = self._texts.join(ids, "file_path").selectExpr("*", "posexplode(texts) AS (place, text)")
+        texts = self._texts.join(ids, "file_path").selectExpr(
+            "*", "posexplode(texts) AS (place, text)"
+        )
         rows = texts.selectExpr("* EXCEPT (text)", "text.*").selectExpr(
             "load_order + place AS commentary_id",
             "movie_id",

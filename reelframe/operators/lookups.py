@@ -13,6 +13,7 @@ from reelframe.plans.joins import having_key, lookup, prune
 from reelframe.plans.merging import first_per_key, union_all
 from reelframe.plans.numbering import number_within
 from reelframe.plans.paging import page_number
+from reelframe.plans.parallel import task_count
 from reelframe.plans.staging import freeze_measured
 from reelframe.schemas import COMMENTARY_FIELDS, LABELS, TABLES
 from reelframe.sources.tables import conform
@@ -32,6 +33,7 @@ ROUTE_KEYS = {
 DEFAULT_LABELS = {"commentary_type": "long", "language": "Hindi"}
 
 COMMENTARIES_PER_PAGE = 100
+_SHARES_PER_TASK = 8
 
 _FILTERS = ("type_filter", "language_filter")
 _REQUEST_FILTERS = [
@@ -198,23 +200,29 @@ def movie_detail(catalog: Catalog, movie_ids: DataFrame | list[int] | None = Non
         movies, songs, commentaries = (t.where(chosen) for t in (movies, songs, commentaries))
 
     song_lists = songs.where("movie_id IS NOT NULL").groupBy("movie_id")
-    headers = with_cast_list(
-        movies.select(*MOVIE_COLUMNS), cast_names(catalog, None if movie_ids is None else movies)
-    ).join(song_lists.agg(F.expr(song_list("song_id", "song_name", "song_order"))), "movie_id", "left")
+    names = cast_names(catalog, None if movie_ids is None else movies)
+    headers = with_cast_list(movies.select(*MOVIE_COLUMNS), names).join(
+        song_lists.agg(F.expr(song_list("song_id", "song_name", "song_order"))), "movie_id", "left"
+    )
 
+    # A movie's pages are dealt out over the tasks, and each such share gets a copy of the header.
+    tasks = task_count(catalog.spark)
     owned = commentaries.where("movie_id IS NOT NULL").drop("created_at")
+    last_share = (
+        f"least(coalesce(count - 1, 0) DIV {COMMENTARIES_PER_PAGE}, {_SHARES_PER_TASK * tasks - 1})"
+    )
+    sized = headers.join(owned.groupBy("movie_id").count(), "movie_id", "left")
+    copies = sized.selectExpr("*", f"explode(sequence(0, {last_share})) AS share")
     entry = f"struct(commentary_id, song_id, {', '.join(COMMENTARY_FIELDS)})"
     pages = (
         number_within(owned, "movie_id", ["commentary_id"])
-        .groupBy("movie_id", F.expr(page_number(COMMENTARIES_PER_PAGE)))
+        .selectExpr("*", page_number(COMMENTARIES_PER_PAGE))
+        .withColumn("share", F.expr(f"(page - 1) % {_SHARES_PER_TASK * tasks}"))
+        .repartition(tasks, "movie_id", "share")
+        .groupBy("movie_id", "share", "page")
         .agg(F.expr(f"sort_array(collect_list({entry})) AS commentaries"))
     )
-    # Joining from the pages lets a movie with very many of them be split across tasks.
-    uncommented = movies.select("movie_id").join(
-        owned.select("movie_id").distinct(), "movie_id", "anti"
-    )
-    all_pages = pages.unionByName(uncommented, allowMissingColumns=True)
-    return lookup(all_pages, headers, "movie_id").selectExpr(
+    return copies.join(pages.hint("merge"), ["movie_id", "share"], "left").selectExpr(
         "movie_id",
         "coalesce(page, 1) AS page",
         *MOVIE_COLUMNS[1:],
@@ -234,7 +242,9 @@ def _answer_sizes(catalog: Catalog) -> DataFrame:
 
     titles = catalog.movies.select("movie_id", "movie_name")
     song_counts = catalog.songs.groupBy("movie_id").count()
-    groups, _ = freeze_measured(catalog.commentaries.groupBy("movie_id", "song_id", *LABELS).count())
+    groups, _ = freeze_measured(
+        catalog.commentaries.groupBy("movie_id", "song_id", *LABELS).count()
+    )
     filtered = groups.selectExpr("*", f"inline({_PASSED_FILTERS})")
     movie_texts = lookup(groups.where("song_id IS NULL"), titles, "movie_id")
     song_texts = lookup(groups, catalog.songs.select("song_id", "song_name"), "song_id")
@@ -283,7 +293,10 @@ def answer_lookup_requests(catalog: Catalog, requests: DataFrame) -> DataFrame:
     known = having_key(stored, asked, target).distinct()
     sizes = having_key(_answer_sizes(catalog), asked, question).groupBy(*question)
     answered = lookup(
-        lookup(asked, known, target, "left"), sizes.agg(F.expr("sum(size) AS size")), question, "left"
+        lookup(asked, known, target, "left"),
+        sizes.agg(F.expr("sum(size) AS size")),
+        question,
+        "left",
     )
     return answered.selectExpr(
         "request_id",

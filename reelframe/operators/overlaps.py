@@ -35,7 +35,11 @@ def costar_pairs(catalog: Catalog) -> DataFrame:
         catalog.movies.select("movie_id", "release_date"),
         "movie_id",
     )
-    credits = stage(dated.selectExpr("cast_id", "movie_id", "struct(cast_size, movie_id, release_date) AS movie"))
+    credits = stage(
+        dated.selectExpr(
+            "cast_id", "movie_id", "struct(cast_size, movie_id, release_date) AS movie"
+        )
+    )
     largest = credits.groupBy("cast_id").agg(F.expr("max(movie) AS held_back"))
     prefixes = freeze(lookup(credits, largest, "cast_id").where("movie_id <> held_back.movie_id"))
     pairs = (
@@ -63,7 +67,9 @@ def costar_pairs(catalog: Catalog) -> DataFrame:
         "least(first_date, if(shares_it, held_back_date, NULL)) AS first_release",
         "greatest(last_date, if(shares_it, held_back_date, NULL)) AS last_release",
     )
-    named = _with_both(counted.where("shared_movies > 1"), catalog.cast_members, "cast_id", "cast_name")
+    named = _with_both(
+        counted.where("shared_movies > 1"), catalog.cast_members, "cast_id", "cast_name"
+    )
     return named.select(*counted.columns[:2], "cast_name_a", "cast_name_b", *counted.columns[2:])
 
 
@@ -75,21 +81,32 @@ def similar_cast_movies(
     links, measured = stage_measured(
         with_degrees(stored_links(catalog)).where(f"cast_size >= {min_shared}")
     )
-    ranked = number_within(links, "movie_id", ["movie_count", "cast_id"], row_count=measured["rows"])
+    ranked = number_within(
+        links, "movie_id", ["movie_count", "cast_id"], row_count=measured["rows"]
+    )
     # If this is the first actor that two casts share, they share at most the actors from here on.
-    reach = ranked.selectExpr("movie_id", "cast_id", "cast_size", "cast_size - position + 1 AS rest")
+    reach = ranked.selectExpr(
+        "movie_id", "cast_id", "cast_size", "cast_size - position + 1 AS rest"
+    )
     prefixes = freeze(reach.where(f"rest >= {min_shared} AND {q} * rest >= {p} * cast_size"))
     candidates = (
         pairs_sharing(prefixes, "cast_id", "movie_id")
         .where(f"{p + q} * least(a.rest, b.rest) >= {p} * (a.cast_size + b.cast_size)")
         .selectExpr(
-            "a.movie_id AS movie_id_a", "b.movie_id AS movie_id_b", "a.cast_size + b.cast_size AS sizes"
+            "a.movie_id AS movie_id_a",
+            "b.movie_id AS movie_id_b",
+            "a.cast_size + b.cast_size AS sizes",
         )
         .distinct()
     )
-    in_first = lookup(candidates, links.selectExpr("movie_id AS movie_id_a", "cast_id"), "movie_id_a")
+    in_first = lookup(
+        candidates, links.selectExpr("movie_id AS movie_id_a", "cast_id"), "movie_id_a"
+    )
     in_both = lookup(
-        in_first, links.selectExpr("movie_id AS movie_id_b", "cast_id"), ["movie_id_b", "cast_id"], "semi"
+        in_first,
+        links.selectExpr("movie_id AS movie_id_b", "cast_id"),
+        ["movie_id_b", "cast_id"],
+        "semi",
     )
     pairs = in_both.groupBy(*candidates.columns).count()
     similar = pairs.where(f"count >= {min_shared} AND {p + q} * count >= {p} * sizes")

@@ -31,7 +31,9 @@ def _deaths(catalog: Catalog, addressed: DataFrame) -> DataFrame:
     Commentaries that only a cascade reaches are left out; their parents speak for them.
     """
     deletes = addressed.where("problem IS NULL AND startswith(request_type, 'delete_')")
-    movies = deletes.where("table_name = 'movies'").groupBy("movie_id").agg(F.expr("min(seq) AS seq"))
+    movies = (
+        deletes.where("table_name = 'movies'").groupBy("movie_id").agg(F.expr("min(seq) AS seq"))
+    )
     orphaned = lookup(catalog.songs, movies, "movie_id").selectExpr(
         "song_id AS target_id", "'songs' AS table_name", "seq"
     )
@@ -43,8 +45,10 @@ def _after_deletes(addressed: DataFrame, deaths: DataFrame) -> DataFrame:
     """Update each request's ``problem`` for the rows that are gone by its turn."""
     on_commentary = addresses("commentary_id")
     depends_on = {
-        "movies": f"CASE WHEN {on_commentary} THEN commentary.movie_id WHEN {addresses('movie_id')} THEN movie_id END",
-        "songs": f"CASE WHEN {on_commentary} THEN commentary.song_id WHEN {is_type(types_using('song_id'))} THEN song_id END",
+        "movies": f"""CASE WHEN {on_commentary} THEN commentary.movie_id
+                           WHEN {addresses("movie_id")} THEN movie_id END""",
+        "songs": f"""CASE WHEN {on_commentary} THEN commentary.song_id
+                          WHEN {is_type(types_using("song_id"))} THEN song_id END""",
         "commentaries": f"if({on_commentary}, commentary_id, NULL)",
     }
     requests = addressed.withColumns({table: F.expr(key) for table, key in depends_on.items()})
@@ -85,7 +89,9 @@ def _refused_claims(holdings: DataFrame, hot_group_rows: int) -> DataFrame:
             by_holder,
             "name_key",
             "seq",
-            earlier_max={"taken_until": f"if(accepted, least(renamed_at, gone_at, {_NEVER}), NULL)"},
+            earlier_max={
+                "taken_until": f"if(accepted, least(renamed_at, gone_at, {_NEVER}), NULL)"
+            },
         )
         stands = f"""seq = {_BEFORE_THE_LOG} OR held.name_key <=> name_key
                      OR coalesce(taken_until <= seq, true)"""

@@ -4,10 +4,11 @@ A handful of searches is compiled into the scan. A long list is instead joined t
 character trigrams, so that neither way compares every search with every row through a join.
 """
 
+from collections import defaultdict
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.catalog import Catalog
@@ -64,14 +65,17 @@ class Matcher:
         if self._few is None:
             return self._through_grams(lowered, key, texts, filter_labels).drop(*texts)
 
-        def id_if_matching(search: Row):
-            hit = reduce(or_, (lowered_contains(F.col(text), search.term) for text in texts))
-            if filter_labels:
-                hit = has_labels(search.commentary_type, search.language) & hit
-            return F.when(hit, search.search_id)
-
-        ids = F.array_compact(F.array(*map(id_if_matching, self._few)).cast("array<bigint>"))
-        return lowered.withColumn("search_id", F.explode(ids)).drop(*texts)
+        questions = defaultdict(list)
+        for search_id, term, *labels in self._few:
+            questions[term, *(labels if filter_labels else (None, None))].append(f"{search_id}L")
+        hits = []
+        for (term, *labels), ids in questions.items():
+            in_text = reduce(or_, (lowered_contains(F.col(text), term) for text in texts))
+            hits.append(F.when(has_labels(*labels) & in_text, F.expr(f"array({', '.join(ids)})")))
+        by_question = lowered.withColumn(
+            "ids", F.explode(F.array(*hits).cast("array<array<bigint>>"))
+        )
+        return by_question.withColumn("search_id", F.explode("ids")).drop("ids", *texts)
 
     def _through_grams(
         self, lowered: DataFrame, key: str, texts: list[str], filter_labels: bool

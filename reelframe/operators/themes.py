@@ -65,7 +65,9 @@ class _Bags(NamedTuple):
 
     def memberships(self, log_lift: np.ndarray) -> np.ndarray:
         """Theme-by-movie probabilities under the model."""
-        fit = np.array([np.bincount(self.movie, self.weight * row[self.term], self.size) for row in log_lift])
+        fit = np.array(
+            [np.bincount(self.movie, self.weight * row[self.term], self.size) for row in log_lift]
+        )
         fit *= np.minimum(1, _MAX_EVIDENCE / np.bincount(self.movie, self.weight, self.size))
         odds = np.exp(fit - fit.max(axis=0))
         return odds / odds.sum(axis=0)
@@ -87,7 +89,9 @@ def _movie_bags(catalog: Catalog, vocabulary_size: int) -> tuple[DataFrame, pa.T
         .count()
         .where(f"count >= {MIN_MOVIES_PER_TERM}")
     )
-    vocabulary = widespread.orderBy(F.desc("count"), "language", "term").limit(vocabulary_size).toArrow()
+    vocabulary = (
+        widespread.orderBy(F.desc("count"), "language", "term").limit(vocabulary_size).toArrow()
+    )
     indexed = vocabulary.drop_columns("count").append_column(
         "index", pa.array(np.arange(vocabulary.num_rows, dtype=np.int32))
     )
@@ -100,7 +104,9 @@ def _movie_bags(catalog: Catalog, vocabulary_size: int) -> tuple[DataFrame, pa.T
     return bags, vocabulary
 
 
-def _term_counts(bags: DataFrame, shape: tuple[int, int], log_lift: np.ndarray | None) -> np.ndarray:
+def _term_counts(
+    bags: DataFrame, shape: tuple[int, int], log_lift: np.ndarray | None
+) -> np.ndarray:
     """One pass: theme-by-term counts under the model, or under each movie's random start."""
     themes, vocabulary_size = shape
     names = [f"theme_{theme}" for theme in range(themes)]
@@ -113,7 +119,10 @@ def _term_counts(bags: DataFrame, shape: tuple[int, int], log_lift: np.ndarray |
                 shares = np.eye(themes)[:, batch["start"].to_numpy()]
             else:
                 shares = np.rint(bag.memberships(log_lift) * _RESOLUTION) / _RESOLUTION
-            totals += [np.bincount(bag.term, bag.weight * row[bag.movie], vocabulary_size) for row in shares]
+            totals += [
+                np.bincount(bag.term, bag.weight * row[bag.movie], vocabulary_size)
+                for row in shares
+            ]
         seen = np.flatnonzero(totals.any(axis=0))
         yield pa.record_batch([seen, *totals[:, seen]], ["index", *names])
 
@@ -150,7 +159,10 @@ def _keywords(catalog: Catalog, vocabulary: pa.Table, salience: np.ndarray) -> D
 
 
 def discover_themes(
-    catalog: Catalog, themes: int = THEMES, passes: int = PASSES, vocabulary_size: int = VOCABULARY_SIZE
+    catalog: Catalog,
+    themes: int = THEMES,
+    passes: int = PASSES,
+    vocabulary_size: int = VOCABULARY_SIZE,
 ) -> Themes:
     """Fit ``themes`` themes to the commentaries of stored movies, and tag each movie with one."""
     bags, vocabulary = _movie_bags(catalog, vocabulary_size)

@@ -7,6 +7,7 @@ lists rejoin them at the end, and so are shuffled only once.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,7 @@ from reelframe.operators.requests import (
 )
 from reelframe.plans.joins import lookup, prune
 from reelframe.plans.numbering import number_within
+from reelframe.plans.parallel import together
 from reelframe.plans.staging import freeze_measured, stage_measured
 from reelframe.schemas import ID_COLUMNS, TABLES
 from reelframe.sources.tables import conform
@@ -90,7 +92,9 @@ def _address(catalog: Catalog, requests: DataFrame, types: Sequence[str]) -> Dat
     for table, key in _TARGETS.items():
         rows = catalog.table(table).selectExpr(key, stored[table])
         needed = set(types) & set(types_using(key))
-        addressed = lookup(addressed, prune(rows, outline, key) if needed else rows.limit(0), key, "left")
+        addressed = lookup(
+            addressed, prune(rows, outline, key) if needed else rows.limit(0), key, "left"
+        )
     song_owner = "if(request_type = 'create_song', movie_id, song.movie_id)"
     return addressed.selectExpr(
         "*",
@@ -108,7 +112,7 @@ def _address(catalog: Catalog, requests: DataFrame, types: Sequence[str]) -> Dat
 
 
 def stored_names(catalog: Catalog, requests: DataFrame) -> DataFrame:
-    """``table_name``, ``target_id`` and ``name_key`` of stored rows that requests may clash with."""
+    """``table_name``, ``target_id`` and ``name_key`` of the rows that requests may clash with."""
     titles = prune(catalog.movies, requests, "movie_name").selectExpr(
         "'movies' AS table_name", "movie_id AS target_id", f"{_title_key('movie_name')} AS name_key"
     )
@@ -165,7 +169,9 @@ def _draw_ids(
 ) -> tuple[DataFrame, dict[str, int]]:
     creates = outline.where(is_type(CREATES)).select("seq", "table_name")
     total = sum(measured[table] for table in _CREATE_COUNTS)
-    ranked = number_within(creates, "table_name", ["seq"], row_count=total)
+    ranked = number_within(
+        creates if total else creates.limit(0), "table_name", ["seq"], row_count=total
+    )
     mark = " ".join(f"WHEN '{table}' THEN {marks[table]}L" for table in _CREATE_COUNTS)
     ids = ranked.selectExpr("seq", "table_name", f"CASE table_name {mark} END + position AS new_id")
     return ids, {**marks, **{table: marks[table] + measured[table] for table in _CREATE_COUNTS}}
@@ -222,23 +228,29 @@ def judge(
     requests = conform(requests, TABLES["change_requests"])
     if types is not None:
         requests = requests.where(is_type(types))
-    addressed, measured = freeze_measured(
+    outline = partial(
+        freeze_measured,
         _address(catalog, requests, ALL_TYPES if types is None else types),
         last_seq="max(seq)",
+        deletes=f"count_if({is_type(DELETES)})",
         named_tables="collect_set(if(name_key IS NULL, NULL, table_name))",
         **_CREATE_COUNTS,
         **{key: f"max(if({key} < {_ID_CEILING}, {key}, NULL))" for key in _TARGETS.values()},
     )
+    (addressed, measured), marks = together(catalog.spark, outline, lambda: catalog.id_marks)
     marks = {
-        table: max(mark, measured.get(ID_COLUMNS[table]) or 0)
-        for table, mark in catalog.id_marks.items()
+        table: max(mark, measured.get(ID_COLUMNS[table]) or 0) for table, mark in marks.items()
     }
     new_ids, marks = _draw_ids(addressed, measured, marks)
-    names = stored_names(catalog, requests).where(F.col("table_name").isin(measured["named_tables"]))
+    if measured["named_tables"] or measured["deletes"]:
+        named = F.col("table_name").isin(measured["named_tables"])
+        outcomes = settle(catalog, addressed, stored_names(catalog, requests).where(named))
+    else:
+        outcomes = addressed.selectExpr("seq", "coalesce(problem, 'ok') AS outcome")
     judged = (
         distinct_requests(requests)
         .withColumn("release_date", F.expr(parse_iso_date("release_date")))
-        .join(settle(catalog, addressed, names), "seq")
+        .join(outcomes, "seq")
         .join(new_ids.drop("table_name"), "seq", "left")
         .selectExpr(
             "* EXCEPT (new_id)",
@@ -246,5 +258,7 @@ def judge(
             f"if(outcome = 'ok', coalesce(new_id, {_TARGET_ID}), NULL) AS row_id",
         )
     )
-    judged, found = stage_measured(judged, types="collect_set(if(outcome = 'ok', request_type, NULL))")
+    judged, found = stage_measured(
+        judged, types="collect_set(if(outcome = 'ok', request_type, NULL))"
+    )
     return Verdicts(judged, marks, frozenset(found["types"]), measured["last_seq"])

@@ -18,7 +18,9 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         priority = f"xxhash64({node}, {seed})" if seed else node
         return f"struct({priority} AS priority, {node} AS id)"
 
-    ends = edges.selectExpr("explode(array(a, b)) AS node", f"least({ranked('a')}, {ranked('b')}) AS best")
+    ends = edges.selectExpr(
+        "explode(array(a, b)) AS node", f"least({ranked('a')}, {ranked('b')}) AS best"
+    )
     return ends.groupBy("node").agg(F.expr("min(best).id AS leader"))
 
 

@@ -57,7 +57,8 @@ def prune(table: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:
     """Drop rows of a large table that a small batch cannot match, while scanning it.
 
     An outer join from the batch would otherwise shuffle the whole table. When the table is small
-    or the batch is large there is nothing to gain, and the table comes back as it is.
+    or the batch is large there is nothing to gain, and the table comes back as it is. The batch
+    is read once more, so it should be stored, staged or frozen.
     """
     if is_small(table):
         return table

@@ -43,7 +43,9 @@ def _sort_into_ranges(
         sizes = {row["_range"]: row for row in by_range.collect()}
     offsets = {}
     for name in weights:
-        starts = accumulate((sizes[i][name] if i in sizes else 0 for i in earlier_ranges), initial=0)
+        starts = accumulate(
+            (sizes[i][name] if i in sizes else 0 for i in earlier_ranges), initial=0
+        )
         offsets[name] = f"array({', '.join(f'{start}L' for start in starts)})[{_RANGE}]"
     return ordered, offsets, {name: measured[name] for name in weights}
 

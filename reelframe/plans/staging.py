@@ -83,7 +83,9 @@ def _measured(
     save: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregates: dict[str, str]
 ) -> tuple[DataFrame, dict[str, Any]]:
     observation = Observation()
-    measures = (F.expr(f"{sql} AS {name}") for name, sql in {"rows": "count(*)", **aggregates}.items())
+    measures = (
+        F.expr(f"{sql} AS {name}") for name, sql in {"rows": "count(*)", **aggregates}.items()
+    )
     return save(rows.observe(observation, *measures)), observation.get
 
 

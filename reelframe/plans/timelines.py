@@ -14,9 +14,12 @@ _SLICE = "_slice"
 
 
 def timeline(
-    events: DataFrame, keys: Sequence[str], order: Sequence[str], hot_group_rows: int = HOT_GROUP_ROWS
+    events: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    hot_group_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
-    """Freeze events for ``with_neighbours``, slicing time if any of the key columns has a hot value.
+    """Freeze events for ``with_neighbours``, slicing time if any key column has a hot value.
 
     ``order`` starts with the time and must be total.
     """
@@ -27,7 +30,9 @@ def timeline(
     if sizes.where(f"count > {hot_group_rows}").isEmpty():
         return events
     slice_rows = max(hot_group_rows, isqrt(measured["rows"]))
-    return number_rows(events, order, _SLICE).withColumn(_SLICE, F.expr(f"{_SLICE} DIV {slice_rows}"))
+    return number_rows(events, order, _SLICE).withColumn(
+        _SLICE, F.expr(f"{_SLICE} DIV {slice_rows}")
+    )
 
 
 def with_neighbours(
@@ -70,10 +75,11 @@ def with_neighbours(
             for name, _, pick, _, way in measures
         ),
     )
+    own_slice = f"{key}, {_SLICE}"
     return events.join(other_slices, [key, _SLICE]).selectExpr(
         *events.columns,
         *(
-            f"{merge}(_other_{name}, {running(pick, value, f'{key}, {_SLICE}', f'{time} {way}')}) AS {name}"
+            f"{merge}(_other_{name}, {running(pick, value, own_slice, f'{time} {way}')}) AS {name}"
             for name, value, pick, merge, way in measures
         ),
     )

@@ -22,17 +22,23 @@ def all_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.all_movies(Catalog.from_folder(spark, data_dir))
 
 
-def movies_by_actor(spark: SparkSession, data_dir: str, name: str = "dral", page: Page | None = None) -> DataFrame:
+def movies_by_actor(
+    spark: SparkSession, data_dir: str, name: str = "dral", page: Page | None = None
+) -> DataFrame:
     """The movies that feature an actor whose name contains ``name``, with their full cast."""
     return listings.movies_by_actor(Catalog.from_folder(spark, data_dir), name, page)
 
 
-def movies_by_director(spark: SparkSession, data_dir: str, name: str = "quen", page: Page | None = None) -> DataFrame:
+def movies_by_director(
+    spark: SparkSession, data_dir: str, name: str = "quen", page: Page | None = None
+) -> DataFrame:
     """The movies whose director contains ``name``, with their cast."""
     return listings.movies_by_director(Catalog.from_folder(spark, data_dir), name, page)
 
 
-def movies_by_year(spark: SparkSession, data_dir: str, year: int | None = None, page: Page | None = None) -> DataFrame:
+def movies_by_year(
+    spark: SparkSession, data_dir: str, year: int | None = None, page: Page | None = None
+) -> DataFrame:
     """The listing of every release year, or of one."""
     return listings.movies_by_year(Catalog.from_folder(spark, data_dir), year, page)
 
@@ -42,7 +48,9 @@ def actor_filmography(spark: SparkSession, data_dir: str, name: str = "tel dralm
     return listings.actor_filmography(Catalog.from_folder(spark, data_dir), name)
 
 
-def cast_counts(spark: SparkSession, data_dir: str, term: str | None = None, page: Page | None = None) -> DataFrame:
+def cast_counts(
+    spark: SparkSession, data_dir: str, term: str | None = None, page: Page | None = None
+) -> DataFrame:
     """Actors by name with their number of movies."""
     return listings.cast_counts(Catalog.from_folder(spark, data_dir), term, page)
 
@@ -57,7 +65,9 @@ def earliest_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.earliest_movies(Catalog.from_folder(spark, data_dir))
 
 
-def search_movies(spark: SparkSession, data_dir: str, term: str = "vor", page: Page = Page()) -> DataFrame:
+def search_movies(
+    spark: SparkSession, data_dir: str, term: str = "vor", page: Page = Page()
+) -> DataFrame:
     """A page of the movies whose title, director or any actor contains ``term``."""
     return search.search_movies(Catalog.from_folder(spark, data_dir), term, page)
 
@@ -85,7 +95,9 @@ def commentary_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.commentary_previews(read_table(spark, data_dir, "commentaries"))
 
 
-def _reviewed_searches(spark: SparkSession, data_dir: str, route: str, out: str | None) -> DataFrame:
+def _reviewed_searches(
+    spark: SparkSession, data_dir: str, route: str, out: str | None
+) -> DataFrame:
     """The saved searches, after writing those that cannot run to ``invalid_searches``."""
     searches = read_table(spark, data_dir, "saved_searches")
     invalid = saved_searches.review_searches(searches, route).where("reason IS NOT NULL")
@@ -100,7 +112,9 @@ def batch_search_movies(spark: SparkSession, data_dir: str, out: str | None = No
     return saved_searches.batch_search_movies(Catalog.from_folder(spark, data_dir), searches)
 
 
-def batch_search_commentaries(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def batch_search_commentaries(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """The requested page of every saved commentary search."""
     searches = _reviewed_searches(spark, data_dir, "commentaries", out)
     return saved_searches.batch_search_commentaries(Catalog.from_folder(spark, data_dir), searches)

@@ -1,4 +1,4 @@
-"""The pending ``change_requests`` applied to the stored catalog, one kind at a time or all at once."""
+"""The pending ``change_requests`` applied to the stored catalog, by kind or all at once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -28,7 +28,9 @@ def merge_duplicate_movies(spark: SparkSession, data_dir: str, out: str | None =
     copies = after.read(jobs.MERGED_MOVIES).toDF("merged_id", "movie_id").groupBy("movie_id")
     songs = catalog.songs.groupBy("movie_id")
     return (
-        with_child_counts(catalog.movies, cast_links=catalog.movie_cast, commentaries=catalog.commentaries)
+        with_child_counts(
+            catalog.movies, cast_links=catalog.movie_cast, commentaries=catalog.commentaries
+        )
         .join(copies.agg(F.collect_list("merged_id").alias("merged_ids")), "movie_id", "left")
         .join(songs.agg(F.collect_list("song_id").alias("song_ids")), "movie_id", "left")
         .selectExpr(

@@ -8,7 +8,7 @@ from reelframe.catalog import Catalog, adopt_catalog, commit_catalog
 from reelframe.functions.paths import path_order
 from reelframe.jobs.loading import REJECTED_FILES
 from reelframe.operators import documents
-from reelframe.operators.loading import Load, LoadOptions, prepare_files
+from reelframe.operators.loading import Load, LoadOptions, stage_files
 from reelframe.plans.staging import freeze, freeze_measured, new_location, stage
 from reelframe.schemas import LABELS, MOVIE_FIELDS
 from reelframe.sources.movie_files import (
@@ -32,9 +32,14 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted(_decoded(spark, data_dir))
 
 
-def _texts(spark: SparkSession, data_dir: str, nested_songs: bool = True) -> DataFrame:
-    texts = documents.text_rows(_documents(spark, data_dir), nested_songs)
-    return texts.select("file_path", "movie_name", "song_name", *LABELS, "nested", "commentary_text")
+def _texts(
+    spark: SparkSession, data_dir: str, which: str = "true", nested_songs: bool = True
+) -> DataFrame:
+    """The texts for which the SQL condition ``which`` holds, staged so that files decode once."""
+    texts = documents.text_rows(_documents(spark, data_dir), nested_songs).where(which)
+    return stage(
+        texts.select("file_path", "movie_name", "song_name", *LABELS, "nested", "commentary_text")
+    )
 
 
 def scan_yaml_dir(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +73,13 @@ def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.unionByName(added, allowMissingColumns=True)
 
 
-def _load_cast(spark: SparkSession, data_dir: str, out: str | None, tables: list[str]) -> tuple[Load, Snapshot]:
+def _load_cast(
+    spark: SparkSession, data_dir: str, out: str | None, tables: list[str]
+) -> tuple[Load, Snapshot]:
     snapshot = adopt_catalog(spark, data_dir, out or new_location(spark, "catalog"))
-    options = LoadOptions()
-    prepared = stage(accepted(prepare_files(read_table(spark, data_dir, "movie_files"), options)))
-    load = Load(Catalog.from_snapshot(snapshot), prepared, [path_order()], options)
+    catalog, options = Catalog.from_snapshot(snapshot), LoadOptions()
+    prepared, _ = stage_files(catalog, read_table(spark, data_dir, "movie_files"), options)
+    load = Load(catalog, accepted(prepared), [path_order()], options)
     return load, commit_catalog(snapshot, load.changes(tables), load.id_marks)
 
 
@@ -103,7 +110,7 @@ def upsert_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_movie_commentaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movie-level text of every file and language, ready to append."""
-    texts = _texts(spark, data_dir).where("song_name IS NULL")
+    texts = _texts(spark, data_dir, "song_name IS NULL")
     return documents.with_stored_movie(Catalog.from_folder(spark, data_dir), texts).selectExpr(
         "file_path",
         "language",
@@ -114,10 +121,12 @@ def load_movie_commentaries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_song_commentaries(spark: SparkSession, data_dir: str, nested_songs: bool = True) -> DataFrame:
+def load_song_commentaries(
+    spark: SparkSession, data_dir: str, nested_songs: bool = True
+) -> DataFrame:
     """The song texts of every file and language; flat ones only if ``nested_songs`` is false."""
     catalog = Catalog.from_folder(spark, data_dir)
-    texts = _texts(spark, data_dir, nested_songs).where("song_name IS NOT NULL")
+    texts = _texts(spark, data_dir, "song_name IS NOT NULL", nested_songs)
     resolved = documents.with_stored_song(catalog, documents.with_stored_movie(catalog, texts))
     return resolved.selectExpr(
         "file_path",
@@ -132,7 +141,7 @@ def load_song_commentaries(spark: SparkSession, data_dir: str, nested_songs: boo
 
 
 def load_new_commentaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The texts that a reload appends if it skips each movie, song, type and language that has one."""
+    """The texts whose movie, song, type and language have no stored commentary yet."""
     catalog = Catalog.from_folder(spark, data_dir)
     texts = documents.with_stored_movie(catalog, documents.in_path_order(_texts(spark, data_dir)))
     new = documents.unfilled_slots(catalog, documents.with_stored_song(catalog, texts))

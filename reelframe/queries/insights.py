@@ -34,7 +34,9 @@ def actor_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return credit_graph.actor_rank(Catalog.from_folder(spark, data_dir))
 
 
-def suggest_commentary_labels(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def suggest_commentary_labels(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """The language and type suggested for each commentary that was held out of training."""
     commentaries = read_table(spark, data_dir, "commentaries")
     learned = learning.learn_labels(commentaries, out or new_location(spark, "labels"))
@@ -53,9 +55,8 @@ def movie_themes(spark: SparkSession, data_dir: str, out: str | None = None) ->
     catalog = Catalog.from_folder(spark, data_dir)
     learned = learning.learn_themes(catalog, out or new_location(spark, "themes"))
     shown = learned.read(learning.THEME_KEYWORDS).where(f"language_rank <= {SHOWN_LANGUAGES}")
-    keywords = shown.groupBy("theme_id").agg(
-        F.expr("flatten(sort_array(collect_list(struct(language_rank, keywords))).keywords) AS keywords")
-    )
+    by_language = "sort_array(collect_list(struct(language_rank, keywords)))"
+    keywords = shown.groupBy("theme_id").agg(F.expr(f"flatten({by_language}.keywords) AS keywords"))
     tagged = catalog.movies.join(learned.read(learning.THEME_TAGS), "movie_id", "left")
     return lookup(tagged, keywords, "theme_id", "left").select(
         "movie_id", "movie_name", "theme_id", "confidence", "keywords"

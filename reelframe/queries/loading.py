@@ -17,7 +17,9 @@ COUNT_COLUMNS = ("cast_links", "songs", "commentaries")
 def with_stored_movie_id(movies: DataFrame, data_dir: str) -> DataFrame:
     """Add ``stored_movie_id``: the movie's id if ``data_dir`` has it, or null if it is new."""
     stored = read_table(movies.sparkSession, data_dir, "movies")
-    return movies.join(stored.selectExpr("movie_id", "movie_id AS stored_movie_id"), "movie_id", "left")
+    return movies.join(
+        stored.selectExpr("movie_id", "movie_id AS stored_movie_id"), "movie_id", "left"
+    )
 
 
 def load_catalog_dir(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -40,7 +42,9 @@ def load_catalog_dir(spark: SparkSession, data_dir: str, out: str | None = None)
     )
 
 
-def load_catalog_tree(spark: SparkSession, data_dir: str, depth: int = 2, out: str | None = None) -> DataFrame:
+def load_catalog_tree(
+    spark: SparkSession, data_dir: str, depth: int = 2, out: str | None = None
+) -> DataFrame:
     """Load a folder tree into the stored catalog; one row per movie afterwards, with its counts."""
     location = adopt_catalog(spark, data_dir, out or new_location(spark, "catalog")).location
     result = loading.load_tree(spark, read_table(spark, data_dir, "movie_files"), location, depth)
@@ -49,7 +53,9 @@ def load_catalog_tree(spark: SparkSession, data_dir: str, depth: int = 2, out: s
     )
 
 
-def rebuild_catalog_by_depth(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def rebuild_catalog_by_depth(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Empty and reload the catalog at each depth in turn; one row of statistics per depth."""
     location = adopt_catalog(spark, data_dir, out or new_location(spark, "catalog")).location
     results = loading.rebuild_catalog(spark, read_table(spark, data_dir, "movie_files"), location)

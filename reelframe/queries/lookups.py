@@ -13,7 +13,9 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[Catalog, DataFrame]:
     return Catalog.from_folder(spark, data_dir), read_table(spark, data_dir, "lookup_requests")
 
 
-def movie_detail(spark: SparkSession, data_dir: str, movie_ids: list[int] | None = None, out: str | None = None) -> DataFrame:
+def movie_detail(
+    spark: SparkSession, data_dir: str, movie_ids: list[int] | None = None, out: str | None = None
+) -> DataFrame:
     """Every movie's document with cast, songs and commentaries, exported as JSON."""
     catalog = Catalog.from_folder(spark, data_dir)
     return export_movie_details(catalog, out or new_location(spark, "details"), movie_ids)

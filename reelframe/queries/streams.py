@@ -25,12 +25,18 @@ def stream_movie_files(spark: SparkSession, data_dir: str, out: str | None = Non
     movie_files.stream_movie_files(files, location).awaitTermination()
     after = Snapshot.open(spark, location)
     return with_song_names(Catalog.from_snapshot(after), load_overview(after)).select(
-        "movie_name", "release_date", "director", "files", "cast_links", "song_names", "commentaries"
+        "movie_name",
+        "release_date",
+        "director",
+        "files",
+        "cast_links",
+        "song_names",
+        "commentaries",
     )
 
 
 def stream_record_upserts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Stream the record files into ``yaml_data``; that table afterwards, in its original columns."""
+    """Stream the record files into ``yaml_data``; its original columns afterwards."""
     location = adopt_stored_table(spark, data_dir, out).location
     files = for_stored_table(stream_table(spark, data_dir, "record_files"))
     records.stream_record_upserts(files, location).awaitTermination()
@@ -38,14 +44,17 @@ def stream_record_upserts(spark: SparkSession, data_dir: str, out: str | None =
     return record_tables(Snapshot.open(spark, location))[DEFAULT_TABLE].to(original.schema)
 
 
-def stream_commentary_changes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_commentary_changes(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Stream the commentary requests into the catalog; every commentary left, and its origin."""
     location = adopt_catalog(spark, data_dir, out or new_location(spark, "catalog")).location
     requests = stream_table(spark, data_dir, "change_requests")
     commentary_changes.stream_commentary_changes(requests, location).awaitTermination()
     after = Snapshot.open(spark, location)
     seen = after.read(
-        commentary_changes.SEEN_REQUESTS, struct_of(seq=BIGINT, request_type=STRING, commentary_id=BIGINT)
+        commentary_changes.SEEN_REQUESTS,
+        struct_of(seq=BIGINT, request_type=STRING, commentary_id=BIGINT),
     )
     creators = seen.where("request_type = 'create_commentary'").select("commentary_id", "seq")
     return (

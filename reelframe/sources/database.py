@@ -85,7 +85,9 @@ class Database:
     def _has_table(self, table: str) -> bool:
         with self._connection() as connection:
             name = table.upper() if self._is_derby else table
-            return connection.getMetaData().getTables(None, connection.getSchema(), name, None).next()
+            return (
+                connection.getMetaData().getTables(None, connection.getSchema(), name, None).next()
+            )
 
     def _column_type(self, column: StructField) -> str:
         if column.name in MAX_LENGTHS:
@@ -93,7 +95,9 @@ class Database:
             return f"VARCHAR({MAX_LENGTHS[column.name] * (2 if self._is_derby else 1)})"
         if column.dataType == STRING:
             return "CLOB" if self._is_derby else "TEXT"
-        return "TIMESTAMP" if column.dataType == TIMESTAMP else column.dataType.simpleString().upper()
+        return (
+            "TIMESTAMP" if column.dataType == TIMESTAMP else column.dataType.simpleString().upper()
+        )
 
     def create_statement(self, table: str) -> str:
         parts = []
@@ -125,19 +129,21 @@ class Database:
             for column in CATALOG_TABLES[table]
         }
         same_key = " AND ".join(f"t.{_quoted(name)} = s.{_quoted(name)}" for name in key)
-        updates = ", ".join(f"{_quoted(name)} = {values[name]}" for name in values if name not in key)
+        updates = ", ".join(
+            f"{_quoted(name)} = {values[name]}" for name in values if name not in key
+        )
         return (
             f"MERGE INTO {table} t USING {staging} s ON {same_key} "
             + (f"WHEN MATCHED THEN UPDATE SET {updates} " if updates else "")
-            + f"WHEN NOT MATCHED THEN INSERT ({_quoted(*values)}) VALUES ({', '.join(values.values())})"
+            + f"WHEN NOT MATCHED THEN INSERT ({_quoted(*values)}) "
+            + f"VALUES ({', '.join(values.values())})"
         )
 
     def create_absent_tables(self) -> None:
         statements = {table: self.create_statement(table) for table in CATALOG_TABLES}
-        statements[PROGRESS_TABLE] = (
-            f"CREATE TABLE {PROGRESS_TABLE} (run_id VARCHAR(255) NOT NULL, target VARCHAR(63) NOT NULL,"
-            " part INT NOT NULL, PRIMARY KEY (run_id, target, part))"
-        )
+        statements[PROGRESS_TABLE] = f"""CREATE TABLE {PROGRESS_TABLE} (
+            run_id VARCHAR(255) NOT NULL, target VARCHAR(63) NOT NULL, part INT NOT NULL,
+            PRIMARY KEY (run_id, target, part))"""
         self.execute(*(sql for table, sql in statements.items() if not self._has_table(table)))
 
     def merged_parts(self, run_id: str, table: str) -> set[int]:

@@ -17,14 +17,13 @@ their order, and not to maps.
 from collections.abc import Iterable
 from typing import Any
 
-import pyarrow as pa
-import yaml
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelframe.functions.dates import format_written_date, parse_written_date
 from reelframe.functions.paths import is_yaml
+from reelframe.functions.yaml_text import document_bytes, keyed, lines, new_line, quoted
 from reelframe.schemas import CREW, MAX_LENGTHS, MOVIE_FIELDS, STRING, STRINGS, struct_of
 from reelframe.sources.yaml_values import (
     UnreadableError,
@@ -137,7 +136,9 @@ def decode_movie_files(files: DataFrame) -> DataFrame:
             "too_long": F.expr(f"CASE {too_long} END"),
         }
     )
-    reason = "CASE WHEN release_date IS NULL THEN 'date' WHEN too_long IS NOT NULL THEN 'length' END"
+    reason = (
+        "CASE WHEN release_date IS NULL THEN 'date' WHEN too_long IS NOT NULL THEN 'length' END"
+    )
     message = "if(release_date IS NULL, 'release_date is not a date like 4 March 1971', too_long)"
     return checked.withColumns(
         {
@@ -157,31 +158,27 @@ def quarantined(decoded: DataFrame) -> DataFrame:
     return decoded.where("reason IS NOT NULL").select("file_path", "reason", "message")
 
 
-def _encode(document: dict[str, Any]) -> bytes:
-    blocks = {}
-    for block in document["commentaries"]:
-        flat = blocks[block["language"]] = {}
-        for entry in block["entries"]:
-            texts = flat.setdefault(NESTED_SONGS_KEY, {}) if entry["nested"] else flat
-            texts[entry["key"]] = entry["text"]
-    metadata = {field: document[field] for field in MOVIE_FIELDS}
-    root = {
-        "metadata": {**metadata, "cast": document["cast_names"]},
-        "commentary_type": document["commentary_type"],
-        "songs_order": document["songs_order"],
-        "commentaries": blocks,
-    }
-    return yaml.dump(
-        root, Dumper=yaml.CSafeDumper, encoding="utf-8", allow_unicode=True, sort_keys=False, width=-1
-    )
-
-
 def encoded_document() -> Column:
-    """The YAML bytes of the document that a row holds in ``DOCUMENT_COLUMNS``."""
+    """The YAML bytes of the document in a row's ``DOCUMENT_COLUMNS``, nested texts last."""
 
-    @F.arrow_udf(T.BinaryType())
-    def encode(documents: pa.Array) -> pa.Array:
-        return pa.array((_encode(document.as_py()) for document in documents), pa.binary())
+    def texts(entries: str, depth: int) -> str:
+        return lines(entries, "entry", keyed(depth, "entry.key", f"' ' || {quoted('entry.text')}"))
 
-    document = F.struct(*DOCUMENT_COLUMNS)
-    return encode(document.withField("release_date", F.expr(format_written_date("release_date"))))
+    nested = texts("filter(block.entries, entry -> entry.nested)", 3)
+    songs = f"{new_line(2)} || '{NESTED_SONGS_KEY}:' || {nested}"
+    flat = texts("filter(block.entries, entry -> NOT entry.nested)", 2)
+    block = f"{flat} || if(array_max(block.entries.nested), {songs}, '')"
+    fields = {field: field for field in MOVIE_FIELDS} | {
+        "release_date": format_written_date("release_date")
+    }
+    parts = [
+        "'metadata:'",
+        *(f"{new_line(1)} || '{key}: ' || {quoted(value)}" for key, value in fields.items()),
+        f"{new_line(1)} || 'cast: ' || to_json(cast_names)",
+        f"{new_line(0)} || 'commentary_type: ' || {quoted('commentary_type')}",
+        f"{new_line(0)} || 'songs_order: ' || to_json(songs_order)",
+        f"{new_line(0)} || 'commentaries:' || if(size(commentaries) = 0, ' {{}}', '')",
+        lines("commentaries", "block", keyed(1, "block.language", block)),
+        new_line(0),
+    ]
+    return F.expr(document_bytes(f"concat({', '.join(parts)})"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelframe.plans.joins import lookup
+from reelframe.plans.joins import is_small, lookup
 from reelframe.plans.merging import TableChange, union_all
 from reelframe.plans.parallel import side_by_side
 from reelframe.sources.filesystem import SharedPath
@@ -123,7 +123,11 @@ class Snapshot:
         return self._publish(dict(zip(self.tables, folded)), {})
 
     def _write(self, name: str, change: TableChange) -> StoredTable:
-        """Write one table's change. Only files that hold a patched or deleted row are rewritten."""
+        """Write one table's change.
+
+        Of a large table, only the files that hold a patched or deleted row are rewritten. A small
+        one is rewritten sooner than it is searched.
+        """
         schema = self.tables[name].schema if change.inserts is None else change.inserts.schema
         if change.truncate or name not in self.tables:
             return StoredTable(schema, self._write_folder(name, change.inserts))
@@ -133,8 +137,9 @@ class Snapshot:
         kept, rows = self.tables[name].paths, change.inserts
         if kept and change.touched_keys:
             table = self.read(name)
-            touched = _files_holding(table, change.touched_keys)
-            if touched:
+            if is_small(table):
+                kept, rows = [], change.apply(read_parquet(self.spark, kept, schema))
+            elif touched := _files_holding(table, change.touched_keys):
                 kept = _other_files(table, touched)
                 rows = change.apply(read_parquet(self.spark, touched, schema))
         return StoredTable(schema, kept + self._write_folder(name, rows))

@@ -50,8 +50,18 @@ def parse_document(raw: bytes) -> Any:
         _refuse_deep_nesting(text)
         loader = yaml.CSafeLoader(text)
         root = loader.get_single_node()
-        return None if root is None else _expand(loader, root, MAX_EXPANSION + _VALUE_COST * len(text))
-    except (yaml.YAMLError, ValueError, LookupError, AttributeError, TypeError, ArithmeticError, RecursionError) as error:
+        return (
+            None if root is None else _expand(loader, root, MAX_EXPANSION + _VALUE_COST * len(text))
+        )
+    except (
+        yaml.YAMLError,
+        ValueError,
+        LookupError,
+        AttributeError,
+        TypeError,
+        ArithmeticError,
+        RecursionError,
+    ) as error:
         raise UnreadableError(" ".join(str(error).split()) or type(error).__name__) from error
 
 

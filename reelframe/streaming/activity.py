@@ -42,7 +42,7 @@ def hourly_activity(requests: DataFrame) -> DataFrame:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in the block keep their state in RocksDB, unless the session chose a store."""
+    """Queries started in the block keep their state in RocksDB, unless a store was chosen."""
     if spark.conf.get(_STATE_STORE, None) is not None:
         yield
         return
@@ -54,10 +54,14 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 def _save_hours(snapshot: Snapshot, updated: DataFrame) -> Snapshot:
-    return snapshot.commit({HOURLY_ACTIVITY: replacing(stage(updated), ["hour_start", "request_type"])})
+    return snapshot.commit(
+        {HOURLY_ACTIVITY: replacing(stage(updated), ["hour_start", "request_type"])}
+    )
 
 
-def stream_change_activity(requests: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
+def stream_change_activity(
+    requests: DataFrame, location: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the table ``hourly_activity`` current, rewriting only the hours that a batch changes.
 
     A request counts in its own hour however late it is, so there is no watermark and one small

@@ -12,13 +12,19 @@ from reelframe.streaming.runner import start_merging
 
 SEARCH_ALERTS = "search_alerts"
 
-ALERT_SCHEMA = struct_of(search_id=BIGINT, commentary_id=BIGINT, movie_name=STRING, created_at=TIMESTAMP)
+ALERT_SCHEMA = struct_of(
+    search_id=BIGINT, commentary_id=BIGINT, movie_name=STRING, created_at=TIMESTAMP
+)
 
 
 def stream_search_alerts(
-    commentaries: DataFrame, catalog: Catalog, searches: DataFrame, location: str, every: str | None = None
+    commentaries: DataFrame,
+    catalog: Catalog,
+    searches: DataFrame,
+    location: str,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Append to ``search_alerts`` one row per saved search and arriving commentary that it matches."""
+    """Append to ``search_alerts`` a row per saved search and commentary that matches it."""
     standing = searches.where("route = 'commentaries' AND term <> ''")
 
     def append_alerts(snapshot: Snapshot, batch: DataFrame) -> Snapshot:

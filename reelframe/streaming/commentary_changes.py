@@ -44,7 +44,12 @@ def _current_patches(verdicts: Verdicts, seen: DataFrame) -> DataFrame:
     newest = (
         prune(seen, patches, "commentary_id")
         .groupBy("commentary_id")
-        .agg(*(F.expr(f"max(if(sets_{field}, seq, NULL)) AS {field}_seq") for field in COMMENTARY_FIELDS))
+        .agg(
+            *(
+                F.expr(f"max(if(sets_{field}, seq, NULL)) AS {field}_seq")
+                for field in COMMENTARY_FIELDS
+            )
+        )
     )
     current = lookup(patches, newest, "commentary_id", "left").withColumns(
         {field: F.expr(f"if({field}_seq > seq, NULL, {field})") for field in COMMENTARY_FIELDS}
@@ -68,7 +73,9 @@ def merge_requests(snapshot: Snapshot, requests: DataFrame) -> Snapshot:
     verdicts = judge(catalog, requests, _TYPES)
     changes, marks = effects(catalog, verdicts, utc_now())
     if seen is not None and "patch_commentary" in verdicts.accepted_types:
-        changes["commentaries"] = replace(changes["commentaries"], patches=_current_patches(verdicts, seen))
+        changes["commentaries"] = replace(
+            changes["commentaries"], patches=_current_patches(verdicts, seen)
+        )
     logs = {
         SEEN_REQUESTS: TableChange(inserts=_seen_rows(verdicts)),
         REJECTED_REQUESTS: TableChange(inserts=verdicts.rejected()),
@@ -76,7 +83,9 @@ def merge_requests(snapshot: Snapshot, requests: DataFrame) -> Snapshot:
     return commit_catalog(snapshot, changes | logs, marks, **{_STARTED_AT: started_at})
 
 
-def stream_commentary_changes(requests: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
-    """Merge arriving creates, patches and deletes of commentaries into the catalog at ``location``."""
+def stream_commentary_changes(
+    requests: DataFrame, location: str, every: str | None = None
+) -> StreamingQuery:
+    """Merge arriving creates, patches and deletes of commentaries into the stored catalog."""
     relevant = requests.where(is_type(_TYPES))
     return start_merging(relevant, location, "commentary_changes", merge_requests, every)

@@ -10,16 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 from reelframe.catalog import Catalog, commit_catalog
 from reelframe.functions.paths import ARRIVAL_ORDER
 from reelframe.jobs.loading import LOADED_FILES, file_logs, unseen_files
-from reelframe.operators.loading import Load, LoadOptions, prepare_files
+from reelframe.operators.loading import Load, LoadOptions, stage_files
 from reelframe.plans.joins import prune
 from reelframe.plans.merging import TableChange, first_per_key
-from reelframe.plans.staging import stage, stage_measured
+from reelframe.plans.staging import stage
 from reelframe.sources.movie_files import accepted
 from reelframe.sources.snapshots import Snapshot
 from reelframe.streaming.runner import start_merging
 
 
-def _with_earlier_files(change: TableChange, catalog: Catalog, load: Load, history: DataFrame) -> TableChange:
+def _with_earlier_files(
+    change: TableChange, catalog: Catalog, load: Load, history: DataFrame
+) -> TableChange:
     """Let a late file restate a movie that files created, if it is older than all of those."""
     origins = history.groupBy("movie_id").agg(
         F.expr(f"min({ARRIVAL_ORDER}) AS earliest"), F.expr("any(created_movie) AS from_files")
@@ -48,10 +50,10 @@ def _without_stale_moves(change: TableChange, load: Load, history: DataFrame) ->
 def merge_arrivals(snapshot: Snapshot, files: DataFrame, nested_songs: bool = True) -> Snapshot:
     """Load the files that are new, as if all files so far had come in order of ``modified_at``."""
     options = LoadOptions(nested_songs=nested_songs)
-    prepared, measured = stage_measured(prepare_files(unseen_files(snapshot, files), options))
+    catalog = Catalog.from_snapshot(snapshot)
+    prepared, measured = stage_files(catalog, unseen_files(snapshot, files), options)
     if not measured["rows"]:
         return snapshot
-    catalog = Catalog.from_snapshot(snapshot)
     load = Load(catalog, accepted(prepared), ["modified_at", "file_path"], options)
     changes = load.changes()
     if LOADED_FILES in snapshot.tables:

@@ -9,7 +9,9 @@ from reelframe.jobs.records import MergeMode, merge_files
 from reelframe.streaming.runner import start_merging
 
 
-def stream_record_upserts(files: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
+def stream_record_upserts(
+    files: DataFrame, location: str, every: str | None = None
+) -> StreamingQuery:
     """Merge arriving files cell by cell, so that a late file never overwrites newer values."""
     merge = partial(merge_files, mode=MergeMode.ANY_ORDER)
     return start_merging(files, location, "record_upserts", merge, every)

@@ -38,7 +38,9 @@ def start_merging(
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope():
-            after = merge(replace(snapshot, properties={**snapshot.properties, progress: batch_id}), batch)
+            after = merge(
+                replace(snapshot, properties={**snapshot.properties, progress: batch_id}), batch
+            )
         if after.version > snapshot.version and after.version % COMMITS_PER_COMPACTION == 0:
             after.compact()
 

@@ -18,8 +18,8 @@ TOO_LONG = "x" * 256
 TITLES = ["Vorla", "vorla", "Vorla ", "1942", "songs", "", "100% a_b", "Ворота", "a/b: c", LONGEST]
 TITLES += [f"Film {letter}" for letter in "ABCDEFGHIJKLMNOP"]
 PEOPLE = [None, "", "Quen Ash", "QUEN ash", "Ivor Bell", "yes", "O'Dell, Jr."]
-ACTORS = ["Tel Dralmuk", "tel  dralmuk ", "Tel Dralmu", "Zoë Vor", "Zoë Vor", "A, B", "7", ""]
-ACTORS += ["￿", "𝒜", "ab", "abc", "abd", "xbd", "ba"]
+ACTORS = ["Tel Dralmuk", "tel  dralmuk ", "Tel Dralmu", "Zoë Vor", "Zoe\u0308 Vor", "A, B", "7", ""]
+ACTORS += ["\uffff", "𝒜", "ab", "abc", "abd", "xbd", "ba"]
 ACTORS += [f"{letter * 3} Player" for letter in "CDEFGHIJKLMNO"]
 SONGS = ["Dawn", "dawn", " Dawn", "Dusk", "Movie", "Vorla", "songs", "12", "null", "", "a: b"]
 TYPES = ["long", "long", "long", "short", "Long", "", "a/b"]
@@ -34,11 +34,24 @@ TEXTS = [
     "痐肔聟，痐肔。",
     "12",
     "~",
-    "tab\tand\r\nbreaks\u0085  \x1b﻿",
+    "tab\tand\r\nbreaks\u0085\u2028 \x1b\ufeff",
     "🎵" * 200,
     "é" * 201,
 ]
-TERMS = ["vor", "ZORVEL", "ВОР", "100\\%", "a\\\\b", "\\_", "take_2", "z%l", "\\vor", "%", "_", "0\\"]
+TERMS = [
+    "vor",
+    "ZORVEL",
+    "ВОР",
+    "100\\%",
+    "a\\\\b",
+    "\\_",
+    "take_2",
+    "z%l",
+    "\\vor",
+    "%",
+    "_",
+    "0\\",
+]
 TERMS += ["o'd", "🎵", "e.", "", None]
 
 # Begins just before the hour that New York skips in spring.
@@ -69,7 +82,16 @@ RECORD_VALUES = {
     "plays": ["5", "'+7'", "1_000", "0x1F", "-3", "null", "2.5", "' 4'", "9223372036854775808"],
     "rating": ["8.5", "7", "'6.5'", "1e3", "'.5'", "2.0", "null", ".inf", "'1d'"],
     "restored": ["yes", "OFF", "'TRUE'", "false", "null", "1", "'t'"],
-    "tags": ["[b, a]", "{z: 1, a: [é, 1971-03-04]}", "mono", '"q\\"\\e"', "3", "true", "null", "[]"],
+    "tags": [
+        "[b, a]",
+        "{z: 1, a: [é, 1971-03-04]}",
+        "mono",
+        '"q\\"\\e"',
+        "3",
+        "true",
+        "null",
+        "[]",
+    ],
     "reels": ["1", "2", "3", "4", "99999999999999999999"],
     "minutes": ["1.5", "2.25", "1.0e+30", "90.0", ".nan"],
     "mixed": ["1", "1", "2.5", "true"],
@@ -226,7 +248,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         fields = {
             "commentary_id": pick([*commentary_ids[:40], 501]),
             "movie_name": pick([*TITLES, *"UVWXYZ", TOO_LONG]),
-            "release_date": pick(["1999-12-31"] * 25 + ["", "1987-02-30", "1987-6-9", "0000-01-01"]),
+            "release_date": pick(
+                ["1999-12-31"] * 25 + ["", "1987-02-30", "1987-6-9", "0000-01-01"]
+            ),
             **{job: pick(PEOPLE * 9 + [TOO_LONG]) for job in CREW},
             "cast_names": _some(random, [*ACTORS, *"UVW", None, TOO_LONG], 4),
             "song_name": pick([*SONGS, *"UV", TOO_LONG]),
@@ -237,8 +261,14 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         request_type = pick([*ALL_TYPES[:6] * 5, *ALL_TYPES[3:5] * 5, *ALL_TYPES[6:], "Patch_Song"])
         blank = 0.3 if request_type.startswith("patch") else 0.05
         filled = {key: value for key, value in fields.items() if random.random() > blank}
-        named = parents() | ({"song_id": pick([*song_ids, 0, None])} if "song" in request_type else {})
-        return {"seq": seq, "requested_at": _moment(random), "request_type": request_type} | named | filled
+        named = parents() | (
+            {"song_id": pick([*song_ids, 0, None])} if "song" in request_type else {}
+        )
+        return {
+            "seq": seq,
+            "requested_at": _moment(random),
+            "request_type": request_type,
+        } | named | filled
 
     troupes = [random.sample(cast_ids[:20], 5) for _ in range(4)]
     links = {
@@ -268,7 +298,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "movie_cast": [{"movie_id": movie, "cast_id": actor} for movie, actor in sorted(links)],
         "songs": songs,
         "commentaries": [
-            {"commentary_id": key, "created_at": pick([None, _moment(random)])} | parents() | labelled_text()
+            {
+                "commentary_id": key,
+                "created_at": pick([None, _moment(random)]),
+            } | parents() | labelled_text()
             for key in commentary_ids
         ],
         "change_requests": requests + random.sample(requests, 30),

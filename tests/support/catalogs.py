@@ -31,7 +31,9 @@ def _by_name(tables: dict[str, list[dict]], start: DataSet | None) -> dict[str,
     return {table: [renamed(row) for row in rows] for table, rows in tables.items()}
 
 
-def assert_same_catalog(catalog: Catalog, model: CatalogModel, start: DataSet | None = None) -> None:
+def assert_same_catalog(
+    catalog: Catalog, model: CatalogModel, start: DataSet | None = None
+) -> None:
     """Check every row of all five tables, and that ids are unique and new rows are stamped."""
     tables = {table: rows_of(catalog.table(table)) for table in CATALOG}
     found = _by_name(tables, start)

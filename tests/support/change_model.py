@@ -94,7 +94,9 @@ def _apply(catalog: CatalogModel, request: dict) -> None:
         values["release_date"] = date.fromisoformat(values["release_date"])
     if verb == "create":
         parents = {"movie": (), "song": ("movie_id",), "commentary": ("movie_id", "song_id")}[noun]
-        row = catalog.add(TABLES[noun], key, **{parent: request[parent] for parent in parents}, **values)
+        row = catalog.add(
+            TABLES[noun], key, **{parent: request[parent] for parent in parents}, **values
+        )
     else:
         row = catalog.find(TABLES[noun], **{key: request[key]})
         row.update({field: value for field, value in values.items() if value is not None})

@@ -76,7 +76,9 @@ def _fill(document: Document, raw: bytes) -> str | None:
         }
         document.cast, document.songs = _texts(header["cast"]), _texts(root["songs_order"])
         document.kind = _text(root["commentary_type"])
-        document.blocks = [(_text(key), _entries(block)) for key, block in root["commentaries"].items()]
+        document.blocks = [
+            (_text(key), _entries(block)) for key, block in root["commentaries"].items()
+        ]
     except (TypeError, LookupError, AttributeError):
         return "shape"
     try:
@@ -84,7 +86,12 @@ def _fill(document: Document, raw: bytes) -> str | None:
         document.movie["release_date"] = datetime.strptime(written, "%d %B %Y").date()
     except (TypeError, ValueError):
         return "date"
-    names = [document.title, *(document.movie[job] or "" for job in CREW), *document.cast, *document.songs]
+    names = [
+        document.title,
+        *(document.movie[job] or "" for job in CREW),
+        *document.cast,
+        *document.songs,
+    ]
     labels = [document.kind, *(language for language, _ in document.blocks)]
     return "length" if max(map(len, names)) > 255 or max(map(len, labels)) > 50 else None
 
@@ -133,7 +140,9 @@ class CatalogModel:
             if link not in self.movie_cast:
                 self.movie_cast.append(link)
 
-    def load(self, documents: list[Document], nested_songs=True, skip_repeats=False) -> "CatalogModel":
+    def load(
+        self, documents: list[Document], nested_songs=True, skip_repeats=False
+    ) -> "CatalogModel":
         for document in documents:
             movie = self.find("movies", movie_name=document.title)
             movie_id = (movie or self.add("movies", "movie_id", **document.movie))["movie_id"]
@@ -167,12 +176,16 @@ class CatalogModel:
             by_place = sorted((song["song_order"] or 0, song["song_name"]) for song in songs)
             about_movie = sum(text["song_id"] is None for text in texts)
             return movie | {
-                "stored_movie_id": movie["movie_id"] if movie["movie_id"] < self.FIRST_NEW_ID else None,
+                "stored_movie_id": movie["movie_id"]
+                if movie["movie_id"] < self.FIRST_NEW_ID
+                else None,
                 "files": self.files[movie["movie_id"]],
                 "cast_links": len(links),
                 "songs": len(songs),
                 "commentaries": len(texts),
-                "cast_names": sorted(names[link["cast_id"]] for link in links if link["cast_id"] in names),
+                "cast_names": sorted(
+                    names[link["cast_id"]] for link in links if link["cast_id"] in names
+                ),
                 "song_names": [name for _, name in by_place],
                 "movie_texts": about_movie,
                 "song_texts": len(texts) - about_movie,

@@ -65,7 +65,9 @@ def table_of(file: dict) -> str:
 
 
 def read_records(data: DataSet, table: str | None = None) -> list[Record]:
-    files = sorted(data.rows("record_files"), key=lambda file: (file["modified_at"], file["file_path"]))
+    files = sorted(
+        data.rows("record_files"), key=lambda file: (file["modified_at"], file["file_path"])
+    )
     return [
         Record(table_of(file), file["file_path"], position, fields)
         for file in files
@@ -94,7 +96,9 @@ def convert(value, column_type: str, any_float: bool = False):
         return as_json(value)
     if column_type == "boolean" and text.lower() in ("true", "false"):
         return text.lower() == "true"
-    if column_type == "bigint" and re.fullmatch(r"[-+]?\d+", text) and -(2**63) <= int(text) < 2**63:
+    if column_type == "bigint" and re.fullmatch(
+        r"[-+]?\d+", text
+    ) and -(2**63) <= int(text) < 2**63:
         return int(text)
     if column_type == "double" and (any_float or re.fullmatch(r"[-+.\deE]+", text)):
         return float(text)

@@ -20,7 +20,9 @@ from tests.support.tables import assert_same_rows, frame, rows_of
 
 
 def requests(spark, *rows: tuple[str, dict]):
-    numbered = [{"seq": seq, "request_type": kind, **fields} for seq, (kind, fields) in enumerate(rows)]
+    numbered = [
+        {"seq": seq, "request_type": kind, **fields} for seq, (kind, fields) in enumerate(rows)
+    ]
     return frame(spark, "change_requests", numbered)
 
 
@@ -89,7 +91,10 @@ def test_created_movies(spark, data, location):
             released = request["release_date"] and date.fromisoformat(request["release_date"])
             names = sorted(set(request["cast_names"] or []))
             fields = request | {"release_date": released}
-            movie = [*(fields[name] for name in FIELDS["movie"]), ", ".join(names) if names else None]
+            movie = [
+                *(fields[name] for name in FIELDS["movie"]),
+                ", ".join(names) if names else None,
+            ]
         expected.append((request["seq"], outcomes[request["seq"]], *movie))
     assert_same_rows(result.drop("movie_id"), expected)
     assert_fresh_ids(result, data, "movies", "movie_id")
@@ -98,13 +103,18 @@ def test_created_movies(spark, data, location):
 
 @pytest.mark.parametrize(
     ("query", "table", "noun"),
-    [(queries.create_songs, "songs", "song"), (queries.create_commentaries, "commentaries", "commentary")],
+    [
+        (queries.create_songs, "songs", "song"),
+        (queries.create_commentaries, "commentaries", "commentary"),
+    ],
 )
 def test_created_songs_and_commentaries(spark, data, location, query, table, noun):
     result = query(spark, data.folder, location)
     model, outcomes = run_as_batch(data, f"create_{noun}")
     echoed = result.drop(f"{noun}_id", "created_at")
-    judged = (row | {"outcome": outcomes[row["seq"]]} for row in requests_of(data, f"create_{noun}"))
+    judged = (
+        row | {"outcome": outcomes[row["seq"]]} for row in requests_of(data, f"create_{noun}")
+    )
     assert_same_rows(echoed, [[row[column] for column in echoed.columns] for row in judged])
     assert_fresh_ids(result, data, table, f"{noun}_id")
     assert_committed(spark, location, data, model, outcomes)
@@ -123,17 +133,26 @@ def test_new_rows_share_one_time_and_patches_keep_theirs(spark, awkward):
 
 
 def test_id_of_a_deleted_row_is_not_reused(spark, location):
-    created = apply_changes(spark, requests(spark, ("create_movie", {"movie_name": "First"})), location)
+    created = apply_changes(
+        spark, requests(spark, ("create_movie", {"movie_name": "First"})), location
+    )
     (first,) = rows_of(created.after.movies)
-    apply_changes(spark, requests(spark, ("delete_movie", {"movie_id": first["movie_id"]})), location)
-    again = apply_changes(spark, requests(spark, ("create_movie", {"movie_name": "First"})), location)
+    apply_changes(
+        spark, requests(spark, ("delete_movie", {"movie_id": first["movie_id"]})), location
+    )
+    again = apply_changes(
+        spark, requests(spark, ("create_movie", {"movie_name": "First"})), location
+    )
     (second,) = rows_of(again.after.movies)
     assert second["movie_id"] > first["movie_id"]
 
 
 def test_reserved_ids_are_saved_for_later_batches(spark, awkward, location):
     first, second = (
-        {(row["table_name"], row["new_id"]) for row in rows_of(queries.assign_ids(spark, awkward.folder, location))}
+        {
+            (row["table_name"], row["new_id"])
+            for row in rows_of(queries.assign_ids(spark, awkward.folder, location))
+        }
         for _ in range(2)
     )
     assert len(first) == len(second)
@@ -141,7 +160,9 @@ def test_reserved_ids_are_saved_for_later_batches(spark, awkward, location):
 
 
 def test_absurd_id_in_a_request_does_not_use_up_the_ids(spark):
-    batch = requests(spark, ("delete_movie", {"movie_id": 2**63 - 1}), ("create_movie", {"movie_name": "A"}))
+    batch = requests(
+        spark, ("delete_movie", {"movie_id": 2**63 - 1}), ("create_movie", {"movie_name": "A"})
+    )
     assert judge(Catalog.of(spark), batch).id_marks["movies"] == 1
 
 

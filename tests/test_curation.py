@@ -12,7 +12,11 @@ from tests.support.tables import assert_same_rows, write_tables
 def test_audit_counts_each_kind_of_fault(spark, tmp_path):
     text = {"commentary_type": "long", "language": "Hindi", "commentary_text": ""}
     tables = {
-        "movies": [{"movie_id": 1, "movie_name": "x" * 256}, {"movie_id": 1}, {"movie_id": 2, "movie_name": ""}],
+        "movies": [
+            {"movie_id": 1, "movie_name": "x" * 256},
+            {"movie_id": 1},
+            {"movie_id": 2, "movie_name": ""},
+        ],
         "cast_members": [{"cast_id": 1, "cast_name": "A"}, {"cast_id": 2, "cast_name": "A"}],
         "movie_cast": [{"movie_id": 2, "cast_id": 3}] * 2,
         "songs": [{"song_id": 1, "song_name": "S"}, {"song_id": 2, "song_name": "S"}],
@@ -33,7 +37,9 @@ def test_audit_counts_each_kind_of_fault(spark, tmp_path):
 
 
 def test_second_dedupe_removes_nothing(spark, awkward, location):
-    first, second = (curation.dedupe_commentaries(spark, awkward.folder, location) for _ in range(2))
+    first, second = (
+        curation.dedupe_commentaries(spark, awkward.folder, location) for _ in range(2)
+    )
     assert first.count() == second.count() < len(awkward.rows("commentaries"))
     assert second.where("removed > 0").isEmpty()
 
@@ -52,7 +58,9 @@ def test_folded_movies_take_their_children_along(spark, awkward, location):
         if row["movie_id"] in homes
     }
     model.movies = [row for row in model.movies if homes[row["movie_id"]] == row["movie_id"]]
-    model.songs = [row for row in model.songs if song_homes.get(row["song_id"]) in (None, row["song_id"])]
+    model.songs = [
+        row for row in model.songs if song_homes.get(row["song_id"]) in (None, row["song_id"])
+    ]
     for row in [*model.movie_cast, *model.songs, *model.commentaries]:
         row["movie_id"] = homes.get(row["movie_id"], row["movie_id"])
     for row in model.commentaries:
@@ -62,4 +70,6 @@ def test_folded_movies_take_their_children_along(spark, awkward, location):
     snapshot = Snapshot.open(spark, location)
     assert_same_catalog(Catalog.from_snapshot(snapshot), model, awkward)
     for table, moves in ((MERGED_MOVIES, homes), (MERGED_SONGS, song_homes)):
-        assert_same_rows(snapshot.read(table), [(old, new) for old, new in moves.items() if old != new])
+        assert_same_rows(
+            snapshot.read(table), [(old, new) for old, new in moves.items() if old != new]
+        )

@@ -29,7 +29,9 @@ def test_bad_files_are_set_aside_with_a_reason_and_message(spark, data, location
     expected = [(doc.path, doc.reason) for doc in read_documents(data) if doc.reason]
     assert {reason for _, reason in expected} == {"unreadable", "shape", "date", "length"}
     assert_same_rows(documents.quarantine_files(spark, data.folder, location), expected)
-    assert all(row["message"] for row in rows_of(Snapshot.open(spark, location).read(REJECTED_FILES)))
+    assert all(
+        row["message"] for row in rows_of(Snapshot.open(spark, location).read(REJECTED_FILES))
+    )
 
 
 def test_first_file_of_a_new_title_makes_its_movie(spark, data):
@@ -42,7 +44,9 @@ def test_first_file_of_a_new_title_makes_its_movie(spark, data):
 
 def test_unseen_actors_are_added_once(spark, awkward):
     model = CatalogModel(awkward).load(valid_documents(awkward))
-    expected = [(row["cast_name"], row["cast_id"] >= model.FIRST_NEW_ID) for row in model.cast_members]
+    expected = [
+        (row["cast_name"], row["cast_id"] >= model.FIRST_NEW_ID) for row in model.cast_members
+    ]
     assert_same_rows(documents.load_cast_members(spark, awkward.folder).drop("cast_id"), expected)
 
 
@@ -85,7 +89,14 @@ def test_last_position_of_a_song_wins(spark, data):
 def test_first_value_of_a_block_is_the_movie_text(spark, data):
     model = CatalogModel(data)
     expected = [
-        (doc.path, language, doc.title, stored_id(model, "movies", movie_name=doc.title), doc.kind, text)
+        (
+            doc.path,
+            language,
+            doc.title,
+            stored_id(model, "movies", movie_name=doc.title),
+            doc.kind,
+            text,
+        )
         for doc in valid_documents(data)
         for language, song, _, text in doc.texts()
         if song is None
@@ -101,7 +112,9 @@ def test_song_texts_come_from_both_layouts_or_flat_only(spark, data, nested_song
         for language, song, nested, text in doc.texts(nested_songs):
             if song is not None:
                 song_id = stored_id(model, "songs", movie_id=movie_id, song_name=song)
-                expected.append((doc.path, language, song, doc.title, song_id, doc.kind, nested, text))
+                expected.append(
+                    (doc.path, language, song, doc.title, song_id, doc.kind, nested, text)
+                )
     assert_same_rows(documents.load_song_commentaries(spark, data.folder, nested_songs), expected)
 
 
@@ -142,7 +155,9 @@ def test_conflicts_show_what_the_first_writer_overrules(spark, data):
         for field, value in doc.movie.items():
             if value != kept[field]:
                 shown = (None if side is None else str(side) for side in (value, kept[field]))
-                expected.append((doc.path, field, doc.title, *shown, "catalog" if stored else "file"))
+                expected.append(
+                    (doc.path, field, doc.title, *shown, "catalog" if stored else "file")
+                )
     assert_same_rows(documents.metadata_conflicts(spark, data.folder), expected)
 
 
@@ -153,7 +168,9 @@ def test_dropped_texts_are_explained(spark, data):
             flat = {key for key, _, nested in entries if not nested}
             for key, text, nested in entries[1:]:
                 entry = (doc.path, language, key, nested)
-                alike = (song for song in doc.songs if song.lower().strip(" ") == key.lower().strip(" "))
+                alike = (
+                    song for song in doc.songs if song.lower().strip(" ") == key.lower().strip(" ")
+                )
                 if key not in doc.songs:
                     expected.append((*entry, "unlisted", next(alike, None), text))
                 elif nested and key in flat:

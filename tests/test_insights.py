@@ -53,8 +53,13 @@ def test_rank_equals_twenty_plain_iterations(spark, data):
     casts, films = adjacency(links_of(data))
     scores = dict.fromkeys(films, 1 / len(films))
     for _ in range(20):
-        pools = {movie: sum(scores[a] / len(films[a]) for a in cast) / len(cast) for movie, cast in casts.items()}
-        scores = {actor: 0.15 / len(films) + 0.85 * sum(map(pools.get, films[actor])) for actor in films}
+        pools = {
+            movie: sum(scores[a] / len(films[a]) for a in cast) / len(cast)
+            for movie, cast in casts.items()
+        }
+        scores = {
+            actor: 0.15 / len(films) + 0.85 * sum(map(pools.get, films[actor])) for actor in films
+        }
     found = rows_of(insights.actor_rank(spark, data.folder))
     assert {row["cast_id"]: row["score"] for row in found} == pytest.approx(scores, rel=1e-9)
     assert all(row["movie_count"] == len(films[row["cast_id"]]) for row in found)
@@ -80,7 +85,9 @@ def test_giant_cast_and_ubiquitous_actor_are_never_paired_up(spark):
         spark,
         movies=ids.selectExpr("id AS movie_id", "string(id) AS movie_name"),
         cast_members=ids.selectExpr("id AS cast_id", "string(id) AS cast_name"),
-        movie_cast=everyone_in_one_movie.union(one_in_every_movie).union(own_movie).union(next_movie).union(twins).distinct(),
+        movie_cast=everyone_in_one_movie.union(
+            one_in_every_movie
+        ).union(own_movie).union(next_movie).union(twins).distinct(),
     )
     assert costar_pairs(catalog).count() == (size - 1) + (size - 2) + 1
     assert_same_rows(similar_cast_movies(catalog), [(10, 11, 4, 1.0, False)])
@@ -104,7 +111,9 @@ def test_name_groups_equal_comparing_all_pairs(spark, data):
         if one_edit_apart(names[a], names[b]):
             joined = groups[a] | groups[b]
             groups.update(dict.fromkeys(joined, joined))
-    expected = [(*row.values(), min(groups[row["cast_id"]]), len(groups[row["cast_id"]])) for row in actors]
+    expected = [
+        (*row.values(), min(groups[row["cast_id"]]), len(groups[row["cast_id"]])) for row in actors
+    ]
     assert_same_rows(curation.cast_name_groups(spark, data.folder), expected)
 
 
@@ -122,7 +131,9 @@ def test_labels_are_learned_and_the_saved_model_repeats_them(spark, supplied, lo
 
     saved = Snapshot.open(spark, location).properties
     assert saved["label_accuracy"] == pytest.approx({"language": language, "commentary_type": kind})
-    texts = read_table(spark, supplied.folder, "commentaries").select("commentary_id", "commentary_text")
+    texts = read_table(spark, supplied.folder, "commentaries").select(
+        "commentary_id", "commentary_text"
+    )
     again = LabelModel.load(saved["label_model"]).suggest(texts.where("commentary_id % 5 = 0"))
     again = again.drop("commentary_text")
     assert_same_rows(again, [[row[column] for column in again.columns] for row in found])
@@ -160,7 +171,11 @@ def test_cast_suggestions_are_well_formed_and_beat_popularity(spark, data, suppl
     assert reported == pytest.approx(hits / len(held_out))
     if data == supplied:
         popular = sorted(films, key=lambda actor: (-len(films[actor]), actor))
-        guesses = {(movie, a) for movie in casts for a in [a for a in popular if a not in casts[movie]][:10]}
+        guesses = {
+            (movie, a)
+            for movie in casts
+            for a in [a for a in popular if a not in casts[movie]][:10]
+        }
         assert hits >= 3 * len(held_out & guesses)
 
 
@@ -171,7 +186,9 @@ def test_themes_follow_subjects_and_not_languages(spark, tmp_path):
             filler = [f"{language}{random.randrange(30)}" for _ in range(12)]
             topical = [f"{language}x{movie % 3}x{random.randrange(8)}" for _ in range(6)]
             row = {"commentary_id": len(texts), "movie_id": movie, "commentary_type": "long"}
-            texts.append(row | {"language": language, "commentary_text": " ".join(filler + topical)})
+            texts.append(
+                row | {"language": language, "commentary_text": " ".join(filler + topical)}
+            )
     movies = [{"movie_id": movie, "movie_name": str(movie)} for movie in range(301)]
     planted = write_tables(tmp_path / "planted", {"movies": movies, "commentaries": texts})
 
@@ -181,7 +198,9 @@ def test_themes_follow_subjects_and_not_languages(spark, tmp_path):
     for row in tagged:
         subjects[row["theme_id"]][row["movie_id"] % 3] += 1
     assert sum(max(counts.values()) for counts in subjects.values()) >= 0.98 * len(tagged)
-    assert sum(f"x{row['movie_id'] % 3}x" in row["keywords"][0] for row in tagged) >= 0.95 * len(tagged)
+    assert sum(
+        f"x{row['movie_id'] % 3}x" in row["keywords"][0] for row in tagged
+    ) >= 0.95 * len(tagged)
 
 
 def test_themes_are_the_same_on_every_run(spark, awkward):

@@ -70,7 +70,9 @@ def test_options_read_flat_texts_only_and_skip_repeats(spark, awkward, location)
     files = frame(spark, "movie_files", awkward.rows("movie_files"))
     options = LoadOptions(nested_songs=False, skip_repeats=True)
     result = loading.load_files(adopt_catalog(spark, awkward.folder, location), files, options)
-    model = CatalogModel(awkward).load(valid_documents(awkward), nested_songs=False, skip_repeats=True)
+    model = CatalogModel(awkward).load(
+        valid_documents(awkward), nested_songs=False, skip_repeats=True
+    )
     assert_same_catalog(result.catalog, model, awkward)
     assert_same_catalog(loading.load_files(result.snapshot, files, options).catalog, model, awkward)
 
@@ -78,7 +80,10 @@ def test_options_read_flat_texts_only_and_skip_repeats(spark, awkward, location)
 def test_commentary_ids_rise_in_load_order(spark, location):
     paths = ["a/z.yaml", "a b/c.yaml", "b.yaml"]
     documents = [movie_document(commentaries={"Hindi": {"first": path}}) for path in paths]
-    rows = [{"file_path": path, "file_bytes": as_yaml(doc)} for path, doc in zip(paths, documents, strict=True)]
+    rows = [
+        {"file_path": path, "file_bytes": as_yaml(doc)}
+        for path, doc in zip(paths, documents, strict=True)
+    ]
     result = loading.load_tree(spark, frame(spark, "movie_files", rows[::-1]), location, depth=0)
     texts = result.catalog.commentaries.orderBy("commentary_id")
     assert [row["commentary_text"] for row in rows_of(texts)] == paths
@@ -95,9 +100,13 @@ def test_rebuild_keeps_actors_and_never_reuses_an_id(spark, awkward, location):
     model, expected = CatalogModel(awkward), []
     for depth in (0, 1, 2):
         model.movies, model.movie_cast, model.songs, model.commentaries = [], [], [], []
-        found, valid = (read(awkward, (depth, depth + 1)) for read in (read_documents, valid_documents))
+        found, valid = (
+            read(awkward, (depth, depth + 1)) for read in (read_documents, valid_documents)
+        )
         model.load(valid)
-        tables = (model.movies, model.movie_cast, model.songs, model.cast_members, model.commentaries)
+        tables = (
+            model.movies, model.movie_cast, model.songs, model.cast_members, model.commentaries
+        )
         expected.append((depth, *map(len, (found, valid, *tables))))
     assert_same_rows(result, expected)
     assert_same_catalog(Catalog.open(spark, location), model, awkward)
@@ -118,8 +127,12 @@ def test_truncation_keeps_actors_schemas_and_id_marks(spark, awkward, catalog, l
     assert emptied.songs.schema == CATALOG_TABLES["songs"]
 
 
-def test_stopped_load_resumes_to_the_same_rows_and_ids(spark, awkward, tmp_path, location, monkeypatch):
-    files, options = frame(spark, "movie_files", awkward.rows("movie_files")), LoadOptions(loaded_at=NOON)
+def test_stopped_load_resumes_to_the_same_rows_and_ids(
+    spark, awkward, tmp_path, location, monkeypatch
+):
+    files, options = frame(spark, "movie_files", awkward.rows("movie_files")), LoadOptions(
+        loaded_at=NOON
+    )
     unbroken = loading.load_tree(spark, files, str(tmp_path / "unbroken"), 2, options).snapshot
 
     def lose_power(*_):

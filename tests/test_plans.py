@@ -22,21 +22,27 @@ pytestmark = pytest.mark.usefixtures("without_broadcasts")
 def skewed(spark):
     """Two hot groups and many small ones, in an order unrelated to the partitions."""
     group = "CASE WHEN id % 3 = 0 THEN 5 WHEN id % 7 = 0 THEN 60 ELSE id % 100 END"
-    return spark.range(3_000, numPartitions=6).selectExpr(f"{group} AS grp", "id * 7919 % 3001 AS item")
+    return spark.range(3_000, numPartitions=6).selectExpr(
+        f"{group} AS grp", "id * 7919 % 3001 AS item"
+    )
 
 
 def test_rows_are_numbered_across_partitions(skewed):
     ordered = sorted(rows_of(skewed), key=lambda row: -row["item"])
     numbered = number_rows(skewed, [F.desc("item")])
     assert numbered.rdd.getNumPartitions() > 1
-    assert_same_rows(numbered, [(*row.values(), place) for place, row in enumerate(ordered, start=1)])
+    assert_same_rows(
+        numbered, [(*row.values(), place) for place, row in enumerate(ordered, start=1)]
+    )
 
 
 def test_running_totals_cross_partitions(skewed):
     ordered = sorted(rows_of(skewed), key=lambda row: row["item"])
     sums = list(accumulate((row["grp"] for row in ordered), initial=0))
     found, totals = running_totals(skewed, ["item"], {"before": "grp"})
-    assert_same_rows(found, [(*row.values(), before) for row, before in zip(ordered, sums, strict=False)])
+    assert_same_rows(
+        found, [(*row.values(), before) for row, before in zip(ordered, sums, strict=False)]
+    )
     assert totals == {"before": sums[-1]}
 
 
@@ -47,7 +53,11 @@ def test_hot_groups_are_numbered_in_several_tasks(skewed):
     numbered = number_within(skewed, "grp", ["item"], hot_group_rows=100)
     assert_same_rows(
         numbered,
-        [(group, item, n) for group, items in groups.items() for n, item in enumerate(sorted(items), 1)],
+        [
+            (group, item, n)
+            for group, items in groups.items()
+            for n, item in enumerate(sorted(items), 1)
+        ],
     )
     assert numbered.where("grp = 5").select(F.spark_partition_id()).distinct().count() > 1
 
@@ -89,7 +99,11 @@ def test_tiled_bucket_yields_each_pair_once(spark):
 
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = Random(5).sample(range(200), 200)
-    edges = [*zip(chain, chain[1:], strict=False), *((999, spoke) for spoke in range(500, 600)), (7000, 7000)]
+    edges = [
+        *zip(chain, chain[1:], strict=False),
+        *((999, spoke) for spoke in range(500, 600)),
+        (7000, 7000),
+    ]
     found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
     members = found.groupBy("leader").agg(F.sort_array(F.collect_list("node"))).drop("leader")
     assert_same_rows(members, [(list(range(200)),), ([*range(500, 600), 999],)])

@@ -17,7 +17,9 @@ def test_published_catalog_reads_back_unchanged(spark, data, location):
     expected = []
     for table, schema in CATALOG_TABLES.items():
         for column in schema:
-            values, kind = [row[column.name] for row in data.rows(table)], column.dataType.simpleString()
+            values, kind = [
+                row[column.name] for row in data.rows(table)
+            ], column.dataType.simpleString()
             characters = sum(len(value or "") for value in values) if kind == "string" else None
             expected.append((table, column.name, kind, len(values), values.count(None), characters))
     assert_same_rows(queries.publish_catalog(spark, data.folder, location), expected)
@@ -37,9 +39,15 @@ def test_exported_tree_loads_again_without_loss(spark, tmp_path, location):
         for n in range(len(titles))
         for k, name in enumerate(["Same As Song", "songs", "<<", *TEXTS], start=1)
     ]
-    subjects = [{"movie_id": n} for n in range(len(titles))] + [song for song in songs if song["song_order"] > 1]
+    subjects = [{"movie_id": n} for n in range(len(titles))] + [
+        song for song in songs if song["song_order"] > 1
+    ]
     texts = [
-        subject | {"commentary_type": kind, "language": "no", "commentary_text": TEXTS[n % len(TEXTS)]}
+        subject | {
+            "commentary_type": kind,
+            "language": "no",
+            "commentary_text": TEXTS[n % len(TEXTS)],
+        }
         for n, subject in enumerate(subjects)
         for kind in ("a/b", "a:b", "")
     ]
@@ -47,15 +55,21 @@ def test_exported_tree_loads_again_without_loss(spark, tmp_path, location):
         spark,
         movies=frame(spark, "movies", [*movies, {"movie_id": 99, "movie_name": "Undated"}]),
         songs=frame(spark, "songs", songs),
-        commentaries=frame(spark, "commentaries", [row | {"commentary_id": n} for n, row in enumerate(texts)]),
+        commentaries=frame(
+            spark, "commentaries", [row | {"commentary_id": n} for n, row in enumerate(texts)]
+        ),
     )
     exported = publishing.export_documents(original, location, str(tmp_path / "tree"))
     assert_same_rows(exported.read(publishing.UNDATED_MOVIES), [(99, "Undated")])
-    reloaded = loading.load_tree(spark, str(tmp_path / "tree"), str(tmp_path / "again"), depth=2).catalog
+    reloaded = loading.load_tree(
+        spark, str(tmp_path / "tree"), str(tmp_path / "again"), depth=2
+    ).catalog
 
     def content(catalog: Catalog):
         joined = catalog.commentaries.join(catalog.songs, ["movie_id", "song_id"], "left")
-        return joined.join(catalog.movies, "movie_id").drop("movie_id", "song_id", "commentary_id", "created_at")
+        return joined.join(catalog.movies, "movie_id").drop(
+            "movie_id", "song_id", "commentary_id", "created_at"
+        )
 
     assert_same_rows(content(reloaded), content(original))
 
@@ -67,7 +81,11 @@ def storable(data) -> dict[str, list[dict]]:
         kept[table] = []
         own = [] if table == "movie_cast" else schema.names[:1]
         for row in sorted(data.rows(table), key=lambda row: next(iter(row.values()))):
-            parents = {(k, v) for k, v in row.items() if k.endswith("_id") and k not in own and v is not None}
+            parents = {
+                (k, v)
+                for k, v in row.items()
+                if k.endswith("_id") and k not in own and v is not None
+            }
             name = {
                 "cast_members": (row.get("cast_name"),),
                 "songs": (row.get("movie_id"), row.get("song_name")),
@@ -79,7 +97,9 @@ def storable(data) -> dict[str, list[dict]]:
     return kept
 
 
-def test_database_publish_resumes_after_a_stop_and_then_updates(spark, awkward, catalog, tmp_path, monkeypatch):
+def test_database_publish_resumes_after_a_stop_and_then_updates(
+    spark, awkward, catalog, tmp_path, monkeypatch
+):
     database = embedded_database(spark, str(tmp_path / "database"))
     upsert_part = Database.upsert_part
 
@@ -97,7 +117,10 @@ def test_database_publish_resumes_after_a_stop_and_then_updates(spark, awkward,
     counts = {table: (len(awkward.rows(table)), len(rows)) for table, rows in kept.items()}
     assert_same_rows(
         report,
-        [(table, n, sent, n - sent, sent, int(table == "commentaries")) for table, (n, sent) in counts.items()],
+        [
+            (table, n, sent, n - sent, sent, int(table == "commentaries"))
+            for table, (n, sent) in counts.items()
+        ],
     )
 
     def served(table: str):
@@ -108,7 +131,9 @@ def test_database_publish_resumes_after_a_stop_and_then_updates(spark, awkward,
         assert_same_rows(served(table), [[row[name] for name in columns] for row in kept[table]])
 
     renamed = kept["movies"][0] | {"movie_name": "Renamed"}
-    publishing.publish_to_database(Catalog.of(spark, movies=frame(spark, "movies", [renamed])), database, "next")
+    publishing.publish_to_database(
+        Catalog.of(spark, movies=frame(spark, "movies", [renamed])), database, "next"
+    )
     titles = {row["movie_id"]: row["movie_name"] for row in rows_of(served("movies"))}
     assert (len(titles), titles[renamed["movie_id"]]) == (len(kept["movies"]), "Renamed")
 

@@ -36,7 +36,9 @@ def matches(term: str, text: str) -> bool:
 
 @pytest.mark.parametrize("page", [Page(), Page(7, 5), Page(28, 100), Page(500, 1), Page(4, None)])
 def test_a_page_is_a_slice_of_the_whole_listing(awkward, catalog, page):
-    assert_same_rows(listings.list_movies(catalog, page), on_page(defined(awkward, "list_movies"), page))
+    assert_same_rows(
+        listings.list_movies(catalog, page), on_page(defined(awkward, "list_movies"), page)
+    )
 
 
 def test_deep_page_uses_a_full_sort_and_gives_the_same_rows(awkward, catalog, monkeypatch):
@@ -47,7 +49,9 @@ def test_deep_page_uses_a_full_sort_and_gives_the_same_rows(awkward, catalog, mo
 
 @pytest.mark.parametrize("year", [None, 1971])
 def test_year_listing_pages_each_year_or_one(awkward, catalog, year):
-    rows = [row for row in defined(awkward, "movies_by_year") if year in (None, row["release_year"])]
+    rows = [
+        row for row in defined(awkward, "movies_by_year") if year in (None, row["release_year"])
+    ]
     assert_same_rows(listings.movies_by_year(catalog, year, Page(1, 3)), on_page(rows, Page(1, 3)))
 
 
@@ -62,7 +66,12 @@ def test_actor_listing_filters_only_on_a_real_term(awkward, catalog, term):
 
 @pytest.mark.parametrize(
     "make_page",
-    [lambda: Page(skip=-1), lambda: Page(limit=0), lambda: Page(limit=101), lambda: listings.cast_page(limit=201)],
+    [
+        lambda: Page(skip=-1),
+        lambda: Page(limit=0),
+        lambda: Page(limit=101),
+        lambda: listings.cast_page(limit=201),
+    ],
 )
 def test_pages_out_of_bounds_are_refused(make_page):
     with pytest.raises(ValueError, match="must"):
@@ -77,10 +86,14 @@ def test_empty_search_term_is_refused(catalog, run):
 
 def test_wildcards_and_escapes(spark):
     terms = [*filter(None, TERMS), "\\", "\\\\", "%%", "a%", "_%_", "[a]", "$", "'", "e\n2"]
-    texts = spark.createDataFrame([(text,) for text in [*TEXTS, *TITLES, "ends in 0%"]], "text string")
+    texts = spark.createDataFrame(
+        [(text,) for text in [*TEXTS, *TITLES, "ends in 0%"]], "text string"
+    )
     found = texts.select("text", F.array(*(contains("text", term) for term in terms)))
     for text, verdicts in found.collect():
-        assert dict(zip(terms, verdicts, strict=True)) == {term: matches(term, text) for term in terms}
+        assert dict(zip(terms, verdicts, strict=True)) == {
+            term: matches(term, text) for term in terms
+        }
 
 
 @pytest.mark.parametrize("off", [None, ""])
@@ -96,13 +109,18 @@ def test_null_or_empty_filter_is_switched_off(awkward, catalog, off):
 
 
 @pytest.mark.parametrize(
-    ("table", "texts"), [("movies", ["movie_name", "director"]), ("commentaries", ["commentary_text"])]
+    ("table", "texts"),
+    [("movies", ["movie_name", "director"]), ("commentaries", ["commentary_text"])],
 )
-def test_many_searches_match_through_trigrams_as_few_do_directly(spark, awkward, catalog, table, texts):
+def test_many_searches_match_through_trigrams_as_few_do_directly(
+    spark, awkward, catalog, table, texts
+):
     searches = read_table(spark, awkward.folder, "saved_searches").where("term <> ''")
     rows = catalog.table(table)
     compiled, joined = (
-        Matcher(searches, max_compiled).matches(rows, rows.columns[0], texts, table == "commentaries")
+        Matcher(searches, max_compiled).matches(
+            rows, rows.columns[0], texts, table == "commentaries"
+        )
         for max_compiled in (1_000, 1)
     )
     assert not compiled.isEmpty()
@@ -126,7 +144,9 @@ def test_searches_that_cannot_run_are_reported(spark, awkward, location):
 @pytest.mark.parametrize("as_frame", [False, True])
 def test_details_of_chosen_movies(spark, awkward, catalog, as_frame):
     ids = [row["movie_id"] for row in awkward.rows("movies")[:3]] + [-1]
-    chosen = spark.createDataFrame([(key,) for key in ids * 2], "movie_id bigint") if as_frame else ids
+    chosen = (
+        spark.createDataFrame([(key,) for key in ids * 2], "movie_id bigint") if as_frame else ids
+    )
     expected = [row for row in defined(awkward, "movie_detail") if row["movie_id"] in ids]
     assert max(row["page"] for row in expected) > 1
     assert_same_rows(lookups.movie_detail(catalog, chosen), expected)
@@ -139,7 +159,9 @@ def test_single_lookup_tells_a_missing_movie_from_an_empty_answer(awkward, catal
         for row in awkward.rows("commentaries")
         if row["movie_id"] == movie_id and row["language"] == "French"
     ]
-    assert_same_rows(lookups.look_up(catalog, "movie_commentaries", movie_id, language="French"), expected)
+    assert_same_rows(
+        lookups.look_up(catalog, "movie_commentaries", movie_id, language="French"), expected
+    )
     assert lookups.look_up(catalog, "movie_commentaries", movie_id, "none", strict=True).isEmpty()
     assert lookups.look_up(catalog, "complete_movie", "No Such Film").isEmpty()
     with pytest.raises(LookupError, match="No Such Film"):
@@ -149,7 +171,9 @@ def test_single_lookup_tells_a_missing_movie_from_an_empty_answer(awkward, catal
 def test_coverage_estimates_are_close(spark, data):
     groups = defaultdict(list)
     for row in data.rows("commentaries"):
-        for key in ((row["language"], row["commentary_type"]), (row["language"], None), (None, None)):
+        for key in (
+            (row["language"], row["commentary_type"]), (row["language"], None), (None, None)
+        ):
             groups[key].append(row)
     found = rows_of(browsing.approx_catalog_coverage(spark, data.folder))
     assert len(found) == len(groups)
@@ -172,5 +196,9 @@ def test_length_quantiles_are_close(spark, data):
         size = len(lengths)
         assert (row["commentaries"], row["max_length"]) == (size, lengths[-1])
         for name, share in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
-            near = [n for rank, n in enumerate(lengths, 1) if abs(rank - share * size) <= 0.005 * size + 1]
+            near = [
+                n
+                for rank, n in enumerate(lengths, 1)
+                if abs(rank - share * size) <= 0.005 * size + 1
+            ]
             assert row[name] in near

@@ -21,6 +21,7 @@ def first(spark, location) -> Snapshot:
     return Snapshot.open(spark, location).replace_tables({"t": numbers(spark, 0, 40)}, note="kept")
 
 
+@pytest.mark.usefixtures("without_broadcasts")
 def test_only_files_with_touched_rows_are_rewritten(spark, first, location):
     change = TableChange(
         inserts=numbers(spark, 40, 41, "new"),
@@ -30,7 +31,9 @@ def test_only_files_with_touched_rows_are_rewritten(spark, first, location):
     first.commit({"t": change})
     second = Snapshot.open(spark, location)
     labels = {3: "patched", 40: "new"}
-    assert_same_rows(second.read("t"), [(n, labels.get(n, "old")) for n in range(41) if n not in (4, 5)])
+    assert_same_rows(
+        second.read("t"), [(n, labels.get(n, "old")) for n in range(41) if n not in (4, 5)]
+    )
     assert len(set(first.read("t").inputFiles()) & set(second.read("t").inputFiles())) == 3
     assert second.properties == {"note": "kept"}
     assert_same_rows(Snapshot.open(spark, location, version=1).read("t"), numbers(spark, 0, 40))

@@ -55,7 +55,9 @@ def in_three_deliveries(spark, awkward, tmp_path, location, monkeypatch):
         for part, stop in enumerate([die_after, die_before, None]):
             pq.write_table(arrow_table(table, rows[part::3]), arrivals / f"{part}.parquet")
             if stop:
-                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+                with monkeypatch.context() as patch, pytest.raises(
+                    StreamingQueryException, match="stopped"
+                ):
                     patch.setattr(SharedPath, "create_text", stop)
                     query(spark, str(folder), location)
         return query(spark, str(folder), location)
@@ -64,7 +66,9 @@ def in_three_deliveries(spark, awkward, tmp_path, location, monkeypatch):
 
 
 def by_arrival(data) -> CatalogModel:
-    return CatalogModel().load(sorted(valid_documents(data), key=lambda doc: (doc.modified_at, doc.path)))
+    return CatalogModel().load(
+        sorted(valid_documents(data), key=lambda doc: (doc.modified_at, doc.path))
+    )
 
 
 def upserted(data) -> TableModel:
@@ -91,12 +95,18 @@ def test_late_movie_files_take_their_place(spark, awkward, location, in_three_de
 
 
 def test_record_files_in_one_batch(spark, supplied):
-    assert_same_rows(streams.stream_record_upserts(spark, supplied.folder), stored_columns(upserted(supplied)))
+    assert_same_rows(
+        streams.stream_record_upserts(spark, supplied.folder), stored_columns(upserted(supplied))
+    )
 
 
-def test_late_record_files_never_overwrite_newer_values(spark, awkward, location, in_three_deliveries):
+def test_late_record_files_never_overwrite_newer_values(
+    spark, awkward, location, in_three_deliveries
+):
     table = upserted(awkward)
-    assert_same_rows(in_three_deliveries(streams.stream_record_upserts, "record_files"), stored_columns(table))
+    assert_same_rows(
+        in_three_deliveries(streams.stream_record_upserts, "record_files"), stored_columns(table)
+    )
     snapshot = Snapshot.open(spark, location)
     assert_same_rows(table_cells(record_tables(snapshot)["yaml_data"]), table.cells())
     assert snapshot.read(REJECTED_RECORDS).count() == len(table.rejected)
@@ -107,7 +117,9 @@ def test_commentary_requests_out_of_order(spark, awkward, location, in_three_del
     assert_same_rows(result, awkward.sql(sql_definitions()["stream_commentary_changes"]))
 
     final = Snapshot.open(spark, location)
-    _, outcomes = run_as_batch(awkward, "create_commentary", "patch_commentary", "delete_commentary")
+    _, outcomes = run_as_batch(
+        awkward, "create_commentary", "patch_commentary", "delete_commentary"
+    )
     assert_same_rows(
         final.read(REJECTED_REQUESTS).select("seq", "reason"),
         [(seq, outcome) for seq, outcome in outcomes.items() if outcome != "ok"],
@@ -121,10 +133,15 @@ def test_commentary_requests_out_of_order(spark, awkward, location, in_three_del
 
 @pytest.mark.parametrize(
     ("query", "table"),
-    [(streams.stream_change_activity, "change_requests"), (streams.stream_search_alerts, "commentaries")],
+    [
+        (streams.stream_change_activity, "change_requests"),
+        (streams.stream_search_alerts, "commentaries"),
+    ],
 )
 def test_counts_and_alerts_neither_lose_nor_repeat(awkward, in_three_deliveries, query, table):
-    assert_same_rows(in_three_deliveries(query, table), awkward.sql(sql_definitions()[query.__name__]))
+    assert_same_rows(
+        in_three_deliveries(query, table), awkward.sql(sql_definitions()[query.__name__])
+    )
 
 
 def test_files_landing_in_a_real_folder(spark, tmp_path, location):

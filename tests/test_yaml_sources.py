@@ -16,18 +16,30 @@ from reelframe.sources.yaml_values import parse_document
 from tests.support.awkward_data import as_yaml
 from tests.support.tables import assert_same_rows, frame, rows_of
 
-ALIAS_BOMB = "a0: &a0 [x]\n" + "".join(f"a{n}: &a{n} [{f'*a{n - 1}, ' * 9}]\n" for n in range(1, 30))
-HOSTILE = [b"[" * 200_000, b"- " * 1_500 + b"x", b"&loop [*loop]", ALIAS_BOMB.encode(), b"? [a]\n: 1", b'a: "\\ud800"']
+ALIAS_BOMB = "a0: &a0 [x]\n" + "".join(
+    f"a{n}: &a{n} [{f'*a{n - 1}, ' * 9}]\n" for n in range(1, 30)
+)
+HOSTILE = [
+    b"[" * 200_000,
+    b"- " * 1_500 + b"x",
+    b"&loop [*loop]",
+    ALIAS_BOMB.encode(),
+    b"? [a]\n: 1",
+    b'a: "\\ud800"',
+]
 
 
 @pytest.mark.parametrize(
     ("text", "value"),
     [
-        ("[yes, OFF, 010, 1_000, 1e3, 1:30, ~, 1971-03-04]", [True, False, 8, 1000, "1e3", 90, None, date(1971, 3, 4)]),
+        (
+            "[yes, OFF, 010, 1_000, 1e3, 1:30, ~, 1971-03-04]",
+            [True, False, 8, 1000, "1e3", 90, None, date(1971, 3, 4)],
+        ),
         ("{1: a, true: b, 1.0: c}", {"1": "a", "True": "b", "1.0": "c"}),
         ("{7: a, x: b, '7': c}", {"7": "c", "x": "b"}),
         ("{base: &b {x: 1}, own: {<<: *b, y: 2}}", {"base": {"x": 1}, "own": {"x": 1, "y": 2}}),
-        ("﻿a: |\r\n  one\r\n  two\r\n", {"a": "one\ntwo\n"}),
+        ("\ufeffa: |\r\n  one\r\n  two\r\n", {"a": "one\ntwo\n"}),
     ],
 )
 def test_values_follow_yaml_1_1(text, value):
@@ -37,7 +49,9 @@ def test_values_follow_yaml_1_1(text, value):
 @settings(database=None, deadline=None)
 @given(
     st.recursive(
-        st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False) | st.dates() | st.text(),
+        st.none() | st.booleans() | st.integers() | st.floats(
+            allow_nan=False
+        ) | st.dates() | st.text(),
         lambda inner: st.lists(inner) | st.dictionaries(st.text(), inner),
         max_leaves=10,
     )
@@ -49,8 +63,12 @@ def test_whatever_is_written_reads_back(value):
 def test_hostile_files_are_reported_and_stop_nothing(spark):
     rows = [{"file_path": f"{n}.yaml", "file_bytes": raw} for n, raw in enumerate(HOSTILE)]
     expected = [("unreadable",)] * len(HOSTILE)
-    assert_same_rows(decode_movie_files(frame(spark, "movie_files", rows)).select("reason"), expected)
-    assert_same_rows(decode_record_files(frame(spark, "record_files", rows)).select("status"), expected)
+    assert_same_rows(
+        decode_movie_files(frame(spark, "movie_files", rows)).select("reason"), expected
+    )
+    assert_same_rows(
+        decode_record_files(frame(spark, "record_files", rows)).select("status"), expected
+    )
 
 
 def test_integers_of_any_size_keep_their_digits(spark):
@@ -73,17 +91,29 @@ def test_written_dates_are_read_as_strptime_reads_them(spark):
         for gap in (" ", " \t", " ", "-", "")
     ]
     dates = spark.createDataFrame([(text,) for text in texts], "text string")
-    assert_same_rows(dates.selectExpr("text", parse_written_date("text")), [(text, expected(text)) for text in texts])
+    assert_same_rows(
+        dates.selectExpr("text", parse_written_date("text")),
+        [(text, expected(text)) for text in texts],
+    )
 
 
 def test_folder_scan_misses_no_file(spark, tmp_path):
-    paths = ["a.yaml", "_b/.c.yaml", "1971/Title: [x] 5%/d.yaml", "1971/T/extra/e.yaml", "1/2/3/4/f.yaml", "g.yml"]
+    paths = [
+        "a.yaml",
+        "_b/.c.yaml",
+        "1971/Title: [x] 5%/d.yaml",
+        "1971/T/extra/e.yaml",
+        "1/2/3/4/f.yaml",
+        "g.yml",
+    ]
     for size, path in enumerate(paths):
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(b"x" * size)
         os.utime(tmp_path / path, (0, 86_400))
     files = scan_folder(spark, str(tmp_path))
-    assert_same_rows(files, [(path, datetime(1970, 1, 2), b"x" * size) for size, path in enumerate(paths)])
+    assert_same_rows(
+        files, [(path, datetime(1970, 1, 2), b"x" * size) for size, path in enumerate(paths)]
+    )
     listed = rows_of(list_by_depth(files).orderBy("depth", "load_order"))
     assert [(row["depth"], paths.index(row["file_path"])) for row in listed] == [
         (0, 1), (0, 0), (1, 2), (1, 1), (2, 3), (2, 2)
