@@ -53,7 +53,7 @@ def learn_labels(commentaries: DataFrame, location: str) -> Snapshot:
 
 def learn_casts(catalog: Catalog, location: str) -> Snapshot:
     """Suggest actors for every movie; ``held_out_links_found`` is the share of links recovered."""
-    links = freeze(stored_links(catalog))
+    links = freeze(stored_links(catalog).distinct())
     suggestions = freeze(suggest_cast(links.where(f"NOT {HELD_OUT_LINKS}")))
     found = share_found(suggestions, links.where(HELD_OUT_LINKS))
     log.info("share of held-out links found: %s", found)

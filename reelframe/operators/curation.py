@@ -109,17 +109,18 @@ def merge_duplicate_movies(catalog: Catalog) -> MovieMerge:
         _redirected(catalog.songs, homes, "inner"), "song_id", ["movie_id", "song_name"]
     )
 
-    moved_links = _redirected(catalog.movie_cast, movies, "inner").distinct()
+    links = _redirected(catalog.movie_cast.selectExpr("*", "movie_id AS source"), homes, "inner")
+    gathered = links.groupBy("movie_id", "cast_id").agg(
+        F.expr("count(*) > 1 OR any(source <> movie_id) AS changed")
+    )
+    relinked = stage(gathered.where("changed").drop("changed"))
     parents = catalog.commentaries.selectExpr(
         "commentary_id", "movie_id", "song_id", "struct(movie_id, song_id) AS before"
     )
     repointed = _redirected(_redirected(parents, movies, "left"), songs, "left")
     changes = {
         "movies": TableChange(deletes=[movies.select("movie_id")]),
-        "movie_cast": TableChange(
-            inserts=moved_links.join(catalog.movie_cast, ["movie_id", "cast_id"], "anti"),
-            deletes=[movies.select("movie_id")],
-        ),
+        "movie_cast": TableChange(inserts=relinked, deletes=[movies.select("movie_id"), relinked]),
         "songs": TableChange(
             patches=_redirected(catalog.songs.select("song_id", "movie_id"), movies, "inner"),
             deletes=[songs.select("song_id")],

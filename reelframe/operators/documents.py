@@ -92,7 +92,8 @@ def listed_credits(catalog: Catalog, documents: DataFrame) -> DataFrame:
     credits = mentions.groupBy(*movie, "cast_name").agg(
         F.expr("min(struct(load_order, place)) AS first_listed")
     )
-    linked = prune(catalog.movie_cast, documents, "movie_id").withColumn("new_link", F.lit(False))
+    links = prune(catalog.movie_cast, documents, "movie_id").distinct()
+    linked = links.withColumn("new_link", F.lit(False))
     resolved = lookup(with_stored_actor(catalog, credits), linked, ["movie_id", "cast_id"], "left")
     return resolved.fillna({"new_link": True})
 

@@ -17,6 +17,11 @@ from reelframe.plans.numbering import number_within
 from reelframe.plans.staging import freeze, stage, stage_measured
 
 
+def _credits(catalog: Catalog) -> DataFrame:
+    """The links as a set: a repeated one would be counted as a second movie or actor in common."""
+    return with_degrees(stored_links(catalog).distinct())
+
+
 def _with_both(pairs: DataFrame, table: DataFrame, key: str, column: str) -> DataFrame:
     for end in ("a", "b"):
         named = table.selectExpr(f"{key} AS {key}_{end}", f"{column} AS {column}_{end}")
@@ -31,7 +36,7 @@ def costar_pairs(catalog: Catalog) -> DataFrame:
     back, only the smaller can be shared, and a single lookup settles whether it is.
     """
     dated = lookup(
-        with_degrees(stored_links(catalog)).where("movie_count > 1 AND cast_size > 1"),
+        _credits(catalog).where("movie_count > 1 AND cast_size > 1"),
         catalog.movies.select("movie_id", "release_date"),
         "movie_id",
     )
@@ -79,7 +84,7 @@ def similar_cast_movies(
     """All pairs of movies whose casts share ``min_shared`` actors and that Jaccard similarity."""
     p, q = min_similarity.as_integer_ratio()
     links, measured = stage_measured(
-        with_degrees(stored_links(catalog)).where(f"cast_size >= {min_shared}")
+        _credits(catalog).where(f"cast_size >= {min_shared}")
     )
     ranked = number_within(
         links, "movie_id", ["movie_count", "cast_id"], row_count=measured["rows"]

@@ -63,7 +63,7 @@ def prune(table: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:
     if is_small(table):
         return table
     keys = batch.select(*key_list(on)).distinct()
-    return table.join(keys, key_list(on), "semi") if is_small(keys) else table
+    return lookup(table, keys, on, "semi") if is_small(keys) else table
 
 
 def pairs_sharing(

@@ -55,6 +55,13 @@ def location(tmp_path) -> str:
     return str(tmp_path / "store [v1] 100%")
 
 
+@pytest.fixture
+def large_tables(spark):
+    """Plan as for stored tables that are large, next to batches and key sets that are small."""
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "3k"}):
+        yield
+
+
 @pytest.fixture
 def without_broadcasts(spark):
     """Plan as for tables too large to broadcast, with shuffles left in several partitions."""

@@ -172,6 +172,7 @@ def test_changes_apply_to_plain_dataframes_without_a_location(spark, awkward, ca
     assert_same_catalog(after, run_as_batch(awkward)[0], awkward)
 
 
+@pytest.mark.usefixtures("large_tables")
 def test_deleting_movies_leaves_the_actors_files_alone(spark, awkward, location):
     before = adopt_catalog(spark, awkward.folder, location)
     log = read_table(spark, awkward.folder, "change_requests")

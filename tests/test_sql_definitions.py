@@ -3,7 +3,7 @@
 import pytest
 
 from reelframe.queries import all_queries, sql_definitions
-from tests.support.tables import assert_same_rows
+from tests.support.tables import SCHEMAS, assert_same_rows, write_tables
 
 DEFINITIONS = sql_definitions()
 
@@ -15,3 +15,27 @@ def test_query_matches_its_sql(spark, data, name):
     assert result.columns == expected.column_names
     assert expected.num_rows
     assert_same_rows(result, expected)
+
+
+@pytest.mark.usefixtures("large_tables")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "search_movies",
+        "search_commentaries",
+        "movie_commentaries",
+        "complete_movie",
+        "patch_commentaries",
+        "merge_duplicate_movies",
+    ],
+)
+def test_plans_for_large_tables_give_the_same_rows(spark, supplied, name):
+    assert_same_rows(all_queries()[name](spark, supplied.folder), supplied.sql(DEFINITIONS[name]))
+
+
+@pytest.mark.parametrize("name", ["costar_pairs", "similar_cast_movies", "merge_duplicate_movies"])
+def test_repeated_link_is_still_one_credit(spark, awkward, tmp_path, name):
+    tables = {table: awkward.rows(table) for table in SCHEMAS}
+    tables["movie_cast"] += tables["movie_cast"][::2]
+    repeated = write_tables(tmp_path / "repeated", tables)
+    assert_same_rows(all_queries()[name](spark, repeated.folder), awkward.sql(DEFINITIONS[name]))
