@@ -1,5 +1,7 @@
 """Strict date parsing that gives null, never an error, whatever the session's parser settings."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 MONTHS = (
     "January",
     "February",
@@ -26,11 +28,9 @@ _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 def parse_written_date(text: str) -> str:
     """SQL that reads a date such as ``4 March 1971``; the month may be in any case."""
     day, month, year = (f"regexp_extract({text}, r'{_WRITTEN_DATE}', {i})" for i in (1, 2, 3))
-    by_name = " ".join(
-        f"WHEN {month} RLIKE '(?i)^{name}$' THEN '{number}'"
-        for number, name in enumerate(MONTHS, start=1)
-    )
-    return f"try_cast(concat({year}, '-', CASE {by_name} END, '-', {day}) AS date)"
+    lowered = f"translate({month}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    number = f"array_position({_MONTH_ARRAY.lower()}, {lowered})"
+    return f"try_cast({year} || '-' || {number} || '-' || {day} AS date)"
 
 
 def format_written_date(date: str) -> str:

@@ -15,6 +15,8 @@ _LITERAL_RUN = r"(?s)(?:\\.|[^\\%_])++"
 _ESCAPE = r"(?s)\\(.)"
 # An escape that Spark's LIKE accepts, as group 1, or else a backslash that it would refuse.
 _LIKE_ESCAPE = r"(\\[%_\\])|\\"
+# The one caseless character that lower-casing can produce, from a dotted capital I.
+_DOT_ABOVE = "\u0307"
 
 
 def lowered_contains(lowered: Column, term: str) -> Column:
@@ -33,8 +35,12 @@ def lowered_contains(lowered: Column, term: str) -> Column:
 
 
 def contains(column: str, term: str) -> Column:
-    """Whether a column contains the term, ignoring case. Null text never matches."""
-    return lowered_contains(F.lower(column), term)
+    """Whether a column contains the term, ignoring case. Null text never matches.
+
+    A term in a script without case needs no lower-casing of the text, and is pushed into the scan.
+    """
+    has_case = term.lower() != term.upper() or _DOT_ABOVE in term
+    return lowered_contains(F.lower(column) if has_case else F.col(column), term)
 
 
 def like_pattern(term: Column) -> Column:

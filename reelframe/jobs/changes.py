@@ -7,6 +7,7 @@ the reason for each, and ``affected_rows``, with the row that each accepted requ
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,7 +72,7 @@ def replay_changes(
     catalog = Catalog.from_snapshot(snapshot)
     done = snapshot.properties.get("last_seq")
     pending = log if done is None else log.where(log.seq > done)
-    verdicts = judge(catalog, pending, settle=settle_in_order)
+    verdicts = judge(catalog, pending, settle=partial(settle_in_order, catalog))
     return _commit(snapshot, catalog, verdicts, batch_time, last_seq=verdicts.last_seq)
 
 

@@ -3,7 +3,6 @@
 Creates apply first, then patches, then deletes, whose cascades also remove rows just created.
 """
 
-from dataclasses import replace
 from datetime import datetime
 from typing import NamedTuple
 
@@ -15,8 +14,9 @@ from reelframe.operators.documents import with_stored_actor
 from reelframe.operators.summaries import with_child_counts
 from reelframe.operators.verdicts import Verdicts
 from reelframe.plans.joins import lookup, prune
-from reelframe.plans.merging import TableChange, last_per_key, last_values, union_all, without_keys
+from reelframe.plans.merging import TableChange, last_per_key, last_values, union_all
 from reelframe.plans.numbering import number_after
+from reelframe.plans.parallel import together
 from reelframe.plans.staging import stage
 from reelframe.schemas import (
     BIGINT,
@@ -30,11 +30,18 @@ from reelframe.schemas import (
 )
 from reelframe.sources.tables import conform, empty_table
 
-# Per table: the noun in its request types, and the fields that a patch may set.
+
+class _Entity(NamedTuple):
+    """A table's noun in request types, and the fields that a patch may set."""
+
+    noun: str
+    fields: tuple[str, ...]
+
+
 _ENTITIES = {
-    "movies": ("movie", MOVIE_FIELDS),
-    "songs": ("song", SONG_FIELDS),
-    "commentaries": ("commentary", COMMENTARY_FIELDS),
+    "movies": _Entity("movie", MOVIE_FIELDS),
+    "songs": _Entity("song", SONG_FIELDS),
+    "commentaries": _Entity("commentary", COMMENTARY_FIELDS),
 }
 
 _AFFECTED = struct_of(seq=BIGINT, request_type=STRING, table_name=STRING, row_id=BIGINT, row=STRING)
@@ -47,20 +54,22 @@ class Effects(NamedTuple):
     id_marks: IdMarks
 
 
-def _accepted_rows(verdicts: Verdicts, verb: str, table: str) -> DataFrame | None:
-    """Accepted requests with their row's id in the table's id column; None if there are none."""
-    request_type = f"{verb}_{_ENTITIES[table][0]}"
-    if request_type not in verdicts.accepted_types:
-        return None
-    return verdicts.accepted(request_type).withColumn(ID_COLUMNS[table], F.col("row_id"))
+def _accepts(verdicts: Verdicts, verb: str, table: str) -> bool:
+    return f"{verb}_{_ENTITIES[table].noun}" in verdicts.accepted_types
+
+
+def _accepted_rows(verdicts: Verdicts, verb: str, table: str) -> DataFrame:
+    """Accepted requests of one type, with their row's id in the table's id column."""
+    requests = verdicts.accepted(f"{verb}_{_ENTITIES[table].noun}")
+    return requests.withColumn(ID_COLUMNS[table], F.col("row_id"))
 
 
 def _deleted_keys(catalog: Catalog, verdicts: Verdicts) -> dict[str, list[DataFrame]]:
     """Per table, the key sets whose rows the deletes and their cascades remove."""
-    gone = {}
+    gone = {table: [] for table in _ENTITIES}
     for table in _ENTITIES:
-        deletes = _accepted_rows(verdicts, "delete", table)
-        gone[table] = [] if deletes is None else [deletes.select(ID_COLUMNS[table])]
+        if _accepts(verdicts, "delete", table):
+            gone[table] = [_accepted_rows(verdicts, "delete", table).select(ID_COLUMNS[table])]
     if gone["movies"]:
         orphaned = lookup(catalog.songs, gone["movies"][0], "movie_id", "semi").select("song_id")
         gone["songs"] = [stage(union_all([orphaned, *gone["songs"]]).distinct())]
@@ -116,20 +125,24 @@ def effects(catalog: Catalog, verdicts: Verdicts, batch_time: datetime) -> Effec
     Each patched field takes its non-null value with the highest ``seq``. New movies and
     commentaries get ``batch_time`` as ``created_at``; patches change neither that nor any id.
     """
-    changes, marks = _cast_effects(catalog, verdicts)
+    (changes, marks), deleted = together(
+        catalog.spark,
+        lambda: _cast_effects(catalog, verdicts),
+        lambda: _deleted_keys(catalog, verdicts),
+    )
     for table, (_, fields) in _ENTITIES.items():
-        created = _accepted_rows(verdicts, "create", table)
-        patched = _accepted_rows(verdicts, "patch", table)
-        if created is not None or patched is not None:
-            changes[table] = TableChange(
-                inserts=created and stamp_created_at(created, batch_time),
-                patches=patched and last_values(patched, ID_COLUMNS[table], fields, "seq"),
-            )
-    for table, keys in _deleted_keys(catalog, verdicts).items():
+        parts = {}
+        if _accepts(verdicts, "create", table):
+            created = _accepted_rows(verdicts, "create", table)
+            parts["inserts"] = stamp_created_at(created, batch_time)
+        if _accepts(verdicts, "patch", table):
+            patched = _accepted_rows(verdicts, "patch", table)
+            parts["patches"] = last_values(patched, ID_COLUMNS[table], fields, "seq")
+        if parts:
+            changes[table] = TableChange(**parts)
+    for table, keys in deleted.items():
         if keys:
-            change = changes.get(table, TableChange())
-            survivors = change.inserts and without_keys(change.inserts, keys)
-            changes[table] = replace(change, inserts=survivors, deletes=[*change.deletes, *keys])
+            changes[table] = changes.get(table, TableChange()).then_deleting(keys)
     return Effects(changes, marks)
 
 
@@ -148,8 +161,8 @@ def affected_rows(
         )
         stored = prune(catalog.table(table), requests.selectExpr(f"row_id AS {key}"), key)
         rows = TableChange(patches=change.patches).apply(stored).drop("created_at")
-        created = _accepted_rows(verdicts, "create", table)
-        if created is not None:
+        if _accepts(verdicts, "create", table):
+            created = _accepted_rows(verdicts, "create", table)
             rows = rows.unionByName(conform(created, CATALOG_TABLES[table]).drop("created_at"))
         described = rows.selectExpr(f"{key} AS row_id", "struct(*) AS row")
         parts.append(

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.catalog import Catalog, stamp_created_at
+from reelframe.operators.details import song_list
 from reelframe.operators.listings import cast_names
-from reelframe.operators.lookups import song_list
 from reelframe.plans.joins import lookup
 from reelframe.plans.merging import first_per_key
 from reelframe.plans.parallel import task_count
@@ -21,8 +21,9 @@ _NAME_LENGTH = 48
 def _language_blocks(catalog: Catalog) -> DataFrame:
     """Per movie and type, each language that has a movie-level text, with its first texts."""
     songs = catalog.songs.select("song_id", "movie_id", "song_name")
-    named = lookup(catalog.commentaries, songs, ["song_id", "movie_id"], "left")
-    usable = named.where("movie_id IS NOT NULL AND (song_id IS NULL OR song_name IS NOT NULL)")
+    about_songs = lookup(catalog.commentaries, songs, ["song_id", "movie_id"])
+    about_movies = catalog.commentaries.where("movie_id IS NOT NULL AND song_id IS NULL")
+    usable = about_songs.unionByName(about_movies, allowMissingColumns=True)
     texts = first_per_key(
         usable.select("commentary_id", "movie_id", "song_name", *COMMENTARY_FIELDS),
         ["movie_id", "song_name", *LABELS],

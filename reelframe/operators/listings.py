@@ -43,7 +43,7 @@ def cast_names(catalog: Catalog, of_movies: DataFrame | None = None) -> DataFram
 def with_cast_list(movies: DataFrame, names: DataFrame) -> DataFrame:
     """Add ``cast_list``: the movie's ``cast_names`` as one string, null if it has none."""
     lists = names.selectExpr("movie_id", "array_join(cast_names, ', ') AS cast_list")
-    return lookup(movies, lists, "movie_id", "left")
+    return movies.join(lists, "movie_id", "left")
 
 
 def featuring(catalog: Catalog, name: str) -> DataFrame:

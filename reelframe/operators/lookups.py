@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.catalog import Catalog
-from reelframe.operators.listings import MOVIE_COLUMNS, cast_names, with_cast_list
+from reelframe.functions.patterns import has_labels
+from reelframe.operators.details import song_list
+from reelframe.operators.listings import cast_names
 from reelframe.plans.joins import having_key, lookup, prune
-from reelframe.plans.merging import first_per_key, union_all
+from reelframe.plans.merging import first_per_key
 from reelframe.plans.numbering import number_within
-from reelframe.plans.paging import page_number
-from reelframe.plans.parallel import task_count
 from reelframe.plans.staging import freeze_measured
-from reelframe.schemas import COMMENTARY_FIELDS, LABELS, TABLES
+from reelframe.schemas import LABELS, TABLES
 from reelframe.sources.tables import conform
 
 # The request column that each route looks up.
@@ -32,15 +32,12 @@ ROUTE_KEYS = {
 # The commentary that a request for one text gets unless it names another.
 DEFAULT_LABELS = {"commentary_type": "long", "language": "Hindi"}
 
-COMMENTARIES_PER_PAGE = 100
-_SHARES_PER_TASK = 8
-
-_FILTERS = ("type_filter", "language_filter")
+FILTERS = ("type_filter", "language_filter")
 _REQUEST_FILTERS = [
-    f"coalesce({label}, '') AS {name}" for label, name in zip(LABELS, _FILTERS, strict=True)
+    f"coalesce({label}, '') AS {name}" for label, name in zip(LABELS, FILTERS, strict=True)
 ]
 # The distinct filter pairs, at most four, that a commentary passes; '' stands for no filter.
-_PASSED_FILTERS = """array_distinct(array(
+PASSED_FILTERS = """array_distinct(array(
     struct(commentary_type AS type_filter, language AS language_filter),
     struct(commentary_type AS type_filter, '' AS language_filter),
     struct('' AS type_filter, language AS language_filter),
@@ -51,21 +48,6 @@ def _on_route(requests: DataFrame, route: str) -> DataFrame:
     return requests.where(f"route = '{route}'")
 
 
-def song_list(*fields: str) -> str:
-    """SQL that gathers a group's songs in playing order, those without a place last."""
-    ordered = "sort_array(collect_list(struct(song_order IS NULL, song_order, song_id, song_name)))"
-    picked = ", ".join(f"song.{field} AS {field}" for field in fields)
-    return f"transform({ordered}, song -> struct({picked})) AS songs"
-
-
-def with_song_names(catalog: Catalog, movies: DataFrame) -> DataFrame:
-    """Add ``song_names``: the movie's songs by place and then by name, empty if it has none."""
-    ordered = "sort_array(collect_list(struct(song_order IS NULL, song_order, song_name)))"
-    names = catalog.songs.groupBy("movie_id").agg(F.expr(f"{ordered}.song_name AS song_names"))
-    listed = movies.join(names, "movie_id", "left")
-    return listed.withColumn("song_names", F.expr("coalesce(song_names, array())"))
-
-
 def _numbered_songs(songs: DataFrame, key: str) -> DataFrame:
     songs, measured = freeze_measured(songs)
     order = [F.asc_nulls_last("song_order"), "song_id"]
@@ -97,11 +79,11 @@ def _filtered_commentaries(
     answerable = lookup(questions, prune(parents.select(key), questions, key), key, "semi")
     commentaries = prune(catalog.commentaries.drop("created_at"), questions, key)
     groups = commentaries.select(key, *LABELS).distinct()
-    passed = groups.selectExpr("*", f"inline({_PASSED_FILTERS})")
+    passed = groups.selectExpr("*", f"inline({PASSED_FILTERS})")
     wanted = (
-        lookup(passed, answerable, [key, *_FILTERS], "semi")
+        lookup(passed, answerable, [key, *FILTERS], "semi")
         .groupBy(key, *LABELS)
-        .agg(F.collect_list(F.struct(*_FILTERS)).alias("questions"))
+        .agg(F.collect_list(F.struct(*FILTERS)).alias("questions"))
     )
     answers = lookup(commentaries, wanted, [key, *LABELS])
     return answers.selectExpr("inline(questions)", *commentaries.columns)
@@ -164,9 +146,7 @@ def complete_movie(catalog: Catalog, requests: DataFrame) -> DataFrame:
     songs = lookup(catalog.songs, titles, "movie_id").groupBy("movie_name")
     default_labels = {label: F.lit(value) for label, value in DEFAULT_LABELS.items()}
     texts = _first_texts(
-        catalog.commentaries.where(
-            " AND ".join(["song_id IS NULL", *(f"{k} = '{v}'" for k, v in DEFAULT_LABELS.items())])
-        ),
+        catalog.commentaries.where("song_id IS NULL").where(has_labels(**DEFAULT_LABELS)),
         catalog.movies.select("movie_id", "movie_name"),
         asked.withColumns(default_labels),
     )
@@ -185,132 +165,6 @@ def complete_movie(catalog: Catalog, requests: DataFrame) -> DataFrame:
     )
 
 
-def movie_detail(catalog: Catalog, movie_ids: DataFrame | list[int] | None = None) -> DataFrame:
-    """Nested documents of all or some movies: cast, ordered songs and a page of commentaries.
-
-    One movie may have millions of commentaries, so it gets one document per hundred of them.
-    """
-    movies, songs, commentaries = catalog.movies, catalog.songs, catalog.commentaries
-    if isinstance(movie_ids, DataFrame):
-        movies, songs, commentaries = (
-            having_key(table, movie_ids, "movie_id") for table in (movies, songs, commentaries)
-        )
-    elif movie_ids is not None:
-        chosen = F.col("movie_id").isin(list(movie_ids))
-        movies, songs, commentaries = (t.where(chosen) for t in (movies, songs, commentaries))
-
-    song_lists = songs.where("movie_id IS NOT NULL").groupBy("movie_id")
-    names = cast_names(catalog, None if movie_ids is None else movies)
-    headers = with_cast_list(movies.select(*MOVIE_COLUMNS), names).join(
-        song_lists.agg(F.expr(song_list("song_id", "song_name", "song_order"))), "movie_id", "left"
-    )
-
-    # A movie's pages are dealt out over the tasks, and each such share gets a copy of the header.
-    tasks = task_count(catalog.spark)
-    owned = commentaries.where("movie_id IS NOT NULL").drop("created_at")
-    last_share = (
-        f"least(coalesce(count - 1, 0) DIV {COMMENTARIES_PER_PAGE}, {_SHARES_PER_TASK * tasks - 1})"
-    )
-    sized = headers.join(owned.groupBy("movie_id").count(), "movie_id", "left")
-    copies = sized.selectExpr("*", f"explode(sequence(0, {last_share})) AS share")
-    entry = f"struct(commentary_id, song_id, {', '.join(COMMENTARY_FIELDS)})"
-    pages = (
-        number_within(owned, "movie_id", ["commentary_id"])
-        .selectExpr("*", page_number(COMMENTARIES_PER_PAGE))
-        .withColumn("share", F.expr(f"(page - 1) % {_SHARES_PER_TASK * tasks}"))
-        .repartition(tasks, "movie_id", "share")
-        .groupBy("movie_id", "share", "page")
-        .agg(F.expr(f"sort_array(collect_list({entry})) AS commentaries"))
-    )
-    return copies.join(pages.hint("merge"), ["movie_id", "share"], "left").selectExpr(
-        "movie_id",
-        "coalesce(page, 1) AS page",
-        *MOVIE_COLUMNS[1:],
-        "cast_list",
-        "coalesce(songs, array()) AS songs",
-        "coalesce(commentaries, array()) AS commentaries",
-    )
-
-
-def _answer_sizes(catalog: Catalog) -> DataFrame:
-    """The size of every non-empty answer, by ``route``, ``key`` as text and the two filters."""
-
-    def sized(rows: DataFrame, route: str, size: str, filters=("''", "''")) -> DataFrame:
-        named = (f"{value} AS {name}" for value, name in zip(filters, _FILTERS, strict=True))
-        key = f"string({ROUTE_KEYS[route]}) AS key"
-        return rows.selectExpr(f"'{route}' AS route", key, *named, f"bigint({size}) AS size")
-
-    titles = catalog.movies.select("movie_id", "movie_name")
-    song_counts = catalog.songs.groupBy("movie_id").count()
-    groups, _ = freeze_measured(
-        catalog.commentaries.groupBy("movie_id", "song_id", *LABELS).count()
-    )
-    filtered = groups.selectExpr("*", f"inline({_PASSED_FILTERS})")
-    movie_texts = lookup(groups.where("song_id IS NULL"), titles, "movie_id")
-    song_texts = lookup(groups, catalog.songs.select("song_id", "song_name"), "song_id")
-    return union_all(
-        [
-            sized(song_counts, "movie_songs", "count"),
-            sized(lookup(song_counts, titles, "movie_id"), "songs_by_movie_name", "count"),
-            sized(filtered, "movie_commentaries", "count", _FILTERS),
-            sized(filtered, "song_commentaries", "count", _FILTERS),
-            sized(movie_texts, "movie_commentary_text", "1", LABELS),
-            sized(song_texts, "song_commentary_text", "1", LABELS),
-        ]
-    )
-
-
-def answer_lookup_requests(catalog: Catalog, requests: DataFrame) -> DataFrame:
-    """Each request's ``status`` and ``result_rows``, counted without building any answer.
-
-    The status tells an unknown movie or song ('not_found') from an empty answer ('ok').
-    """
-    key_column = " ".join(f"WHEN '{route}' THEN '{key}'" for route, key in ROUTE_KEYS.items())
-    key = " ".join(f"WHEN '{route}' THEN string({key})" for route, key in ROUTE_KEYS.items())
-    wants_text = "route IN ('movie_commentary_text', 'song_commentary_text')"
-    asked = requests.selectExpr(
-        "request_id",
-        "route",
-        f"CASE route {key_column} END AS key_column",
-        f"CASE route {key} END AS key",
-        *(
-            f"""CASE WHEN {wants_text} THEN coalesce({label}, '{DEFAULT_LABELS[label]}')
-                     WHEN endswith(route, '_commentaries') THEN coalesce({label}, '')
-                     ELSE ''
-                END AS {name}"""
-            for label, name in zip(LABELS, _FILTERS, strict=True)
-        ),
-    )
-
-    def keys_of(table: DataFrame, id_column: str, name_column: str) -> DataFrame:
-        both = f"'{id_column}', string({id_column}), '{name_column}', {name_column}"
-        return table.selectExpr(f"stack(2, {both}) AS (key_column, key)", "true AS stored")
-
-    target, question = ["key_column", "key"], ["route", "key", *_FILTERS]
-    stored = keys_of(catalog.movies, "movie_id", "movie_name").unionByName(
-        keys_of(catalog.songs, "song_id", "song_name")
-    )
-    known = having_key(stored, asked, target).distinct()
-    sizes = having_key(_answer_sizes(catalog), asked, question).groupBy(*question)
-    answered = lookup(
-        lookup(asked, known, target, "left"),
-        sizes.agg(F.expr("sum(size) AS size")),
-        question,
-        "left",
-    )
-    return answered.selectExpr(
-        "request_id",
-        "route",
-        "CASE WHEN key IS NULL THEN 'invalid' WHEN stored THEN 'ok' ELSE 'not_found' END AS status",
-        f"""CASE WHEN stored IS NULL THEN 0
-                 WHEN route = 'complete_movie' THEN 1
-                 WHEN size IS NULL THEN 0
-                 WHEN {wants_text} THEN 1
-                 ELSE size
-            END AS result_rows""",
-    )
-
-
 _ANSWERS = {
     "movie_songs": movie_songs,
     "movie_commentaries": movie_commentaries,
@@ -349,4 +203,4 @@ def look_up(
         parents = catalog.movies if column in catalog.movies.columns else catalog.songs
         if parents.where(F.col(column) == key).isEmpty():
             raise LookupError(f"no {column} {key!r} in the catalog")
-    return _ANSWERS[route](catalog, request).drop("request_id", *_FILTERS)
+    return _ANSWERS[route](catalog, request).drop("request_id", *FILTERS)

@@ -91,16 +91,18 @@ def similar_cast_movies(
     )
     # If this is the first actor that two casts share, they share at most the actors from here on.
     reach = ranked.selectExpr(
-        "movie_id", "cast_id", "cast_size", "cast_size - position + 1 AS rest"
+        "cast_id", "struct(cast_size, movie_id) AS movie", "cast_size - position + 1 AS rest"
     )
-    prefixes = freeze(reach.where(f"rest >= {min_shared} AND {q} * rest >= {p} * cast_size"))
+    prefixes = freeze(reach.where(f"rest >= {min_shared} AND {q} * rest >= {p} * movie.cast_size"))
+    fits_a_larger_cast = f"{p + q} * a.rest >= {2 * p} * a.movie.cast_size"
+    sizes = "a.movie.cast_size + b.movie.cast_size"
     candidates = (
-        pairs_sharing(prefixes, "cast_id", "movie_id")
-        .where(f"{p + q} * least(a.rest, b.rest) >= {p} * (a.cast_size + b.cast_size)")
+        pairs_sharing(prefixes, "cast_id", "movie", lower_if=fits_a_larger_cast)
+        .where(f"{p + q} * least(a.rest, b.rest) >= {p} * ({sizes})")
         .selectExpr(
-            "a.movie_id AS movie_id_a",
-            "b.movie_id AS movie_id_b",
-            "a.cast_size + b.cast_size AS sizes",
+            "least(a.movie.movie_id, b.movie.movie_id) AS movie_id_a",
+            "greatest(a.movie.movie_id, b.movie.movie_id) AS movie_id_b",
+            f"{sizes} AS sizes",
         )
         .distinct()
     )

@@ -1,26 +1,18 @@
 """Outcomes of a write log in which each request sees all earlier accepted ones.
 
-The log is never walked in order. When a row dies depends on the deletes alone, so that is an
-aggregate. Whether a name is free depends on which earlier creates and renames were accepted, so
-those are solved together: assume that all were, work out who held which name when, judge every
-claim against that, and repeat until no verdict changes. A verdict depends only on earlier ones,
-so there is exactly one stable answer, the sequential one, and it is reached in about as many
-passes as the longest chain of claims that each overturn the next.
+The log is never walked as a whole. When a row dies depends on the deletes alone, so that is an
+aggregate, and it settles every outcome but 'duplicate'. That one is left to ``name_claims``.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.catalog import Catalog
-from reelframe.operators.requests import is_type, types_using
+from reelframe.operators.name_claims import MAX_SLICE_CLAIMS, NEVER, refused_claims
+from reelframe.operators.requests import DELETES, is_type, types_using
 from reelframe.operators.verdicts import addresses
 from reelframe.plans.joins import having_key, lookup
-from reelframe.plans.numbering import HOT_GROUP_ROWS
-from reelframe.plans.staging import freeze, freeze_measured, stage
-from reelframe.plans.timelines import timeline, with_neighbours
-
-_BEFORE_THE_LOG = f"{-(1 << 63)}L"
-_NEVER = f"{(1 << 63) - 1}L"
+from reelframe.plans.staging import freeze, stage
 
 _ROW = ["target_id", "table_name"]
 
@@ -30,7 +22,7 @@ def _deaths(catalog: Catalog, addressed: DataFrame) -> DataFrame:
 
     Commentaries that only a cascade reaches are left out; their parents speak for them.
     """
-    deletes = addressed.where("problem IS NULL AND startswith(request_type, 'delete_')")
+    deletes = addressed.where(f"problem IS NULL AND {is_type(DELETES)}")
     movies = (
         deletes.where("table_name = 'movies'").groupBy("movie_id").agg(F.expr("min(seq) AS seq"))
     )
@@ -72,49 +64,21 @@ def _after_deletes(addressed: DataFrame, deaths: DataFrame) -> DataFrame:
     )
 
 
-def _refused_claims(holdings: DataFrame, hot_group_rows: int) -> DataFrame:
-    """The ``seq`` of every claim to a name that another live row holds at that moment."""
-    events = timeline(holdings, ["holder", "name_key"], ["seq", "holder"], hot_group_rows)
-    columns = events.columns
-    events = events.withColumn("accepted", F.lit(True))
-    while True:
-        by_holder = with_neighbours(
-            events,
-            "holder",
-            "seq",
-            earlier_max={"held": "if(accepted, struct(seq, name_key), NULL)"},
-            later_min={"renamed_at": "if(accepted, seq, NULL)"},
-        )
-        by_name = with_neighbours(
-            by_holder,
-            "name_key",
-            "seq",
-            earlier_max={
-                "taken_until": f"if(accepted, least(renamed_at, gone_at, {_NEVER}), NULL)"
-            },
-        )
-        stands = f"""seq = {_BEFORE_THE_LOG} OR held.name_key <=> name_key
-                     OR coalesce(taken_until <= seq, true)"""
-        events, measured = freeze_measured(
-            by_name.selectExpr(*columns, f"{stands} AS accepted", "accepted AS assumed"),
-            overturned="count_if(accepted <> assumed)",
-        )
-        if not measured["overturned"]:
-            return events.where("NOT accepted").select("seq")
-
-
 def settle_in_order(
-    catalog: Catalog, addressed: DataFrame, names: DataFrame, hot_group_rows: int = HOT_GROUP_ROWS
+    catalog: Catalog,
+    addressed: DataFrame,
+    names: DataFrame,
+    max_slice_claims: int = MAX_SLICE_CLAIMS,
 ) -> DataFrame:
-    """Outcomes when requests apply one at a time; pass it to ``judge`` as ``settle``."""
+    """Outcomes when requests apply one at a time. Bind the catalog and pass it to ``judge``."""
     deaths = _deaths(catalog, addressed)
     requests = freeze(_after_deletes(addressed, deaths))
-    claims = requests.where("problem IS NULL AND name_key IS NOT NULL").drop("problem")
-    stored = having_key(names, claims, "name_key").join(deaths, _ROW, "left")
-    holdings = claims.unionByName(stored.withColumn("seq", F.expr(_BEFORE_THE_LOG))).selectExpr(
-        "seq", "coalesce(table_name || target_id, string(seq)) AS holder", "name_key", "gone_at"
-    )
-    refused = _refused_claims(holdings, hot_group_rows).withColumn("refusal", F.lit("duplicate"))
-    return requests.join(refused, "seq", "left").selectExpr(
-        "seq", "coalesce(problem, refusal, 'ok') AS outcome"
+    holding = ("name_key", f"coalesce(gone_at, {NEVER}L) AS gone_at")
+    claims = requests.where("problem IS NULL AND name_key IS NOT NULL").selectExpr(
+        "seq", "coalesce(table_name || target_id, string(seq)) AS holder", *holding
     )
+    stored = having_key(names, claims, "name_key").join(deaths, _ROW, "left")
+    initial = freeze(stored.selectExpr("table_name || target_id AS holder", *holding))
+    refused = refused_claims(claims, initial, max_slice_claims)
+    judged = requests.join(refused.selectExpr("seq", "'duplicate' AS refusal"), "seq", "left")
+    return judged.selectExpr("seq", "coalesce(problem, refusal, 'ok') AS outcome")

@@ -22,6 +22,7 @@ from reelframe.functions.text import terms
 from reelframe.plans.joins import lookup
 from reelframe.plans.parallel import spread, task_count
 from reelframe.plans.staging import freeze
+from reelframe.sources.tables import small_table
 
 THEMES = 12
 PASSES = 10
@@ -39,10 +40,12 @@ _RESOLUTION = 1024
 
 
 class Themes(NamedTuple):
-    """Attributes:
-    tags: ``movie_id``, ``theme_id`` and ``confidence`` of every movie with usable text.
-    keywords: per ``theme_id`` and ``language``, its most telling ``keywords``, and the
-        ``language_rank`` by amount of text.
+    """What was discovered.
+
+    Attributes:
+        tags: ``movie_id``, ``theme_id`` and ``confidence`` of every movie with usable text.
+        keywords: per ``theme_id`` and ``language``, its most telling ``keywords``, and the
+            ``language_rank`` by amount of text.
     """
 
     tags: DataFrame
@@ -147,15 +150,16 @@ def _log_lift(counts: np.ndarray, language: np.ndarray) -> np.ndarray:
 
 def _keywords(catalog: Catalog, vocabulary: pa.Table, salience: np.ndarray) -> DataFrame:
     entries = vocabulary.to_pandas()
-    by_size = entries.groupby("language")["count"].sum().sort_values(ascending=False, kind="stable")
+    languages = entries.groupby("language")
+    by_size = languages["count"].sum().sort_values(ascending=False, kind="stable")
     rows = []
     for rank, language in enumerate(by_size.index, start=1):
-        own = np.flatnonzero(entries["language"] == language)
+        own = languages.indices[language]
         for theme, scores in enumerate(salience[:, own], start=1):
             best = own[np.argsort(-scores, kind="stable")[:KEYWORDS_PER_LANGUAGE]]
             rows.append((theme, language, rank, list(entries["term"][best])))
     schema = "theme_id int, language string, language_rank int, keywords array<string>"
-    return catalog.spark.createDataFrame(rows, schema)
+    return small_table(catalog.spark, rows, schema)
 
 
 def discover_themes(

@@ -124,7 +124,7 @@ def stored_names(catalog: Catalog, requests: DataFrame) -> DataFrame:
     return titles.unionByName(songs).where("name_key IS NOT NULL")
 
 
-def settle_at_once(catalog: Catalog, addressed: DataFrame, names: DataFrame) -> DataFrame:
+def settle_at_once(addressed: DataFrame, names: DataFrame) -> DataFrame:
     """Outcomes when every request sees the catalog as it was before the batch.
 
     A stored name stays taken even if its row is being renamed. The lowest ``seq`` wins a free name
@@ -207,15 +207,18 @@ class Verdicts:
     last_seq: int | None
 
     def accepted(self, *types: str) -> DataFrame:
+        """The accepted requests of these types."""
         return self.requests.where(f"outcome = 'ok' AND {is_type(types)}")
 
     def rejected(self) -> DataFrame:
+        """``seq``, ``request_type`` and ``reason`` of every rejected request."""
         return self.requests.where("outcome <> 'ok'").selectExpr(
             "seq", "request_type", "outcome AS reason"
         )
 
 
-Settle = Callable[[Catalog, DataFrame, DataFrame], DataFrame]
+# Turns the addressed requests and the stored names into each ``seq``'s ``outcome``.
+Settle = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def judge(
@@ -244,7 +247,7 @@ def judge(
     new_ids, marks = _draw_ids(addressed, measured, marks)
     if measured["named_tables"] or measured["deletes"]:
         named = F.col("table_name").isin(measured["named_tables"])
-        outcomes = settle(catalog, addressed, stored_names(catalog, requests).where(named))
+        outcomes = settle(addressed, stored_names(catalog, requests).where(named))
     else:
         outcomes = addressed.selectExpr("seq", "coalesce(problem, 'ok') AS outcome")
     judged = (

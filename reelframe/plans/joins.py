@@ -67,12 +67,17 @@ def prune(table: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:
 
 
 def pairs_sharing(
-    signatures: DataFrame, signature: str, member: str, tile_members: int = TILE_MEMBERS
+    signatures: DataFrame,
+    signature: str,
+    member: str,
+    lower_if: str = "true",
+    tile_members: int = TILE_MEMBERS,
 ) -> DataFrame:
     """Match up members that share a signature, as structs ``a`` and ``b`` with ``a`` the lower.
 
-    This is the candidate step of a similarity join; callers prefix-filter the signatures first.
-    A large bucket is cut into tiles that different tasks work on.
+    This is the candidate step of a similarity join; callers prefix-filter the signatures first,
+    and the SQL condition ``lower_if`` on ``a`` may shorten one side's prefixes further. A large
+    bucket is cut into tiles that different tasks work on.
     """
     sizes = signatures.groupBy(signature).count().where("count > 1")
     bands = sizes.selectExpr(signature, f"int(ceil(count / {tile_members})) AS _bands")
@@ -83,7 +88,7 @@ def pairs_sharing(
         "explode(sequence(0, _bands - 1)) AS other_band",
     )
     tile = [signature, "band_a", "band_b"]
-    left = tiled.toDF(signature, "a", "band_a", "band_b")
+    left = tiled.toDF(signature, "a", "band_a", "band_b").where(lower_if)
     right = tiled.toDF(signature, "b", "band_b", "band_a")
     matched = left.repartition(task_count(signatures.sparkSession), *tile).join(
         right.hint("merge"), tile

@@ -5,7 +5,7 @@ before anything is shuffled.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -74,6 +74,11 @@ class TableChange:
         patched = [] if self.patches is None else [self.patches.select(self.patches.columns[0])]
         return [*patched, *self.deletes]
 
+    def then_deleting(self, key_sets: Sequence[DataFrame]) -> "TableChange":
+        """This change followed by deletes, which therefore reach its inserts as well."""
+        inserts = None if self.inserts is None else without_keys(self.inserts, key_sets)
+        return replace(self, inserts=inserts, deletes=[*self.deletes, *key_sets])
+
     def apply(self, table: DataFrame) -> DataFrame:
         """The table after the change."""
         rows = table.limit(0) if self.truncate else without_keys(table, self.deletes)

@@ -47,7 +47,8 @@ def new_location(spark: SparkSession, label: str) -> str:
 def freeze(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint and cut its lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # A checkpoint keeps its source's column ids, which can break a join back to that source.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from reelframe.jobs.changes import ChangeResult, apply_changes, replay_changes,
 from reelframe.operators.changes import cascade_sizes, with_request_counts
 from reelframe.operators.listings import MOVIE_COLUMNS, cast_names, with_cast_list
 from reelframe.operators.summaries import movie_overview, with_child_counts
+from reelframe.plans.joins import lookup
 from reelframe.plans.merging import union_all
 from reelframe.plans.staging import new_location
 from reelframe.queries.loading import COUNT_COLUMNS, with_stored_movie_id
@@ -36,7 +37,8 @@ def create_movies(spark: SparkSession, data_dir: str, out: str | None = None) ->
     created = result.after.movies.where(is_new).select(*MOVIE_COLUMNS)
     requests = result.verdicts.requests.selectExpr("seq", "outcome", "row_id AS movie_id")
     described = with_cast_list(created, cast_names(result.after, created))
-    return requests.join(described, "movie_id", "left").select("seq", "outcome", *described.columns)
+    answered = lookup(requests, described, "movie_id", "left")
+    return answered.select("seq", "outcome", *described.columns)
 
 
 def create_songs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -53,7 +55,7 @@ def create_commentaries(spark: SparkSession, data_dir: str, out: str | None = No
     )
     is_new = f"commentary_id > {result.before.id_marks['commentaries']}"
     stamps = result.after.commentaries.where(is_new).select("commentary_id", "created_at")
-    return requests.join(stamps, "commentary_id", "left").select(*requests.columns, "created_at")
+    return lookup(requests, stamps, "commentary_id", "left")
 
 
 def stamp_created_at(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

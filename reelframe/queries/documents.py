@@ -148,14 +148,16 @@ def load_new_commentaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return new.select("movie_name", "song_name", *LABELS, "commentary_text", "file_path")
 
 
-def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a load does with each file. The totals go to the log."""
+def load_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """What a load does with each file. The totals are logged, and saved as ``load_totals``."""
     report, totals = freeze_measured(
         documents.file_report(Catalog.from_folder(spark, data_dir), _decoded(spark, data_dir)),
         files_loaded="count_if(loaded)",
         new_movies="count_if(created_movie)",
     )
-    log.info("%(rows)d files found, %(files_loaded)d loaded, %(new_movies)d new movies", totals)
+    totals["files_found"] = totals.pop("rows")
+    log.info("load totals: %s", totals)
+    Snapshot.open(spark, out or new_location(spark, "report")).commit({}, load_totals=totals)
     return report
 
 

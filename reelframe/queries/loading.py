@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelframe.catalog import Catalog, adopt_catalog
 from reelframe.jobs import loading
+from reelframe.operators.details import with_song_names
 from reelframe.operators.listings import cast_names
-from reelframe.operators.lookups import with_song_names
 from reelframe.operators.summaries import table_counts, with_child_counts
 from reelframe.plans.merging import union_all
 from reelframe.plans.staging import new_location

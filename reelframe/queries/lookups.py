@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelframe.catalog import Catalog
 from reelframe.jobs.publishing import export_movie_details
-from reelframe.operators import lookups
+from reelframe.operators import lookup_status, lookups
 from reelframe.plans.staging import new_location
 from reelframe.sources.tables import read_table
 
@@ -58,4 +58,4 @@ def complete_movie(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and result size of every read request."""
-    return lookups.answer_lookup_requests(*_inputs(spark, data_dir))
+    return lookup_status.answer_lookup_requests(*_inputs(spark, data_dir))

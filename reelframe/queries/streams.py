@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelframe.catalog import Catalog, adopt_catalog
 from reelframe.jobs.loading import load_overview
 from reelframe.jobs.records import record_tables
-from reelframe.operators.lookups import with_song_names
+from reelframe.operators.details import with_song_names
 from reelframe.plans.staging import new_location
 from reelframe.queries.records import adopt_stored_table, for_stored_table
 from reelframe.schemas import BIGINT, COMMENTARY_FIELDS, STRING, struct_of

@@ -20,6 +20,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def matches_any(self) -> bool:
+        """Whether anything exists that the path, read as a glob, matches."""
+        return bool(self._system.globStatus(self._path))
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

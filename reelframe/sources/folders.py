@@ -23,7 +23,7 @@ from reelframe.plans.parallel import task_count
 from reelframe.plans.staging import freeze_measured
 from reelframe.schemas import BIGINT, STRING, TIMESTAMP, struct_of
 from reelframe.sources.filesystem import SharedPath
-from reelframe.sources.tables import literal_path
+from reelframe.sources.tables import literal_path, small_table
 
 BYTES_PER_TASK = 64 << 20
 
@@ -42,6 +42,46 @@ def _open(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
 
 
+def _entry(path: str, info: fs.FileInfo) -> tuple:
+    return path, (info.mtime_ns or 0) // 1_000, info.size, not info.is_file
+
+
+def _children(parents: DataFrame, folder: str) -> DataFrame:
+    """The files and folders directly inside each ``file_path`` of ``parents``."""
+    row_type = pa.struct(to_arrow_schema(_LISTING))
+
+    def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = _open(folder)
+        for batch in batches:
+            for parent in batch["file_path"].to_pylist():
+                children = [
+                    _entry(posixpath.join(parent, child.base_name), child)
+                    for child in system.get_file_info(fs.FileSelector(posixpath.join(base, parent)))
+                    if child.type in (fs.FileType.File, fs.FileType.Directory)
+                ]
+                yield pa.RecordBatch.from_struct_array(pa.array(children, row_type))
+
+    return parents.select("file_path").mapInArrow(list_batches, _LISTING)
+
+
+def _walk(spark: SparkSession, folder: str, max_folders: int | None) -> DataFrame:
+    """The files of a tree, dealt out so that each task gets about ``BYTES_PER_TASK`` to read."""
+    levels, total_bytes = [], 0
+    parents, parent_count = spark.sql("SELECT '' AS file_path"), 1
+    while parent_count and (max_folders is None or len(levels) <= max_folders):
+        shared_out = parents.repartition(min(parent_count, task_count(spark)), "file_path")
+        level, measured = freeze_measured(
+            _children(shared_out, folder),
+            folders="count_if(is_folder)",
+            size="coalesce(sum(size_bytes), 0)",
+        )
+        levels.append(level.where("NOT is_folder"))
+        parents, parent_count = level.where("is_folder"), measured["folders"]
+        total_bytes += measured["size"]
+    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK)
+    return union_all(levels).repartition(tasks, "file_path")
+
+
 def scan_folder(spark: SparkSession, folder: str, max_folders: int | None = None) -> DataFrame:
     """``file_path``, ``modified_at`` and ``file_bytes`` of every file in a tree, or of one file.
 
@@ -54,25 +94,10 @@ def scan_folder(spark: SparkSession, folder: str, max_folders: int | None = None
     if found.type == fs.FileType.NotFound:
         raise FileNotFoundError(folder)
     if found.is_file:
-        siblings = scan_folder(spark, posixpath.dirname(folder), max_folders=0)
-        return siblings.where(F.col("file_path") == found.base_name)
-    arrow_schema = to_arrow_schema(_LISTING)
-
-    def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _open(folder)
-        for batch in batches:
-            for parent in batch["file_path"].to_pylist():
-                children = [
-                    {
-                        "file_path": posixpath.join(parent, child.base_name),
-                        "modified_at": (child.mtime_ns or 0) // 1_000,
-                        "size_bytes": child.size,
-                        "is_folder": not child.is_file,
-                    }
-                    for child in system.get_file_info(fs.FileSelector(posixpath.join(base, parent)))
-                    if child.type in (fs.FileType.File, fs.FileType.Directory)
-                ]
-                yield pa.RecordBatch.from_pylist(children, schema=arrow_schema)
+        folder = posixpath.dirname(folder)
+        listing = small_table(spark, [_entry(found.base_name, found)], _LISTING)
+    else:
+        listing = _walk(spark, folder, max_folders)
 
     @F.arrow_udf(T.BinaryType())
     def read_files(paths: pa.Array) -> pa.Array:
@@ -84,21 +109,7 @@ def scan_folder(spark: SparkSession, folder: str, max_folders: int | None = None
 
         return pa.array(map(read, paths.to_pylist()), pa.binary())
 
-    levels, total_bytes = [], 0
-    folders, folder_count = spark.sql("SELECT '' AS file_path"), 1
-    while folder_count and (max_folders is None or len(levels) <= max_folders):
-        shared_out = folders.repartition(min(folder_count, task_count(spark)), "file_path")
-        level, measured = freeze_measured(
-            shared_out.mapInArrow(list_children, _LISTING),
-            folders="count_if(is_folder)",
-            size="coalesce(sum(size_bytes), 0)",
-        )
-        levels.append(level.where("NOT is_folder").select("file_path", "modified_at"))
-        folders, folder_count = level.where("is_folder").select("file_path"), measured["folders"]
-        total_bytes += measured["size"]
-    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK)
-    files = union_all(levels).repartition(tasks, "file_path")
-    return files.withColumn("file_bytes", read_files("file_path"))
+    return listing.select("file_path", "modified_at", read_files("file_path").alias("file_bytes"))
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:

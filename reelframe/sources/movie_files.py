@@ -26,10 +26,10 @@ from reelframe.functions.paths import is_yaml
 from reelframe.functions.yaml_text import document_bytes, keyed, lines, new_line, quoted
 from reelframe.schemas import CREW, MAX_LENGTHS, MOVIE_FIELDS, STRING, STRINGS, struct_of
 from reelframe.sources.yaml_values import (
+    DocumentReader,
     UnreadableError,
     decode_files,
     is_scalar,
-    parse_document,
     text_form,
 )
 
@@ -95,9 +95,9 @@ def _entries(block: Any, language: str) -> list[tuple[str, str, bool]]:
     return entries
 
 
-def _decode(raw: bytes) -> dict[str, Any]:
+def _decode(reader: DocumentReader, raw: bytes) -> dict[str, Any]:
     try:
-        root = _mapping(parse_document(raw), "the document", _ROOT_KEYS)
+        root = _mapping(reader.read(raw), "the document", _ROOT_KEYS)
         metadata = _mapping(root["metadata"], "metadata", _METADATA_KEYS)
         release_date = metadata["release_date"]
         return {

@@ -7,6 +7,7 @@ half-written commit, and nothing that was committed is ever overwritten or remov
 """
 
 import json
+import posixpath
 import re
 import uuid
 from collections.abc import Mapping
@@ -90,7 +91,13 @@ class Snapshot:
             )
 
     def link(self, tables: Mapping[str, StoredTable]) -> "Snapshot":
-        """Commit existing Parquet files as tables, without copying or ever changing them."""
+        """Commit existing Parquet files as tables, without copying or ever changing them.
+
+        Each file must hold all of its rows' columns, so partitioned folders are refused.
+        """
+        for path in (path for table in tables.values() for path in table.paths):
+            if SharedPath(self.spark, f"{literal_path(path)}/*=*").matches_any():
+                raise ValueError(f"{path} is partitioned; publish a copy instead of linking it")
         linked = {
             name: StoredTable(schema, [str(SharedPath(self.spark, path)) for path in paths])
             for name, (schema, paths) in tables.items()
@@ -111,13 +118,14 @@ class Snapshot:
         """Fold each table's small files, which frequent commits leave behind, into larger ones."""
 
         def fold(name: str) -> StoredTable:
-            table, schema = self.read(name), self.tables[name].schema
+            table, (schema, paths) = self.read(name), self.tables[name]
             small = table.where(f"_metadata.file_size < {small_file_bytes}")
             files = _distinct_files(small.select("_metadata.file_path"))
             if len(files) < 2:
                 return self.tables[name]
             rows = read_parquet(self.spark, files, schema).hint("rebalance")
-            return StoredTable(schema, _other_files(table, files) + self._write_folder(name, rows))
+            kept = _without_files(paths, table, files)
+            return StoredTable(schema, kept + self._write_folder(name, rows))
 
         folded = side_by_side(self.spark, fold, self.tables)
         return self._publish(dict(zip(self.tables, folded)), {})
@@ -140,7 +148,7 @@ class Snapshot:
             if is_small(table):
                 kept, rows = [], change.apply(read_parquet(self.spark, kept, schema))
             elif touched := _files_holding(table, change.touched_keys):
-                kept = _other_files(table, touched)
+                kept = _without_files(kept, table, touched)
                 rows = change.apply(read_parquet(self.spark, touched, schema))
         return StoredTable(schema, kept + self._write_folder(name, rows))
 
@@ -211,5 +219,10 @@ def _files_holding(table: DataFrame, key_sets: list[DataFrame]) -> list[str]:
     return _distinct_files(union_all(hits))
 
 
-def _other_files(table: DataFrame, files: list[str]) -> list[str]:
-    return sorted(set(map(_plain_path, table.inputFiles())) - set(files))
+def _without_files(paths: list[str], table: DataFrame, files: list[str]) -> list[str]:
+    """A table's paths less some files. Only a folder that loses one is spelled out file by file."""
+    dropped = set(files)
+    opened = set(map(posixpath.dirname, files)) & set(paths)
+    siblings = map(_plain_path, table.inputFiles() if opened else [])
+    listed = {*paths, *(file for file in siblings if posixpath.dirname(file) in opened)}
+    return sorted(listed - opened - dropped)

@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import Any
 
 import pyarrow as pa
@@ -21,15 +22,29 @@ MAX_NESTING = 2_000
 MAX_EXPANSION = 1 << 27
 _VALUE_COST = 64
 
-_TEXT_TAGS = ("tag:yaml.org,2002:str", "tag:yaml.org,2002:binary")
-_MAPPING_TAGS = ("tag:yaml.org,2002:map", "tag:yaml.org,2002:set")
-_LIST_TAGS = ("tag:yaml.org,2002:seq", "tag:yaml.org,2002:omap", "tag:yaml.org,2002:pairs")
+# The standard tags of each kind of value; None is a value without a tag.
+_TEXT_TAGS = (None, "tag:yaml.org,2002:str", "tag:yaml.org,2002:binary")
+_MAPPING_TAGS = (None, "tag:yaml.org,2002:map", "tag:yaml.org,2002:set")
+_LIST_TAGS = (None, "tag:yaml.org,2002:seq", "tag:yaml.org,2002:omap", "tag:yaml.org,2002:pairs")
+_MERGE_TAG = "tag:yaml.org,2002:merge"
+
+# Beside its own errors, PyYAML lets these escape when a scalar does not suit its tag.
+_BAD_SCALAR_ERRORS = (ValueError, LookupError, AttributeError, TypeError, ArithmeticError)
+
+_LONGEST_CACHED_SCALAR = 64
 
 
 class UnreadableError(ValueError):
     """A file is not one well-formed YAML document in UTF-8."""
 
 
+class _Composer(yaml.CSafeLoader):
+    """Builds the node tree and leaves untagged nodes untyped, so that the reader can cache that."""
+
+    def resolve(self, kind, value, implicit) -> str | None:
+        return _MERGE_TAG if value == "<<" and implicit[0] else None
+
+
 def is_scalar(value: Any) -> bool:
     return not isinstance(value, (dict, list))
 
@@ -39,34 +54,63 @@ def text_form(scalar: Any) -> str | None:
     return None if scalar is None else str(scalar)
 
 
-def parse_document(raw: bytes) -> Any:
-    """The value of a YAML 1.1 file, with aliases resolved and mapping keys in their text form.
-
-    Keys become text early because Python would otherwise take ``1`` and ``true`` for one key,
-    and ``7`` and ``'7'`` for two.
-    """
-    try:
-        text = raw.decode("utf-8")
-        _refuse_deep_nesting(text)
-        loader = yaml.CSafeLoader(text)
-        root = loader.get_single_node()
-        return (
-            None if root is None else _expand(loader, root, MAX_EXPANSION + _VALUE_COST * len(text))
-        )
-    except (
-        yaml.YAMLError,
-        ValueError,
-        LookupError,
-        AttributeError,
-        TypeError,
-        ArithmeticError,
-        RecursionError,
-    ) as error:
-        raise UnreadableError(" ".join(str(error).split()) or type(error).__name__) from error
+class DocumentReader:
+    """Reads YAML 1.1 files, remembering what their recurring keys and short values mean."""
+
+    def __init__(self):
+        self._types = yaml.CSafeLoader("")
+        self._short_plain = lru_cache(1 << 14)(self._plain)
+        self._budget = 0
+
+    def read(self, raw: bytes) -> Any:
+        """The value of a file, with aliases resolved and mapping keys in their text form.
+
+        Keys become text early because Python would otherwise take ``1`` and ``true`` for one key,
+        and ``7`` and ``'7'`` for two.
+        """
+        try:
+            text = raw.decode("utf-8")
+            _refuse_deep_nesting(text)
+            root = _Composer(raw).get_single_node()
+            self._budget = MAX_EXPANSION + _VALUE_COST * len(text)
+            return None if root is None else self._value(root)
+        except (yaml.YAMLError, RecursionError, *_BAD_SCALAR_ERRORS) as error:
+            raise UnreadableError(" ".join(str(error).split()) or type(error).__name__) from error
+
+    def _value(self, node: yaml.Node) -> Any:
+        self._budget -= _VALUE_COST + len(node.value)
+        if self._budget < 0:
+            raise ValueError("aliases expand to too large a document")
+        if node.id == "scalar":
+            if node.tag is None and not node.style:
+                is_short = len(node.value) <= _LONGEST_CACHED_SCALAR
+                return self._short_plain(node.value) if is_short else self._plain(node.value)
+            return self._tagged(node.tag, node.value)
+        if node.id == "sequence" and node.tag in _LIST_TAGS:
+            return [self._value(item) for item in node.value]
+        if node.id == "mapping" and node.tag in _MAPPING_TAGS:
+            self._types.flatten_mapping(node)
+            return {self._key(key): self._value(value) for key, value in node.value}
+        raise ValueError(f"unknown tag {node.tag} on line {node.start_mark.line + 1}")
+
+    def _key(self, node: yaml.Node) -> str | None:
+        if node.id != "scalar":
+            raise ValueError(f"the key on line {node.start_mark.line + 1} is not a scalar")
+        return node.value if node.value == "=" else text_form(self._value(node))
+
+    def _plain(self, text: str) -> Any:
+        return self._tagged(self._types.resolve(yaml.ScalarNode, text, (True, False)), text)
+
+    def _tagged(self, tag: str | None, text: str) -> Any:
+        if tag in _TEXT_TAGS:
+            return text
+        if tag not in self._types.yaml_constructors or tag in _MAPPING_TAGS + _LIST_TAGS:
+            raise ValueError(f"unknown tag {tag} on a scalar")
+        return self._types.yaml_constructors[tag](self._types, yaml.ScalarNode(tag, text))
 
 
 def _refuse_deep_nesting(text: str) -> None:
-    if sum(map(text.count, "[{-?:")) <= MAX_NESTING:
+    if len(text) <= MAX_NESTING or sum(map(text.count, "[{-?:")) <= MAX_NESTING:
         return
     depth = 0
     for event in yaml.parse(text, yaml.CSafeLoader):
@@ -76,31 +120,8 @@ def _refuse_deep_nesting(text: str) -> None:
             raise ValueError(f"nested more than {MAX_NESTING} levels deep")
 
 
-def _expand(loader: yaml.CSafeLoader, root: yaml.Node, budget: int) -> Any:
-    def value_of(node: yaml.Node) -> Any:
-        nonlocal budget
-        budget -= _VALUE_COST + len(node.value)
-        if budget < 0:
-            raise ValueError("aliases expand to too large a document")
-        if node.id == "scalar":
-            return node.value if node.tag in _TEXT_TAGS else loader.construct_object(node, True)
-        if node.id == "sequence" and node.tag in _LIST_TAGS:
-            return [value_of(item) for item in node.value]
-        if node.id == "mapping" and node.tag in _MAPPING_TAGS:
-            loader.flatten_mapping(node)
-            return {key_of(key): value_of(value) for key, value in node.value}
-        raise ValueError(f"unknown tag {node.tag} on line {node.start_mark.line + 1}")
-
-    def key_of(node: yaml.Node) -> str | None:
-        if node.id != "scalar":
-            raise ValueError(f"the key on line {node.start_mark.line + 1} is not a scalar")
-        return text_form(value_of(node))
-
-    return value_of(root)
-
-
 def decode_files(
-    files: DataFrame, decode: Callable[[bytes], dict[str, Any]], decoded: StructType
+    files: DataFrame, decode: Callable[[DocumentReader, bytes], dict], decoded: StructType
 ) -> DataFrame:
     """Replace ``file_bytes`` with the columns of ``decoded``, as ``decode`` fills them."""
     carried = [column for column in files.schema if column.name != "file_bytes"]
@@ -109,10 +130,11 @@ def decode_files(
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sys.set_int_max_str_digits(0)
+        reader = DocumentReader()
         for batch in batches:
             for start in range(0, batch.num_rows, FILES_PER_SLICE):
                 some = batch.slice(start, FILES_PER_SLICE)
-                rows = [decode(raw) for raw in some["file_bytes"].to_pylist()]
+                rows = [decode(reader, raw) for raw in some["file_bytes"].to_pylist()]
                 values = pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
                 yield pa.record_batch(
                     some.select(names).columns + values.columns, names + arrow_schema.names

@@ -60,12 +60,14 @@ def _current_patches(verdicts: Verdicts, seen: DataFrame) -> DataFrame:
 def merge_requests(snapshot: Snapshot, requests: DataFrame) -> Snapshot:
     """Apply the commentary requests that were not seen before.
 
-    They are judged against the catalog as it was when the stream began, so no verdict depends on
-    what arrived earlier: a delete is final, and created rows are out of every request's reach.
+    They are judged against the commentaries as they were when the stream began, so the table does
+    not depend on arrival order: a delete is final, and no request reaches a created row.
     """
     started_at = snapshot.properties.get(_STARTED_AT, snapshot.version)
     original = Catalog.from_snapshot(Snapshot.open(snapshot.spark, snapshot.location, started_at))
-    catalog = original.after({}, Catalog.from_snapshot(snapshot).id_marks)
+    current = Catalog.from_snapshot(snapshot)
+    rewound = {"commentaries": TableChange(inserts=original.commentaries, truncate=True)}
+    catalog = current.after(rewound, current.id_marks)
     seen = snapshot.read(SEEN_REQUESTS) if SEEN_REQUESTS in snapshot.tables else None
     if seen is not None:
         requests = requests.join(prune(seen, requests, "seq"), "seq", "anti")

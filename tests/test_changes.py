@@ -64,21 +64,24 @@ def test_replay_and_its_restart(spark, data, location):
     assert again.snapshot.version == version
 
 
-def test_replay_with_hot_rows_and_names_cut_into_slices(spark, awkward, catalog):
+def test_replay_gives_the_same_outcomes_in_many_slices(spark, awkward, catalog):
     log = read_table(spark, awkward.folder, "change_requests")
-    verdicts = judge(catalog, log, settle=partial(settle_in_order, hot_group_rows=3))
+    verdicts = judge(catalog, log, settle=partial(settle_in_order, catalog, max_slice_claims=20))
     assert_same_rows(verdicts.requests.select("seq", "outcome"), run_in_order(awkward)[1].items())
 
 
 def test_chain_of_renames_stands_or_falls_with_its_first_link(spark):
-    movies = [{"movie_id": n, "movie_name": f"title {n}"} for n in range(6)]
+    movies = [{"movie_id": n, "movie_name": f"title {n}"} for n in range(1_000)]
     catalog = Catalog.of(spark, movies=frame(spark, "movies", movies))
-    chain = [("patch_movie", {"movie_id": n, "movie_name": f"title {n - 1}"}) for n in range(1, 6)]
+    chain = [
+        ("patch_movie", {"movie_id": n, "movie_name": f"title {n - 1}"}) for n in range(1, 1_000)
+    ]
+    in_order = partial(settle_in_order, catalog, max_slice_claims=400)
     freed = requests(spark, ("delete_movie", {"movie_id": 0}), *chain)
-    assert outcomes_of(judge(catalog, freed, settle=settle_in_order)) == ["ok"] * 6
-    assert outcomes_of(judge(catalog, freed)) == ["ok"] + ["duplicate"] * 5
-    blocked = judge(catalog, requests(spark, *chain), settle=settle_in_order)
-    assert outcomes_of(blocked) == ["duplicate"] * 5
+    assert outcomes_of(judge(catalog, freed, settle=in_order)) == ["ok"] * 1_000
+    assert outcomes_of(judge(catalog, freed)) == ["ok"] + ["duplicate"] * 999
+    blocked = judge(catalog, requests(spark, *chain), settle=in_order)
+    assert outcomes_of(blocked) == ["duplicate"] * 999
 
 
 def test_created_movies(spark, data, location):

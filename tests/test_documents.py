@@ -132,7 +132,7 @@ def test_reload_appends_only_to_empty_slots(spark, data):
     assert_same_rows(documents.load_new_commentaries(spark, data.folder), rows)
 
 
-def test_report_covers_every_file_and_logs_the_totals(spark, data, caplog):
+def test_report_covers_every_file_and_saves_the_totals(spark, data, location):
     seen, expected = Counter(movie["movie_name"] for movie in data.rows("movies")), []
     for doc in read_documents(data):
         if doc.reason:
@@ -141,10 +141,12 @@ def test_report_covers_every_file_and_logs_the_totals(spark, data, caplog):
         seen[doc.title] += 1
         listed = (len(doc.cast), len(set(doc.songs)))
         expected.append((doc.path, True, seen[doc.title] == 1, doc.title, doc.kind, *listed))
-    with caplog.at_level("INFO", "reelframe"):
-        assert_same_rows(documents.load_report(spark, data.folder), expected)
-    loaded, created = (sum(row[column] for row in expected) for column in (1, 2))
-    assert f"{len(expected)} files found, {loaded} loaded, {created} new movies" in caplog.text
+    assert_same_rows(documents.load_report(spark, data.folder, location), expected)
+    assert Snapshot.open(spark, location).properties["load_totals"] == {
+        "files_found": len(expected),
+        "files_loaded": sum(row[1] for row in expected),
+        "new_movies": sum(row[2] for row in expected),
+    }
 
 
 def test_conflicts_show_what_the_first_writer_overrules(spark, data):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelframe.functions.patterns import contains
-from reelframe.operators import listings, lookups, search
+from reelframe.operators import details, listings, lookups, search
 from reelframe.operators.saved_searches import Matcher
 from reelframe.plans import paging
 from reelframe.plans.paging import Page
@@ -149,7 +149,7 @@ def test_details_of_chosen_movies(spark, awkward, catalog, as_frame):
     )
     expected = [row for row in defined(awkward, "movie_detail") if row["movie_id"] in ids]
     assert max(row["page"] for row in expected) > 1
-    assert_same_rows(lookups.movie_detail(catalog, chosen), expected)
+    assert_same_rows(details.movie_detail(catalog, chosen), expected)
 
 
 def test_single_lookup_tells_a_missing_movie_from_an_empty_answer(awkward, catalog):

@@ -8,7 +8,12 @@ from pyspark.errors import PySparkException
 from reelframe import Catalog
 from reelframe.plans.merging import TableChange
 from reelframe.schemas import STRING, struct_of
-from reelframe.sources.snapshots import ConcurrentCommitError, SchemaMismatchError, Snapshot
+from reelframe.sources.snapshots import (
+    ConcurrentCommitError,
+    SchemaMismatchError,
+    Snapshot,
+    StoredTable,
+)
 from tests.support.tables import assert_same_rows
 
 
@@ -72,6 +77,13 @@ def test_copy_of_a_location_stands_on_its_own(spark, first, location, tmp_path):
     assert_same_rows(copied, first.read("t"))
 
 
+def test_partitioned_folder_cannot_be_linked(spark, first, tmp_path):
+    rows = numbers(spark, 0, 4)
+    rows.write.parquet(str(tmp_path / "split"), partitionBy="label")
+    with pytest.raises(ValueError, match="partitioned"):
+        first.link({"u": StoredTable(rows.schema, [str(tmp_path / "split")])})
+
+
 def test_schemas_that_differ_are_refused(spark, first):
     with pytest.raises(SchemaMismatchError):
         first.verify("t", struct_of(id=STRING, label=STRING))

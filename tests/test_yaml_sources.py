@@ -2,8 +2,10 @@
 
 import os
 from datetime import date, datetime
+from itertools import product
 
 import pytest
+import yaml
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -12,7 +14,7 @@ from reelframe.operators.documents import list_by_depth
 from reelframe.sources.folders import scan_folder, write_folder
 from reelframe.sources.movie_files import decode_movie_files
 from reelframe.sources.record_files import decode_record_files
-from reelframe.sources.yaml_values import parse_document
+from reelframe.sources.yaml_values import DocumentReader, UnreadableError
 from tests.support.awkward_data import as_yaml
 from tests.support.tables import assert_same_rows, frame, rows_of
 
@@ -43,7 +45,7 @@ HOSTILE = [
     ],
 )
 def test_values_follow_yaml_1_1(text, value):
-    assert repr(parse_document(text.encode())) == repr(value)
+    assert repr(DocumentReader().read(text.encode())) == repr(value)
 
 
 @settings(database=None, deadline=None)
@@ -57,7 +59,55 @@ def test_values_follow_yaml_1_1(text, value):
     )
 )
 def test_whatever_is_written_reads_back(value):
-    assert parse_document(as_yaml(value)) == value
+    assert DocumentReader().read(as_yaml(value)) == value
+
+
+def test_reader_agrees_with_the_standard_loader_on_tags_styles_and_merges():
+    def outcome(read, text: str) -> str:
+        try:
+            return repr(read(text.encode()))
+        except (UnreadableError, yaml.YAMLError, ValueError, LookupError, AttributeError):
+            return "unreadable"
+
+    tags = [
+        "",
+        "!!str ",
+        "!!int ",
+        "!!float ",
+        "!!null ",
+        "!!bool ",
+        "!!timestamp ",
+        "!!map ",
+        "!x ",
+    ]
+    values = [
+        "",
+        "1",
+        "'1'",
+        '"no"',
+        "no",
+        "1.5",
+        "~",
+        "2001-02-03",
+        "<<",
+        "'<<'",
+        "=",
+        "[1]",
+        "|\n  7",
+    ]
+    values += [
+        "{<<: {x: 1}}",
+        "{'<<': 1}",
+        "{<<: 1}",
+        "{<<: [{x: 1}, {x: 2}], y: 3}",
+        "{=: 1}",
+        "1" * 70,
+    ]
+    reader = DocumentReader()
+    for text in (
+        f"key: {tag}{value}" for tag, value in product(tags, values) if not (tag and "=:" in value)
+    ):
+        assert outcome(reader.read, text) == outcome(yaml.safe_load, text), text
 
 
 def test_hostile_files_are_reported_and_stop_nothing(spark):
