@@ -63,7 +63,10 @@ class Catalog:
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "Catalog":
         """The newest committed catalog at a location that the jobs write to."""
-        return cls.from_snapshot(Snapshot.open(spark, location))
+        snapshot = Snapshot.open(spark, location)
+        if "movies" not in snapshot.tables:
+            raise FileNotFoundError(f"no catalog has been committed at {location}")
+        return cls.from_snapshot(snapshot)
 
     @property
     def movies(self) -> DataFrame:

@@ -48,7 +48,7 @@ class CreditGraph:
         self.links, measured = stage_measured(with_degrees(links))
         self.link_count = measured["rows"]
         self._slice_links = slice_links
-        tasks = max(task_count(links.sparkSession), ceil(self.link_count / LINKS_PER_TASK))
+        tasks = max(task_count(self.links), ceil(self.link_count / LINKS_PER_TASK))
         degrees = {"cast_id": "movie_count", "movie_id": "cast_size"}
         self._outgoing = {}
         for node, other in _OTHER_SIDE.items():

@@ -11,7 +11,7 @@ from reelframe.functions.text import digest
 from reelframe.plans.components import connected_components
 from reelframe.plans.joins import lookup
 from reelframe.plans.merging import TableChange, first_per_key
-from reelframe.plans.parallel import spread
+from reelframe.plans.parallel import spread, task_count
 from reelframe.plans.staging import freeze, stage
 from reelframe.schemas import LABELS, STRING
 
@@ -138,41 +138,41 @@ def _normalized_names(cast_members: DataFrame) -> DataFrame:
         return names.str.normalize("NFC")
 
     name = F.trim(F.regexp_replace(F.lower(composed("cast_name")), r"(?U)\s+", " "))
-    return cast_members.select("cast_id", name.alias("name"))
+    return cast_members.withColumn("name", name)
 
 
-def cast_name_groups(cast_members: DataFrame) -> DataFrame:
-    """Group actors whose normalized names are chained together by single-character edits.
+def _one_edit_links(names: DataFrame) -> DataFrame:
+    """Edges that connect all distinct names, by their ``node``, that are one edit apart.
 
-    Two names are at most one edit apart exactly if they share a stencil: the text before and after
-    one gap, made by cutting a character out or by opening the name up between two. The names on a
-    stencil are all linked to its lowest id, so no pairs are ever compared.
+    Two names are that close exactly if they share a stencil: the text before and after one gap,
+    made by cutting a character out or by opening the name up between two. The names on a stencil
+    are all linked to its lowest node, so no pairs are ever compared.
     """
-    names = freeze(_normalized_names(spread(cast_members, "cast_id")))
-    stencils = (
-        names.selectExpr("*", "explode(sequence(0, 2 * length(name))) AS cut")
-        .selectExpr(
-            "cast_id",
-            "left(name, cut DIV 2) AS head",
-            "substring(name, (cut + 1) DIV 2 + 1) AS tail",
-        )
+    stencils = names.selectExpr("*", "explode(sequence(0, 2 * length(name))) AS cut").selectExpr(
+        "node", "left(name, cut DIV 2) AS head", "substring(name, (cut + 1) DIV 2 + 1) AS tail"
     )
     shared = (
         stencils.groupBy("head", "tail")
-        .agg(F.expr("min(cast_id) AS lowest"), F.expr("count(*) AS names"))
+        .agg(F.expr("min(node) AS lowest"), F.expr("count(*) AS names"))
         .where("names > 1")
     )
-    # Spark's size estimate misses that there are dozens of stencils per name, so no broadcast.
-    edges = lookup(stencils, shared.hint("merge"), ["head", "tail"]).selectExpr(
-        "lowest AS a", "cast_id AS b"
+    # Spark underrates the size of exploded rows. In a left join it can broadcast only the right
+    # side, whose size staging has made known.
+    edges = lookup(stencils, stage(shared), ["head", "tail"], "left")
+    return edges.selectExpr("coalesce(lowest, node) AS a", "node AS b").distinct()
+
+
+def cast_name_groups(cast_members: DataFrame) -> DataFrame:
+    """Group actors whose normalized names are equal or chained by single-character edits."""
+    actors = freeze(_normalized_names(spread(cast_members, "cast_id")))
+    spellings = actors.groupBy("name").agg(
+        F.expr("min(cast_id) AS node"), F.expr("count(*) AS actors")
     )
-    members = connected_components(edges.distinct()).toDF("cast_id", "leader")
+    names = freeze(spellings.repartition(task_count(actors), "node"))
+    members = names.join(connected_components(_one_edit_links(names)), "node", "left")
+    members = members.withColumn("leader", F.coalesce("leader", "node"))
     groups = members.groupBy("leader").agg(
-        F.expr("min(cast_id) AS group_id"), F.expr("count(*) AS group_size")
-    )
-    return cast_members.join(lookup(members, groups, "leader"), "cast_id", "left").selectExpr(
-        "cast_id",
-        "cast_name",
-        "coalesce(group_id, cast_id) AS group_id",
-        "coalesce(group_size, 1) AS group_size",
+        F.expr("min(node) AS group_id"), F.expr("sum(actors) AS group_size")
     )
+    grouped = lookup(actors, lookup(members, groups, "leader"), "name")
+    return grouped.select("cast_id", "cast_name", "group_id", "group_size")

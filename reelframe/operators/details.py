@@ -61,9 +61,9 @@ def movie_detail(catalog: Catalog, movie_ids: MovieIds = None) -> DataFrame:
     One movie may have millions of commentaries, so it gets one document per hundred of them. Its
     pages are dealt out over the tasks, and each such share gets one copy of the header.
     """
-    tasks = task_count(catalog.spark)
-    shares = _SHARES_PER_TASK * tasks
     commentaries = _of_movies(catalog.commentaries.drop("created_at"), movie_ids)
+    tasks = task_count(commentaries)
+    shares = _SHARES_PER_TASK * tasks
     entry = f"struct(commentary_id, song_id, {', '.join(COMMENTARY_FIELDS)})"
     pages = (
         number_within(commentaries, "movie_id", ["commentary_id"])

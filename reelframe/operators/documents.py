@@ -17,11 +17,6 @@ from reelframe.schemas import LABELS, MOVIE_FIELDS
 
 _FILE_SIZES = ("file_path", "bigint(length(file_bytes)) AS size_bytes")
 
-# SQL about an ``entry`` of a language ``block``: whether its key is one of the document's songs,
-# and whether it is nested while the block also has that key flat.
-_IS_LISTED = "array_contains(songs_order, entry.key)"
-_IS_SHADOWED = "(entry.nested AND exists(block.entries, e -> NOT e.nested AND e.key = entry.key))"
-
 
 def list_base_folder(files: DataFrame) -> DataFrame:
     """The files that a load of one flat folder selects, with their size and ``load_order``."""
@@ -134,21 +129,31 @@ def upsert_songs(catalog: Catalog, documents: DataFrame) -> DataFrame:
     )
 
 
+def _by_key(layout: str) -> str:
+    """SQL for a map from key to entry, of a block's entries that meet the condition ``layout``."""
+    return f"map_from_entries(transform(filter(block.entries, e -> {layout}), e -> (e.key, e)))"
+
+
 def with_texts(documents: DataFrame, nested_songs: bool = True) -> DataFrame:
     """Replace the language blocks with ``texts``, the commentaries that a load stores, in order.
 
     A block gives its first value as the movie's text, with null ``song_name``, and one text for
-    each listed song that it holds. A flat song text wins over a nested one, and with
-    ``nested_songs=False`` only flat ones count.
+    each listed song that it holds, with ``song_index`` among the distinct songs. A flat song text
+    wins over a nested one, and with ``nested_songs=False`` only flat ones count.
     """
-    skipped = _IS_SHADOWED if nested_songs else "entry.nested"
-    texts = f"""flatten(transform(commentaries, block -> concat(
-        array(struct(block.language AS language, string(NULL) AS song_name,
-                     false AS nested, block.entries[0].text AS commentary_text)),
-        transform(
-            filter(block.entries, entry -> {_IS_LISTED} AND NOT {skipped}),
-            entry -> struct(block.language AS language, entry.key AS song_name,
-                            entry.nested AS nested, entry.text AS commentary_text)))))"""
+    # Zipping two maps is a hash join inside the row, so a huge document still takes linear time.
+    held = _by_key("NOT e.nested")
+    if nested_songs:
+        held = f"map_zip_with({held}, {_by_key('e.nested')}, (key, a, b) -> coalesce(a, b))"
+    listed = "map_from_entries(transform(array_distinct(songs_order), (song, i) -> (song, i)))"
+    texts = f"""flatten(transform(commentaries, block -> array_prepend(
+        array_compact(map_values(map_zip_with({listed}, {held}, (song, i, entry) -> if(
+            i IS NULL OR entry IS NULL,
+            NULL,
+            struct(block.language AS language, song AS song_name, i AS song_index,
+                   entry.nested AS nested, entry.text AS commentary_text))))),
+        struct(block.language AS language, string(NULL) AS song_name, int(NULL) AS song_index,
+               false AS nested, block.entries[0].text AS commentary_text))))"""
     return documents.withColumn("texts", F.expr(texts)).drop("commentaries")
 
 
@@ -176,12 +181,14 @@ def unloaded_texts(documents: DataFrame) -> DataFrame:
     ``likely_song`` is the listed song that an unlisted key equals but for case and outer spaces.
     """
     blocks = documents.selectExpr("file_path", "songs_order", "explode(commentaries) AS block")
+    listed = "array_contains(songs_order, entry.key)"
+    shadowed = "entry.nested AND exists(block.entries, e -> NOT e.nested AND e.key = entry.key)"
     dropped = blocks.selectExpr(
         "file_path",
         "songs_order",
         "block.language",
         f"""explode(filter(block.entries, (entry, place) ->
-                place > 0 AND (NOT {_IS_LISTED} OR {_IS_SHADOWED}))) AS entry""",
+                place > 0 AND (NOT {listed} OR {shadowed}))) AS entry""",
     )
     lookalike = "filter(songs_order, song -> lower(trim(song)) = lower(trim(entry.key)))"
     return dropped.selectExpr(
@@ -189,8 +196,8 @@ def unloaded_texts(documents: DataFrame) -> DataFrame:
         "language",
         "entry.key AS entry_key",
         "entry.nested AS nested",
-        f"if({_IS_LISTED}, 'shadowed', 'unlisted') AS reason",
-        f"if({_IS_LISTED}, NULL, get({lookalike}, 0)) AS likely_song",
+        f"if({listed}, 'shadowed', 'unlisted') AS reason",
+        f"if({listed}, NULL, get({lookalike}, 0)) AS likely_song",
         "entry.text AS commentary_text",
     )
 

@@ -32,7 +32,7 @@ def _language_blocks(catalog: Catalog) -> DataFrame:
     song_text = "struct(song_name AS key, commentary_text AS text, true AS nested)"
     song_texts = f"collect_list({song_text}) FILTER (WHERE song_name IS NOT NULL)"
     blocks = (
-        texts.repartition(task_count(catalog.spark), "movie_id", "commentary_type")
+        texts.repartition(task_count(catalog.commentaries), "movie_id", "commentary_type")
         .groupBy("movie_id", *LABELS)
         .agg(
             F.expr("max(commentary_text) FILTER (WHERE song_name IS NULL) AS movie_text"),

@@ -172,12 +172,12 @@ class Load:
     def _commentaries(self) -> DataFrame:
         """Bring all of a document's ids to its texts, which so move once, on a unique key."""
         listed = self.documents.selectExpr(
-            "file_path", "movie_id", "explode(array_distinct(songs_order)) AS song_name"
+            "file_path", "movie_id", "posexplode(array_distinct(songs_order)) AS (i, song_name)"
         )
         song_ids = (
             lookup(listed, self.songs, ["movie_id", "song_name"])
             .groupBy("file_path")
-            .agg(F.expr("map_from_entries(collect_list(struct(song_name, song_id))) AS song_ids"))
+            .agg(F.expr("sort_array(collect_list(struct(i, song_id))).song_id AS song_ids"))
         )
         ids = self.documents.selectExpr(
             "file_path", "movie_name", "movie_id", "load_order.commentaries AS load_order"
@@ -188,7 +188,7 @@ class Load:
         rows = texts.selectExpr("* EXCEPT (text)", "text.*").selectExpr(
             "load_order + place AS commentary_id",
             "movie_id",
-            "try_element_at(song_ids, song_name) AS song_id",
+            "song_ids[song_index] AS song_id",
             *COMMENTARY_FIELDS,
             "movie_name",
             "song_name",

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.plans.numbering import number_after
-from reelframe.plans.parallel import task_count
 from reelframe.plans.staging import stage_measured
 
 # The ``gone_at`` of a row that is never deleted, and a time before all others.
@@ -99,15 +98,15 @@ def refused_claims(
             read in every pass.
     """
     numbered, total = number_after(claims, ["seq"], "turn", 0)
-    tasks = task_count(claims.sparkSession)
-    size = min(max(ceil(total / tasks), MIN_SLICE_CLAIMS), max_slice_claims)
+    cores = claims.sparkSession.sparkContext.defaultParallelism
+    size = min(max(ceil(total / cores), MIN_SLICE_CLAIMS), max_slice_claims)
     slices = ceil(total / size)
     claims = numbered.selectExpr(
         "* EXCEPT (turn)", f"(turn - 1) DIV {size} AS slice", "true AS accepted"
     )
     for _ in range(slices):
         informed = _with_inheritance(claims, initial).withColumn("assumed", F.col("accepted"))
-        by_slice = informed.repartition(min(slices, tasks), "slice").groupBy("slice")
+        by_slice = informed.repartition(slices, "slice").groupBy("slice")
         judged, measured = stage_measured(
             by_slice.applyInPandas(_judge_slice, informed.schema),
             overturned="count_if(accepted <> assumed)",

@@ -26,7 +26,7 @@ from reelframe.sources.tables import small_table
 
 THEMES = 12
 PASSES = 10
-VOCABULARY_SIZE = 50_000
+VOCABULARY_SIZE = 16_000
 MIN_MOVIES_PER_TERM = 3
 MAX_TERM_LENGTH = 64
 KEYWORDS_PER_LANGUAGE = 5
@@ -100,7 +100,7 @@ def _movie_bags(catalog: Catalog, vocabulary_size: int) -> tuple[DataFrame, pa.T
     )
     bags = (
         counts.join(F.broadcast(spark.createDataFrame(indexed)), ["language", "term"])
-        .repartition(task_count(spark), "movie_id")
+        .repartition(task_count(catalog.commentaries), "movie_id")
         .groupBy("movie_id")
         .agg(F.expr("sort_array(collect_list(struct(index, int(log2(count)) + 1))) AS bag"))
     )

@@ -13,7 +13,7 @@ def postings(commentaries: DataFrame) -> DataFrame:
     Rows are sharded by commentary, so a very common word makes no shard larger, and sorted within
     each shard, so Parquet statistics let a search for one word skip the rest of it.
     """
-    sharded = commentaries.repartition(task_count(commentaries.sparkSession), "commentary_id")
+    sharded = commentaries.repartition(task_count(commentaries), "commentary_id")
     uses = sharded.withColumn("word", F.explode(words("commentary_text")))
     counted = uses.groupBy("language", "word", "commentary_id", "movie_id")
     return counted.agg(F.expr("count(*) AS occurrences")).sortWithinPartitions("word", "language")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelframe.plans.parallel import task_count
+from reelframe.plans.parallel import estimated_bytes, task_count
 
 Keys = str | Sequence[str]
 
@@ -50,7 +50,7 @@ def lacking_key(rows: DataFrame, keys: DataFrame, on: Keys) -> DataFrame:
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size statistics put ``rows`` under the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def prune(table: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:
@@ -90,7 +90,7 @@ def pairs_sharing(
     tile = [signature, "band_a", "band_b"]
     left = tiled.toDF(signature, "a", "band_a", "band_b").where(lower_if)
     right = tiled.toDF(signature, "b", "band_b", "band_a")
-    matched = left.repartition(task_count(signatures.sparkSession), *tile).join(
+    matched = left.repartition(task_count(signatures), *tile).join(
         right.hint("merge"), tile
     )
     return matched.where(f"a.{member} < b.{member}").select("a", "b")

@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
+MIN_BYTES_PER_TASK = 1 << 20
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -42,7 +43,17 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a stage gets when its input size says little about its work."""
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the size of ``rows``, by which it chooses join strategies."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def task_count(rows: DataFrame) -> int:
+    """Tasks for a stage that does far more work than its input suggests, and so is not coalesced.
+
+    That is the session's shuffle partitions, or fewer for little input, but at least one per core.
+    """
+    spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    worthwhile = min(configured, estimated_bytes(rows) // MIN_BYTES_PER_TASK)
+    return max(worthwhile, spark.sparkContext.defaultParallelism)

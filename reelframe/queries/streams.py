@@ -75,8 +75,7 @@ def stream_change_activity(spark: SparkSession, data_dir: str, out: str | None =
     location = out or new_location(spark, "activity")
     requests = stream_table(spark, data_dir, "change_requests")
     activity.stream_change_activity(requests, location).awaitTermination()
-    schema = activity.hourly_activity(requests).schema
-    return Snapshot.open(spark, location).read(activity.HOURLY_ACTIVITY, schema)
+    return Snapshot.open(spark, location).read(activity.HOURLY_ACTIVITY, activity.ACTIVITY_SCHEMA)
 
 
 def stream_search_alerts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

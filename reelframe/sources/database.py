@@ -1,4 +1,4 @@
-"""A relational database as a sink: executors fill a staging table, and the database merges it.
+"""A relational database as a source, and as a sink that merges in what the executors stage.
 
 Works with PostgreSQL 15 or later, whose JDBC jar must be on Spark's class path, and with the
 embedded Apache Derby that Spark ships.
@@ -23,6 +23,7 @@ from reelframe.schemas import (
     TIMESTAMP,
     UNIQUE_KEYS,
 )
+from reelframe.sources.tables import conform
 
 URL_SETTING = "spark.reelframe.database.url"
 PROGRESS_TABLE = "publish_progress"
@@ -40,7 +41,7 @@ def _literal(text: str) -> str:
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC ``url``, its login ``properties``, and how many connections may write at once."""
+    """A JDBC ``url``, its login ``properties``, and how many connections may work at once."""
 
     spark: SparkSession
     url: str
@@ -73,6 +74,7 @@ class Database:
                 connection.createStatement().execute(statement)
 
     def first_column(self, query: str) -> list:
+        """The first column of a query with few rows."""
         with self._connection() as connection:
             rows, values = connection.createStatement().executeQuery(query), []
             while rows.next():
@@ -82,6 +84,19 @@ class Database:
     def row_count(self, table: str) -> int:
         return self.first_column(f"SELECT COUNT(*) FROM {table}")[0]
 
+    def read_table(self, table: str) -> DataFrame:
+        """One of the catalog's tables, read by ranges of its key over several connections."""
+        key = PRIMARY_KEYS[table][0]
+        low, high = (
+            self.first_column(f"SELECT {end}({_quoted(key)}) FROM {table}")[0] or 0
+            for end in ("MIN", "MAX")
+        )
+        options = {**self.properties, "preferTimestampNTZ": "true", "fetchsize": "10000"}
+        rows = self.spark.read.jdbc(
+            self.url, table, key, low, high, self.connections, properties=options
+        )
+        return conform(rows, CATALOG_TABLES[table])
+
     def _has_table(self, table: str) -> bool:
         with self._connection() as connection:
             name = table.upper() if self._is_derby else table
@@ -100,6 +115,7 @@ class Database:
         )
 
     def create_statement(self, table: str) -> str:
+        """DDL for a catalog table, with its keys and cascades."""
         parts = []
         for column in CATALOG_TABLES[table]:
             rules = [_quoted(column.name), self._column_type(column)]
@@ -123,6 +139,7 @@ class Database:
         return f"CREATE TABLE {table} ({', '.join(parts)})"
 
     def merge_statement(self, table: str, staging: str) -> str:
+        """SQL that upserts a staging table's rows into a catalog table."""
         key = PRIMARY_KEYS[table]
         values = {
             column.name: f"CAST(s.{_quoted(column.name)} AS {self._column_type(column)})"

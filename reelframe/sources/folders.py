@@ -19,12 +19,12 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelframe.plans.merging import union_all
-from reelframe.plans.parallel import task_count
 from reelframe.plans.staging import freeze_measured
 from reelframe.schemas import BIGINT, STRING, TIMESTAMP, struct_of
 from reelframe.sources.filesystem import SharedPath
 from reelframe.sources.tables import literal_path, small_table
 
+FOLDERS_PER_TASK = 200
 BYTES_PER_TASK = 64 << 20
 
 _LISTING = struct_of(
@@ -69,7 +69,7 @@ def _walk(spark: SparkSession, folder: str, max_folders: int | None) -> DataFram
     levels, total_bytes = [], 0
     parents, parent_count = spark.sql("SELECT '' AS file_path"), 1
     while parent_count and (max_folders is None or len(levels) <= max_folders):
-        shared_out = parents.repartition(min(parent_count, task_count(spark)), "file_path")
+        shared_out = parents.repartition(parent_count // FOLDERS_PER_TASK + 1, "file_path")
         level, measured = freeze_measured(
             _children(shared_out, folder),
             folders="count_if(is_folder)",

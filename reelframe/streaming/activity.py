@@ -1,4 +1,10 @@
-"""Hourly counts of write traffic."""
+"""Hourly counts of write traffic, with redelivered requests counted once.
+
+A request counts in its own hour however late it is, so no watermark may expire what was seen. To
+keep that state small, it is a set of ``seq`` values per hour, type and block of consecutive values:
+about eight bytes a request, in groups of bounded size, and on disk. Unlike ``dropDuplicates``, such
+a set also sheds the copies of a hot request before the shuffle.
+"""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,13 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelframe.operators.requests import IS_INVALID, distinct_requests
+from reelframe.operators.requests import IS_INVALID
+from reelframe.plans.joins import having_key
 from reelframe.plans.merging import replacing
 from reelframe.plans.staging import stage
+from reelframe.schemas import BIGINT, STRING, TIMESTAMP, struct_of
 from reelframe.sources.snapshots import Snapshot
 from reelframe.streaming.runner import start_merging
 
 HOURLY_ACTIVITY = "hourly_activity"
+BLOCK_ACTIVITY = "block_activity"
+
+SEQS_PER_BLOCK = 1 << 16
+
+ACTIVITY_SCHEMA = struct_of(
+    hour_start=TIMESTAMP,
+    request_type=STRING,
+    **dict.fromkeys(("requests", "invalid", "first_seq", "last_seq"), BIGINT),
+)
+
+_HOUR_AND_TYPE = ["hour_start", "request_type"]
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,20 +42,36 @@ _HOUR = """make_timestamp_ntz(
     year(requested_at), month(requested_at), day(requested_at), hour(requested_at), 0, 0)"""
 
 
-def hourly_activity(requests: DataFrame) -> DataFrame:
-    """Requests per hour and type, each ``seq`` once. Works on a table and on a stream alike."""
+def _block_activity(requests: DataFrame) -> DataFrame:
     outline = requests.selectExpr(
-        "seq", "request_type", f"{_HOUR} AS hour_start", f"{IS_INVALID} AS is_invalid"
+        f"{_HOUR} AS hour_start",
+        "request_type",
+        f"seq DIV {SEQS_PER_BLOCK} AS block",
+        "seq",
+        f"if({IS_INVALID}, seq, NULL) AS invalid_seq",
+    )
+    return outline.groupBy(*_HOUR_AND_TYPE, "block").agg(
+        F.expr("size(collect_set(seq)) AS requests"),
+        F.expr("size(collect_set(invalid_seq)) AS invalid"),
+        F.expr("min(seq) AS first_seq"),
+        F.expr("max(seq) AS last_seq"),
+    )
+
+
+def _save_hours(snapshot: Snapshot, updated: DataFrame) -> Snapshot:
+    """Upsert the blocks that a batch changed, and add up again the hours that they belong to."""
+    updated = stage(updated)
+    blocks = replacing(updated, [*_HOUR_AND_TYPE, "block"])
+    same_hours = having_key(snapshot.read(BLOCK_ACTIVITY, updated.schema), updated, _HOUR_AND_TYPE)
+    by_hour = blocks.apply(same_hours).groupBy(*_HOUR_AND_TYPE)
+    hours = by_hour.agg(
+        F.expr("sum(requests) AS requests"),
+        F.expr("sum(invalid) AS invalid"),
+        F.expr("min(first_seq) AS first_seq"),
+        F.expr("max(last_seq) AS last_seq"),
     )
-    return (
-        distinct_requests(outline)
-        .groupBy("hour_start", "request_type")
-        .agg(
-            F.expr("count(*) AS requests"),
-            F.expr("count_if(is_invalid) AS invalid"),
-            F.expr("min(seq) AS first_seq"),
-            F.expr("max(seq) AS last_seq"),
-        )
+    return snapshot.commit(
+        {BLOCK_ACTIVITY: blocks, HOURLY_ACTIVITY: replacing(hours, _HOUR_AND_TYPE)}
     )
 
 
@@ -53,20 +88,10 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_STATE_STORE)
 
 
-def _save_hours(snapshot: Snapshot, updated: DataFrame) -> Snapshot:
-    return snapshot.commit(
-        {HOURLY_ACTIVITY: replacing(stage(updated), ["hour_start", "request_type"])}
-    )
-
-
 def stream_change_activity(
     requests: DataFrame, location: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``hourly_activity`` current, rewriting only the hours that a batch changes.
-
-    A request counts in its own hour however late it is, so there is no watermark and one small
-    state entry stays per ``seq``. That is why the state lives on disk and not on the heap.
-    """
+    """Keep the table ``hourly_activity`` current, updating only the hours that a batch changes."""
     with _state_on_disk(requests.sparkSession):
-        counts = hourly_activity(requests)
-        return start_merging(counts, location, "change_activity", _save_hours, every, "update")
+        blocks = _block_activity(requests)
+        return start_merging(blocks, location, "change_activity", _save_hours, every, "update")

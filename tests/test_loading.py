@@ -89,6 +89,16 @@ def test_commentary_ids_rise_in_load_order(spark, location):
     assert [row["commentary_text"] for row in rows_of(texts)] == paths
 
 
+def test_document_with_very_many_songs_loads_whole(spark, location):
+    songs = [f"song {n}" for n in range(60_000)]
+    block = {"first": "about the film", "songs": {song: song for song in reversed(songs)}}
+    document = movie_document(songs_order=songs, commentaries={"Hindi": block})
+    files = frame(spark, "movie_files", [{"file_path": "a.yaml", "file_bytes": as_yaml(document)}])
+    catalog = loading.load_folder(spark, files, location).catalog
+    matched = catalog.commentaries.join(catalog.songs, "song_id")
+    assert matched.where("commentary_text = song_name").count() == len(songs)
+
+
 @pytest.mark.parametrize("depth", [-1, 3, "2"])
 def test_other_depths_are_refused(spark, tmp_path, location, depth):
     with pytest.raises(ValueError, match="depth"):

@@ -123,18 +123,14 @@ def test_database_publish_resumes_after_a_stop_and_then_updates(
         ],
     )
 
-    def served(table: str):
-        return spark.read.jdbc(database.url, table).drop("created_at", "release_date")
-
     for table in CATALOG_TABLES:
-        columns = served(table).columns
-        assert_same_rows(served(table), [[row[name] for name in columns] for row in kept[table]])
+        assert_same_rows(database.read_table(table), kept[table])
 
     renamed = kept["movies"][0] | {"movie_name": "Renamed"}
     publishing.publish_to_database(
         Catalog.of(spark, movies=frame(spark, "movies", [renamed])), database, "next"
     )
-    titles = {row["movie_id"]: row["movie_name"] for row in rows_of(served("movies"))}
+    titles = {row["movie_id"]: row["movie_name"] for row in rows_of(database.read_table("movies"))}
     assert (len(titles), titles[renamed["movie_id"]]) == (len(kept["movies"]), "Renamed")
 
 

@@ -17,7 +17,7 @@ from reelframe.queries import sql_definitions, streams
 from reelframe.sources.filesystem import SharedPath
 from reelframe.sources.folders import stream_folder
 from reelframe.sources.snapshots import Snapshot
-from reelframe.streaming import runner
+from reelframe.streaming import activity, runner
 from reelframe.streaming.movie_files import stream_movie_files
 from tests.support.awkward_data import as_yaml, movie_document
 from tests.support.catalogs import assert_same_catalog
@@ -52,6 +52,7 @@ def in_three_deliveries(spark, awkward, tmp_path, location, monkeypatch):
         rows = awkward.rows(table)
         Random(1).shuffle(rows)
         monkeypatch.setattr(runner, "COMMITS_PER_COMPACTION", 2)
+        monkeypatch.setattr(activity, "SEQS_PER_BLOCK", 500)
         for part, stop in enumerate([die_after, die_before, None]):
             pq.write_table(arrow_table(table, rows[part::3]), arrivals / f"{part}.parquet")
             if stop:
