@@ -9,6 +9,8 @@ import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -21,14 +23,12 @@ from reelframe.plans.merging import TableChange
 from reelframe.plans.numbering import number_after
 from reelframe.plans.staging import scratch_scope
 from reelframe.schemas import BIGINT, STRING, struct_of
-from reelframe.sources.folders import scan_folder
+from reelframe.sources.folders import Source, files_of
 from reelframe.sources.movie_files import accepted, quarantined
 from reelframe.sources.snapshots import Snapshot
 
 log = logging.getLogger(__name__)
 
-Source = str | DataFrame
-
 LOADED_FILES = "loaded_files"
 REJECTED_FILES = "rejected_files"
 
@@ -63,10 +63,6 @@ class LoadResult:
         }
 
 
-def files_of(spark: SparkSession, source: Source, max_folders: int | None = None) -> DataFrame:
-    return source if isinstance(source, DataFrame) else scan_folder(spark, source, max_folders)
-
-
 def file_logs(load: Load, prepared: DataFrame) -> dict[str, TableChange]:
     """The rows that a load adds to ``loaded_files`` and ``rejected_files``."""
     loaded = load.documents.select(
@@ -139,10 +135,10 @@ def load_tree(
 def _path_ranges(files: DataFrame, parts: int) -> list[Column]:
     """Filters that cut the files into at most ``parts`` even runs of consecutive paths."""
     numbered, count = number_after(files.select(path_order().alias("key")), ["key"], "number", 0)
-    size = max(1, -(-count // parts))
+    size = max(1, ceil(count / parts))
     ends = numbered.where(f"number % {size} = 0 OR number = {count}").collect()
     keys = ["", *(row.key for row in sorted(ends, key=lambda row: row.number))]
-    return [(path_order() > low) & (path_order() <= high) for low, high in zip(keys, keys[1:])]
+    return [(path_order() > low) & (path_order() <= high) for low, high in pairwise(keys)]
 
 
 def load_in_commits(
@@ -176,6 +172,7 @@ def resume_load(
     """A tree load that may be stopped and started again, and loads every file exactly once.
 
     A stop loses at most the commit in progress. A start with nothing left to do changes nothing.
+    Files are known by path, so a rejected file that was repaired needs a new one to be tried again.
     """
     return list(load_in_commits(spark, source, location, depth, commits, options))
 

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.catalog import Catalog
-from reelframe.plans.joins import is_small, lookup
+from reelframe.plans.joins import broadcast_limit, lookup
 from reelframe.plans.merging import union_all
 from reelframe.plans.numbering import HOT_GROUP_ROWS
 from reelframe.plans.parallel import task_count
-from reelframe.plans.staging import freeze, freeze_measured, stage_measured
+from reelframe.plans.staging import freeze, freeze_measured
 
-MAX_BROADCAST_LINKS = 300_000
 LINKS_PER_TASK = 5_000_000
+_LINK_BYTES = 32
 
 DAMPING = 0.85
 RANK_ITERATIONS = 20
@@ -21,6 +21,7 @@ _ITERATIONS_PER_CHECKPOINT = 4
 _LEVELS_PER_UNION = 32
 
 _OTHER_SIDE = {"cast_id": "movie_id", "movie_id": "cast_id"}
+_DEGREES = {"movie_id": "cast_size", "cast_id": "movie_count"}
 
 
 def stored_links(catalog: Catalog) -> DataFrame:
@@ -32,7 +33,7 @@ def stored_links(catalog: Catalog) -> DataFrame:
 def with_degrees(links: DataFrame) -> DataFrame:
     """Add each link's ``cast_size`` and its actor's ``movie_count``."""
     links = counted = freeze(links)
-    for node, degree in (("movie_id", "cast_size"), ("cast_id", "movie_count")):
+    for node, degree in _DEGREES.items():
         counted = lookup(counted, links.groupBy(node).agg(F.expr(f"count(*) AS {degree}")), node)
     return counted
 
@@ -40,30 +41,17 @@ def with_degrees(links: DataFrame) -> DataFrame:
 class CreditGraph:
     """Links laid out once for many steps between actors and movies. Use it in a ``with`` block.
 
-    Links that are too many to broadcast are cached in join order, once for each direction, so a
-    step shuffles only node values. A hub's links are salted into slices of bounded size.
+    Links that are counted to fit the session's broadcast limit are broadcast. More are cached in
+    join order, once for each direction, with a hub's links salted into slices of bounded size.
+    Either way a step shuffles only node values.
     """
 
     def __init__(self, links: DataFrame, slice_links: int = HOT_GROUP_ROWS):
-        self.links, measured = stage_measured(with_degrees(links))
-        self.link_count = measured["rows"]
+        self.links, measured = freeze_measured(with_degrees(links))
+        self._fits_broadcast = measured["rows"] * _LINK_BYTES <= broadcast_limit(links.sparkSession)
         self._slice_links = slice_links
-        tasks = max(task_count(self.links), ceil(self.link_count / LINKS_PER_TASK))
-        degrees = {"cast_id": "movie_count", "movie_id": "cast_size"}
-        self._outgoing = {}
-        for node, other in _OTHER_SIDE.items():
-            edges = self.links.selectExpr(
-                node,
-                f"int(pmod(xxhash64({other}), {self._last_slice(degrees[node])} + 1)) AS slice",
-                other,
-                f"{degrees[other]} AS degree",
-            )
-            if self.link_count > MAX_BROADCAST_LINKS or not is_small(edges):
-                laid_out = edges.repartition(tasks, node, "slice").sortWithinPartitions(
-                    node, "slice"
-                )
-                edges = laid_out.persist()
-            self._outgoing[node] = edges
+        tasks = max(task_count(self.links), ceil(measured["rows"] / LINKS_PER_TASK))
+        self._outgoing = {side: self._lay_out(side, tasks) for side in _OTHER_SIDE}
 
     def __enter__(self) -> "CreditGraph":
         return self
@@ -72,9 +60,6 @@ class CreditGraph:
         for edges in self._outgoing.values():
             edges.unpersist()
 
-    def _last_slice(self, degree: str) -> str:
-        return f"int(({degree} - 1) DIV {self._slice_links})"
-
     @property
     def actors(self) -> DataFrame:
         """``cast_id`` and ``degree`` of every actor with a link."""
@@ -85,12 +70,28 @@ class CreditGraph:
 
         ``nodes`` has a ``degree``; the result has the far end's id and ``degree`` in their place.
         """
+        edges = self._outgoing[side]
+        if self._fits_broadcast:
+            return nodes.drop("degree").join(F.broadcast(edges), side).drop(side, "slice")
         copies = nodes.selectExpr(
             "* EXCEPT (degree)", f"explode(sequence(0, {self._last_slice('degree')})) AS slice"
         )
-        edges = self._outgoing[side]
-        joined = (edges.hint("merge") if edges.is_cached else edges).join(copies, [side, "slice"])
-        return joined.drop(side, "slice")
+        return edges.hint("merge").join(copies, [side, "slice"]).drop(side, "slice")
+
+    def _last_slice(self, degree: str) -> str:
+        return f"int(({degree} - 1) DIV {self._slice_links})"
+
+    def _lay_out(self, side: str, tasks: int) -> DataFrame:
+        other = _OTHER_SIDE[side]
+        edges = self.links.selectExpr(
+            side,
+            f"int(pmod(xxhash64({other}), {self._last_slice(_DEGREES[side])} + 1)) AS slice",
+            other,
+            f"{_DEGREES[other]} AS degree",
+        )
+        if self._fits_broadcast:
+            return edges
+        return edges.repartition(tasks, side, "slice").sortWithinPartitions(side, "slice").persist()
 
 
 def actor_rank(catalog: Catalog, iterations: int = RANK_ITERATIONS) -> DataFrame:

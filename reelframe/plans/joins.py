@@ -6,7 +6,7 @@ against ``spark.sql.autoBroadcastJoinThreshold``, and shuffles otherwise.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.plans.parallel import estimated_bytes, task_count
@@ -47,10 +47,14 @@ def lacking_key(rows: DataFrame, keys: DataFrame, on: Keys) -> DataFrame:
     return lookup(rows, keys.select(*key_list(on)).distinct(), on, "anti")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast; negative if it allows none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size statistics put ``rows`` under the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+    """Whether Spark's size statistics put ``rows`` within the session's broadcast limit."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def prune(table: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:

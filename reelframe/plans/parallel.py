@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_CONCURRENT_ACTIONS = 8
 MIN_BYTES_PER_TASK = 1 << 20
 
+# Spark gives every core a split of its own once there are this many bytes for each.
+_SPLIT_BYTES = 4 << 20
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -37,10 +40,13 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that feeds heavy per-row work.
 
-    A scan that already has enough splits, as any large input does, is not shuffled.
+    Input that is large, or that already has a split for every core, is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    # Counting partitions runs any shuffle in the plan, so only small input is asked for it.
+    if estimated_bytes(scan) >= cores * _SPLIT_BYTES or scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartition(cores, key)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

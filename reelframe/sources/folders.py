@@ -19,11 +19,14 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelframe.plans.merging import union_all
-from reelframe.plans.staging import freeze_measured
+from reelframe.plans.staging import stage_measured
 from reelframe.schemas import BIGINT, STRING, TIMESTAMP, struct_of
 from reelframe.sources.filesystem import SharedPath
 from reelframe.sources.tables import literal_path, small_table
 
+# A folder, or a DataFrame of ``file_path``, ``modified_at`` and ``file_bytes``.
+Source = str | DataFrame
+
 FOLDERS_PER_TASK = 200
 BYTES_PER_TASK = 64 << 20
 
@@ -70,7 +73,7 @@ def _walk(spark: SparkSession, folder: str, max_folders: int | None) -> DataFram
     parents, parent_count = spark.sql("SELECT '' AS file_path"), 1
     while parent_count and (max_folders is None or len(levels) <= max_folders):
         shared_out = parents.repartition(parent_count // FOLDERS_PER_TASK + 1, "file_path")
-        level, measured = freeze_measured(
+        level, measured = stage_measured(
             _children(shared_out, folder),
             folders="count_if(is_folder)",
             size="coalesce(sum(size_bytes), 0)",
@@ -112,6 +115,11 @@ def scan_folder(spark: SparkSession, folder: str, max_folders: int | None = None
     return listing.select("file_path", "modified_at", read_files("file_path").alias("file_bytes"))
 
 
+def files_of(spark: SparkSession, source: Source, max_folders: int | None = None) -> DataFrame:
+    """The files of a folder, or those that are in a DataFrame already."""
+    return source if isinstance(source, DataFrame) else scan_folder(spark, source, max_folders)
+
+
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """The files that land in a tree, as a stream with the columns of ``scan_folder``.
 

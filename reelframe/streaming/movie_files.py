@@ -51,7 +51,8 @@ def merge_arrivals(snapshot: Snapshot, files: DataFrame, nested_songs: bool = Tr
     """Load the files that are new, as if all files so far had come in order of ``modified_at``."""
     options = LoadOptions(nested_songs=nested_songs)
     catalog = Catalog.from_snapshot(snapshot)
-    prepared, measured = stage_files(catalog, unseen_files(snapshot, files), options)
+    new_files = unseen_files(snapshot, first_per_key(files, "file_path", "modified_at"))
+    prepared, measured = stage_files(catalog, new_files, options)
     if not measured["rows"]:
         return snapshot
     load = Load(catalog, accepted(prepared), ["modified_at", "file_path"], options)

@@ -14,7 +14,7 @@ from reelframe.operators.overlaps import costar_pairs, similar_cast_movies
 from reelframe.queries import curation, insights
 from reelframe.sources.snapshots import Snapshot
 from reelframe.sources.tables import read_table
-from tests.support.tables import assert_same_rows, frame, rows_of, write_tables
+from tests.support.tables import assert_same_rows, final_plan, frame, rows_of, write_tables
 
 
 def links_of(data) -> list[tuple[int, int]]:
@@ -70,6 +70,9 @@ def test_step_follows_every_link_of_a_sliced_hub_once(awkward, catalog):
     with CreditGraph(stored_links(catalog), slice_links=2) as graph:
         sent = graph.step(graph.actors.selectExpr("*", "cast_id AS sender"), "cast_id")
         assert_same_rows(sent.select("movie_id", "sender"), links_of(awkward))
+        above_the_cached_links = final_plan(sent).split("InMemoryTableScan")[0]
+        assert "SortMergeJoin" in above_the_cached_links
+        assert "Exchange" not in above_the_cached_links
 
 
 def test_giant_cast_and_ubiquitous_actor_are_never_paired_up(spark):

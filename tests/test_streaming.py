@@ -44,12 +44,12 @@ def in_three_deliveries(spark, awkward, tmp_path, location, monkeypatch):
         create_text(path, commit)
         die_if_merging_a_batch(commit)
 
-    def run(query, table: str):
+    def run(query, table: str, copies: int = 1):
         folder, arrivals = tmp_path / "data", tmp_path / "data" / f"{table}.parquet"
         arrivals.mkdir(parents=True)
         for other in SCHEMAS.keys() - {table}:
             copy(Path(awkward.folder) / f"{other}.parquet", folder)
-        rows = awkward.rows(table)
+        rows = awkward.rows(table) * copies
         Random(1).shuffle(rows)
         monkeypatch.setattr(runner, "COMMITS_PER_COMPACTION", 2)
         monkeypatch.setattr(activity, "SEQS_PER_BLOCK", 500)
@@ -86,7 +86,7 @@ def test_movie_files_in_one_batch(spark, supplied):
 
 
 def test_late_movie_files_take_their_place(spark, awkward, location, in_three_deliveries):
-    result = in_three_deliveries(streams.stream_movie_files, "movie_files")
+    result = in_three_deliveries(streams.stream_movie_files, "movie_files", copies=2)
     assert_same_rows(result, by_arrival(awkward).summary(*result.columns))
     assert_same_catalog(Catalog.open(spark, location), by_arrival(awkward))
     assert_same_rows(
