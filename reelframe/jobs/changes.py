@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelframe.catalog import Catalog, commit_catalog, utc_now
 from reelframe.operators.changes import affected_rows, effects
+from reelframe.operators.decisions import Decisions, assign_ids, decide
 from reelframe.operators.replay import settle_in_order
-from reelframe.operators.verdicts import Verdicts, assign_ids, judge
 from reelframe.plans.merging import TableChange
 from reelframe.sources.snapshots import Snapshot
 
@@ -25,30 +25,30 @@ RESERVED_IDS = "reserved_ids"
 
 @dataclass(frozen=True)
 class ChangeResult:
-    """The catalog before and after a run, its commit, and how each request was judged."""
+    """The catalog before and after a run, its commit, and how each request was decided."""
 
     before: Catalog
     after: Catalog
     snapshot: Snapshot
-    verdicts: Verdicts
+    decisions: Decisions
 
 
 def _commit(
     snapshot: Snapshot,
     catalog: Catalog,
-    verdicts: Verdicts,
+    decisions: Decisions,
     batch_time: datetime | None,
     **properties,
 ) -> ChangeResult:
-    if verdicts.last_seq is None:
-        return ChangeResult(catalog, catalog, snapshot, verdicts)
-    changes, marks = effects(catalog, verdicts, batch_time or utc_now())
+    if decisions.last_seq is None:
+        return ChangeResult(catalog, catalog, snapshot, decisions)
+    changes, marks = effects(catalog, decisions, batch_time or utc_now())
     logs = {
-        REJECTED_REQUESTS: TableChange(inserts=verdicts.rejected()),
-        AFFECTED_ROWS: TableChange(inserts=affected_rows(catalog, verdicts, changes)),
+        REJECTED_REQUESTS: TableChange(inserts=decisions.rejected()),
+        AFFECTED_ROWS: TableChange(inserts=affected_rows(catalog, decisions, changes)),
     }
     after = commit_catalog(snapshot, changes | logs, marks, **properties)
-    return ChangeResult(catalog, Catalog.from_snapshot(after), after, verdicts)
+    return ChangeResult(catalog, Catalog.from_snapshot(after), after, decisions)
 
 
 def apply_changes(
@@ -58,10 +58,10 @@ def apply_changes(
     types: Sequence[str] | None = None,
     batch_time: datetime | None = None,
 ) -> ChangeResult:
-    """Apply all requests, or those of some ``types``, as a batch judged against the stored rows."""
+    """Apply all requests, or those of some ``types``, as a batch against the stored rows."""
     snapshot = Snapshot.open(spark, location)
     catalog = Catalog.from_snapshot(snapshot)
-    return _commit(snapshot, catalog, judge(catalog, requests, types), batch_time)
+    return _commit(snapshot, catalog, decide(catalog, requests, types), batch_time)
 
 
 def replay_changes(
@@ -72,8 +72,8 @@ def replay_changes(
     catalog = Catalog.from_snapshot(snapshot)
     done = snapshot.properties.get("last_seq")
     pending = log if done is None else log.where(log.seq > done)
-    verdicts = judge(catalog, pending, settle=partial(settle_in_order, catalog))
-    return _commit(snapshot, catalog, verdicts, batch_time, last_seq=verdicts.last_seq)
+    decisions = decide(catalog, pending, settle=partial(settle_in_order, catalog))
+    return _commit(snapshot, catalog, decisions, batch_time, last_seq=decisions.last_seq)
 
 
 def reserve_ids(spark: SparkSession, requests: DataFrame, location: str) -> DataFrame:

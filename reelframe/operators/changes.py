@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.catalog import Catalog, IdMarks, stamp_created_at
+from reelframe.operators.decisions import Decisions
 from reelframe.operators.documents import with_stored_actor
 from reelframe.operators.summaries import with_child_counts
-from reelframe.operators.verdicts import Verdicts
 from reelframe.plans.joins import lookup, prune
 from reelframe.plans.merging import TableChange, last_per_key, last_values, union_all
 from reelframe.plans.numbering import number_after
@@ -54,22 +54,22 @@ class Effects(NamedTuple):
     id_marks: IdMarks
 
 
-def _accepts(verdicts: Verdicts, verb: str, table: str) -> bool:
-    return f"{verb}_{_ENTITIES[table].noun}" in verdicts.accepted_types
+def _accepts(decisions: Decisions, verb: str, table: str) -> bool:
+    return f"{verb}_{_ENTITIES[table].noun}" in decisions.accepted_types
 
 
-def _accepted_rows(verdicts: Verdicts, verb: str, table: str) -> DataFrame:
+def _accepted_rows(decisions: Decisions, verb: str, table: str) -> DataFrame:
     """Accepted requests of one type, with their row's id in the table's id column."""
-    requests = verdicts.accepted(f"{verb}_{_ENTITIES[table].noun}")
+    requests = decisions.accepted(f"{verb}_{_ENTITIES[table].noun}")
     return requests.withColumn(ID_COLUMNS[table], F.col("row_id"))
 
 
-def _deleted_keys(catalog: Catalog, verdicts: Verdicts) -> dict[str, list[DataFrame]]:
+def _deleted_keys(catalog: Catalog, decisions: Decisions) -> dict[str, list[DataFrame]]:
     """Per table, the key sets whose rows the deletes and their cascades remove."""
     gone = {table: [] for table in _ENTITIES}
     for table in _ENTITIES:
-        if _accepts(verdicts, "delete", table):
-            gone[table] = [_accepted_rows(verdicts, "delete", table).select(ID_COLUMNS[table])]
+        if _accepts(decisions, "delete", table):
+            gone[table] = [_accepted_rows(decisions, "delete", table).select(ID_COLUMNS[table])]
     if gone["movies"]:
         orphaned = lookup(catalog.songs, gone["movies"][0], "movie_id", "semi").select("song_id")
         gone["songs"] = [stage(union_all([orphaned, *gone["songs"]]).distinct())]
@@ -81,12 +81,12 @@ def _deleted_keys(catalog: Catalog, verdicts: Verdicts) -> dict[str, list[DataFr
     }
 
 
-def _cast_effects(catalog: Catalog, verdicts: Verdicts) -> Effects:
+def _cast_effects(catalog: Catalog, decisions: Decisions) -> Effects:
     """Add the unseen names of all accepted cast lists, and link each movie to its last list."""
-    if not verdicts.accepted_types & {"create_movie", "patch_movie"}:
-        return Effects({}, verdicts.id_marks)
+    if not decisions.accepted_types & {"create_movie", "patch_movie"}:
+        return Effects({}, decisions.id_marks)
     lists = (
-        verdicts.accepted("create_movie", "patch_movie")
+        decisions.accepted("create_movie", "patch_movie")
         .where("cast_names IS NOT NULL")
         .selectExpr("row_id AS movie_id", "seq", "array_distinct(cast_names) AS cast_names")
     )
@@ -96,7 +96,7 @@ def _cast_effects(catalog: Catalog, verdicts: Verdicts) -> Effects:
         names.where("cast_id IS NULL"),
         ["seq", "cast_name"],
         "cast_id",
-        verdicts.id_marks["cast_members"],
+        decisions.id_marks["cast_members"],
     )
     credits = last_per_key(lists, "movie_id", "seq").selectExpr(
         "movie_id", "explode(cast_names) AS cast_name"
@@ -108,35 +108,35 @@ def _cast_effects(catalog: Catalog, verdicts: Verdicts) -> Effects:
         "left",
     ).selectExpr("movie_id", "coalesce(cast_id, drawn_id) AS cast_id")
     relisted = (
-        [lists.select("movie_id").distinct()] if "patch_movie" in verdicts.accepted_types else []
+        [lists.select("movie_id").distinct()] if "patch_movie" in decisions.accepted_types else []
     )
     return Effects(
         {
             "cast_members": TableChange(inserts=unseen),
             "movie_cast": TableChange(inserts=links, deletes=relisted),
         },
-        {**verdicts.id_marks, "cast_members": last_id},
+        {**decisions.id_marks, "cast_members": last_id},
     )
 
 
-def effects(catalog: Catalog, verdicts: Verdicts, batch_time: datetime) -> Effects:
-    """What the accepted requests do to the catalog that they were judged against.
+def effects(catalog: Catalog, decisions: Decisions, batch_time: datetime) -> Effects:
+    """What the accepted requests do to the catalog that they were decided against.
 
     Each patched field takes its non-null value with the highest ``seq``. New movies and
     commentaries get ``batch_time`` as ``created_at``; patches change neither that nor any id.
     """
     (changes, marks), deleted = together(
         catalog.spark,
-        lambda: _cast_effects(catalog, verdicts),
-        lambda: _deleted_keys(catalog, verdicts),
+        lambda: _cast_effects(catalog, decisions),
+        lambda: _deleted_keys(catalog, decisions),
     )
     for table, (_, fields) in _ENTITIES.items():
         parts = {}
-        if _accepts(verdicts, "create", table):
-            created = _accepted_rows(verdicts, "create", table)
+        if _accepts(decisions, "create", table):
+            created = _accepted_rows(decisions, "create", table)
             parts["inserts"] = stamp_created_at(created, batch_time)
-        if _accepts(verdicts, "patch", table):
-            patched = _accepted_rows(verdicts, "patch", table)
+        if _accepts(decisions, "patch", table):
+            patched = _accepted_rows(decisions, "patch", table)
             parts["patches"] = last_values(patched, ID_COLUMNS[table], fields, "seq")
         if parts:
             changes[table] = TableChange(**parts)
@@ -147,22 +147,22 @@ def effects(catalog: Catalog, verdicts: Verdicts, batch_time: datetime) -> Effec
 
 
 def affected_rows(
-    catalog: Catalog, verdicts: Verdicts, changes: dict[str, TableChange]
+    catalog: Catalog, decisions: Decisions, changes: dict[str, TableChange]
 ) -> DataFrame:
     """Per accepted request, as JSON, its row after creates and patches but before deletes."""
     parts = [empty_table(catalog.spark, _AFFECTED)]
     for table, (noun, _) in _ENTITIES.items():
-        types = [name for name in sorted(verdicts.accepted_types) if name.endswith(noun)]
+        types = [name for name in sorted(decisions.accepted_types) if name.endswith(noun)]
         if not types:
             continue
         key, change = ID_COLUMNS[table], changes[table]
-        requests = verdicts.accepted(*types).selectExpr(
+        requests = decisions.accepted(*types).selectExpr(
             "seq", "request_type", "table_name", "row_id"
         )
         stored = prune(catalog.table(table), requests.selectExpr(f"row_id AS {key}"), key)
         rows = TableChange(patches=change.patches).apply(stored).drop("created_at")
-        if _accepts(verdicts, "create", table):
-            created = _accepted_rows(verdicts, "create", table)
+        if _accepts(decisions, "create", table):
+            created = _accepted_rows(decisions, "create", table)
             rows = rows.unionByName(conform(created, CATALOG_TABLES[table]).drop("created_at"))
         described = rows.selectExpr(f"{key} AS row_id", "struct(*) AS row")
         parts.append(
@@ -173,22 +173,22 @@ def affected_rows(
     return union_all(parts)
 
 
-def with_request_counts(table: DataFrame, key: str, verdicts: Verdicts) -> DataFrame:
+def with_request_counts(table: DataFrame, key: str, decisions: Decisions) -> DataFrame:
     """Add how many of the requests that name each row were ``applied`` and ``rejected``."""
-    counts = verdicts.requests.groupBy(key).agg(
+    counts = decisions.requests.groupBy(key).agg(
         F.expr("count_if(outcome = 'ok') AS applied"),
         F.expr("count_if(outcome <> 'ok') AS rejected"),
     )
     return table.join(counts, key, "left").fillna(0, ["applied", "rejected"])
 
 
-def cascade_sizes(catalog: Catalog, verdicts: Verdicts) -> DataFrame:
+def cascade_sizes(catalog: Catalog, decisions: Decisions) -> DataFrame:
     """Per ``delete_movie`` request, the links, songs and commentaries that it removes.
 
     A commentary that one delete reaches through its movie and another through its song counts for
     the lower ``seq``.
     """
-    deletes = verdicts.accepted("delete_movie").select("movie_id", "seq")
+    deletes = decisions.accepted("delete_movie").select("movie_id", "seq")
     songs = lookup(catalog.songs, deletes, "movie_id")
     groups = catalog.commentaries.groupBy("movie_id", "song_id").count()
     reached = lookup(
@@ -202,7 +202,7 @@ def cascade_sizes(catalog: Catalog, verdicts: Verdicts) -> DataFrame:
     )
     links = prune(catalog.movie_cast, deletes, "movie_id")
     sizes = with_child_counts(deletes, cast_links=links, songs=songs).drop("movie_id")
-    requests = verdicts.requests.where("request_type = 'delete_movie'")
+    requests = decisions.requests.where("request_type = 'delete_movie'")
     return (
         requests.select("seq", "movie_id", "outcome")
         .join(sizes, "seq", "left")

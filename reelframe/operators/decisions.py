@@ -1,7 +1,7 @@
-"""Judge write requests against a catalog.
+"""Decide write requests against a catalog.
 
 A request's ``outcome`` is the first that applies of 'invalid', 'not_found', 'wrong_parent' and
-'duplicate', or else 'ok'. Requests are judged by their ids and names alone; their texts and cast
+'duplicate', or else 'ok'. Requests are decided by their ids and names alone; their texts and cast
 lists rejoin them at the end, and so are shuffled only once.
 """
 
@@ -190,8 +190,8 @@ def assign_ids(requests: DataFrame, marks: IdMarks) -> tuple[DataFrame, dict[str
 
 
 @dataclass(frozen=True)
-class Verdicts:
-    """Judged requests.
+class Decisions:
+    """Decided requests.
 
     Attributes:
         requests: one row per ``seq`` with its ``outcome`` and a parsed ``release_date``. If it is
@@ -221,13 +221,13 @@ class Verdicts:
 Settle = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def judge(
+def decide(
     catalog: Catalog,
     requests: DataFrame,
     types: Sequence[str] | None = None,
     settle: Settle = settle_at_once,
-) -> Verdicts:
-    """Judge all requests, or those of some ``types``. Columns that they lack count as null."""
+) -> Decisions:
+    """Decide all requests, or those of some ``types``. Columns that they lack count as null."""
     requests = conform(requests, TABLES["change_requests"])
     if types is not None:
         requests = requests.where(is_type(types))
@@ -250,7 +250,7 @@ def judge(
         outcomes = settle(addressed, stored_names(catalog, requests).where(named))
     else:
         outcomes = addressed.selectExpr("seq", "coalesce(problem, 'ok') AS outcome")
-    judged = (
+    decided = (
         distinct_requests(requests)
         .withColumn("release_date", F.expr(parse_iso_date("release_date")))
         .join(outcomes, "seq")
@@ -261,7 +261,7 @@ def judge(
             f"if(outcome = 'ok', coalesce(new_id, {_TARGET_ID}), NULL) AS row_id",
         )
     )
-    judged, found = stage_measured(
-        judged, types="collect_set(if(outcome = 'ok', request_type, NULL))"
+    decided, found = stage_measured(
+        decided, types="collect_set(if(outcome = 'ok', request_type, NULL))"
     )
-    return Verdicts(judged, marks, frozenset(found["types"]), measured["last_seq"])
+    return Decisions(decided, marks, frozenset(found["types"]), measured["last_seq"])

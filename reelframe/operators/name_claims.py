@@ -2,7 +2,7 @@
 
 Whether a claim stands depends on which earlier ones did, so the problem is sequential. It is solved
 in parallel by cutting time into slices of bounded size. In each pass, Spark works out from the
-current verdicts what every slice inherits, and each slice is then judged in order, in its own task.
+current decisions what every slice inherits, and each slice is then decided in order, in one task.
 After ``n`` passes the first ``n`` slices are final, so there are never more passes than slices, and
 a pass that overturns nothing ends the work, as a rule after a handful.
 
@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelframe.plans.joins import having_key, lookup
 from reelframe.plans.numbering import number_after
 from reelframe.plans.staging import stage_measured
 
@@ -27,6 +28,13 @@ MIN_SLICE_CLAIMS = 2_000
 MAX_SLICE_CLAIMS = 200_000
 
 
+def _contested(claims: DataFrame, initial: DataFrame) -> DataFrame:
+    """The claims of rows that share a wanted or held name with another; all other claims stand."""
+    mentions = claims.drop("seq").unionByName(initial)
+    disputed = mentions.groupBy("name_key").count().where("count > 1")
+    return having_key(claims, lookup(mentions, disputed, "name_key", "semi"), "holder")
+
+
 def _with_inheritance(claims: DataFrame, initial: DataFrame) -> DataFrame:
     """Add what each claim's slice starts out with, going by the claims that are ``accepted``.
 
@@ -68,22 +76,22 @@ def _with_inheritance(claims: DataFrame, initial: DataFrame) -> DataFrame:
     return claims.join(own, ["holder", "slice"]).join(names, ["name_key", "slice"])
 
 
-def _judge_slice(claims: pd.DataFrame) -> pd.DataFrame:
+def _decide_slice(claims: pd.DataFrame) -> pd.DataFrame:
     claims = claims.sort_values("seq")
     name_of = dict(zip(claims.holder, claims.name_before, strict=True))
     holders = defaultdict(dict)
     for claim in claims.itertuples():
         holders[claim.name_before][claim.holder] = claim.gone_at
-    verdicts = []
+    decisions = []
     for claim in claims.itertuples():
         rivals = holders[claim.name_key]
         is_free = claim.taken_until <= claim.seq and all(end < claim.seq for end in rivals.values())
-        verdicts.append(is_free or claim.holder in rivals)
+        decisions.append(is_free or claim.holder in rivals)
         if is_free:
             del holders[name_of[claim.holder]][claim.holder]
             name_of[claim.holder] = claim.name_key
             holders[claim.name_key] = {claim.holder: claim.gone_at}
-    return claims.assign(accepted=verdicts)
+    return claims.assign(accepted=decisions)
 
 
 def refused_claims(
@@ -97,7 +105,7 @@ def refused_claims(
         initial: ``holder``, ``name_key`` and ``gone_at`` of the names held from the start. It is
             read in every pass.
     """
-    numbered, total = number_after(claims, ["seq"], "turn", 0)
+    numbered, total = number_after(_contested(claims, initial), ["seq"], "turn", 0)
     cores = claims.sparkSession.sparkContext.defaultParallelism
     size = min(max(ceil(total / cores), MIN_SLICE_CLAIMS), max_slice_claims)
     slices = ceil(total / size)
@@ -107,11 +115,11 @@ def refused_claims(
     for _ in range(slices):
         informed = _with_inheritance(claims, initial).withColumn("assumed", F.col("accepted"))
         by_slice = informed.repartition(slices, "slice").groupBy("slice")
-        judged, measured = stage_measured(
-            by_slice.applyInPandas(_judge_slice, informed.schema),
+        decided, measured = stage_measured(
+            by_slice.applyInPandas(_decide_slice, informed.schema),
             overturned="count_if(accepted <> assumed)",
         )
-        claims = judged.select(*claims.columns)
+        claims = decided.select(*claims.columns)
         if not measured["overturned"]:
             break
     return claims.where("NOT accepted").select("seq")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.catalog import Catalog
+from reelframe.operators.decisions import addresses
 from reelframe.operators.name_claims import MAX_SLICE_CLAIMS, NEVER, refused_claims
 from reelframe.operators.requests import DELETES, is_type, types_using
-from reelframe.operators.verdicts import addresses
 from reelframe.plans.joins import having_key, lookup
 from reelframe.plans.staging import freeze, stage
 
@@ -70,7 +70,7 @@ def settle_in_order(
     names: DataFrame,
     max_slice_claims: int = MAX_SLICE_CLAIMS,
 ) -> DataFrame:
-    """Outcomes when requests apply one at a time. Bind the catalog and pass it to ``judge``."""
+    """Outcomes when requests apply one at a time. Bind the catalog and pass it to ``decide``."""
     deaths = _deaths(catalog, addressed)
     requests = freeze(_after_deletes(addressed, deaths))
     holding = ("name_key", f"coalesce(gone_at, {NEVER}L) AS gone_at")
@@ -80,5 +80,5 @@ def settle_in_order(
     stored = having_key(names, claims, "name_key").join(deaths, _ROW, "left")
     initial = freeze(stored.selectExpr("table_name || target_id AS holder", *holding))
     refused = refused_claims(claims, initial, max_slice_claims)
-    judged = requests.join(refused.selectExpr("seq", "'duplicate' AS refusal"), "seq", "left")
-    return judged.selectExpr("seq", "coalesce(problem, refusal, 'ok') AS outcome")
+    decided = requests.join(refused.selectExpr("seq", "'duplicate' AS refusal"), "seq", "left")
+    return decided.selectExpr("seq", "coalesce(problem, refusal, 'ok') AS outcome")

@@ -35,7 +35,7 @@ _PASSES_FILTERS = " AND ".join(
 )
 
 
-def review_searches(searches: DataFrame, route: str) -> DataFrame:
+def validate_searches(searches: DataFrame, route: str) -> DataFrame:
     """One route's searches with default pages filled in, and a ``reason`` if they cannot run."""
     paged = searches.where(F.col("route") == route).fillna(
         {"page_skip": 0, "page_limit": PAGE_SIZE}
@@ -114,7 +114,7 @@ def _requested_pages(matches: DataFrame, searches: DataFrame, order: Order) -> D
 
 def batch_search_movies(catalog: Catalog, searches: DataFrame) -> DataFrame:
     """The requested page of every valid saved search on the route 'movies'."""
-    valid = review_searches(searches, "movies").where("reason IS NULL")
+    valid = validate_searches(searches, "movies").where("reason IS NULL")
     matcher = Matcher(valid)
     movies = catalog.movies.select("movie_id", "movie_name", "director")
     direct = matcher.matches(movies, "movie_id", ["movie_name", "director"])
@@ -142,7 +142,7 @@ def batch_search_commentaries(catalog: Catalog, searches: DataFrame) -> DataFram
 
     Matches are ranked without their text, which is fetched for the rows on a page alone.
     """
-    valid = review_searches(searches, "commentaries").where("reason IS NULL")
+    valid = validate_searches(searches, "commentaries").where("reason IS NULL")
     matches = matching_commentaries(catalog, catalog.commentaries, valid)
     found = _requested_pages(matches.select("search_id", *HIT_ORDER), valid, HIT_ORDER)
     hits = lookup(found, catalog.commentaries, "commentary_id")

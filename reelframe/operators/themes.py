@@ -5,14 +5,17 @@ and a theme has its own word distribution in every language, so the only thing t
 movie's texts favour some words over others of the same language. Movies with texts in several
 languages tie those distributions together.
 
-The mixture is fitted by expectation-maximization. Each pass is a Spark job over the movies; only
-the model, a vocabulary-by-theme matrix of bounded size, is ever gathered.
+Power iteration finds the main directions in which movies differ. They give the starting point for
+expectation-maximization, which from a random start tends to merge some themes and split others.
+Each step of either is one Spark pass over the movies; only the model, a matrix of bounded size, is
+ever gathered.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,21 +25,29 @@ from reelframe.functions.text import terms
 from reelframe.plans.joins import lookup
 from reelframe.plans.parallel import spread, task_count
 from reelframe.plans.staging import freeze
-from reelframe.sources.tables import small_table
+from reelframe.sources.tables import empty_table, small_table
 
 THEMES = 12
-PASSES = 10
+POWER_PASSES = 4
+REFINING_PASSES = 3
 VOCABULARY_SIZE = 16_000
 MIN_MOVIES_PER_TERM = 3
 MAX_TERM_LENGTH = 64
 KEYWORDS_PER_LANGUAGE = 5
 
-# Uses added to a term's observed and expected count, which keeps rare terms from deciding.
-_SMOOTHING = 2.0
-# However much text a movie has, it counts as this many terms, so early guesses stay revisable.
-_MAX_EVIDENCE = 40.0
-# Memberships are multiples of one over this, so sums are exact and the same on every run.
-_RESOLUTION = 1024
+# Uses added to a term's counts, which keeps rare terms from deciding.
+_THEME_SMOOTHING = 2.0
+_AXIS_SMOOTHING = 10.0
+# With this many terms a movie has its full say, and more text does not make it surer.
+_AMPLE_TEXT = 40.0
+# What movies contribute is a multiple of one over this, so sums are the same in any order.
+_RESOLUTION = 4096
+_CENTRING_STEPS = 5
+# The first guess is softened by this factor, so that refining can still overrule it.
+_FIRST_CONFIDENCE = 0.3
+
+_TAGS = "movie_id bigint, theme_id int, confidence double"
+_KEYWORDS = "theme_id int, language string, language_rank int, keywords array<string>"
 
 
 class Themes(NamedTuple):
@@ -52,138 +63,157 @@ class Themes(NamedTuple):
     keywords: DataFrame
 
 
-class _Bags(NamedTuple):
-    """A batch of movies as parallel arrays, one element per movie and term."""
-
-    size: int
-    movie: np.ndarray
-    term: np.ndarray
-    weight: np.ndarray
-
-    @classmethod
-    def of(cls, batch: pa.RecordBatch) -> "_Bags":
-        term, weight = (part.to_numpy() for part in batch["bag"].flatten().flatten())
-        movie = np.repeat(np.arange(batch.num_rows), batch["bag"].value_lengths().to_numpy())
-        return cls(batch.num_rows, movie, term, weight)
-
-    def memberships(self, log_lift: np.ndarray) -> np.ndarray:
-        """Theme-by-movie probabilities under the model."""
-        fit = np.array(
-            [np.bincount(self.movie, self.weight * row[self.term], self.size) for row in log_lift]
-        )
-        fit *= np.minimum(1, _MAX_EVIDENCE / np.bincount(self.movie, self.weight, self.size))
-        odds = np.exp(fit - fit.max(axis=0))
-        return odds / odds.sum(axis=0)
-
-
-def _movie_bags(catalog: Catalog, vocabulary_size: int) -> tuple[DataFrame, pa.Table]:
+def _movie_bags(catalog: Catalog, vocabulary_size: int) -> tuple[DataFrame, pd.DataFrame]:
     """Each movie's weighted terms, at most one per vocabulary entry, and that vocabulary."""
-    spark = catalog.spark
     uses = spread(catalog.commentaries, "commentary_id").select(
         "movie_id",
         F.expr("lower(trim(language)) AS language"),
         F.explode(F.array_distinct(terms("commentary_text"))).alias("term"),
     )
-    counts = uses.groupBy("movie_id", "language", "term").count()
-    counts = freeze(lookup(counts, catalog.movies.select("movie_id"), "movie_id", "semi"))
-    widespread = (
-        counts.where(f"greatest(length(language), length(term)) <= {MAX_TERM_LENGTH}")
-        .groupBy("language", "term")
-        .count()
-        .where(f"count >= {MIN_MOVIES_PER_TERM}")
-    )
+    weights = uses.groupBy(*uses.columns).agg(F.expr("int(log2(count(*))) + 1 AS weight"))
+    weights = freeze(lookup(weights, catalog.movies.select("movie_id"), "movie_id", "semi"))
     vocabulary = (
-        widespread.orderBy(F.desc("count"), "language", "term").limit(vocabulary_size).toArrow()
-    )
-    indexed = vocabulary.drop_columns("count").append_column(
-        "index", pa.array(np.arange(vocabulary.num_rows, dtype=np.int32))
+        weights.where(f"greatest(length(language), length(term)) <= {MAX_TERM_LENGTH}")
+        .groupBy("language", "term")
+        .agg(F.expr("count(*) AS movies"), F.expr("sum(weight) AS total"))
+        .where(f"movies >= {MIN_MOVIES_PER_TERM}")
+        .orderBy(F.desc("movies"), "language", "term")
+        .limit(vocabulary_size)
+        .toArrow()
     )
+    indexed = vocabulary.append_column("index", pa.array(np.arange(vocabulary.num_rows)))
     bags = (
-        counts.join(F.broadcast(spark.createDataFrame(indexed)), ["language", "term"])
+        weights.join(F.broadcast(catalog.spark.createDataFrame(indexed)), ["language", "term"])
         .repartition(task_count(catalog.commentaries), "movie_id")
         .groupBy("movie_id")
-        .agg(F.expr("sort_array(collect_list(struct(index, int(log2(count)) + 1))) AS bag"))
+        .agg(F.expr("sort_array(collect_list(struct(index, weight))) AS bag"))
     )
-    return bags, vocabulary
-
+    return freeze(bags), vocabulary.to_pandas()
 
-def _term_counts(
-    bags: DataFrame, shape: tuple[int, int], log_lift: np.ndarray | None
-) -> np.ndarray:
-    """One pass: theme-by-term counts under the model, or under each movie's random start."""
-    themes, vocabulary_size = shape
-    names = [f"theme_{theme}" for theme in range(themes)]
 
-    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(shape)
-        for batch in batches:
-            bag = _Bags.of(batch)
-            if log_lift is None:
-                shares = np.eye(themes)[:, batch["start"].to_numpy()]
-            else:
-                shares = np.rint(bag.memberships(log_lift) * _RESOLUTION) / _RESOLUTION
-            totals += [
-                np.bincount(bag.term, bag.weight * row[bag.movie], vocabulary_size)
-                for row in shares
-            ]
-        seen = np.flatnonzero(totals.any(axis=0))
-        yield pa.record_batch([seen, *totals[:, seen]], ["index", *names])
+class _Bags:
+    """A batch of movies as a sparse movie-by-term matrix."""
 
-    schema = ", ".join(["index bigint", *(f"{name} double" for name in names)])
-    summed = bags.mapInArrow(count_terms, schema).groupBy("index").sum(*names).toArrow()
-    counts = np.zeros(shape)
-    counts[:, summed["index"].to_numpy()] = [column.to_numpy() for column in summed.columns[1:]]
-    return counts
+    def __init__(self, batch: pa.RecordBatch):
+        self.term, self.weight = (part.to_numpy() for part in batch["bag"].flatten().flatten())
+        self.movie = np.repeat(np.arange(batch.num_rows), batch["bag"].value_lengths().to_numpy())
+        self.sizes = np.bincount(self.movie, self.weight)
 
+    def scores(self, model: np.ndarray) -> np.ndarray:
+        return np.array([np.bincount(self.movie, self.weight * row[self.term]) for row in model])
 
-def _log_lift(counts: np.ndarray, language: np.ndarray) -> np.ndarray:
-    """How much likelier each term is in each theme than in its language as a whole, as a log."""
+    def coordinates(self, axes: np.ndarray) -> np.ndarray:
+        return self.scores(axes) / (self.sizes + _AMPLE_TEXT)
 
-    def language_total(values: np.ndarray) -> np.ndarray:
-        return np.array([np.bincount(language, row)[language] for row in np.atleast_2d(values)])
+    def memberships(self, log_lift: np.ndarray) -> np.ndarray:
+        fit = self.scores(log_lift) * np.minimum(1, _AMPLE_TEXT / self.sizes)
+        odds = np.exp(fit - fit.max(axis=0))
+        return odds / odds.sum(axis=0)
 
-    overall = counts.sum(axis=0)
-    background = overall / language_total(overall)
-    lift = (counts + _SMOOTHING) / (language_total(counts) * background + _SMOOTHING)
-    return np.log(lift / language_total(lift * background))
 
+def _term_sums(
+    bags: DataFrame, model: np.ndarray, response: Callable[[_Bags, np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """One pass: per row of the model and term, the summed ``response`` of the movies using it."""
+    names = [f"row_{row}" for row in range(len(model))]
+
+    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(model.shape)
+        for bag in map(_Bags, batches):
+            responses = np.rint(response(bag, model) * _RESOLUTION) / _RESOLUTION
+            for total, row in zip(sums, responses, strict=True):
+                total += np.bincount(bag.term, bag.weight * row[bag.movie], len(total))
+        seen = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch([seen, *sums[:, seen]], ["index", *names])
 
-def _keywords(catalog: Catalog, vocabulary: pa.Table, salience: np.ndarray) -> DataFrame:
-    entries = vocabulary.to_pandas()
-    languages = entries.groupby("language")
-    by_size = languages["count"].sum().sort_values(ascending=False, kind="stable")
-    rows = []
+    schema = ", ".join(["index bigint", *(f"{name} double" for name in names)])
+    summed = bags.mapInArrow(sum_batches, schema).groupBy("index").sum(*names).toArrow()
+    sums = np.zeros(model.shape)
+    sums[:, summed["index"].to_numpy()] = [column.to_numpy() for column in summed.columns[1:]]
+    return sums
+
+
+class _Languages:
+    """Measures of terms against the other terms of their own language."""
+
+    def __init__(self, vocabulary: pd.DataFrame):
+        self._language = vocabulary["language"].factorize()[0]
+        self.totals = vocabulary["total"].to_numpy(float)
+        self._shares = self.totals / self._sums([self.totals])
+
+    def _sums(self, rows) -> np.ndarray:
+        return np.array([np.bincount(self._language, row)[self._language] for row in rows])
+
+    def axes(self, directions: np.ndarray) -> np.ndarray:
+        """Uncorrelated axes through the directions, strongest first and blind to language."""
+        scale = np.sqrt(self.totals / self.totals.sum())
+        centred = directions - self._sums(directions * self._shares)
+        return np.linalg.svd(centred * scale, full_matrices=False)[2] / scale
+
+    def log_lift(self, counts: np.ndarray) -> np.ndarray:
+        """How much likelier each term is in each theme than in its language, as a log."""
+        lift = (counts + _THEME_SMOOTHING) / (self._sums(counts) * self._shares + _THEME_SMOOTHING)
+        return np.log(lift / self._sums(lift * self._shares))
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-12)
+
+
+def _first_guess(axes: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """One theme per spike that the terms form along the axes, found from the outermost terms."""
+    points = unexplained = (axes * np.sqrt(totals)).T
+    spikes = []
+    for _ in axes:
+        outermost = np.linalg.norm(unexplained, axis=1).argmax()
+        spikes.append(_unit(points[outermost]))
+        direction = _unit(unexplained[outermost])
+        unexplained = unexplained - np.outer(unexplained @ direction, direction)
+    centres = _unit(np.array([*spikes, -sum(spikes)]))
+    for _ in range(_CENTRING_STEPS):
+        reach = centres @ points.T
+        centres = _unit(((reach == reach.max(axis=0)) * reach**2) @ points)
+    return _FIRST_CONFIDENCE * centres @ axes
+
+
+def _keywords(vocabulary: pd.DataFrame, salience: np.ndarray) -> Iterator[tuple]:
+    languages = vocabulary.groupby("language")
+    by_size = languages["total"].sum().sort_values(ascending=False, kind="stable")
     for rank, language in enumerate(by_size.index, start=1):
         own = languages.indices[language]
         for theme, scores in enumerate(salience[:, own], start=1):
             best = own[np.argsort(-scores, kind="stable")[:KEYWORDS_PER_LANGUAGE]]
-            rows.append((theme, language, rank, list(entries["term"][best])))
-    schema = "theme_id int, language string, language_rank int, keywords array<string>"
-    return small_table(catalog.spark, rows, schema)
+            yield theme, language, rank, list(vocabulary["term"][best])
 
 
 def discover_themes(
-    catalog: Catalog,
-    themes: int = THEMES,
-    passes: int = PASSES,
-    vocabulary_size: int = VOCABULARY_SIZE,
+    catalog: Catalog, themes: int = THEMES, vocabulary_size: int = VOCABULARY_SIZE
 ) -> Themes:
     """Fit ``themes`` themes to the commentaries of stored movies, and tag each movie with one."""
+    if themes < 2:
+        raise ValueError(f"there must be at least 2 themes, got {themes}")
+    spark = catalog.spark
     bags, vocabulary = _movie_bags(catalog, vocabulary_size)
-    bags = freeze(bags.withColumn("start", F.expr(f"pmod(xxhash64(movie_id), {themes})")))
-    language = np.unique(vocabulary["language"].to_numpy(), return_inverse=True)[1]
-    log_lift = None
-    for _ in range(passes):
-        counts = _term_counts(bags, (themes, vocabulary.num_rows), log_lift)
-        log_lift = _log_lift(counts, language)
+    if vocabulary.empty:
+        return Themes(empty_table(spark, _TAGS), empty_table(spark, _KEYWORDS))
+
+    languages = _Languages(vocabulary)
+    axes = languages.axes(np.random.default_rng(0).normal(size=(2 * themes, len(vocabulary))))
+    for _ in range(POWER_PASSES):
+        pulled = _term_sums(bags, axes, _Bags.coordinates)
+        axes = languages.axes(pulled / (languages.totals + _AXIS_SMOOTHING))
+    log_lift = _first_guess(axes[: themes - 1], languages.totals)
+    for _ in range(REFINING_PASSES):
+        counts = _term_sums(bags, log_lift, _Bags.memberships)
+        log_lift = languages.log_lift(counts)
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shares = _Bags.of(batch).memberships(log_lift)
+            shares = _Bags(batch).memberships(log_lift)
             best = (shares.argmax(axis=0) + 1).astype(np.int32)
             yield pa.record_batch(
                 {"movie_id": batch["movie_id"], "theme_id": best, "confidence": shares.max(axis=0)}
             )
 
-    tags = bags.mapInArrow(tag, "movie_id bigint, theme_id int, confidence double")
-    return Themes(tags, _keywords(catalog, vocabulary, counts * log_lift))
+    keywords = list(_keywords(vocabulary, counts * log_lift))
+    return Themes(bags.mapInArrow(tag, _TAGS), small_table(spark, keywords, _KEYWORDS))

@@ -95,12 +95,12 @@ def commentary_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.commentary_previews(read_table(spark, data_dir, "commentaries"))
 
 
-def _reviewed_searches(
+def _validated_searches(
     spark: SparkSession, data_dir: str, route: str, out: str | None
 ) -> DataFrame:
     """The saved searches, after writing those that cannot run to ``invalid_searches``."""
     searches = read_table(spark, data_dir, "saved_searches")
-    invalid = saved_searches.review_searches(searches, route).where("reason IS NOT NULL")
+    invalid = saved_searches.validate_searches(searches, route).where("reason IS NOT NULL")
     report = Snapshot.open(spark, out or new_location(spark, "searches"))
     report.replace_tables({INVALID_SEARCHES: invalid.select("search_id", "reason")})
     return searches
@@ -108,7 +108,7 @@ def _reviewed_searches(
 
 def batch_search_movies(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The requested page of every saved movie search."""
-    searches = _reviewed_searches(spark, data_dir, "movies", out)
+    searches = _validated_searches(spark, data_dir, "movies", out)
     return saved_searches.batch_search_movies(Catalog.from_folder(spark, data_dir), searches)
 
 
@@ -116,7 +116,7 @@ def batch_search_commentaries(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """The requested page of every saved commentary search."""
-    searches = _reviewed_searches(spark, data_dir, "commentaries", out)
+    searches = _validated_searches(spark, data_dir, "commentaries", out)
     return saved_searches.batch_search_commentaries(Catalog.from_folder(spark, data_dir), searches)
 
 

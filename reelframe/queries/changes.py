@@ -35,7 +35,7 @@ def create_movies(spark: SparkSession, data_dir: str, out: str | None = None) ->
     result = _apply(spark, data_dir, out, "create_movie")
     is_new = f"movie_id > {result.before.id_marks['movies']}"
     created = result.after.movies.where(is_new).select(*MOVIE_COLUMNS)
-    requests = result.verdicts.requests.selectExpr("seq", "outcome", "row_id AS movie_id")
+    requests = result.decisions.requests.selectExpr("seq", "outcome", "row_id AS movie_id")
     described = with_cast_list(created, cast_names(result.after, created))
     answered = lookup(requests, described, "movie_id", "left")
     return answered.select("seq", "outcome", *described.columns)
@@ -43,14 +43,14 @@ def create_movies(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 def create_songs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Insert the new songs; each request's outcome and the id that it got."""
-    requests = _apply(spark, data_dir, out, "create_song").verdicts.requests
+    requests = _apply(spark, data_dir, out, "create_song").decisions.requests
     return requests.selectExpr("seq", "outcome", "row_id AS song_id", "movie_id", *SONG_FIELDS)
 
 
 def create_commentaries(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Insert the new commentaries; each request's outcome, and the id and time that it got."""
     result = _apply(spark, data_dir, out, "create_commentary")
-    requests = result.verdicts.requests.selectExpr(
+    requests = result.decisions.requests.selectExpr(
         "seq", "outcome", "row_id AS commentary_id", "movie_id", "song_id", *COMMENTARY_FIELDS
     )
     is_new = f"commentary_id > {result.before.id_marks['commentaries']}"
@@ -78,13 +78,13 @@ def stamp_created_at(spark: SparkSession, data_dir: str, out: str | None = None)
 def patch_movies(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The movies after their partial updates, with how many were applied and rejected."""
     result = _apply(spark, data_dir, out, "patch_movie")
-    return with_request_counts(result.after.movies, "movie_id", result.verdicts)
+    return with_request_counts(result.after.movies, "movie_id", result.decisions)
 
 
 def replace_cast(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each movie's cast after the patches, the request that set it, and how many actors are new."""
     result = _apply(spark, data_dir, out, "patch_movie")
-    lists = result.verdicts.accepted("patch_movie").where("cast_names IS NOT NULL")
+    lists = result.decisions.accepted("patch_movie").where("cast_names IS NOT NULL")
     replaced = lists.groupBy("movie_id").agg(F.expr("max(seq) AS replaced_by"))
     newcomers = result.after.movie_cast.where(f"cast_id > {result.before.id_marks['cast_members']}")
     return (
@@ -103,19 +103,19 @@ def replace_cast(spark: SparkSession, data_dir: str, out: str | None = None) ->
 def patch_songs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The songs after their renames and moves, with how many were applied and rejected."""
     result = _apply(spark, data_dir, out, "patch_song")
-    return with_request_counts(result.after.songs, "song_id", result.verdicts)
+    return with_request_counts(result.after.songs, "song_id", result.decisions)
 
 
 def patch_commentaries(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The commentaries after their corrections, with how many were applied and rejected."""
     result = _apply(spark, data_dir, out, "patch_commentary")
-    return with_request_counts(result.after.commentaries, "commentary_id", result.verdicts)
+    return with_request_counts(result.after.commentaries, "commentary_id", result.decisions)
 
 
 def delete_movies(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Delete movies with their links, songs and commentaries; what each request removed."""
     result = _apply(spark, data_dir, out, "delete_movie")
-    return cascade_sizes(result.before, result.verdicts)
+    return cascade_sizes(result.before, result.decisions)
 
 
 def delete_songs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -147,4 +147,4 @@ def apply_change_batch(spark: SparkSession, data_dir: str, out: str | None = Non
 def replay_change_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Apply the requests as if one at a time; each request's outcome."""
     result = replay_changes(spark, *_inputs(spark, data_dir, out))
-    return result.verdicts.requests.select("seq", "request_type", "outcome")
+    return result.decisions.requests.select("seq", "request_type", "outcome")

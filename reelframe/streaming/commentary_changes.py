@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from reelframe.catalog import Catalog, commit_catalog, utc_now
 from reelframe.jobs.changes import REJECTED_REQUESTS
 from reelframe.operators.changes import effects
+from reelframe.operators.decisions import Decisions, decide
 from reelframe.operators.requests import is_type
-from reelframe.operators.verdicts import Verdicts, judge
 from reelframe.plans.joins import lookup, prune
 from reelframe.plans.merging import TableChange, last_values
 from reelframe.plans.staging import stage
@@ -28,9 +28,9 @@ _TYPES = ("create_commentary", "patch_commentary", "delete_commentary")
 _STARTED_AT = "commentary_stream_started_at"
 
 
-def _seen_rows(verdicts: Verdicts) -> DataFrame:
+def _seen_rows(decisions: Decisions) -> DataFrame:
     patched = "outcome = 'ok' AND request_type = 'patch_commentary'"
-    return verdicts.requests.selectExpr(
+    return decisions.requests.selectExpr(
         "seq",
         "request_type",
         "row_id AS commentary_id",
@@ -38,9 +38,9 @@ def _seen_rows(verdicts: Verdicts) -> DataFrame:
     )
 
 
-def _current_patches(verdicts: Verdicts, seen: DataFrame) -> DataFrame:
+def _current_patches(decisions: Decisions, seen: DataFrame) -> DataFrame:
     """The batch's patches, less the fields that a higher ``seq`` has set in an earlier batch."""
-    patches = verdicts.accepted("patch_commentary")
+    patches = decisions.accepted("patch_commentary")
     newest = (
         prune(seen, patches, "commentary_id")
         .groupBy("commentary_id")
@@ -60,7 +60,7 @@ def _current_patches(verdicts: Verdicts, seen: DataFrame) -> DataFrame:
 def merge_requests(snapshot: Snapshot, requests: DataFrame) -> Snapshot:
     """Apply the commentary requests that were not seen before.
 
-    They are judged against the commentaries as they were when the stream began, so the table does
+    They are decided against the commentaries as they were when the stream began, so the table does
     not depend on arrival order: a delete is final, and no request reaches a created row.
     """
     started_at = snapshot.properties.get(_STARTED_AT, snapshot.version)
@@ -72,15 +72,15 @@ def merge_requests(snapshot: Snapshot, requests: DataFrame) -> Snapshot:
     if seen is not None:
         requests = requests.join(prune(seen, requests, "seq"), "seq", "anti")
 
-    verdicts = judge(catalog, requests, _TYPES)
-    changes, marks = effects(catalog, verdicts, utc_now())
-    if seen is not None and "patch_commentary" in verdicts.accepted_types:
+    decisions = decide(catalog, requests, _TYPES)
+    changes, marks = effects(catalog, decisions, utc_now())
+    if seen is not None and "patch_commentary" in decisions.accepted_types:
         changes["commentaries"] = replace(
-            changes["commentaries"], patches=_current_patches(verdicts, seen)
+            changes["commentaries"], patches=_current_patches(decisions, seen)
         )
     logs = {
-        SEEN_REQUESTS: TableChange(inserts=_seen_rows(verdicts)),
-        REJECTED_REQUESTS: TableChange(inserts=verdicts.rejected()),
+        SEEN_REQUESTS: TableChange(inserts=_seen_rows(decisions)),
+        REJECTED_REQUESTS: TableChange(inserts=decisions.rejected()),
     }
     return commit_catalog(snapshot, changes | logs, marks, **{_STARTED_AT: started_at})
 

@@ -9,8 +9,8 @@ from reelframe import Catalog
 from reelframe.catalog import adopt_catalog
 from reelframe.jobs.changes import AFFECTED_ROWS, REJECTED_REQUESTS, apply_changes, replay_changes
 from reelframe.operators.changes import effects
+from reelframe.operators.decisions import decide
 from reelframe.operators.replay import settle_in_order
-from reelframe.operators.verdicts import judge
 from reelframe.queries import changes as queries
 from reelframe.sources.snapshots import Snapshot
 from reelframe.sources.tables import read_table
@@ -26,8 +26,8 @@ def requests(spark, *rows: tuple[str, dict]):
     return frame(spark, "change_requests", numbered)
 
 
-def outcomes_of(verdicts) -> list[str]:
-    return [row["outcome"] for row in rows_of(verdicts.requests.orderBy("seq"))]
+def outcomes_of(decisions) -> list[str]:
+    return [row["outcome"] for row in rows_of(decisions.requests.orderBy("seq"))]
 
 
 def assert_committed(spark, location, data, model, outcomes):
@@ -66,8 +66,8 @@ def test_replay_and_its_restart(spark, data, location):
 
 def test_replay_gives_the_same_outcomes_in_many_slices(spark, awkward, catalog):
     log = read_table(spark, awkward.folder, "change_requests")
-    verdicts = judge(catalog, log, settle=partial(settle_in_order, catalog, max_slice_claims=20))
-    assert_same_rows(verdicts.requests.select("seq", "outcome"), run_in_order(awkward)[1].items())
+    decisions = decide(catalog, log, settle=partial(settle_in_order, catalog, max_slice_claims=20))
+    assert_same_rows(decisions.requests.select("seq", "outcome"), run_in_order(awkward)[1].items())
 
 
 def test_chain_of_renames_stands_or_falls_with_its_first_link(spark):
@@ -78,9 +78,9 @@ def test_chain_of_renames_stands_or_falls_with_its_first_link(spark):
     ]
     in_order = partial(settle_in_order, catalog, max_slice_claims=400)
     freed = requests(spark, ("delete_movie", {"movie_id": 0}), *chain)
-    assert outcomes_of(judge(catalog, freed, settle=in_order)) == ["ok"] * 1_000
-    assert outcomes_of(judge(catalog, freed)) == ["ok"] + ["duplicate"] * 999
-    blocked = judge(catalog, requests(spark, *chain), settle=in_order)
+    assert outcomes_of(decide(catalog, freed, settle=in_order)) == ["ok"] * 1_000
+    assert outcomes_of(decide(catalog, freed)) == ["ok"] + ["duplicate"] * 999
+    blocked = decide(catalog, requests(spark, *chain), settle=in_order)
     assert outcomes_of(blocked) == ["duplicate"] * 999
 
 
@@ -115,10 +115,10 @@ def test_created_songs_and_commentaries(spark, data, location, query, table, nou
     result = query(spark, data.folder, location)
     model, outcomes = run_as_batch(data, f"create_{noun}")
     echoed = result.drop(f"{noun}_id", "created_at")
-    judged = (
+    decided = (
         row | {"outcome": outcomes[row["seq"]]} for row in requests_of(data, f"create_{noun}")
     )
-    assert_same_rows(echoed, [[row[column] for column in echoed.columns] for row in judged])
+    assert_same_rows(echoed, [[row[column] for column in echoed.columns] for row in decided])
     assert_fresh_ids(result, data, table, f"{noun}_id")
     assert_committed(spark, location, data, model, outcomes)
 
@@ -166,12 +166,12 @@ def test_absurd_id_in_a_request_does_not_use_up_the_ids(spark):
     batch = requests(
         spark, ("delete_movie", {"movie_id": 2**63 - 1}), ("create_movie", {"movie_name": "A"})
     )
-    assert judge(Catalog.of(spark), batch).id_marks["movies"] == 1
+    assert decide(Catalog.of(spark), batch).id_marks["movies"] == 1
 
 
 def test_changes_apply_to_plain_dataframes_without_a_location(spark, awkward, catalog):
-    verdicts = judge(catalog, read_table(spark, awkward.folder, "change_requests"))
-    after = catalog.after(*effects(catalog, verdicts, datetime(2025, 2, 1)))
+    decisions = decide(catalog, read_table(spark, awkward.folder, "change_requests"))
+    after = catalog.after(*effects(catalog, decisions, datetime(2025, 2, 1)))
     assert_same_catalog(after, run_as_batch(awkward)[0], awkward)
 
 

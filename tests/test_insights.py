@@ -11,6 +11,7 @@ from reelframe import Catalog
 from reelframe.operators.credit_graph import CreditGraph, costar_distance, stored_links
 from reelframe.operators.label_suggestions import LabelModel
 from reelframe.operators.overlaps import costar_pairs, similar_cast_movies
+from reelframe.operators.themes import discover_themes
 from reelframe.queries import curation, insights
 from reelframe.sources.snapshots import Snapshot
 from reelframe.sources.tables import read_table
@@ -206,6 +207,17 @@ def test_themes_follow_subjects_and_not_languages(spark, tmp_path):
     ) >= 0.95 * len(tagged)
 
 
+def test_separate_halves_of_a_movies_texts_get_the_same_theme(spark, supplied):
+    texts = read_table(spark, supplied.folder, "commentaries").dropDuplicates(["commentary_text"])
+    halves = texts.withColumn("movie_id", texts.movie_id * 2 + texts.commentary_id % 2)
+    movies = halves.groupBy("movie_id").count().where("count >= 3")
+    tags = discover_themes(Catalog.of(spark, movies=movies, commentaries=halves)).tags
+    theme = {row["movie_id"]: row["theme_id"] for row in rows_of(tags)}
+    agreements = [theme[half] == theme[half ^ 1] for half in theme if half ^ 1 in theme]
+    assert max(Counter(theme.values()).values()) < len(theme) / 4
+    assert sum(agreements) >= 0.85 * len(agreements)
+
+
 def test_themes_are_the_same_on_every_run(spark, awkward):
     first, second = (insights.movie_themes(spark, awkward.folder) for _ in range(2))
     assert first.count() == len(awkward.rows("movies"))

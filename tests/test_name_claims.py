@@ -1,4 +1,4 @@
-"""Sliced judging of name claims equals judging them one by one."""
+"""Sliced deciding of name claims equals deciding them one by one."""
 
 from random import Random
 

@@ -90,8 +90,8 @@ def test_wildcards_and_escapes(spark):
         [(text,) for text in [*TEXTS, *TITLES, "ends in 0%"]], "text string"
     )
     found = texts.select("text", F.array(*(contains("text", term) for term in terms)))
-    for text, verdicts in found.collect():
-        assert dict(zip(terms, verdicts, strict=True)) == {
+    for text, decisions in found.collect():
+        assert dict(zip(terms, decisions, strict=True)) == {
             term: matches(term, text) for term in terms
         }
 
