@@ -165,6 +165,7 @@ def adopt_catalog(spark: SparkSession, data_dir: str, location: str) -> Snapshot
 
 
 def utc_now() -> datetime:
+    """The present UTC time without a zone, as ``created_at`` stores it."""
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 

@@ -14,10 +14,12 @@ ARRIVAL_ORDER = "struct(modified_at, file_path)"
 
 
 def is_yaml() -> Column:
+    """Files that end in ``.yaml`` exactly; ``.yml`` and ``.YAML`` do not count."""
     return F.col("file_path").endswith(".yaml")
 
 
 def folder_count() -> Column:
+    """How many folders below the base a file lies."""
     return F.expr("length(file_path) - length(replace(file_path, '/'))")
 
 

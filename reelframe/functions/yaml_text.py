@@ -8,6 +8,7 @@ _LONGEST_INLINE_KEY = 160
 
 
 def new_line(depth: int) -> str:
+    """A line break and the indentation of that nesting depth."""
     return f"chr(10) || '{'  ' * depth}'"
 
 

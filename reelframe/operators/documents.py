@@ -37,6 +37,7 @@ def list_by_depth(files: DataFrame) -> DataFrame:
 
 
 def in_path_order(documents: DataFrame) -> DataFrame:
+    """Add the ``load_order`` of a folder load, which goes by path."""
     return documents.withColumn("load_order", path_order())
 
 

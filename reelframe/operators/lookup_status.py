@@ -10,6 +10,8 @@ from reelframe.plans.merging import union_all
 from reelframe.plans.staging import freeze
 from reelframe.schemas import LABELS
 
+_WANTS_TEXT = "route IN ('movie_commentary_text', 'song_commentary_text')"
+
 
 def _answer_sizes(catalog: Catalog) -> DataFrame:
     """The size of every non-empty answer, by ``route``, ``key`` as text and the two filters."""
@@ -37,21 +39,17 @@ def _answer_sizes(catalog: Catalog) -> DataFrame:
     )
 
 
-def answer_lookup_requests(catalog: Catalog, requests: DataFrame) -> DataFrame:
-    """Each request's ``status`` and ``result_rows``, counted without building any answer.
-
-    The status tells an unknown movie or song ('not_found') from an empty answer ('ok').
-    """
+def _questions(requests: DataFrame) -> DataFrame:
+    """Each request's ``key`` as text, the column it names, and the filters that its route uses."""
     key_column = " ".join(f"WHEN '{route}' THEN '{key}'" for route, key in ROUTE_KEYS.items())
     key = " ".join(f"WHEN '{route}' THEN string({key})" for route, key in ROUTE_KEYS.items())
-    wants_text = "route IN ('movie_commentary_text', 'song_commentary_text')"
-    asked = requests.selectExpr(
+    return requests.selectExpr(
         "request_id",
         "route",
         f"CASE route {key_column} END AS key_column",
         f"CASE route {key} END AS key",
         *(
-            f"""CASE WHEN {wants_text} THEN coalesce({label}, '{DEFAULT_LABELS[label]}')
+            f"""CASE WHEN {_WANTS_TEXT} THEN coalesce({label}, '{DEFAULT_LABELS[label]}')
                      WHEN endswith(route, '_commentaries') THEN coalesce({label}, '')
                      ELSE ''
                 END AS {name}"""
@@ -59,6 +57,14 @@ def answer_lookup_requests(catalog: Catalog, requests: DataFrame) -> DataFrame:
         ),
     )
 
+
+def answer_lookup_requests(catalog: Catalog, requests: DataFrame) -> DataFrame:
+    """Each request's ``status`` and ``result_rows``, counted without building any answer.
+
+    The status tells an unknown movie or song ('not_found') from an empty answer ('ok').
+    """
+    asked = _questions(requests)
+
     def keys_of(table: DataFrame, id_column: str, name_column: str) -> DataFrame:
         both = f"'{id_column}', string({id_column}), '{name_column}', {name_column}"
         return table.selectExpr(f"stack(2, {both}) AS (key_column, key)", "true AS stored")
@@ -82,7 +88,7 @@ def answer_lookup_requests(catalog: Catalog, requests: DataFrame) -> DataFrame:
         f"""CASE WHEN stored IS NULL THEN 0
                  WHEN route = 'complete_movie' THEN 1
                  WHEN size IS NULL THEN 0
-                 WHEN {wants_text} THEN 1
+                 WHEN {_WANTS_TEXT} THEN 1
                  ELSE size
             END AS result_rows""",
     )

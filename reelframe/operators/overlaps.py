@@ -29,25 +29,11 @@ def _with_both(pairs: DataFrame, table: DataFrame, key: str, column: str) -> Dat
     return pairs
 
 
-def costar_pairs(catalog: Catalog) -> DataFrame:
-    """Pairs of actors with at least two movies in common, and the dates that those span.
-
-    Each actor's largest movie is held back from the matching. Of the two movies that a pair held
-    back, only the smaller can be shared, and a single lookup settles whether it is.
-    """
-    dated = lookup(
-        _credits(catalog).where("movie_count > 1 AND cast_size > 1"),
-        catalog.movies.select("movie_id", "release_date"),
-        "movie_id",
-    )
-    credits = stage(
-        dated.selectExpr(
-            "cast_id", "movie_id", "struct(cast_size, movie_id, release_date) AS movie"
-        )
-    )
+def _pairs_outside_largest_movies(credits: DataFrame) -> DataFrame:
+    """Pairs that meet in movies that neither holds back, and the one link that may add another."""
     largest = credits.groupBy("cast_id").agg(F.expr("max(movie) AS held_back"))
     prefixes = freeze(lookup(credits, largest, "cast_id").where("movie_id <> held_back.movie_id"))
-    pairs = (
+    return (
         pairs_sharing(prefixes, "movie_id", "cast_id")
         .selectExpr(
             "a.cast_id AS cast_id_a",
@@ -64,6 +50,19 @@ def costar_pairs(catalog: Catalog) -> DataFrame:
             F.expr("max(release_date) AS last_date"),
         )
     )
+
+
+def costar_pairs(catalog: Catalog) -> DataFrame:
+    """Pairs of actors with at least two movies in common, and the dates that those span.
+
+    Each actor's largest movie is held back from the matching. Of the two movies that a pair held
+    back, only the smaller can be shared, and a single lookup settles whether it is.
+    """
+    useful = _credits(catalog).where("movie_count > 1 AND cast_size > 1")
+    dated = lookup(useful, catalog.movies.select("movie_id", "release_date"), "movie_id")
+    by_size = "struct(cast_size, movie_id, release_date) AS movie"
+    credits = stage(dated.selectExpr("cast_id", "movie_id", by_size))
+    pairs = _pairs_outside_largest_movies(credits)
     links = credits.selectExpr("movie_id", "cast_id", "true AS shares_it")
     counted = pairs.join(links, ["movie_id", "cast_id"], "left").selectExpr(
         "cast_id_a",
@@ -78,17 +77,8 @@ def costar_pairs(catalog: Catalog) -> DataFrame:
     return named.select(*counted.columns[:2], "cast_name_a", "cast_name_b", *counted.columns[2:])
 
 
-def similar_cast_movies(
-    catalog: Catalog, min_similarity: Fraction = Fraction(3, 5), min_shared: int = 3
-) -> DataFrame:
-    """All pairs of movies whose casts share ``min_shared`` actors and that Jaccard similarity."""
-    p, q = min_similarity.as_integer_ratio()
-    links, measured = stage_measured(
-        _credits(catalog).where(f"cast_size >= {min_shared}")
-    )
-    ranked = number_within(
-        links, "movie_id", ["movie_count", "cast_id"], row_count=measured["rows"]
-    )
+def _candidate_movies(ranked: DataFrame, p: int, q: int, min_shared: int) -> DataFrame:
+    """Pairs of movies that share an actor early enough to reach a similarity of ``p / q``."""
     # If this is the first actor that two casts share, they share at most the actors from here on.
     reach = ranked.selectExpr(
         "cast_id", "struct(cast_size, movie_id) AS movie", "cast_size - position + 1 AS rest"
@@ -96,7 +86,7 @@ def similar_cast_movies(
     prefixes = freeze(reach.where(f"rest >= {min_shared} AND {q} * rest >= {p} * movie.cast_size"))
     fits_a_larger_cast = f"{p + q} * a.rest >= {2 * p} * a.movie.cast_size"
     sizes = "a.movie.cast_size + b.movie.cast_size"
-    candidates = (
+    return (
         pairs_sharing(prefixes, "cast_id", "movie", lower_if=fits_a_larger_cast)
         .where(f"{p + q} * least(a.rest, b.rest) >= {p} * ({sizes})")
         .selectExpr(
@@ -106,15 +96,20 @@ def similar_cast_movies(
         )
         .distinct()
     )
-    in_first = lookup(
-        candidates, links.selectExpr("movie_id AS movie_id_a", "cast_id"), "movie_id_a"
-    )
-    in_both = lookup(
-        in_first,
-        links.selectExpr("movie_id AS movie_id_b", "cast_id"),
-        ["movie_id_b", "cast_id"],
-        "semi",
-    )
+
+
+def similar_cast_movies(
+    catalog: Catalog, min_similarity: Fraction = Fraction(3, 5), min_shared: int = 3
+) -> DataFrame:
+    """All pairs of movies whose casts share ``min_shared`` actors and that Jaccard similarity."""
+    p, q = min_similarity.as_integer_ratio()
+    links, measured = stage_measured(_credits(catalog).where(f"cast_size >= {min_shared}"))
+    rarest_first = ["movie_count", "cast_id"]
+    ranked = number_within(links, "movie_id", rarest_first, row_count=measured["rows"])
+    candidates = _candidate_movies(ranked, p, q, min_shared)
+    cast_a, cast_b = (links.selectExpr(f"movie_id AS movie_id_{end}", "cast_id") for end in "ab")
+    in_first = lookup(candidates, cast_a, "movie_id_a")
+    in_both = lookup(in_first, cast_b, ["movie_id_b", "cast_id"], "semi")
     pairs = in_both.groupBy(*candidates.columns).count()
     similar = pairs.where(f"count >= {min_shared} AND {p + q} * count >= {p} * sizes")
     return _with_both(similar, catalog.movies, "movie_id", "movie_name").selectExpr(

@@ -15,6 +15,7 @@ from reelframe.plans.joins import Keys, key_list, lookup
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    """All rows of one or more tables with the same columns."""
     return reduce(DataFrame.unionByName, parts)
 
 

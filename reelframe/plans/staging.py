@@ -20,10 +20,6 @@ _folder_lock = threading.Lock()
 _staged_in_scope: ContextVar[list[SharedPath] | None] = ContextVar("staged", default=None)
 
 
-def on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
 
@@ -33,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _folder_lock:
         if context.getCheckpointDir() is None:
             configured = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not configured and not on_one_machine(spark):
+            if not configured and not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="reelframe-"))
         return context.getCheckpointDir()

@@ -42,6 +42,7 @@ class StoredTable(NamedTuple):
 
 
 def column_types(schema: StructType) -> list[tuple[str, str]]:
+    """A schema without its nullability and metadata, which do not count in comparisons."""
     return [(column.name, column.dataType.simpleString()) for column in schema]
 
 
