@@ -6,6 +6,7 @@ import pytest
 
 from reelframe import Catalog
 from reelframe.jobs import loading, publishing
+from reelframe.operators.audits import storable_rows
 from reelframe.queries import publishing as queries
 from reelframe.schemas import CATALOG_TABLES
 from reelframe.sources.database import Database, embedded_database
@@ -134,6 +135,12 @@ def test_database_publish_resumes_after_a_stop_and_then_updates(
     assert (len(titles), titles[renamed["movie_id"]]) == (len(kept["movies"]), "Renamed")
 
 
+def test_repeated_link_goes_to_the_database_once(spark):
+    links = frame(spark, "movie_cast", [{"movie_id": 1, "cast_id": 2}] * 2)
+    parents = dict.fromkeys(("movies", "cast_members"), links.distinct())
+    assert_same_rows(storable_rows(links, "movie_cast", parents), [(1, 2)])
+
+
 def test_postgresql_tables_get_identities_and_unique_names(spark):
     statement = Database(spark, "jdbc:postgresql:films").create_statement("songs")
     assert '"song_id" BIGINT NOT NULL GENERATED BY DEFAULT AS IDENTITY' in statement
