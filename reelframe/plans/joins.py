@@ -27,12 +27,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> D
     Adaptive execution splits a hot key's partition over many tasks, but only if both sides come
     straight from a shuffle and no later step counts on the join's partitioning. An aggregate on
     the join key, before or after, silently turns that off. Joining on the key's hash as well gives
-    the join a partitioning of its own, so the split is always possible.
+    the join a partitioning of its own, so the split is always possible. A table that is known to be
+    small enough to broadcast needs no split, and is joined plainly.
     """
     keys = key_list(on)
     theirs = {key: f"_their_{key}" for key in keys}
     conditions = [f"{key} = {theirs[key]}" for key in keys]
-    conditions.append(f"hash(string({keys[0]})) = hash(string({theirs[keys[0]]}))")
+    if not is_small(table):
+        ends = [keys[0], theirs[keys[0]]]
+        if len({side.schema[keys[0]].dataType.simpleString() for side in (rows, table)}) > 1:
+            # Equal numbers of different widths hash differently.
+            ends = [f"string({end})" for end in ends]
+        conditions.append(" = ".join(f"hash({end})" for end in ends))
     joined = rows.join(table.withColumnsRenamed(theirs), F.expr(" AND ".join(conditions)), how)
     return joined.drop(*theirs.values())
 

@@ -15,6 +15,7 @@ from reelframe.sources.filesystem import SharedPath
 from reelframe.sources.tables import read_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _folder_lock = threading.Lock()
 _staged_in_scope: ContextVar[list[SharedPath] | None] = ContextVar("staged", default=None)
@@ -86,6 +87,20 @@ def _measured(
     return save(rows.observe(observation, *measures)), observation.get
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free an action's shuffle files as it ends, not at some later garbage collection.
+
+    This suits actions whose results are staged, since nothing reads their shuffles again.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the tables staged inside the block when it ends, so long runs do not pile them up."""
