@@ -1,6 +1,6 @@
 """Arrow batches reshaped for numpy: texts in bounded chunks, and consecutive rows in whole groups."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 1 << 20
 GROUPED_ROWS = 50_000
 
-ChunkFunction = Callable[[pa.Array], pa.Array]
+ChunkFunction = Callable[..., pa.Array]
 
 
 def slices_within(costs: np.ndarray, budget: int) -> Iterator[slice]:
@@ -25,21 +25,30 @@ def slices_within(costs: np.ndarray, budget: int) -> Iterator[slice]:
         start = stop
 
 
-def over_texts(text: Column, result_type: str, prepare: Callable[[], ChunkFunction]) -> Column:
-    """Compute one value per text, a chunk of whole texts at a time. Null reads as empty.
+def in_chunks(
+    columns: Sequence[Column],
+    result_type: str,
+    prepare: Callable[[], ChunkFunction],
+    chunk_bytes: int = CHUNK_BYTES,
+) -> Column:
+    """Compute one value per row, for about ``chunk_bytes`` of the first column at a time.
 
-    ``prepare`` runs once per task and returns the function to apply to each chunk.
+    ``prepare`` runs once per task and returns the function to apply to the columns of each chunk.
     """
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
-        for texts in batches:
-            for chunk in slices_within(pc.binary_length(texts).to_numpy(), CHUNK_BYTES):
-                yield function(texts[chunk])
+        for batch in batches:
+            for chunk in slices_within(pc.binary_length(batch.field(0)).to_numpy(), chunk_bytes):
+                yield function(*batch[chunk].flatten())
 
     # The mark stops the optimizer from copying the call into a later filter and running it twice.
-    udf = F.arrow_udf(compute, result_type).asNondeterministic()
-    return udf(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+    return F.arrow_udf(compute, result_type).asNondeterministic()(F.struct(*columns))
+
+
+def over_texts(text: Column, result_type: str, prepare: Callable[[], ChunkFunction]) -> Column:
+    """``in_chunks`` of whole texts, of which null reads as empty."""
+    return in_chunks([F.make_valid_utf8(F.coalesce(text, F.lit("")))], result_type, prepare)
 
 
 def as_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:

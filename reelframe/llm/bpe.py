@@ -2,12 +2,14 @@
 
 Spark splits the texts into words, each distinct word is encoded once, and the ids are joined back by
 position. Word frequencies are very uneven, so that join has two parts. The commonest words, up to a
-byte budget, are broadcast and never shuffled. The others, none of which can be hot, go through an
-ordinary join and then fill the gaps that they left in their documents.
+byte budget, are broadcast and never shuffled. The others, none of which can be hot, go through a
+shuffled join and then fill the positions that they left open in their documents.
+
+The two broadcast joins, from word to ids and from id to piece, work on whole Arrow batches. A Spark
+row for every word and token would cost several times the rest of the job.
 """
 
 import json
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -15,29 +17,31 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from reelframe.llm.batches import over_texts, slices_within, whole_groups
-from reelframe.llm.columns import named, text_or_empty
+from reelframe.llm.batches import as_struct, in_chunks, over_texts
+from reelframe.llm.columns import named, spare_name, text_or_empty, with_fields
 from reelframe.plans.joins import lookup
 from reelframe.plans.staging import releasing_shuffles, stage
-from reelframe.sources.tables import small_table
 
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 16 << 20
+
+# What a row of the broadcast table costs besides its word and ids.
+_OFFSET_BYTES = 8
+_JOINED_BYTES_AT_ONCE = 2 << 20
+_PACKED_BYTES_AT_ONCE = 1 << 19
 
-# What a row costs in a broadcast hash table besides its word and ids.
-_ROW_BYTES = 96
-_WORDS_AT_ONCE = 4096
-_PACKED_BYTES_AT_ONCE = 1 << 20
+# Parts the words on their way to Arrow. UTF-8 never uses this byte.
+_SEPARATOR = b"\xff"
 
 # Every cut made here is one that the tokenizer makes too, in any version of Unicode. It cuts further
 # inside a word by itself, so encoding word by word gives the ids of the whole text.
 _ENDINGS = ".,;:!?"
 _SPACE, _OTHER = r"\p{IsWhite_Space}", r"\P{IsWhite_Space}"
-_WORD = rf" ?(?:\p{{L}}++(?=[ {_ENDINGS}])|{_OTHER}++)|{_SPACE}+(?!{_OTHER})|{_SPACE}+"
+_WORD = rf"\n(?={_OTHER})|{_SPACE}*+(?:\p{{L}}++(?=[ {_ENDINGS}])|{_OTHER}++)|{_SPACE}++"
 
 
 @dataclass(frozen=True)
@@ -72,16 +76,17 @@ class ByteLevelBpe:
         tokenizer.no_padding()
         return tokenizer
 
-    def pieces(self) -> list[tuple[int, bytes]]:
+    def pieces(self) -> pa.Array:
         """The bytes of each id. Tokens spell visible bytes as such, and the rest from U+0100 on."""
         visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
         hidden = sorted(set(range(256)) - set(visible))
         byte_of = {chr(byte): byte for byte in visible}
         byte_of |= {chr(256 + place): byte for place, byte in enumerate(hidden)}
-        return [
-            (id_, bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode())
+        pieces = {
+            id_: bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
             for token, id_ in self.open().get_vocab().items()
-        ]
+        }
+        return pa.array([pieces.get(id_, b"") for id_ in range(max(pieces) + 1)], pa.binary())
 
 
 def _words(text_col: str) -> Column:
@@ -93,108 +98,83 @@ def word_table(docs: DataFrame, model: ByteLevelBpe, text_col: str = "text") ->
 
     def prepare():
         tokenizer = model.open()
-
-        def encode_words(words: pa.Array) -> pa.Array:
-            ids = []
-            for start in range(0, len(words), _WORDS_AT_ONCE):
-                some = words[start : start + _WORDS_AT_ONCE].to_pylist()
-                encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-                ids += (encoding.ids for encoding in encodings)
-            return pa.array(ids, pa.list_(pa.int32()))
-
-        return encode_words
+        return lambda words: pa.array(
+            (tokenizer.encode(word, add_special_tokens=False).ids for word in words.to_pylist()),
+            pa.list_(pa.int32()),
+            size=len(words),
+        )
 
     counts = docs.select(F.explode(_words(text_col)).alias("word")).groupBy("word").count()
     return counts.withColumn("ids", over_texts(F.col("word"), "array<int>", prepare))
 
 
-def _is_common(table: DataFrame, budget: int) -> Column:
-    """A condition that holds for the most frequent words, which together fit ``budget`` bytes."""
-    cost = _ROW_BYTES + 2 * F.octet_length("word") + 4 * F.size("ids")
+def _commonest(table: DataFrame, budget: int) -> pa.Table:
+    """The most frequent words with their ids, as many as fit ``budget`` bytes, commonest first."""
+    cost = _OFFSET_BYTES + F.octet_length("word") + 4 * F.size("ids")
     # A logarithmic scale leaves a few hundred tiers, however large the corpus.
     tier = F.floor(8 * F.log2(F.col("count") / cost))
-    tiers = table.groupBy(tier).agg(F.sum(cost)).collect()
-    for level, size in sorted(tiers, reverse=True):
+    for level, size in sorted(table.groupBy(tier).agg(F.sum(cost)).collect(), reverse=True):
         budget -= size
         if budget < 0:
-            return tier > level
-    return F.lit(True)
-
-
-def _carried(rows: DataFrame, *left_out: str) -> Column:
-    skipped = {name.lower() for name in left_out}
-    return F.struct(*(named(name) for name in rows.columns if name.lower() not in skipped))
-
-
-def _spread_out(rows: DataFrame, head: Column, items: Column, name: str) -> DataFrame:
-    """One row per item, in order, or a single one without. Only the first of them has ``head``.
-
-    A broadcast join keeps that order, so the rows can be put together again without a shuffle.
-    """
-    paired = rows.select(F.array(head).alias("head"), items.alias(name))
-    return paired.select(F.inline(F.arrays_zip("head", name)))
-
-
-def _regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    def heads(batch: pa.RecordBatch) -> np.ndarray:
-        return np.flatnonzero(batch["head"].is_valid().to_numpy(zero_copy_only=False))
-
-    return whole_groups(batches, heads)
+            table = table.where(tier > level)
+            break
+    ordered = table.toArrow().sort_by([("count", "descending")])
+    return ordered.select(["word", "ids"]).combine_chunks()
 
 
 def _offsets(lengths: pa.Array) -> np.ndarray:
     return np.cumulative_sum(lengths.fill_null(0).to_numpy(), dtype=np.int32, include_initial=True)
 
 
-def _head_and(rows: DataFrame, columns: str) -> StructType:
-    return StructType([rows.schema["head"], *StructType.fromDDL(columns)]).toNullable()
+def _join_common(text_col: str, common: Broadcast) -> Column:
+    """Per text, the row of each word in ``common`` as compressed ``codes``, and the ``rare`` words."""
 
+    def join(texts: pa.Array) -> pa.Array:
+        split = pc.split_pattern(texts, _SEPARATOR)
+        words, bounds = split.flatten().view(pa.string()), split.offsets.to_numpy()
+        local = words.dictionary_encode()
+        # The table is the larger side, so it probes the chunk's words and not they it.
+        met = pc.index_in(common.value["word"], local.dictionary).fill_null(-1).to_numpy()
+        rows = np.zeros(len(local.dictionary), "<u4")
+        rows[met[met >= 0]] = np.flatnonzero(met >= 0) + 1
+        codes = rows[local.indices.to_numpy()]
 
-def _pack_known_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document, the ids of its common words, compressed, and where the others' belong."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    for words, starts in _regrouped(batches):
-        offsets = _offsets(pc.list_value_length(words["ids"]))
-        bounds = np.append(starts, len(words))
-        # Each byte of an id has statistics of its own, so each is compressed on its own.
-        planes = words["ids"].flatten().to_numpy().astype("<i4").view(np.uint8).reshape(-1, 4).T
-        packed = [
-            [compress(plane.tobytes()) for plane in own]
-            for own in np.split(planes, offsets[starts[1:]], axis=1)
-        ]
-        missing = np.flatnonzero(words["missing"].to_numpy(zero_copy_only=False))
+        compress = zstandard.ZstdCompressor(level=1).compress
+        planes = np.split(codes.view(np.uint8).reshape(-1, 4).T, bounds[1:-1], axis=1)
+        missing = np.flatnonzero((codes == 0) & (pc.binary_length(words).to_numpy() > 0))
         firsts = np.searchsorted(missing, bounds).astype(np.int32)
-        gaps = offsets[missing] - np.repeat(offsets[starts], np.diff(firsts))
-        yield pa.record_batch(
-            {
-                "head": words["head"].take(starts),
-                "packed": packed,
-                "gaps": pa.ListArray.from_arrays(firsts, gaps),
-            }
+        positions = (missing - np.repeat(bounds[:-1], np.diff(firsts))).astype(np.int32)
+        return as_struct(
+            codes=pa.array([compress(own.tobytes()) for own in planes]),
+            rare=pa.ListArray.from_arrays(firsts, as_struct(pos=positions, word=words.take(missing))),
         )
 
+    separator = F.lit(_SEPARATOR).cast("string")
+    parted = F.call_function("array_join", _words(text_col), separator).cast("binary")
+    result_type = "struct<codes: binary, rare: array<struct<pos: int, word: string>>>"
+    return in_chunks([parted], result_type, lambda: join, _JOINED_BYTES_AT_ONCE)
+
 
-def _fill_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decompress = zstandard.ZstdDecompressor().decompress
+def _assemble(packed: pa.Array, fills: pa.ListArray, common: pa.Table) -> pa.ListArray:
+    """Per document, the ids of all its words: by code if common, else from ``fills`` by position."""
+    unpacked = map(zstandard.ZstdDecompressor().decompress, packed.to_pylist())
+    planes = [np.frombuffer(raw, np.uint8).reshape(4, -1) for raw in unpacked]
+    bounds = _offsets(pa.array([own.shape[1] for own in planes]))
+    codes = np.concatenate(planes, axis=1).T.flatten().view("<u4")
 
-    def unpack(planes: list[bytes]) -> np.ndarray:
-        raw = np.frombuffer(b"".join(map(decompress, planes)), np.uint8)
-        return raw.reshape(4, -1).T.flatten().view("<i4")
+    positions, rare_ids = fills.flatten().flatten()
+    starts = np.repeat(bounds[:-1], np.diff(_offsets(pc.list_value_length(fills))))
+    codes[starts + positions.to_numpy()] = 1 + len(common) + np.arange(len(rare_ids))
+    parts = pa.array([[]]), *common["ids"].chunks, rare_ids
+    by_word = pa.concat_arrays([part.cast(pa.list_(pa.int32())) for part in parts]).take(codes)
+    return pa.ListArray.from_arrays(by_word.offsets.take(bounds), by_word.values)
 
-    for batch in batches:
-        sizes = pc.binary_length(batch["packed"].flatten()).to_numpy().reshape(-1, 4).sum(axis=1)
-        for part in slices_within(sizes, _PACKED_BYTES_AT_ONCE):
-            docs = batch[part]
-            known = list(map(unpack, docs["packed"].to_pylist()))
-            bounds = _offsets(pa.array(map(len, known)))
-            gaps = docs["gaps"].flatten().to_numpy()
-            firsts = _offsets(pc.list_value_length(docs["gaps"]))
-            fills = docs["fills"].flatten()
-            filled = _offsets(pc.list_value_length(fills))
-            places = np.repeat(gaps + np.repeat(bounds[:-1], np.diff(firsts)), np.diff(filled))
-            ids = np.insert(np.concatenate(known), places, fills.flatten().to_numpy())
-            whole = pa.ListArray.from_arrays(bounds + filled[firsts], ids)
-            yield pa.record_batch({"head": docs["head"], "ids": whole})
+
+def _join_pieces(ids: pa.ListArray, pieces: pa.Array) -> pa.Array:
+    flat = ids.flatten().fill_null(-1).to_numpy()
+    found = pieces.take(pa.array(flat, mask=(flat < 0) | (flat >= len(pieces)))).fill_null(b"")
+    raw = pc.binary_join(pa.ListArray.from_arrays(_offsets(pc.list_value_length(ids)), found), b"")
+    return pa.array([text.decode(errors="replace") for text in raw.to_pylist()], pa.string())
 
 
 def encode(
@@ -202,54 +182,52 @@ def encode(
     model: ByteLevelBpe,
     id_col: str = "doc_id",
     text_col: str = "text",
+    round_trip: bool = False,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Replace the text by ``ids``, which equal the tokenizer's own for the whole text.
 
+    With ``round_trip``, the column ``decoded`` holds what ``decode`` makes of them, from the same pass.
+
     No special token is added, but one spelled out in a text gets its id. Null and empty texts have no
     ids. Every row stays, also if it is repeated or its id is null or shared, and an empty table stays
     empty. ``broadcast_bytes`` changes the plan and never the result.
     """
-    key = F.struct(named(id_col).alias("id"), F.xxhash64(named(text_col)).alias("content"))
-    with releasing_shuffles(docs.sparkSession):
+    spark = docs.sparkSession
+    key, codes, fills = (spare_name(docs, stem) for stem in ("key", "codes", "fills"))
+    identity = F.struct(named(id_col).alias("id"), F.xxhash64(named(text_col)).alias("content"))
+    with releasing_shuffles(spark):
         table = stage(word_table(docs, model, text_col))
-        is_common = _is_common(table, broadcast_bytes)
-        common = F.broadcast(table.where(is_common).select("word", "ids"))
-        uses = docs.select(key.alias("key"), F.posexplode(_words(text_col)).alias("pos", "word"))
-        rare = uses.join(common, "word", "anti").join(table.where(~is_common), "word")
-        in_order = F.sort_array(F.collect_set(F.struct("pos", "ids")))["ids"]
-        fills = stage(rare.groupBy("key").agg(in_order.alias("fills")))
-
-    head = F.struct(key.alias("key"), _carried(docs, text_col, "ids").alias("row"))
-    words = _spread_out(docs, head, _words(text_col), "word").join(common, "word", "left")
-    words = words.selectExpr("head", "ids", "word IS NOT NULL AND ids IS NULL AS missing")
-    partial = words.mapInArrow(
-        _pack_known_ids, _head_and(words, "packed array<binary>, gaps array<int>")
-    ).selectExpr("head.key", "head.row AS head", "packed", "gaps")
-    met = lookup(partial, fills, "key", "left").drop("key")
-    return met.mapInArrow(_fill_gaps, _head_and(met, "ids array<int>")).select("head.*", "ids")
-
-
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tokens, starts in _regrouped(batches):
-        bounds = np.append(starts, len(tokens)).astype(np.int32)
-        pieces = pa.ListArray.from_arrays(bounds, tokens["piece"].fill_null(b""))
-        yield pa.record_batch(
-            {"head": tokens["head"].take(starts), "raw": pc.binary_join(pieces, b"")}
-        )
+        common = spark.sparkContext.broadcast(_commonest(table, broadcast_bytes))
+        joined = _join_common(text_col, common)
+        uses = docs.select(identity.alias(key), joined["rare"].alias("rare"))
+        answered = uses.select(key, F.inline("rare")).join(table, "word")
+        rare = stage(answered.groupBy(key).agg(F.collect_set(F.struct("pos", "ids")).alias(fills)))
+
+    pieces = model.pieces() if round_trip else None
+
+    def finish(packed: pa.Array, filling: pa.ListArray) -> pa.Array:
+        ids = _assemble(packed, filling, common.value)
+        return as_struct(ids=ids, **({"decoded": _join_pieces(ids, pieces)} if round_trip else {}))
+
+    result_type = f"struct<ids: array<int>{', decoded: string' if round_trip else ''}>"
+    result = in_chunks([F.col(codes), F.col(fills)], result_type, lambda: finish, _PACKED_BYTES_AT_ONCE)
+    partial = docs.withColumns({key: identity, codes: joined["codes"]}).drop(text_col)
+    return with_fields(lookup(partial, rare, key, "left"), result).drop(key, codes, fills)
 
 
 def decode(
     encoded: DataFrame, model: ByteLevelBpe, ids_col: str = "ids", text_col: str = "text"
 ) -> DataFrame:
-    """Replace the ids by their text, through a join to the vocabulary and without a shuffle.
+    """Replace the ids by their text, through a join to the table of pieces and without a shuffle.
 
     Special tokens are spelled out, null and unknown ids give nothing, and bytes that are not UTF-8
     become U+FFFD. A null or empty list gives the empty text. Every row stays.
     """
-    pieces = small_table(encoded.sparkSession, model.pieces(), "id int, piece binary")
-    ids = F.coalesce(named(ids_col), F.array())
-    tokens = _spread_out(encoded, _carried(encoded, ids_col, text_col), ids, "id")
-    tokens = tokens.join(F.broadcast(pieces), "id", "left").select("head", "piece")
-    joined = tokens.mapInArrow(_join_pieces, _head_and(tokens, "raw binary"))
-    return joined.select("head.*", F.make_valid_utf8(F.col("raw").cast("string")).alias(text_col))
+    pieces = model.pieces()
+
+    @F.arrow_udf("string")
+    def text(ids: pa.Array) -> pa.Array:
+        return _join_pieces(ids, pieces)
+
+    return encoded.withColumn(text_col, text(named(ids_col))).drop(ids_col)

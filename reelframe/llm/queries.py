@@ -114,15 +114,12 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of tokens and digests of its ids and of their decoded text."""
     model = bpe.ByteLevelBpe.read(vocabulary_path(BPE_FILE))
-    encoded = bpe.encode(read_corpus(spark, data_dir).select("doc_id", "text"), model)
-    described = encoded.withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
-        }
+    return bpe.encode(read_corpus(spark, data_dir), model, round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    decoded = bpe.decode(described, model)
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
