@@ -52,13 +52,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row, its other columns, its ``token_ids``, ``n_tokens`` and the ``text`` they decode to.
+    """Per row, its other columns, its ``ids``, ``n_tokens`` and the ``text`` that they decode to.
 
     Repeated documents stay repeated. A null text has no tokens and decodes to the empty text.
     """
-    model = bpe.ByteLevelBpe.read(vocabulary_path(BPE_FILE))
-    counted = {"token_ids": F.col("ids"), "n_tokens": F.size("ids").cast("long")}
-    return bpe.decode(bpe.encode(docs, model).withColumns(counted), model)
+    encoded = bpe.encode(docs, bpe.ByteLevelBpe.read(vocabulary_path(BPE_FILE)), round_trip=True)
+    added = {"n_tokens": F.size("ids").cast("long"), "text": F.col("decoded")}
+    return encoded.withColumns(added).drop("decoded")
 
 
 STAGES = [
