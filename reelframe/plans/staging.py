@@ -4,13 +4,15 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from contextvars import ContextVar
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelframe.session import overriding
 from reelframe.sources.filesystem import SharedPath
 from reelframe.sources.tables import read_parquet
 
@@ -87,27 +89,25 @@ def _measured(
     return save(rows.observe(observation, *measures)), observation.get
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free an action's shuffle files as it ends, not at some later garbage collection.
 
     This suits actions whose results are staged, since nothing reads their shuffles again.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return overriding(spark, _SHUFFLE_CLEANUP_SETTING, "true")
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the tables staged inside the block when it ends, so long runs do not pile them up."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables staged inside the block when it ends, so long runs do not pile them up.
+
+    Yields a ``stage`` for results that are to outlive the block.
+    """
+    outliving = partial(copy_context().run, stage)
     staged: list[SharedPath] = []
     token = _staged_in_scope.set(staged)
     try:
-        yield
+        yield outliving
     finally:
         _staged_in_scope.reset(token)
         for table in staged:

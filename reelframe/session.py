@@ -1,6 +1,7 @@
 """A Spark session with the settings that the library's plans are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,3 +29,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def overriding(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
+    """Change one of the session's SQL settings for the actions inside the block."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
