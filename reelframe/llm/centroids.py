@@ -9,6 +9,9 @@ GRAPH_DEGREE = 16
 # A search keeps exploring around at least this many of the nearest centroids it has seen.
 BEAM_WIDTH = 16
 
+# The least distance between two centroids that share a vector, as a share of that vector's distance.
+_CLEARANCE = 0.5
+
 _SPLIT_PASSES = 8
 _ROWS_AT_ONCE = 256
 
@@ -63,8 +66,8 @@ class CentroidGraph:
     def assign(self, points: np.ndarray, max_replicas: int, ratio: float) -> np.ndarray:
         """Per point its nearest list, then further ones if it lies on a boundary; -1 pads the row.
 
-        A further centroid must be within ``ratio`` times the nearest's distance. It must also be
-        nearer to the point than to those already chosen, as it would otherwise be probed with them.
+        A further centroid must be within ``ratio`` times the nearest's distance. It must also keep
+        clear of those already chosen, as it would otherwise be probed along with them anyway.
         """
         chosen = np.full((len(points), max_replicas), -1, np.int32)
         for start in range(0, len(points), _ROWS_AT_ONCE):
@@ -76,7 +79,8 @@ class CentroidGraph:
             near = self.centres[order]
             for rank in range(1, order.shape[1]):
                 between = np.square(near[:, :rank] - near[:, rank, None]).sum(axis=2)
-                shadowed = (taken[:, :rank] & (between < apart[:, rank, None])).any(axis=1)
+                too_close = between < _CLEARANCE**2 * apart[:, rank, None]
+                shadowed = (taken[:, :rank] & too_close).any(axis=1)
                 taken[:, rank] &= ~shadowed & (taken[:, :rank].sum(axis=1) < max_replicas)
             rows, ranks = np.nonzero(taken)
             chosen[start + rows, taken.cumsum(axis=1)[rows, ranks] - 1] = order[rows, ranks]

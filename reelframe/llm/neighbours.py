@@ -27,7 +27,7 @@ SAMPLE_ROWS = 131_072
 SAMPLE_VALUES = 1 << 24
 CALIBRATION_QUERIES = 200
 MAX_REPLICAS = 4
-BOUNDARY_RATIO = 1.1
+BOUNDARY_RATIO = 1.02
 
 # A task compares about this many queries with this many vectors at most, however hot a list is.
 TILE_SIDE = 4096
