@@ -13,17 +13,18 @@ from itertools import pairwise
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelframe.catalog import Catalog, commit_catalog
 from reelframe.functions.paths import DEPTHS, at_depth, folder_count, in_base_folder, path_order
 from reelframe.operators.loading import Load, LoadOptions, stage_files
 from reelframe.operators.summaries import movie_overview, table_counts
 from reelframe.plans.joins import prune
-from reelframe.plans.merging import TableChange
+from reelframe.plans.merging import TableChange, union_all
 from reelframe.plans.numbering import number_after
-from reelframe.plans.staging import scratch_scope
+from reelframe.plans.staging import scratch_scope, stage
 from reelframe.schemas import BIGINT, STRING, struct_of
-from reelframe.sources.folders import Source, files_of
+from reelframe.sources.folders import Source, files_of, with_origin
 from reelframe.sources.movie_files import accepted, quarantined
 from reelframe.sources.snapshots import Snapshot
 
@@ -66,11 +67,11 @@ class LoadResult:
 def file_logs(load: Load, prepared: DataFrame) -> dict[str, TableChange]:
     """The rows that a load adds to ``loaded_files`` and ``rejected_files``."""
     loaded = load.documents.select(
-        "file_path", "modified_at", "movie_id", "created_movie", "songs_order"
+        "file_path", "modified_at", "movie_id", "created_movie", "songs_order", "origin"
     )
     return {
         LOADED_FILES: TableChange(inserts=loaded),
-        REJECTED_FILES: TableChange(inserts=quarantined(prepared)),
+        REJECTED_FILES: TableChange(inserts=quarantined(prepared, "origin")),
     }
 
 
@@ -81,11 +82,11 @@ def load_overview(snapshot: Snapshot) -> DataFrame:
 
 
 def unseen_files(snapshot: Snapshot, files: DataFrame) -> DataFrame:
-    """The files whose path no commit has loaded or rejected yet."""
-    for name in (LOADED_FILES, REJECTED_FILES):
-        done = snapshot.read(name, struct_of(file_path=STRING)).select("file_path")
-        files = files.join(prune(done, files, "file_path"), "file_path", "anti")
-    return files
+    """The files whose origin no commit has loaded or rejected yet."""
+    files = with_origin(files)
+    logs = (snapshot.read(name, struct_of(origin=STRING)) for name in (LOADED_FILES, REJECTED_FILES))
+    done = union_all([with_origin(log).select("origin") for log in logs])
+    return files.join(prune(done, files, "origin"), "origin", "anti")
 
 
 def load_files(
@@ -95,7 +96,7 @@ def load_files(
     options = options or LoadOptions()
     with scratch_scope():
         catalog = Catalog.from_snapshot(snapshot)
-        prepared, measured = stage_files(catalog, files, options)
+        prepared, measured = stage_files(catalog, with_origin(files), options)
         load = Load(catalog, accepted(prepared), [path_order()], options)
         after = commit_catalog(snapshot, load.changes() | file_logs(load, prepared), load.id_marks)
     return LoadResult(after, measured["rows"], load.files_loaded, load.new_movies)
@@ -155,7 +156,13 @@ def load_in_commits(
     options = options or LoadOptions()
     snapshot = Snapshot.open(spark, location)
     pending = unseen_files(snapshot, _tree_files(spark, source, depth))
-    for in_range in _path_ranges(pending, commits):
+    ranges = _path_ranges(pending, commits)
+    # A folder opens only the files in range, but a table would be scanned whole for every commit.
+    if isinstance(source, DataFrame) and len(ranges) > 1:
+        turn = F.coalesce(*(F.when(in_range, number) for number, in_range in enumerate(ranges)))
+        pending = stage(pending.withColumn("turn", turn), partition_by="turn")
+        ranges = [F.col("turn") == number for number in range(len(ranges))]
+    for in_range in ranges:
         result = load_files(snapshot, pending.where(in_range), options)
         snapshot = result.snapshot
         yield result
@@ -172,9 +179,11 @@ def resume_load(
     """A tree load that may be stopped and started again, and loads every file exactly once.
 
     A stop loses at most the commit in progress. A start with nothing left to do changes nothing.
-    Files are known by path, so a rejected file that was repaired needs a new one to be tried again.
+    Files are known by their absolute path, so a rejected file that was repaired needs a new one to be
+    tried again, and a tree that was moved counts as new.
     """
-    return list(load_in_commits(spark, source, location, depth, commits, options))
+    with scratch_scope():
+        return list(load_in_commits(spark, source, location, depth, commits, options))
 
 
 def _truncating(snapshot: Snapshot, changes: Mapping[str, TableChange]) -> dict[str, TableChange]:

@@ -9,7 +9,8 @@ that all executors have mounted.
 import os
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,13 +22,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from reelframe.plans.merging import union_all
 from reelframe.plans.staging import stage_measured
 from reelframe.schemas import BIGINT, STRING, TIMESTAMP, struct_of
-from reelframe.sources.filesystem import SharedPath
-from reelframe.sources.tables import literal_path, small_table
+from reelframe.sources.tables import small_table
 
 # A folder, or a DataFrame of ``file_path``, ``modified_at`` and ``file_bytes``.
 Source = str | DataFrame
 
 FOLDERS_PER_TASK = 200
+ENTRIES_PER_BATCH = 10_000
 BYTES_PER_TASK = 64 << 20
 
 _LISTING = struct_of(
@@ -49,20 +50,28 @@ def _entry(path: str, info: fs.FileInfo) -> tuple:
     return path, (info.mtime_ns or 0) // 1_000, info.size, not info.is_file
 
 
+def _contents(system: fs.FileSystem, path: str) -> Iterable[fs.FileInfo]:
+    """A mounted folder is read entry by entry; for a URI, pyarrow offers only the whole list."""
+    if isinstance(system, fs.LocalFileSystem):
+        return (system.get_file_info(entry.path) for entry in os.scandir(path))
+    return system.get_file_info(fs.FileSelector(path))
+
+
 def _children(parents: DataFrame, folder: str) -> DataFrame:
     """The files and folders directly inside each ``file_path`` of ``parents``."""
     row_type = pa.struct(to_arrow_schema(_LISTING))
 
     def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = _open(folder)
-        for batch in batches:
-            for parent in batch["file_path"].to_pylist():
-                children = [
-                    _entry(posixpath.join(parent, child.base_name), child)
-                    for child in system.get_file_info(fs.FileSelector(posixpath.join(base, parent)))
-                    if child.type in (fs.FileType.File, fs.FileType.Directory)
-                ]
-                yield pa.RecordBatch.from_struct_array(pa.array(children, row_type))
+        children = (
+            _entry(posixpath.join(parent, child.base_name), child)
+            for batch in batches
+            for parent in batch["file_path"].to_pylist()
+            for child in _contents(system, posixpath.join(base, parent))
+            if child.type in (fs.FileType.File, fs.FileType.Directory)
+        )
+        for some in batched(children, ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
     return parents.select("file_path").mapInArrow(list_batches, _LISTING)
 
@@ -88,8 +97,9 @@ def _walk(spark: SparkSession, folder: str, max_folders: int | None) -> DataFram
 def scan_folder(spark: SparkSession, folder: str, max_folders: int | None = None) -> DataFrame:
     """``file_path``, ``modified_at`` and ``file_bytes`` of every file in a tree, or of one file.
 
-    Paths are relative to ``folder``, and at most ``max_folders`` deep if that is given. A file is
-    opened only if its row survives the filters on the other columns and its bytes are used.
+    Paths are relative to ``folder``, and at most ``max_folders`` deep if that is given; ``origin`` is
+    the absolute path. A file is opened only if its row survives the filters on the other columns and
+    its bytes are used.
     """
     folder = _absolute(folder)
     system, base = _open(folder)
@@ -112,32 +122,24 @@ def scan_folder(spark: SparkSession, folder: str, max_folders: int | None = None
 
         return pa.array(map(read, paths.to_pylist()), pa.binary())
 
-    return listing.select("file_path", "modified_at", read_files("file_path").alias("file_bytes"))
+    return listing.select(
+        "file_path",
+        "modified_at",
+        read_files("file_path").alias("file_bytes"),
+        F.concat(F.lit(posixpath.join(folder, "")), "file_path").alias("origin"),
+    )
 
 
-def files_of(spark: SparkSession, source: Source, max_folders: int | None = None) -> DataFrame:
-    """The files of a folder, or those that are in a DataFrame already."""
-    return source if isinstance(source, DataFrame) else scan_folder(spark, source, max_folders)
+def with_origin(files: DataFrame) -> DataFrame:
+    """Make sure of ``origin``, which tells a file from all others. In a table that is its path."""
+    return files if "origin" in files.columns else files.withColumn("origin", F.col("file_path"))
 
 
-def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The files that land in a tree, as a stream with the columns of ``scan_folder``.
-
-    This is Spark's file source, so it skips empty files and names that start with ``_`` or ``.``.
-    """
-    base = str(SharedPath(spark, folder))
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        .load(literal_path(base))
-    )
-    return files.selectExpr(
-        f"substring(path, {len(base) + 2}) AS file_path",
-        "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
-        " AS modified_at",
-        "content AS file_bytes",
-    )
+def files_of(spark: SparkSession, source: Source, max_folders: int | None = None) -> DataFrame:
+    """The files of a folder, or those that are in a DataFrame already, each with its ``origin``."""
+    if isinstance(source, DataFrame):
+        return with_origin(source)
+    return scan_folder(spark, source, max_folders)
 
 
 def write_folder(files: DataFrame, folder: str) -> int:

@@ -14,7 +14,7 @@ The first value of a language block is the movie's text, so blocks decode to arr
 their order, and not to maps.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -63,6 +63,10 @@ class _ShapeError(ValueError):
     pass
 
 
+class _SizeError(ValueError):
+    pass
+
+
 def _mapping(value: Any, what: str, keys: Iterable[str] = ()) -> dict:
     if not isinstance(value, dict):
         raise _ShapeError(f"{what} is not a mapping")
@@ -96,6 +100,12 @@ def _entries(block: Any, language: str) -> list[tuple[str, str, bool]]:
 
 
 def _decode(reader: DocumentReader, raw: bytes) -> dict[str, Any]:
+    def spelled_out(convert: Callable[[Any, str], list], part: Any, what: str) -> list:
+        converted = convert(part, what)
+        if not reader.affords(part):
+            raise _SizeError(f"aliases in {what} make the document too large for a task to hold")
+        return converted
+
     try:
         root = _mapping(reader.read(raw), "the document", _ROOT_KEYS)
         metadata = _mapping(root["metadata"], "metadata", _METADATA_KEYS)
@@ -104,11 +114,11 @@ def _decode(reader: DocumentReader, raw: bytes) -> dict[str, Any]:
             "movie_name": _text(metadata["movie_name"], "movie_name"),
             "release_date": release_date if isinstance(release_date, str) else None,
             **{job: _text(metadata[job], job) for job in CREW if metadata[job] is not None},
-            "cast_names": _texts(metadata["cast"], "cast"),
+            "cast_names": spelled_out(_texts, metadata["cast"], "cast"),
             "commentary_type": _text(root["commentary_type"], "commentary_type"),
-            "songs_order": _texts(root["songs_order"], "songs_order"),
+            "songs_order": spelled_out(_texts, root["songs_order"], "songs_order"),
             "commentaries": [
-                (_text(language, "a language"), _entries(block, language))
+                (_text(language, "a language"), spelled_out(_entries, block, language))
                 for language, block in _mapping(root["commentaries"], "commentaries").items()
             ],
         }
@@ -116,6 +126,8 @@ def _decode(reader: DocumentReader, raw: bytes) -> dict[str, Any]:
         return {"reason": "unreadable", "message": str(error)}
     except _ShapeError as error:
         return {"reason": "shape", "message": str(error)}
+    except _SizeError as error:
+        return {"reason": "length", "message": str(error)}
 
 
 def decode_movie_files(files: DataFrame) -> DataFrame:
@@ -153,9 +165,9 @@ def accepted(decoded: DataFrame) -> DataFrame:
     return decoded.where("reason IS NULL").drop("reason", "message")
 
 
-def quarantined(decoded: DataFrame) -> DataFrame:
-    """Path, reason and message of the decoded files that cannot load."""
-    return decoded.where("reason IS NOT NULL").select("file_path", "reason", "message")
+def quarantined(decoded: DataFrame, *more: str) -> DataFrame:
+    """Path, reason, message and any ``more`` columns of the decoded files that cannot load."""
+    return decoded.where("reason IS NOT NULL").select("file_path", "reason", "message", *more)
 
 
 def encoded_document() -> Column:

@@ -1,5 +1,6 @@
 """Decoding of YAML files inside tasks. PyYAML does the parsing; Spark spreads the files."""
 
+import math
 import sys
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -16,17 +17,20 @@ from reelframe.plans.parallel import spread
 # Files decoded into Python objects at a time, which bounds a worker's memory.
 FILES_PER_SLICE = 256
 
-# libyaml builds its tree recursively, so much deeper nesting would crash the whole worker.
-MAX_NESTING = 2_000
-# How far aliases may blow a file up, counting characters plus a fixed cost for each value.
+# Aliases can make a small file stand for more text than any machine holds. This is how much they may
+# add to one file, counting characters plus a fixed cost for each value.
 MAX_EXPANSION = 1 << 27
 _VALUE_COST = 64
 
-# The standard tags of each kind of value; None is a value without a tag.
-_TEXT_TAGS = (None, "tag:yaml.org,2002:str", "tag:yaml.org,2002:binary")
-_MAPPING_TAGS = (None, "tag:yaml.org,2002:map", "tag:yaml.org,2002:set")
-_LIST_TAGS = (None, "tag:yaml.org,2002:seq", "tag:yaml.org,2002:omap", "tag:yaml.org,2002:pairs")
-_MERGE_TAG = "tag:yaml.org,2002:merge"
+# The standard tags of each kind of value; None and "!" mark a value without a tag.
+_STANDARD = "tag:yaml.org,2002:"
+_TEXT_TAGS = (None, "!", f"{_STANDARD}str", f"{_STANDARD}binary")
+_MAPPING_TAGS = (None, "!", f"{_STANDARD}map", f"{_STANDARD}set")
+_LIST_TAGS = (None, "!", f"{_STANDARD}seq", f"{_STANDARD}omap", f"{_STANDARD}pairs")
+_MERGE_TAG = f"{_STANDARD}merge"
+
+# Where the next value goes, unless it goes under a key.
+_AS_ITEM, _AS_KEY, _AS_MERGE = object(), object(), object()
 
 # Beside its own errors, PyYAML lets these escape when a scalar does not suit its tag.
 _BAD_SCALAR_ERRORS = (ValueError, LookupError, AttributeError, TypeError, ArithmeticError)
@@ -38,13 +42,6 @@ class UnreadableError(ValueError):
     """A file is not one well-formed YAML document in UTF-8."""
 
 
-class _Composer(yaml.CSafeLoader):
-    """Builds the node tree and leaves untagged nodes untyped, so that the reader can cache that."""
-
-    def resolve(self, kind, value, implicit) -> str | None:
-        return _MERGE_TAG if value == "<<" and implicit[0] else None
-
-
 def is_scalar(value: Any) -> bool:
     return not isinstance(value, (dict, list))
 
@@ -61,42 +58,135 @@ class DocumentReader:
         self._types = yaml.CSafeLoader("")
         self._short_plain = lru_cache(1 << 14)(self._plain)
         self._budget = 0
+        self._anchors: dict[str, Any] = {}
+        self._sizes: dict[int, float] = {}
 
-    def read(self, raw: bytes) -> Any:
-        """The value of a file, with aliases resolved and mapping keys in their text form.
+    def read(self, raw: bytes, null_key: str | None = None) -> Any:
+        """The value of a file, nested to any depth, with mapping keys in their text form.
 
         Keys become text early because Python would otherwise take ``1`` and ``true`` for one key,
-        and ``7`` and ``'7'`` for two.
+        and ``7`` and ``'7'`` for two. An alias gives the very object of its anchor, so ask
+        ``affords`` before spelling a part out.
         """
+        self._anchors, self._sizes = {}, {}
         try:
-            text = raw.decode("utf-8")
-            _refuse_deep_nesting(text)
-            root = _Composer(raw).get_single_node()
-            self._budget = MAX_EXPANSION + _VALUE_COST * len(text)
-            return None if root is None else self._value(root)
-        except (yaml.YAMLError, RecursionError, *_BAD_SCALAR_ERRORS) as error:
+            self._budget = MAX_EXPANSION + 2 * _VALUE_COST * len(raw.decode("utf-8"))
+            documents = self._documents(raw, null_key)
+        except (yaml.YAMLError, *_BAD_SCALAR_ERRORS) as error:
             raise UnreadableError(" ".join(str(error).split()) or type(error).__name__) from error
-
-    def _value(self, node: yaml.Node) -> Any:
-        self._budget -= _VALUE_COST + len(node.value)
-        if self._budget < 0:
-            raise ValueError("aliases expand to too large a document")
-        if node.id == "scalar":
-            if node.tag is None and not node.style:
-                is_short = len(node.value) <= _LONGEST_CACHED_SCALAR
-                return self._short_plain(node.value) if is_short else self._plain(node.value)
-            return self._tagged(node.tag, node.value)
-        if node.id == "sequence" and node.tag in _LIST_TAGS:
-            return [self._value(item) for item in node.value]
-        if node.id == "mapping" and node.tag in _MAPPING_TAGS:
-            self._types.flatten_mapping(node)
-            return {self._key(key): self._value(value) for key, value in node.value}
-        raise ValueError(f"unknown tag {node.tag} on line {node.start_mark.line + 1}")
-
-    def _key(self, node: yaml.Node) -> str | None:
-        if node.id != "scalar":
-            raise ValueError(f"the key on line {node.start_mark.line + 1} is not a scalar")
-        return node.value if node.value == "=" else text_form(self._value(node))
+        if len(documents) > 1:
+            raise UnreadableError(f"the file holds {len(documents)} documents")
+        return documents[0] if documents else None
+
+    def affords(self, part: list | dict) -> bool:
+        """Whether a part of the last file is finite and fits beside the parts afforded so far."""
+        size = self._size(part) if self._anchors else 0
+        if size > self._budget:
+            return False
+        self._budget -= size
+        return True
+
+    def _size(self, root: list | dict) -> float:
+        # A collection counts as endless until it is finished, which is right if it holds itself.
+        pending = [(root, False)]
+        while pending:
+            value, visited = pending.pop()
+            if not visited and id(value) in self._sizes:
+                continue
+            parts = [*value, *value.values()] if isinstance(value, dict) else value
+            inner = [part for part in parts if not is_scalar(part)]
+            if visited:
+                own = sum(len(str(part)) for part in parts if is_scalar(part))
+                nested = sum(self._sizes[id(part)] for part in inner)
+                self._sizes[id(value)] = float(_VALUE_COST * len(parts) + own) + nested
+            else:
+                self._sizes[id(value)] = math.inf
+                pending += [(value, True), *((part, False) for part in inner)]
+        return self._sizes[id(root)]
+
+    def _documents(self, raw: bytes, null_key: str | None) -> list:
+        documents = parent = []
+        place, merged, outer = _AS_ITEM, [], []
+        # libyaml needs quadratic time to find out by itself that a run of brackets never closes.
+        closable = raw.count(b"]")
+        for event in iter(yaml.CSafeLoader(raw).get_event, None):
+            kind = type(event)
+            if kind is yaml.ScalarEvent:
+                if place is _AS_KEY and _is_merge_key(event):
+                    place = _AS_MERGE
+                    continue
+                value = self._scalar(event, place is _AS_KEY)
+            elif kind is yaml.MappingStartEvent:
+                value = self._collection(event, _MAPPING_TAGS, {})
+            elif kind is yaml.SequenceStartEvent:
+                value = self._collection(event, _LIST_TAGS, [])
+                closable -= bool(event.flow_style)
+                if closable < 0:
+                    raise ValueError(f"a list that is open {_on_line(event)} is never closed")
+            elif kind is yaml.AliasEvent:
+                if event.anchor not in self._anchors:
+                    raise ValueError(f"the alias {event.anchor} {_on_line(event)} is undefined")
+                value = self._anchors[event.anchor]
+            else:
+                if isinstance(event, yaml.CollectionEndEvent):
+                    if merged:
+                        self._merge(parent, merged)
+                    parent, place, merged = outer.pop()
+                continue
+
+            if place is _AS_ITEM:
+                parent.append(value)
+            elif place is _AS_KEY:
+                if not is_scalar(value):
+                    raise ValueError(f"the key {_on_line(event)} is not a scalar")
+                place = null_key if value is None else str(value)
+            elif place is _AS_MERGE:
+                merged.append(value)
+                place = _AS_KEY
+            else:
+                parent[place], place = value, _AS_KEY
+            if isinstance(event, yaml.CollectionStartEvent):
+                outer.append((parent, place, merged))
+                parent, place, merged = value, _AS_KEY if isinstance(value, dict) else _AS_ITEM, []
+        return documents
+
+    def _merge(self, mapping: dict, merged: list) -> None:
+        """Put the merged mappings' keys first; the mapping's own win, then the earlier listed."""
+        lists = (value if isinstance(value, list) else [value] for value in merged)
+        combined = {}
+        for source in (source for listed in lists for source in reversed(listed)):
+            if not isinstance(source, dict):
+                raise ValueError("only mappings can be merged")
+            self._budget -= _VALUE_COST * (len(source) + 1)
+            if self._budget < 0:
+                raise ValueError("merge keys copy more entries than a task can hold")
+            combined |= source
+        combined |= mapping
+        mapping.clear()
+        mapping.update(combined)
+
+    def _anchored(self, event: yaml.NodeEvent, value: Any) -> Any:
+        if event.anchor in self._anchors:
+            raise ValueError(f"the anchor {event.anchor} is defined again {_on_line(event)}")
+        self._anchors[event.anchor] = value
+        return value
+
+    def _collection(self, event: yaml.CollectionStartEvent, tags: tuple, empty: list | dict) -> Any:
+        if event.tag not in tags:
+            raise ValueError(f"unknown tag {event.tag} {_on_line(event)}")
+        return empty if event.anchor is None else self._anchored(event, empty)
+
+    def _scalar(self, event: yaml.ScalarEvent, is_key: bool) -> Any:
+        text = event.value
+        if is_key and text == "=":
+            value = text
+        elif not event.implicit[0]:
+            value = self._tagged(event.tag, text)
+        elif len(text) <= _LONGEST_CACHED_SCALAR:
+            value = self._short_plain(text)
+        else:
+            value = self._plain(text)
+        return value if event.anchor is None else self._anchored(event, value)
 
     def _plain(self, text: str) -> Any:
         return self._tagged(self._types.resolve(yaml.ScalarNode, text, (True, False)), text)
@@ -109,15 +199,12 @@ class DocumentReader:
         return self._types.yaml_constructors[tag](self._types, yaml.ScalarNode(tag, text))
 
 
-def _refuse_deep_nesting(text: str) -> None:
-    if len(text) <= MAX_NESTING or sum(map(text.count, "[{-?:")) <= MAX_NESTING:
-        return
-    depth = 0
-    for event in yaml.parse(text, yaml.CSafeLoader):
-        depth += isinstance(event, yaml.CollectionStartEvent)
-        depth -= isinstance(event, yaml.CollectionEndEvent)
-        if depth > MAX_NESTING:
-            raise ValueError(f"nested more than {MAX_NESTING} levels deep")
+def _is_merge_key(event: yaml.ScalarEvent) -> bool:
+    return event.value == "<<" and event.implicit[0] or event.tag == _MERGE_TAG
+
+
+def _on_line(event: yaml.Event) -> str:
+    return f"on line {event.start_mark.line + 1}"
 
 
 def decode_files(

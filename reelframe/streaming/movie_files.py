@@ -3,17 +3,18 @@
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelframe.catalog import Catalog, commit_catalog
-from reelframe.functions.paths import ARRIVAL_ORDER
+from reelframe.functions.paths import ARRIVAL_ORDER, is_yaml
 from reelframe.jobs.loading import LOADED_FILES, file_logs, unseen_files
 from reelframe.operators.loading import Load, LoadOptions, stage_files
 from reelframe.plans.joins import prune
 from reelframe.plans.merging import TableChange, first_per_key
 from reelframe.plans.staging import stage
+from reelframe.sources.folders import scan_folder
 from reelframe.sources.movie_files import accepted
 from reelframe.sources.snapshots import Snapshot
 from reelframe.streaming.runner import start_merging
@@ -51,7 +52,7 @@ def merge_arrivals(snapshot: Snapshot, files: DataFrame, nested_songs: bool = Tr
     """Load the files that are new, as if all files so far had come in order of ``modified_at``."""
     options = LoadOptions(nested_songs=nested_songs)
     catalog = Catalog.from_snapshot(snapshot)
-    new_files = unseen_files(snapshot, first_per_key(files, "file_path", "modified_at"))
+    new_files = first_per_key(unseen_files(snapshot, files.where(is_yaml())), "origin", "modified_at")
     prepared, measured = stage_files(catalog, new_files, options)
     if not measured["rows"]:
         return snapshot
@@ -70,3 +71,23 @@ def stream_movie_files(
     """Load each arriving path exactly once. No file is too late, and batching does not matter."""
     merge = partial(merge_arrivals, nested_songs=nested_songs)
     return start_merging(files, location, "movie_files", merge, every)
+
+
+def watch_movie_folder(
+    spark: SparkSession,
+    folder: str,
+    location: str,
+    every: str | None = None,
+    nested_songs: bool = True,
+) -> StreamingQuery:
+    """Load the files that land in a tree, exactly those that a batch scan of it sees.
+
+    Spark's file source would skip empty files and names that start with ``_`` or ``.``. So the stream
+    only keeps time, and on each tick the executors list the tree and open the files that are new.
+    """
+
+    def merge_new_files(snapshot: Snapshot, _tick: DataFrame) -> Snapshot:
+        return merge_arrivals(snapshot, scan_folder(spark, folder), nested_songs)
+
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start_merging(ticks, location, "movie_folder", merge_new_files, every)

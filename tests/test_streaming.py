@@ -15,10 +15,9 @@ from reelframe.jobs.records import REJECTED_RECORDS, record_tables
 from reelframe.operators.record_tables import table_cells
 from reelframe.queries import sql_definitions, streams
 from reelframe.sources.filesystem import SharedPath
-from reelframe.sources.folders import stream_folder
 from reelframe.sources.snapshots import Snapshot
 from reelframe.streaming import activity, runner
-from reelframe.streaming.movie_files import stream_movie_files
+from reelframe.streaming.movie_files import watch_movie_folder
 from tests.support.awkward_data import as_yaml, movie_document
 from tests.support.catalogs import assert_same_catalog
 from tests.support.change_model import run_as_batch
@@ -90,7 +89,7 @@ def test_late_movie_files_take_their_place(spark, awkward, location, in_three_de
     assert_same_rows(result, by_arrival(awkward).summary(*result.columns))
     assert_same_catalog(Catalog.open(spark, location), by_arrival(awkward))
     assert_same_rows(
-        Snapshot.open(spark, location).read(REJECTED_FILES).drop("message"),
+        Snapshot.open(spark, location).read(REJECTED_FILES).select("file_path", "reason"),
         [(doc.path, doc.reason) for doc in read_documents(awkward) if doc.reason],
     )
 
@@ -109,7 +108,7 @@ def test_late_record_files_never_overwrite_newer_values(
         in_three_deliveries(streams.stream_record_upserts, "record_files"), stored_columns(table)
     )
     snapshot = Snapshot.open(spark, location)
-    assert_same_rows(table_cells(record_tables(snapshot)["yaml_data"]), table.cells())
+    assert_same_rows(table_cells(spark, record_tables(snapshot)).drop("table_name"), table.cells())
     assert snapshot.read(REJECTED_RECORDS).count() == len(table.rejected)
 
 
@@ -145,11 +144,16 @@ def test_counts_and_alerts_neither_lose_nor_repeat(awkward, in_three_deliveries,
     )
 
 
-def test_files_landing_in_a_real_folder(spark, tmp_path, location):
-    year = tmp_path / "in box" / "1971"
-    year.mkdir(parents=True)
-    for title in ("One [a]", "Two"):
-        (year / f"{title}.yaml").write_bytes(as_yaml(movie_document(title)))
-        stream_movie_files(stream_folder(spark, str(year.parent)), location).awaitTermination()
-    loaded = rows_of(Snapshot.open(spark, location).read("loaded_files"))
-    assert sorted(row["file_path"] for row in loaded) == ["1971/One [a].yaml", "1971/Two.yaml"]
+def test_every_file_landing_in_a_real_folder_is_loaded_or_rejected_once(spark, tmp_path, location):
+    inbox = tmp_path / "in box"
+    (inbox / "1971" / "...And Then").mkdir(parents=True)
+    (inbox / "empty.yaml").touch()
+    paths = ["1971/One [a].yaml", "_u.yaml", "1971/...And Then/a.yaml"]
+    for landing in (paths[:2], paths[2:], []):
+        for path in landing:
+            (inbox / path).write_bytes(as_yaml(movie_document(path)))
+        watch_movie_folder(spark, str(inbox), location).awaitTermination()
+    after = Snapshot.open(spark, location)
+    assert after.version == 2
+    assert_same_rows(after.read("loaded_files").select("file_path"), zip(paths))
+    assert_same_rows(after.read(REJECTED_FILES).select("file_path"), [("empty.yaml",)])

@@ -15,19 +15,23 @@ from reelframe.sources.folders import scan_folder, write_folder
 from reelframe.sources.movie_files import decode_movie_files
 from reelframe.sources.record_files import decode_record_files
 from reelframe.sources.yaml_values import DocumentReader, UnreadableError
-from tests.support.awkward_data import as_yaml
+from tests.support.awkward_data import as_yaml, movie_document
 from tests.support.tables import assert_same_rows, frame, rows_of
 
 ALIAS_BOMB = "a0: &a0 [x]\n" + "".join(
     f"a{n}: &a{n} [{f'*a{n - 1}, ' * 9}]\n" for n in range(1, 30)
 )
+# Each file with its fate as a movie file and as a record file.
 HOSTILE = [
-    b"[" * 200_000,
-    b"- " * 1_500 + b"x",
-    b"&loop [*loop]",
-    ALIAS_BOMB.encode(),
-    b"? [a]\n: 1",
-    b'a: "\\ud800"',
+    (b"[" * 200_000, "unreadable", "unreadable"),
+    (b"- " * 1_500 + b"x", "shape", "bad_shape"),
+    (b"- " * 200_000 + b"x", "shape", "bad_shape"),
+    (b"&loop [*loop]", "shape", "bad_shape"),
+    (ALIAS_BOMB.encode(), "shape", "ok"),
+    (as_yaml(movie_document()) + ALIAS_BOMB.encode(), None, "ok"),
+    (b"? [a]\n: 1", "unreadable", "unreadable"),
+    (b"a: *missing", "unreadable", "unreadable"),
+    (b'a: "\\ud800"', "unreadable", "unreadable"),
 ]
 
 
@@ -111,16 +115,31 @@ def test_reader_agrees_with_the_standard_loader_on_tags_styles_and_merges():
 
 
 def test_hostile_files_are_reported_and_stop_nothing(spark):
-    rows = [{"file_path": f"{n}.yaml", "file_bytes": raw} for n, raw in enumerate(HOSTILE)]
-    expected = [("unreadable",)] * len(HOSTILE)
+    rows = [{"file_path": f"{n}.yaml", "file_bytes": case[0]} for n, case in enumerate(HOSTILE)]
+    movies = decode_movie_files(frame(spark, "movie_files", rows))
+    records = decode_record_files(frame(spark, "record_files", rows))
     assert_same_rows(
-        decode_movie_files(frame(spark, "movie_files", rows)).select("reason"), expected
-    )
-    assert_same_rows(
-        decode_record_files(frame(spark, "record_files", rows)).select("status"), expected
+        movies.join(records, "file_path").select("file_path", "reason", "status"),
+        [(f"{n}.yaml", *case[1:]) for n, case in enumerate(HOSTILE)],
     )
 
 
+def test_text_forms_at_their_edges(spark):
+    deep = "[" * 3_000 + "]" * 3_000
+    forms = {
+        "a: [.inf, -.inf, .nan, 1.0, ~, no]": [("a", '["inf","-inf","nan",1.0,null,false]')],
+        "a: {z: [], ~: {}, é: 2024-01-02}": [("a", '{"null":{},"z":[],"é":"2024-01-02"}')],
+        "{~: 1, 'null': 2, ~: 3}": [("null", "3")],
+        "a: 2024-01-02T03:04:05Z": [("a", "2024-01-02 03:04:05+00:00")],
+        "a: 2024-01-02 03:04:05.5": [("a", "2024-01-02 03:04:05.500000")],
+        "{a: &x [1], b: [*x, *x]}": [("a", "[1]"), ("b", "[[1],[1]]")],
+        f"a: {deep}": [("a", deep)],
+    }
+    files = frame(spark, "record_files", [{"file_path": t, "file_bytes": t.encode()} for t in forms])
+    fields = "transform(records[0], field -> (field.key, field.text))"
+    assert_same_rows(decode_record_files(files).selectExpr("file_path", fields), forms.items())
+
+
 def test_integers_of_any_size_keep_their_digits(spark):
     files = frame(spark, "record_files", [{"file_path": "a", "file_bytes": b"n: " + b"7" * 5_000}])
     assert decode_record_files(files).selectExpr("records[0][0].text").first()[0] == "7" * 5_000
@@ -162,7 +181,8 @@ def test_folder_scan_misses_no_file(spark, tmp_path):
         os.utime(tmp_path / path, (0, 86_400))
     files = scan_folder(spark, str(tmp_path))
     assert_same_rows(
-        files, [(path, datetime(1970, 1, 2), b"x" * size) for size, path in enumerate(paths)]
+        files,
+        [(p, datetime(1970, 1, 2), b"x" * size, f"{tmp_path}/{p}") for size, p in enumerate(paths)],
     )
     listed = rows_of(list_by_depth(files).orderBy("depth", "load_order"))
     assert [(row["depth"], paths.index(row["file_path"])) for row in listed] == [
@@ -170,6 +190,14 @@ def test_folder_scan_misses_no_file(spark, tmp_path):
     ]
 
 
+def test_flat_folder_is_listed_in_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reelframe.sources.folders.ENTRIES_PER_BATCH", 7)
+    for number in range(50):
+        (tmp_path / str(number)).touch()
+    listed = scan_folder(spark, str(tmp_path)).select("file_path")
+    assert_same_rows(listed, [(str(number),) for number in range(50)])
+
+
 def test_folders_must_exist_to_be_read_and_not_to_be_written(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         scan_folder(spark, str(tmp_path / "absent"))
