@@ -15,7 +15,7 @@ from reelframe.operators.credit_graph import stored_links
 from reelframe.operators.label_suggestions import SUGGESTION_COLUMNS, LabelModel, accuracies
 from reelframe.operators.themes import THEMES, discover_themes
 from reelframe.plans.parallel import together
-from reelframe.plans.staging import freeze
+from reelframe.plans.staging import freeze, scratch_scope
 from reelframe.sources.snapshots import Snapshot
 
 log = logging.getLogger(__name__)
@@ -64,6 +64,7 @@ def learn_casts(catalog: Catalog, location: str) -> Snapshot:
 
 def learn_themes(catalog: Catalog, location: str, themes: int = THEMES) -> Snapshot:
     """Discover themes, and store each movie's tag and each theme's keywords per language."""
-    tags, keywords = discover_themes(catalog, themes)
     snapshot = Snapshot.open(catalog.spark, location)
-    return snapshot.replace_tables({THEME_TAGS: tags, THEME_KEYWORDS: keywords})
+    with scratch_scope():
+        tags, keywords = discover_themes(catalog, themes)
+        return snapshot.replace_tables({THEME_TAGS: tags, THEME_KEYWORDS: keywords})

@@ -1,90 +1,95 @@
-"""Predict a commentary's language and type from its text, with two naive Bayes models."""
+"""Predict a commentary's language and type from its text, by naive Bayes.
+
+The model is a table of counts, built by aggregates and applied by a join. It holds every label and
+every term of the training rows, and a label that is only a slip loses through its small prior.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.functions.text import terms
-from reelframe.plans.parallel import side_by_side, spread
+from reelframe.plans.joins import lookup
+from reelframe.plans.parallel import spread
+from reelframe.plans.staging import stage, stage_measured
 from reelframe.schemas import LABELS
 from reelframe.sources.tables import literal_path
 
 SUGGESTION_COLUMNS = {"language": "suggested_language", "commentary_type": "suggested_type"}
 
-HASH_BUCKETS = 1 << 16
-
-# A label on fewer than one row in this many is a slip, to be corrected and not suggested. That
-# also bounds the number of classes, and so the size of the models.
-RAREST_LABEL = 500
-
+# Each label's counts are blended with this many tokens of the whole corpus, per distinct token.
 # Languages share almost no words, while types share nearly all and need more smoothing.
-_SMOOTHING = {"language": 0.01, "commentary_type": 0.3}
+_SMOOTHING = {"language": 0.1, "commentary_type": 3.0}
 
+# Every text has this token, so its count is the label's number of rows.
+_ANY_TEXT = "any text"
 
-def _with_features(commentaries: DataFrame) -> DataFrame:
-    """Hash each text's distinct terms, and its size on a logarithmic scale, into a vector."""
-    tokens = spread(commentaries, "commentary_id").withColumn("terms", terms("commentary_text"))
-    sizes = """array('characters ' || int(3 * log2(length(commentary_text) + 1)),
-                     'terms ' || int(3 * log2(size(terms) + 1)))"""
-    hashing = HashingTF(
-        inputCol="tokens", outputCol="features", numFeatures=HASH_BUCKETS, binary=True
-    )
-    return hashing.transform(tokens.withColumn("tokens", F.expr(f"concat(terms, {sizes})")))
+# Log odds are whole multiples of one over this, so that sums are the same in any order.
+_RESOLUTION = 1 << 20
 
 
-def _common_labels(training: DataFrame, label: str, total: int) -> list[str]:
-    counts = training.groupBy(label).count().orderBy(F.desc("count"), label)
-    first, *others = counts.limit(RAREST_LABEL).collect()
-    return [first[label], *(name for name, count in others if count * RAREST_LABEL >= total)]
+def _tokens(commentaries: DataFrame) -> DataFrame:
+    """One row per text and ``token``: its distinct terms, and its size on a logarithmic scale."""
+    split = spread(commentaries, "commentary_id").withColumn("terms", terms("commentary_text"))
+    others = f"""array('{_ANY_TEXT}',
+                       'characters ' || int(3 * log2(length(commentary_text) + 1)),
+                       'terms ' || int(3 * log2(size(terms) + 1)))"""
+    return split.withColumn("token", F.expr(f"explode(array_union(terms, {others}))"))
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """What was learned about both labels. It can be saved, and applied to any later texts."""
+    """What was learned about both labels. It can be saved, and applied to any later texts.
+
+    Attributes:
+        evidence: per ``token``, its ``votes``: for each ``field`` and ``label`` that was seen with
+            it, the ``weight`` that it adds and the ``cost`` to that label of any known token.
+    """
 
-    pipeline: PipelineModel
+    evidence: DataFrame
 
     @classmethod
     def train(cls, commentaries: DataFrame) -> "LabelModel":
-        total = commentaries.count()
-        if not total:
+        uses = _tokens(commentaries).unpivot("token", list(LABELS), "field", "label")
+        counts = stage(uses.groupBy("token", "field", "label").count())
+        overall = counts.where(f"field = '{LABELS[0]}'").groupBy("token")
+        overall, corpus = stage_measured(overall.agg(F.expr("sum(count) AS uses")), uses="sum(uses)")
+        if not corpus["rows"]:
             raise ValueError("there are no commentaries to learn from")
-        examples = _with_features(commentaries).select("features", *LABELS).persist()
-
-        def fit(label: str) -> list:
-            names = _common_labels(commentaries, label, total)
-            classed = examples.withColumn("label", F.array_position(F.lit(names), F.col(label)) - 1)
-            bayes = NaiveBayes(
-                smoothing=_SMOOTHING[label],
-                predictionCol=f"{label}_class",
-                rawPredictionCol="",
-                probabilityCol="",
-            )
-            naming = IndexToString(
-                inputCol=f"{label}_class", outputCol=SUGGESTION_COLUMNS[label], labels=names
-            )
-            return [bayes.fit(classed.where("label >= 0")), naming]
-
-        try:
-            fitted = side_by_side(commentaries.sparkSession, fit, LABELS)
-        finally:
-            examples.unpersist()
-        return cls(PipelineModel([stage for stages in fitted for stage in stages]))
+
+        by_field = (f"WHEN '{field}' THEN {each * corpus['rows']}D" for field, each in _SMOOTHING.items())
+        sizes = counts.groupBy("label", "field").agg(
+            F.expr("sum(count) AS size"), F.expr(f"CASE field {' '.join(by_field)} END AS blend")
+        )
+        weight = f"""ln(1 + count / (blend * uses / {corpus["uses"]}))
+                     + if(token = '{_ANY_TEXT}', ln(count), 0)"""
+        vote = f"""struct(field, label, bigint({_RESOLUTION} * ({weight})) AS weight,
+                          bigint({_RESOLUTION} * ln(1 + size / blend)) AS cost)"""
+        weighed = lookup(counts, sizes, ["label", "field"]).join(overall, "token")
+        return cls(stage(weighed.groupBy("token").agg(F.expr(f"collect_list({vote}) AS votes"))))
 
     @classmethod
     def load(cls, location: str) -> "LabelModel":
-        return cls(PipelineModel.load(literal_path(location)))
+        return cls(SparkSession.active().read.parquet(literal_path(location)))
 
     def save(self, location: str) -> None:
-        self.pipeline.save(location)
+        self.evidence.write.parquet(location)
 
     def suggest(self, commentaries: DataFrame) -> DataFrame:
         """Add ``suggested_language`` and ``suggested_type``, from the text alone."""
-        labelled = self.pipeline.transform(_with_features(commentaries))
+        known = lookup(_tokens(commentaries).select("commentary_id", "token"), self.evidence, "token")
+        tallies = (
+            known.selectExpr("commentary_id", "posexplode(votes) AS (place, vote)")
+            .groupBy("commentary_id", "vote.field", "vote.label", "vote.cost")
+            .agg(F.expr("sum(vote.weight) AS weight"), F.expr("count_if(place = 0) AS tokens"))
+            .selectExpr("*", "weight - cost * sum(tokens) OVER (PARTITION BY commentary_id) AS odds")
+        )
+        best = (
+            F.expr(f"max(if(field = '{field}', struct(odds, label), NULL)).label AS {column}")
+            for field, column in SUGGESTION_COLUMNS.items()
+        )
+        labelled = commentaries.join(tallies.groupBy("commentary_id").agg(*best), "commentary_id", "left")
         return labelled.select(*commentaries.columns, *SUGGESTION_COLUMNS.values())
 
 

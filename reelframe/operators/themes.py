@@ -7,32 +7,29 @@ languages tie those distributions together.
 
 Power iteration finds the main directions in which movies differ. They give the starting point for
 expectation-maximization, which from a random start tends to merge some themes and split others.
-Each step of either is one Spark pass over the movies; only the model, a matrix of bounded size, is
-ever gathered.
+The model is a table with a vector for every term of every language, and each step of either method
+joins it to the terms' uses and aggregates. Only matrices of themes by themes are ever gathered.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.catalog import Catalog
 from reelframe.functions.text import terms
 from reelframe.plans.joins import lookup
-from reelframe.plans.parallel import spread, task_count
-from reelframe.plans.staging import freeze
-from reelframe.sources.tables import empty_table, small_table
+from reelframe.plans.parallel import spread
+from reelframe.plans.staging import stage, stage_measured
+from reelframe.sources.tables import empty_table
 
 THEMES = 12
 POWER_PASSES = 4
 REFINING_PASSES = 3
-VOCABULARY_SIZE = 16_000
-MIN_MOVIES_PER_TERM = 3
-MAX_TERM_LENGTH = 64
 KEYWORDS_PER_LANGUAGE = 5
 
 # Uses added to a term's counts, which keeps rare terms from deciding.
@@ -40,180 +37,208 @@ _THEME_SMOOTHING = 2.0
 _AXIS_SMOOTHING = 10.0
 # With this many terms a movie has its full say, and more text does not make it surer.
 _AMPLE_TEXT = 40.0
-# What movies contribute is a multiple of one over this, so sums are the same in any order.
+# Whatever is summed is a multiple of one over this, so sums are the same in any order.
 _RESOLUTION = 4096
 _CENTRING_STEPS = 5
 # The first guess is softened by this factor, so that refining can still overrule it.
 _FIRST_CONFIDENCE = 0.3
 
-_TAGS = "movie_id bigint, theme_id int, confidence double"
-_KEYWORDS = "theme_id int, language string, language_rank int, keywords array<string>"
+_TAGS = "movie_id bigint, theme_id int, confidence double, languages array<string>"
+_KEYWORDS = "theme_id int, language string, keywords array<string>"
 
 
 class Themes(NamedTuple):
     """What was discovered.
 
     Attributes:
-        tags: ``movie_id``, ``theme_id`` and ``confidence`` of every movie with usable text.
-        keywords: per ``theme_id`` and ``language``, its most telling ``keywords``, and the
-            ``language_rank`` by amount of text.
+        tags: ``movie_id``, ``theme_id`` and ``confidence`` of every movie that has any term, and its
+            ``languages`` by amount of text.
+        keywords: per ``theme_id`` and ``language``, its most telling ``keywords``.
     """
 
     tags: DataFrame
     keywords: DataFrame
 
 
-def _movie_bags(catalog: Catalog, vocabulary_size: int) -> tuple[DataFrame, pd.DataFrame]:
-    """Each movie's weighted terms, at most one per vocabulary entry, and that vocabulary."""
-    uses = spread(catalog.commentaries, "commentary_id").select(
-        "movie_id",
-        F.expr("lower(trim(language)) AS language"),
-        F.explode(F.array_distinct(terms("commentary_text"))).alias("term"),
-    )
-    weights = uses.groupBy(*uses.columns).agg(F.expr("int(log2(count(*))) + 1 AS weight"))
-    weights = freeze(lookup(weights, catalog.movies.select("movie_id"), "movie_id", "semi"))
-    vocabulary = (
-        weights.where(f"greatest(length(language), length(term)) <= {MAX_TERM_LENGTH}")
-        .groupBy("language", "term")
-        .agg(F.expr("count(*) AS movies"), F.expr("sum(weight) AS total"))
-        .where(f"movies >= {MIN_MOVIES_PER_TERM}")
-        .orderBy(F.desc("movies"), "language", "term")
-        .limit(vocabulary_size)
-        .toArrow()
-    )
-    indexed = vocabulary.append_column("index", pa.array(np.arange(vocabulary.num_rows)))
-    bags = (
-        weights.join(F.broadcast(catalog.spark.createDataFrame(indexed)), ["language", "term"])
-        .repartition(task_count(catalog.commentaries), "movie_id")
-        .groupBy("movie_id")
-        .agg(F.expr("sort_array(collect_list(struct(index, weight))) AS bag"))
-    )
-    return freeze(bags), vocabulary.to_pandas()
+def _matrix(column: pa.Array) -> np.ndarray:
+    values = column.flatten() if pa.types.is_list(column.type) else column
+    return values.to_numpy().reshape(len(column), -1)
 
 
-class _Bags:
-    """A batch of movies as a sparse movie-by-term matrix."""
+def _vectors(function: Callable[..., np.ndarray], *columns: str) -> Column:
+    """A vector per row, from a function that sees each column of a batch as a matrix."""
 
-    def __init__(self, batch: pa.RecordBatch):
-        self.term, self.weight = (part.to_numpy() for part in batch["bag"].flatten().flatten())
-        self.movie = np.repeat(np.arange(batch.num_rows), batch["bag"].value_lengths().to_numpy())
-        self.sizes = np.bincount(self.movie, self.weight)
+    def apply(batch: pa.Array) -> pa.Array:
+        result = np.rint(function(*map(_matrix, batch.flatten())) * _RESOLUTION) / _RESOLUTION
+        rows = pa.FixedSizeListArray.from_arrays(result.ravel(), result.shape[1])
+        return rows.cast(pa.list_(pa.float64()))
 
-    def scores(self, model: np.ndarray) -> np.ndarray:
-        return np.array([np.bincount(self.movie, self.weight * row[self.term]) for row in model])
+    return F.arrow_udf(apply, "array<double>")(F.struct(*columns))
 
-    def coordinates(self, axes: np.ndarray) -> np.ndarray:
-        return self.scores(axes) / (self.sizes + _AMPLE_TEXT)
 
-    def memberships(self, log_lift: np.ndarray) -> np.ndarray:
-        fit = self.scores(log_lift) * np.minimum(1, _AMPLE_TEXT / self.sizes)
-        odds = np.exp(fit - fit.max(axis=0))
-        return odds / odds.sum(axis=0)
+def _weighted_sum(weight: str, width: int) -> Column:
+    return F.expr(f"array({', '.join(f'sum({weight} * vector[{i}])' for i in range(width))})")
 
 
-def _term_sums(
-    bags: DataFrame, model: np.ndarray, response: Callable[[_Bags, np.ndarray], np.ndarray]
-) -> np.ndarray:
-    """One pass: per row of the model and term, the summed ``response`` of the movies using it."""
-    names = [f"row_{row}" for row in range(len(model))]
+def _summed(model: DataFrame, function: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum over all batches of a small array that their ``vector`` and ``total`` give, flattened."""
 
-    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(model.shape)
-        for bag in map(_Bags, batches):
-            responses = np.rint(response(bag, model) * _RESOLUTION) / _RESOLUTION
-            for total, row in zip(sums, responses, strict=True):
-                total += np.bincount(bag.term, bag.weight * row[bag.movie], len(total))
-        seen = np.flatnonzero(sums.any(axis=0))
-        yield pa.record_batch([seen, *sums[:, seen]], ["index", *names])
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.ravel(sum((function(*map(_matrix, batch.columns)) for batch in batches), 0.0))
+        yield pa.record_batch({"cell": np.arange(len(cells)), "value": cells})
 
-    schema = ", ".join(["index bigint", *(f"{name} double" for name in names)])
-    summed = bags.mapInArrow(sum_batches, schema).groupBy("index").sum(*names).toArrow()
-    sums = np.zeros(model.shape)
-    sums[:, summed["index"].to_numpy()] = [column.to_numpy() for column in summed.columns[1:]]
-    return sums
+    parts = model.select("vector", "total").mapInArrow(per_task, "cell bigint, value double")
+    return np.array([value for _, value in sorted(parts.groupBy("cell").sum("value").collect())])
 
 
-class _Languages:
-    """Measures of terms against the other terms of their own language."""
+class _Corpus:
+    """Which movie uses which term how much. A model is ``vocabulary`` with a ``vector`` column."""
 
-    def __init__(self, vocabulary: pd.DataFrame):
-        self._language = vocabulary["language"].factorize()[0]
-        self.totals = vocabulary["total"].to_numpy(float)
-        self._shares = self.totals / self._sums([self.totals])
+    def __init__(self, catalog: Catalog):
+        used = spread(catalog.commentaries, "commentary_id").select(
+            "movie_id",
+            F.expr("lower(trim(language)) AS language"),
+            F.explode(F.array_distinct(terms("commentary_text"))).alias("term"),
+        )
+        weights = used.groupBy(*used.columns).agg(F.expr("int(log2(count(*))) + 1 AS weight"))
+        weights = lookup(weights, catalog.movies.select("movie_id"), "movie_id", "semi")
+        self.uses, measured = stage_measured(
+            weights.withColumn("term_id", F.xxhash64("language", "term")), mass="sum(weight)"
+        )
+        self.mass = measured["mass"]
+        self.vocabulary = stage(
+            self.uses.groupBy("term_id", "language", "term").agg(F.expr("sum(weight) AS total"))
+        )
 
-    def _sums(self, rows) -> np.ndarray:
-        return np.array([np.bincount(self._language, row)[self._language] for row in rows])
+    def movies(self, model: DataFrame, width: int, response: Callable) -> DataFrame:
+        """Per movie, its ``response`` to the sum of its terms' vectors and to their number."""
+        sums = lookup(self.uses, model.select("term_id", "vector"), "term_id").groupBy("movie_id")
+        sums = sums.agg(_weighted_sum("weight", width).alias("sums"), F.expr("sum(weight) AS size"))
+        return sums.select("movie_id", _vectors(response, "sums", "size").alias("vector"))
+
+    def step(self, model: DataFrame, width: int, response: Callable) -> DataFrame:
+        """Per term, the summed responses of the movies that use it."""
+        pulled = lookup(self.uses, self.movies(model, width, response), "movie_id").groupBy("term_id")
+        pulled = pulled.agg(_weighted_sum("weight", width).alias("vector"))
+        return self.vocabulary.join(pulled, "term_id")
+
+
+def _beside_language(model: DataFrame, weight: str, width: int) -> DataFrame:
+    """Add ``sums`` of the weighted vectors of each term's language, and its ``language_total``."""
+    languages = model.groupBy("language").agg(
+        _weighted_sum(weight, width).alias("sums"), F.expr("sum(total) AS language_total")
+    )
+    return lookup(model, languages, "language")
 
-    def axes(self, directions: np.ndarray) -> np.ndarray:
-        """Uncorrelated axes through the directions, strongest first and blind to language."""
-        scale = np.sqrt(self.totals / self.totals.sum())
-        centred = directions - self._sums(directions * self._shares)
-        return np.linalg.svd(centred * scale, full_matrices=False)[2] / scale
 
-    def log_lift(self, counts: np.ndarray) -> np.ndarray:
-        """How much likelier each term is in each theme than in its language, as a log."""
-        lift = (counts + _THEME_SMOOTHING) / (self._sums(counts) * self._shares + _THEME_SMOOTHING)
-        return np.log(lift / self._sums(lift * self._shares))
+def _axes(corpus: _Corpus, directions: DataFrame, width: int, kept: int) -> DataFrame:
+    """The ``kept`` strongest uncorrelated axes through the directions, blind to language."""
+    placed = _beside_language(stage(directions), "total", width)
+
+    def centred(turn: np.ndarray) -> DataFrame:
+        turned = _vectors(lambda v, sums, n: (v - sums / n) @ turn, "vector", "sums", "language_total")
+        return placed.withColumn("vector", turned)
+
+    moments = _summed(centred(np.eye(width)), lambda vectors, total: (vectors * total).T @ vectors)
+    turn, variances, _ = np.linalg.svd(moments.reshape(width, width) / corpus.mass)
+    return centred((turn / np.sqrt(variances + _RESOLUTION**-2))[:, :kept])
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-12)
 
 
-def _first_guess(axes: np.ndarray, totals: np.ndarray) -> np.ndarray:
+def _outermost(axes: DataFrame, unexplained: np.ndarray) -> np.ndarray:
+    """The vector of the term that reaches furthest into the ``unexplained`` directions."""
+
+    def reach(vectors: np.ndarray, total: np.ndarray) -> np.ndarray:
+        return total * np.square(vectors @ unexplained).sum(axis=1, keepdims=True)
+
+    reaching = axes.withColumn("reach", _vectors(reach, "vector", "total"))
+    return np.array(reaching.orderBy(F.desc("reach"), "term_id").first()["vector"])
+
+
+def _pull_on(centres: np.ndarray, vectors: np.ndarray, total: np.ndarray) -> np.ndarray:
+    points = np.rint(vectors * np.sqrt(total))
+    reach = np.rint(centres @ points.T)
+    return ((reach == reach.max(axis=0)) * reach**2) @ points
+
+
+def _first_guess(axes: DataFrame, themes: int) -> DataFrame:
     """One theme per spike that the terms form along the axes, found from the outermost terms."""
-    points = unexplained = (axes * np.sqrt(totals)).T
-    spikes = []
-    for _ in axes:
-        outermost = np.linalg.norm(unexplained, axis=1).argmax()
-        spikes.append(_unit(points[outermost]))
-        direction = _unit(unexplained[outermost])
-        unexplained = unexplained - np.outer(unexplained @ direction, direction)
+    spikes, unexplained = [], np.eye(themes - 1)
+    for _ in range(themes - 1):
+        spikes.append(_unit(_outermost(axes, unexplained)))
+        direction = _unit(spikes[-1] @ unexplained)
+        unexplained = unexplained - np.outer(direction, direction)
     centres = _unit(np.array([*spikes, -sum(spikes)]))
     for _ in range(_CENTRING_STEPS):
-        reach = centres @ points.T
-        centres = _unit(((reach == reach.max(axis=0)) * reach**2) @ points)
-    return _FIRST_CONFIDENCE * centres @ axes
+        centres = _unit(_summed(axes, partial(_pull_on, centres)).reshape(centres.shape))
+    return axes.withColumn("vector", _vectors(lambda v: _FIRST_CONFIDENCE * v @ centres.T, "vector"))
+
+
+def _memberships(log_lifts: np.ndarray, size: np.ndarray) -> np.ndarray:
+    fit = log_lifts * np.minimum(1, _AMPLE_TEXT / size)
+    odds = np.exp(fit - fit.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
 
+def _log_lift(counts: DataFrame, themes: int) -> DataFrame:
+    """How much likelier each term is in each theme than in its language, as a log; and ``counts``."""
 
-def _keywords(vocabulary: pd.DataFrame, salience: np.ndarray) -> Iterator[tuple]:
-    languages = vocabulary.groupby("language")
-    by_size = languages["total"].sum().sort_values(ascending=False, kind="stable")
-    for rank, language in enumerate(by_size.index, start=1):
-        own = languages.indices[language]
-        for theme, scores in enumerate(salience[:, own], start=1):
-            best = own[np.argsort(-scores, kind="stable")[:KEYWORDS_PER_LANGUAGE]]
-            yield theme, language, rank, list(vocabulary["term"][best])
+    def lift(count: np.ndarray, sums: np.ndarray, total: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        expected = sums * total / whole
+        return (count + _THEME_SMOOTHING) / (expected + _THEME_SMOOTHING) + 1 / _RESOLUTION
 
+    lifts = _beside_language(stage(counts), "1", themes).withColumn("counts", F.col("vector"))
+    lifts = lifts.withColumn("vector", _vectors(lift, "counts", "sums", "total", "language_total"))
+    lifts = _beside_language(stage(lifts.drop("sums", "language_total")), "total", themes)
+    normalized = _vectors(lambda v, sums, n: np.log(v * n / sums), "vector", "sums", "language_total")
+    return lifts.withColumn("vector", normalized)
+
+
+def _keywords(model: DataFrame) -> DataFrame:
+    scored = model.selectExpr(
+        "language", "term", "posexplode(zip_with(counts, vector, (n, x) -> n * x)) AS (place, salience)"
+    )
+    rank = "row_number() OVER (PARTITION BY place, language ORDER BY salience DESC, term)"
+    best = scored.withColumn("rank", F.expr(rank)).where(f"rank <= {KEYWORDS_PER_LANGUAGE}")
+    listed = best.groupBy("place", "language").agg(
+        F.expr("sort_array(collect_list(struct(rank, term))).term AS keywords")
+    )
+    return listed.selectExpr("place + 1 AS theme_id", "language", "keywords")
 
-def discover_themes(
-    catalog: Catalog, themes: int = THEMES, vocabulary_size: int = VOCABULARY_SIZE
-) -> Themes:
+
+def _tags(corpus: _Corpus, model: DataFrame, themes: int) -> DataFrame:
+    amounts = corpus.uses.groupBy("movie_id", "language").agg(F.expr("sum(weight) AS amount"))
+    languages = amounts.groupBy("movie_id").agg(
+        F.expr("sort_array(collect_list(struct(-amount, language))).language AS languages")
+    )
+    tags = corpus.movies(model, themes, _memberships).selectExpr(
+        "movie_id",
+        "int(array_position(vector, array_max(vector))) AS theme_id",
+        "array_max(vector) AS confidence",
+    )
+    return tags.join(languages, "movie_id")
+
+
+def discover_themes(catalog: Catalog, themes: int = THEMES) -> Themes:
     """Fit ``themes`` themes to the commentaries of stored movies, and tag each movie with one."""
     if themes < 2:
         raise ValueError(f"there must be at least 2 themes, got {themes}")
-    spark = catalog.spark
-    bags, vocabulary = _movie_bags(catalog, vocabulary_size)
-    if vocabulary.empty:
-        return Themes(empty_table(spark, _TAGS), empty_table(spark, _KEYWORDS))
-
-    languages = _Languages(vocabulary)
-    axes = languages.axes(np.random.default_rng(0).normal(size=(2 * themes, len(vocabulary))))
+    corpus = _Corpus(catalog)
+    if not corpus.mass:
+        return Themes(empty_table(catalog.spark, _TAGS), empty_table(catalog.spark, _KEYWORDS))
+
+    width = 2 * themes
+    noise = f"transform(sequence(1, {width}), axis -> hash(term_id, axis) % 1024 / 1024)"
+    directions = corpus.vocabulary.withColumn("vector", F.expr(noise))
+    damped = _vectors(lambda sums, total: sums / (total + _AXIS_SMOOTHING), "vector", "total")
     for _ in range(POWER_PASSES):
-        pulled = _term_sums(bags, axes, _Bags.coordinates)
-        axes = languages.axes(pulled / (languages.totals + _AXIS_SMOOTHING))
-    log_lift = _first_guess(axes[: themes - 1], languages.totals)
+        axes = _axes(corpus, directions, width, width)
+        pulled = corpus.step(axes, width, lambda sums, size: sums / (size + _AMPLE_TEXT))
+        directions = pulled.withColumn("vector", damped)
+    model = _first_guess(stage(_axes(corpus, directions, width, themes - 1)), themes)
     for _ in range(REFINING_PASSES):
-        counts = _term_sums(bags, log_lift, _Bags.memberships)
-        log_lift = languages.log_lift(counts)
-
-    def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shares = _Bags(batch).memberships(log_lift)
-            best = (shares.argmax(axis=0) + 1).astype(np.int32)
-            yield pa.record_batch(
-                {"movie_id": batch["movie_id"], "theme_id": best, "confidence": shares.max(axis=0)}
-            )
-
-    keywords = list(_keywords(vocabulary, counts * log_lift))
-    return Themes(bags.mapInArrow(tag, _TAGS), small_table(spark, keywords, _KEYWORDS))
+        model = _log_lift(corpus.step(model, themes, _memberships), themes)
+    return Themes(_tags(corpus, model, themes), _keywords(model))

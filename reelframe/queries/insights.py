@@ -10,9 +10,6 @@ from reelframe.plans.joins import lookup
 from reelframe.plans.staging import new_location
 from reelframe.sources.tables import read_table
 
-# A movie's theme is shown by its keywords in this many of the most used languages.
-SHOWN_LANGUAGES = 2
-
 
 def costar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of actors who appeared together repeatedly, and over which years."""
@@ -51,13 +48,14 @@ def suggest_missing_cast(spark: SparkSession, data_dir: str, out: str | None = N
 
 
 def movie_themes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Every movie with its theme and that theme's keywords; null if it has no usable text."""
+    """Every movie with its theme and its keywords in the movie's languages; null without text."""
     catalog = Catalog.from_folder(spark, data_dir)
     learned = learning.learn_themes(catalog, out or new_location(spark, "themes"))
-    shown = learned.read(learning.THEME_KEYWORDS).where(f"language_rank <= {SHOWN_LANGUAGES}")
-    by_language = "sort_array(collect_list(struct(language_rank, keywords)))"
-    keywords = shown.groupBy("theme_id").agg(F.expr(f"flatten({by_language}.keywords) AS keywords"))
-    tagged = catalog.movies.join(learned.read(learning.THEME_TAGS), "movie_id", "left")
-    return lookup(tagged, keywords, "theme_id", "left").select(
-        "movie_id", "movie_name", "theme_id", "confidence", "keywords"
+    tags = learned.read(learning.THEME_TAGS)
+    spoken = tags.selectExpr("* EXCEPT (languages)", "posexplode(languages) AS (place, language)")
+    described = (
+        lookup(spoken, learned.read(learning.THEME_KEYWORDS), ["language", "theme_id"])
+        .groupBy("movie_id", "theme_id", "confidence")
+        .agg(F.expr("flatten(sort_array(collect_list(struct(place, keywords))).keywords) AS keywords"))
     )
+    return catalog.movies.select("movie_id", "movie_name").join(described, "movie_id", "left")

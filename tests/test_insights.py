@@ -156,6 +156,18 @@ def test_equal_texts_get_equal_labels_from_the_training_rows(spark, awkward):
     assert all(len(labels) == 1 for labels in by_text.values())
 
 
+def test_language_with_one_row_in_a_thousand_is_learned(spark):
+    texts = spark.range(12_000).selectExpr(
+        "id AS commentary_id",
+        "'long' AS commentary_type",
+        "if(id % 1000 = 0, 'Korean', 'English') AS language",
+        "concat_ws(' ', transform(array(3, 7, 11), n -> language || id % n)) AS commentary_text",
+    )
+    model = LabelModel.train(texts.where("commentary_id < 10000"))
+    suggested = model.suggest(texts.where("commentary_id >= 10000"))
+    assert suggested.where("language = suggested_language").count() == 2_000
+
+
 def test_cast_suggestions_are_well_formed_and_beat_popularity(spark, data, supplied, location):
     held_out = {link for link in links_of(data) if sum(link) % 10 == 0}
     casts, films = adjacency(set(links_of(data)) - held_out)
@@ -207,6 +219,19 @@ def test_themes_follow_subjects_and_not_languages(spark, tmp_path):
     ) >= 0.95 * len(tagged)
 
 
+def test_small_language_gets_themes_beside_a_large_vocabulary(spark):
+    large = "transform(sequence(1, 200), n -> 'w' || (id * 200 + n) % 20000)"
+    texts = spark.range(410).selectExpr(
+        "id AS commentary_id",
+        "id AS movie_id",
+        "if(id < 400, 'Large', 'Small') AS language",
+        f"if(id < 400, concat_ws(' ', {large}), repeat('x', 70) || id) AS commentary_text",
+    )
+    tags, keywords = discover_themes(Catalog.of(spark, movies=texts, commentaries=texts), themes=2)
+    assert tags.count() == 410
+    assert keywords.where("language = 'small' AND size(keywords) = 5").count() == 2
+
+
 def test_separate_halves_of_a_movies_texts_get_the_same_theme(spark, supplied):
     texts = read_table(spark, supplied.folder, "commentaries").dropDuplicates(["commentary_text"])
     halves = texts.withColumn("movie_id", texts.movie_id * 2 + texts.commentary_id % 2)
