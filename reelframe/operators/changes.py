@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from reelframe.catalog import Catalog, IdMarks, stamp_created_at
 from reelframe.operators.decisions import Decisions
 from reelframe.operators.documents import with_stored_actor
+from reelframe.operators.listings import cast_names
 from reelframe.operators.summaries import with_child_counts
 from reelframe.plans.joins import lookup, prune
-from reelframe.plans.merging import TableChange, last_per_key, last_values, union_all
+from reelframe.plans.merging import TableChange, last_per_key, last_values, matching_ids, union_all
 from reelframe.plans.numbering import number_after
 from reelframe.plans.parallel import together
 from reelframe.plans.staging import stage
@@ -64,32 +65,42 @@ def _accepted_rows(decisions: Decisions, verb: str, table: str) -> DataFrame:
     return requests.withColumn(ID_COLUMNS[table], F.col("row_id"))
 
 
-def _deleted_keys(catalog: Catalog, decisions: Decisions) -> dict[str, list[DataFrame]]:
-    """Per table, the key sets whose rows the deletes and their cascades remove."""
-    gone = {table: [] for table in _ENTITIES}
+def _deleted_keys(
+    catalog: Catalog, decisions: Decisions
+) -> dict[str, tuple[list[DataFrame], DataFrame]]:
+    """Per table that deletes reach: their key sets, and the stored rows that go, by a single key.
+
+    Cascades are resolved on ids alone, so that whole rows are joined only once.
+    """
+    reaching: list[DataFrame] = []
+    deleted = {}
     for table in _ENTITIES:
+        key, own = ID_COLUMNS[table], []
         if _accepts(decisions, "delete", table):
-            gone[table] = [_accepted_rows(decisions, "delete", table).select(ID_COLUMNS[table])]
-    if gone["movies"]:
-        orphaned = lookup(catalog.songs, gone["movies"][0], "movie_id", "semi").select("song_id")
-        gone["songs"] = [stage(union_all([orphaned, *gone["songs"]]).distinct())]
-    return {
-        "movies": gone["movies"],
-        "movie_cast": gone["movies"],
-        "songs": gone["movies"] + gone["songs"],
-        "commentaries": gone["movies"] + gone["songs"] + gone["commentaries"],
-    }
+            own = [_accepted_rows(decisions, "delete", table).select(key)]
+        if reaching:
+            own = [stage(matching_ids(catalog.table(table), key, reaching + own))]
+        if own:
+            reaching = reaching + own
+            deleted[table] = reaching, own[0]
+    if "movies" in deleted:
+        deleted["movie_cast"] = deleted["movies"]
+    return deleted
+
+
+def _cast_lists(decisions: Decisions) -> DataFrame:
+    return (
+        decisions.accepted("create_movie", "patch_movie")
+        .where("cast_names IS NOT NULL")
+        .selectExpr("row_id AS movie_id", "seq", "array_distinct(cast_names) AS cast_names")
+    )
 
 
 def _cast_effects(catalog: Catalog, decisions: Decisions) -> Effects:
     """Add the unseen names of all accepted cast lists, and link each movie to its last list."""
     if not decisions.accepted_types & {"create_movie", "patch_movie"}:
         return Effects({}, decisions.id_marks)
-    lists = (
-        decisions.accepted("create_movie", "patch_movie")
-        .where("cast_names IS NOT NULL")
-        .selectExpr("row_id AS movie_id", "seq", "array_distinct(cast_names) AS cast_names")
-    )
+    lists = _cast_lists(decisions)
     mentions = lists.selectExpr("seq", "explode(cast_names) AS cast_name")
     names = with_stored_actor(catalog, mentions.groupBy("cast_name").agg(F.expr("min(seq) AS seq")))
     unseen, last_id = number_after(
@@ -141,15 +152,29 @@ def effects(catalog: Catalog, decisions: Decisions, batch_time: datetime) -> Eff
         if parts:
             changes[table] = TableChange(**parts)
     for table, keys in deleted.items():
-        if keys:
-            changes[table] = changes.get(table, TableChange()).then_deleting(keys)
+        changes[table] = changes.get(table, TableChange()).then_deleting(*keys)
     return Effects(changes, marks)
 
 
+def _with_final_cast(catalog: Catalog, decisions: Decisions, movies: DataFrame) -> DataFrame:
+    """Add ``cast_names``: the movie's last accepted list, or else its stored cast."""
+    reached = decisions.requests.where("table_name = 'movies'").selectExpr("row_id AS movie_id")
+    listed = last_per_key(_cast_lists(decisions), "movie_id", "seq")
+    return (
+        movies.join(cast_names(catalog, reached.distinct()), "movie_id", "left")
+        .join(listed.selectExpr("movie_id", "cast_names AS listed"), "movie_id", "left")
+        .withColumn("cast_names", F.expr("sort_array(coalesce(listed, cast_names, array()))"))
+        .drop("listed")
+    )
+
+
 def affected_rows(
     catalog: Catalog, decisions: Decisions, changes: dict[str, TableChange]
 ) -> DataFrame:
-    """Per accepted request, as JSON, its row after creates and patches but before deletes."""
+    """Per accepted request, as JSON, its row after creates and patches but before deletes.
+
+    A movie's row includes its ``cast_names``.
+    """
     parts = [empty_table(catalog.spark, _AFFECTED)]
     for table, (noun, _) in _ENTITIES.items():
         types = [name for name in sorted(decisions.accepted_types) if name.endswith(noun)]
@@ -164,6 +189,8 @@ def affected_rows(
         if _accepts(decisions, "create", table):
             created = _accepted_rows(decisions, "create", table)
             rows = rows.unionByName(conform(created, CATALOG_TABLES[table]).drop("created_at"))
+        if table == "movies":
+            rows = _with_final_cast(catalog, decisions, rows)
         described = rows.selectExpr(f"{key} AS row_id", "struct(*) AS row")
         parts.append(
             lookup(requests, described, "row_id").withColumn(
@@ -190,16 +217,13 @@ def cascade_sizes(catalog: Catalog, decisions: Decisions) -> DataFrame:
     """
     deletes = decisions.accepted("delete_movie").select("movie_id", "seq")
     songs = lookup(catalog.songs, deletes, "movie_id")
-    groups = catalog.commentaries.groupBy("movie_id", "song_id").count()
     reached = lookup(
-        lookup(groups, deletes, "movie_id", "left"),
+        lookup(catalog.commentaries, deletes, "movie_id", "left"),
         songs.selectExpr("song_id", "seq AS song_seq"),
         "song_id",
         "left",
-    )
-    commentaries = reached.groupBy(F.expr("least(seq, song_seq) AS seq")).agg(
-        F.expr("sum(count) AS commentaries")
-    )
+    ).selectExpr("least(seq, song_seq) AS seq")
+    commentaries = reached.dropna().groupBy("seq").agg(F.expr("count(*) AS commentaries"))
     links = prune(catalog.movie_cast, deletes, "movie_id")
     sizes = with_child_counts(deletes, cast_links=links, songs=songs).drop("movie_id")
     requests = decisions.requests.where("request_type = 'delete_movie'")

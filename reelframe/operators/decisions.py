@@ -26,6 +26,7 @@ from reelframe.operators.requests import (
     types_using,
 )
 from reelframe.plans.joins import lookup, prune
+from reelframe.plans.merging import union_all
 from reelframe.plans.numbering import number_within
 from reelframe.plans.parallel import together
 from reelframe.plans.staging import freeze_measured, stage_measured
@@ -35,9 +36,6 @@ from reelframe.sources.tables import conform
 # The tables that requests address, with their id columns.
 _TARGETS = {kind.table: ID_COLUMNS[kind.table] for kind in REQUEST_KINDS.values()}
 
-# New ids skip past the unknown ids in requests, but garbage this large must not use them all up.
-_ID_CEILING = 1 << 62
-
 
 def _by_type(value_of: Callable[[str], str | None]) -> str:
     """SQL that picks an expression by request type; null for types that have none."""
@@ -164,6 +162,33 @@ def settle_at_once(addressed: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
+def _past_requested_ids(requests: DataFrame, measured: dict[str, Any], marks: IdMarks) -> IdMarks:
+    """The lowest marks after which the batch's new ids include none that a request names.
+
+    Such a request was not found, and must not seem to have meant a new row. Ids are grouped into
+    spans as long as the run that is needed, so a gap can only lie between neighbouring spans.
+    """
+    unknown = [
+        requests.where(f"{key} > {marks[table]}").selectExpr(
+            f"'{table}' AS table_name",
+            f"{measured[table]}L AS needed",
+            f"explode(array({key}, {marks[table]}L)) AS id",
+        )
+        for table, key in _TARGETS.items()
+        if measured[table] and (measured[key] or 0) > marks[table]
+    ]
+    if not unknown:
+        return marks
+    spans = (
+        union_all(unknown)
+        .selectExpr("*", "explode(array(0, 1)) AS ahead")
+        .groupBy("table_name", "needed", F.expr("id DIV needed - ahead"))
+        .agg(F.expr("max(if(ahead = 0, id, NULL)) AS last"), F.expr("min(if(ahead = 1, id, NULL)) AS next"))
+    )
+    free = spans.where("coalesce(next - last > needed, true)").groupBy("table_name").min("last")
+    return {**marks, **dict(free.collect())}
+
+
 def _draw_ids(
     outline: DataFrame, measured: dict[str, Any], marks: IdMarks
 ) -> tuple[DataFrame, dict[str, int]]:
@@ -238,13 +263,10 @@ def decide(
         deletes=f"count_if({is_type(DELETES)})",
         named_tables="collect_set(if(name_key IS NULL, NULL, table_name))",
         **_CREATE_COUNTS,
-        **{key: f"max(if({key} < {_ID_CEILING}, {key}, NULL))" for key in _TARGETS.values()},
+        **{key: f"max({key})" for key in _TARGETS.values()},
     )
     (addressed, measured), marks = together(catalog.spark, outline, lambda: catalog.id_marks)
-    marks = {
-        table: max(mark, measured.get(ID_COLUMNS[table]) or 0) for table, mark in marks.items()
-    }
-    new_ids, marks = _draw_ids(addressed, measured, marks)
+    new_ids, marks = _draw_ids(addressed, measured, _past_requested_ids(addressed, measured, marks))
     if measured["named_tables"] or measured["deletes"]:
         named = F.col("table_name").isin(measured["named_tables"])
         outcomes = settle(addressed, stored_names(catalog, requests).where(named))

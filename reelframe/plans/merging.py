@@ -4,6 +4,7 @@ Winners are picked by aggregates rather than windows, so a hot key shrinks to on
 before anything is shuffled.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -52,6 +53,13 @@ def without_keys(rows: DataFrame, key_sets: Sequence[DataFrame]) -> DataFrame:
     return rows
 
 
+def matching_ids(rows: DataFrame, id_column: str, key_sets: Sequence[DataFrame]) -> DataFrame:
+    """The ids of the rows that match any of the sets of distinct keys, from one narrow scan."""
+    for number, keys in enumerate(key_sets):
+        rows = lookup(rows, keys.withColumn(f"_hit{number}", F.lit(True)), keys.columns, "left")
+    return rows.where(" OR ".join(f"_hit{n}" for n in range(len(key_sets)))).select(id_column)
+
+
 @dataclass(frozen=True)
 class TableChange:
     """What a job does to one table, described apart from the table's unchanged bulk.
@@ -71,20 +79,34 @@ class TableChange:
 
     @property
     def touched_keys(self) -> list[DataFrame]:
-        """The key sets that reach existing rows."""
+        """The keys that reach existing rows, as one set for each choice of key columns."""
         patched = [] if self.patches is None else [self.patches.select(self.patches.columns[0])]
-        return [*patched, *self.deletes]
-
-    def then_deleting(self, key_sets: Sequence[DataFrame]) -> "TableChange":
-        """This change followed by deletes, which therefore reach its inserts as well."""
+        by_columns = defaultdict(list)
+        for keys in (*patched, *self.deletes):
+            by_columns[tuple(keys.columns)].append(keys)
+        return list(map(union_all, by_columns.values()))
+
+    def then_deleting(
+        self, key_sets: Sequence[DataFrame], stored: DataFrame | None = None
+    ) -> "TableChange":
+        """This change followed by deletes, which therefore reach its inserts as well.
+
+        ``stored`` may name the existing rows that the key sets reach, by a key of their own.
+        """
         inserts = None if self.inserts is None else without_keys(self.inserts, key_sets)
-        return replace(self, inserts=inserts, deletes=[*self.deletes, *key_sets])
+        deletes = key_sets if stored is None else [stored]
+        return replace(self, inserts=inserts, deletes=[*self.deletes, *deletes])
 
     def apply(self, table: DataFrame) -> DataFrame:
-        """The table after the change."""
-        rows = table.limit(0) if self.truncate else without_keys(table, self.deletes)
+        """The table after the change. Deletes by the patches' key share the patches' shuffle."""
+        patch_key = None if self.patches is None else self.patches.columns[:1]
+        others = [keys for keys in self.deletes if keys.columns != patch_key]
+        rows = table.limit(0) if self.truncate else without_keys(table, others)
         if self.patches is not None:
             key, *fields = self.patches.columns
+            for keys in self.deletes:
+                if keys.columns == patch_key:
+                    rows = rows.join(keys, key, "anti")
             patches = self.patches.selectExpr(key, f"struct({', '.join(fields)}) AS _patch")
             rows = rows.join(patches, key, "left").selectExpr(
                 *(

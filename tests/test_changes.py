@@ -1,5 +1,6 @@
 """Change batches and log replays agree with handling the requests one by one."""
 
+import json
 from datetime import date, datetime
 from functools import partial
 
@@ -169,6 +170,29 @@ def test_absurd_id_in_a_request_does_not_use_up_the_ids(spark):
     assert decide(Catalog.of(spark), batch).id_marks["movies"] == 1
 
 
+def test_new_ids_take_the_first_gap_between_requested_ids(spark):
+    deletes = [("delete_movie", {"movie_id": unknown}) for unknown in (2, 4, 7, 2**40)]
+    creates = [("create_movie", {"movie_name": title}) for title in "AB"]
+    decisions = decide(Catalog.of(spark), requests(spark, *deletes, *creates))
+    assert_same_rows(decisions.accepted("create_movie").select("row_id"), [(5,), (6,)])
+    assert decisions.id_marks["movies"] == 6
+
+
+def test_result_of_a_movie_write_holds_its_cast(spark, location):
+    for batch in (
+        [("create_movie", {"movie_name": title, "cast_names": ["Z", "Y", "Z"]}) for title in "AB"],
+        [("patch_movie", {"movie_id": 1, "cast_names": []}), ("patch_movie", {"movie_id": 2, "director": "D"})],
+    ):
+        after = apply_changes(spark, requests(spark, *batch), location).snapshot
+    logged = rows_of(after.read(AFFECTED_ROWS).orderBy("request_type", "seq"))
+    first, second = (
+        dict.fromkeys(FIELDS["movie"]) | {"movie_id": n, "movie_name": title, "cast_names": ["Y", "Z"]}
+        for n, title in enumerate("AB", 1)
+    )
+    expected = [first, second, first | {"cast_names": []}, second | {"director": "D"}]
+    assert [json.loads(row["row"]) for row in logged] == expected
+
+
 def test_changes_apply_to_plain_dataframes_without_a_location(spark, awkward, catalog):
     decisions = decide(catalog, read_table(spark, awkward.folder, "change_requests"))
     after = catalog.after(*effects(catalog, decisions, datetime(2025, 2, 1)))
