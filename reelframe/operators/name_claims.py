@@ -3,22 +3,26 @@
 Whether a claim stands depends on which earlier ones did, so the problem is sequential. It is solved
 in parallel by cutting time into slices of bounded size. In each pass, Spark works out from the
 current decisions what every slice inherits, and each slice is then decided in order, in one task.
-After ``n`` passes the first ``n`` slices are final, so there are never more passes than slices, and
-a pass that overturns nothing ends the work, as a rule after a handful.
+A pass that overturns nothing ends the work, as a rule after a handful.
+
+Decisions that hang on each other through the whole log would take one such pass per slice. So when
+passes stop converging, a sweep takes over. Everything up to the first overturned slice is final and
+retires, and the next pass looks only twice as far as this one got, which keeps the total work linear.
 
 A hot row or name is spread over all slices, and shrinks to one row per slice before any window.
 """
 
 from collections import defaultdict
-from math import ceil
+from math import ceil, inf
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.plans.joins import having_key, lookup
+from reelframe.plans.merging import last_per_key, union_all
 from reelframe.plans.numbering import number_after
-from reelframe.plans.staging import stage_measured
+from reelframe.plans.staging import stage, stage_measured
 
 # The ``gone_at`` of a row that is never deleted, and a time before all others.
 NEVER = (1 << 63) - 1
@@ -94,6 +98,58 @@ def _decide_slice(claims: pd.DataFrame) -> pd.DataFrame:
     return claims.assign(accepted=decisions)
 
 
+def _decide_pass(claims: DataFrame, initial: DataFrame, slices: range) -> tuple[DataFrame, int, int]:
+    """The claims decided anew, how many that overturned, and the first slice that is not final."""
+    informed = _with_inheritance(claims, initial).withColumn("assumed", F.col("accepted"))
+    by_slice = informed.repartition(len(slices), "slice").groupBy("slice")
+    decided, measured = stage_measured(
+        by_slice.applyInPandas(_decide_slice, informed.schema),
+        overturned="count_if(accepted <> assumed)",
+        unsure=f"coalesce(min(if(accepted <> assumed, slice + 1, NULL)), {slices.stop})",
+    )
+    return decided.select(*claims.columns), measured["overturned"], measured["unsure"]
+
+
+def _held_after(held: DataFrame, final: DataFrame) -> DataFrame:
+    """Who holds which name once the ``final`` claims have been made."""
+    events = held.withColumn("seq", F.lit(_LONG_AGO))
+    renamed = events.unionByName(final.where("accepted").select(*events.columns))
+    return last_per_key(renamed, "holder", "seq").drop("seq")
+
+
+def _sweep(claims: DataFrame, initial: DataFrame, slices: range) -> list[DataFrame]:
+    """Settle the slices from first to last.
+
+    A held name is read when the sweep reaches its first use and dropped after its last, so that no
+    pass touches more than its own slices and the names that are in play.
+    """
+    wanted = claims.groupBy("name_key").agg(
+        F.expr("min(slice) AS first_wanted"), F.expr("max(slice) AS last_wanted")
+    )
+    active = claims.groupBy("holder").agg(F.expr("min(slice) AS first_active"))
+    waiting = (
+        lookup(initial, wanted, "name_key")
+        .join(active, "holder", "left")
+        .selectExpr(*initial.columns, "last_wanted", "least(first_wanted, first_active) AS slice")
+    )
+    waiting = stage(waiting, partition_by="slice")
+    claims = stage(lookup(claims, wanted.drop("first_wanted"), "name_key"), partition_by="slice")
+
+    held, settled, first, reach = waiting.drop("slice").limit(0), [], slices.start, 2
+    while first < slices.stop:
+        ahead = range(first, min(first + reach, slices.stop))
+        in_view = f"slice >= {ahead.start} AND slice < {ahead.stop}"
+        entering = waiting.where(in_view)
+        decided, _, unsure = _decide_pass(
+            claims.where(in_view), held.unionByName(entering.drop("slice")), ahead
+        )
+        settled.append(decided.where(f"slice < {unsure}"))
+        known = held.unionByName(entering.where(f"slice < {unsure}").drop("slice"))
+        held = stage(_held_after(known, settled[-1]).where(f"last_wanted >= {unsure}"))
+        first, reach = unsure, 2 * (unsure - first)
+    return settled
+
+
 def refused_claims(
     claims: DataFrame, initial: DataFrame, max_slice_claims: int = MAX_SLICE_CLAIMS
 ) -> DataFrame:
@@ -108,18 +164,16 @@ def refused_claims(
     numbered, total = number_after(_contested(claims, initial), ["seq"], "turn", 0)
     cores = claims.sparkSession.sparkContext.defaultParallelism
     size = min(max(ceil(total / cores), MIN_SLICE_CLAIMS), max_slice_claims)
-    slices = ceil(total / size)
+    slices = range(ceil(total / size))
     claims = numbered.selectExpr(
         "* EXCEPT (turn)", f"(turn - 1) DIV {size} AS slice", "true AS accepted"
     )
-    for _ in range(slices):
-        informed = _with_inheritance(claims, initial).withColumn("assumed", F.col("accepted"))
-        by_slice = informed.repartition(slices, "slice").groupBy("slice")
-        decided, measured = stage_measured(
-            by_slice.applyInPandas(_decide_slice, informed.schema),
-            overturned="count_if(accepted <> assumed)",
-        )
-        claims = decided.select(*claims.columns)
-        if not measured["overturned"]:
-            break
-    return claims.where("NOT accepted").select("seq")
+    unsure, overturned, before = 0, inf, inf
+    while unsure < slices.stop and 2 * overturned <= before:
+        before = overturned
+        claims, overturned, unsure = _decide_pass(claims, initial, slices)
+    settled = [claims.where(f"slice < {unsure}")]
+    if unsure < slices.stop:
+        rest = claims.where(f"slice >= {unsure}")
+        settled += _sweep(rest, _held_after(initial, settled[0]), slices[unsure:])
+    return union_all([final.where("NOT accepted").select("seq") for final in settled])

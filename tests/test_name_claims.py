@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from reelframe.operators import name_claims
 from reelframe.operators.name_claims import NEVER, refused_claims
 from reelframe.sources.tables import small_table
 from tests.support.tables import assert_same_rows
@@ -40,3 +41,21 @@ def test_many_crowded_namespaces_at_once(spark, slice_claims):
     )
     assert 0.2 < len(refused) / len(claims) < 0.8
     assert_same_rows(found, refused)
+
+
+def test_work_stays_linear_when_rows_pass_one_name_around(spark, monkeypatch):
+    slices, claims, decided = 12, [], []
+    for turn in range(slices):
+        for holder, name in ((f"early {turn}", "hot"), (turn, f"own {turn}"), (turn + 1, "hot")):
+            claims.append((len(claims), str(holder), name, NEVER))
+    decide_pass = name_claims._decide_pass
+
+    def counting(claims, initial, ahead):
+        decided.extend(ahead)
+        return decide_pass(claims, initial, ahead)
+
+    monkeypatch.setattr(name_claims, "_decide_pass", counting)
+    initial = small_table(spark, [("0", "hot", NEVER)], HOLDING)
+    found = refused_claims(small_table(spark, claims, f"seq bigint, {HOLDING}"), initial, 3)
+    assert_same_rows(found, [(3 * turn,) for turn in range(slices)])
+    assert len(decided) <= 5 * slices
