@@ -1,15 +1,21 @@
 """Many saved searches answered in one pass over the text.
 
-A handful of searches is compiled into the scan. A long list is instead joined to the text on
-character trigrams, so that neither way compares every search with every row through a join.
+A handful of searches is compiled into the scan. For a long list, an Aho-Corasick automaton over the
+searches' literal text picks the few that each row could match, also during the scan.
 """
 
 from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import batched
 from operator import or_
 
-from pyspark.sql import DataFrame
+import ahocorasick
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType
 
 from reelframe.catalog import Catalog
 from reelframe.functions.patterns import (
@@ -21,14 +27,21 @@ from reelframe.functions.patterns import (
 from reelframe.operators.listings import BY_TITLE, cast_names, with_cast_list
 from reelframe.operators.search import HIT_COLUMNS, HIT_ORDER, with_movie_name, with_subject
 from reelframe.plans.joins import lookup
+from reelframe.plans.merging import union_all
 from reelframe.plans.numbering import Order, number_within
-from reelframe.plans.paging import MAX_PAGE_SIZE, PAGE_SIZE
+from reelframe.plans.paging import MAX_PAGE_SIZE, MAX_TOP_K, PAGE_SIZE
 from reelframe.plans.parallel import spread
-from reelframe.plans.staging import freeze_measured, stage
+from reelframe.plans.staging import stage
 from reelframe.schemas import LABELS
+from reelframe.session import overriding
 
 MAX_COMPILED_SEARCHES = 100
-GRAM_LENGTH = 3
+SEARCHES_PER_SCAN = 100_000
+
+# Up to this rank, Spark cuts each window's rows in every task before it shuffles them.
+_TOP_K_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
+_SEARCH = f"struct<search_id: bigint, pattern: string, {', '.join(f'{x}: string' for x in LABELS)}>"
 
 _PASSES_FILTERS = " AND ".join(
     f"(coalesce(search.{label}, '') IN ('', {label}))" for label in LABELS
@@ -63,7 +76,7 @@ class Matcher:
         """One row per search and row with a matching text: ``search_id`` and all but the texts."""
         lowered = spread(rows, key).withColumns({text: F.lower(text) for text in texts})
         if self._few is None:
-            return self._through_grams(lowered, key, texts, filter_labels).drop(*texts)
+            return self._through_automata(lowered, texts, filter_labels).drop(*texts)
 
         questions = defaultdict(list)
         for search_id, term, *labels in self._few:
@@ -77,39 +90,61 @@ class Matcher:
         )
         return by_question.withColumn("search_id", F.explode("ids")).drop("ids", *texts)
 
-    def _through_grams(
-        self, lowered: DataFrame, key: str, texts: list[str], filter_labels: bool
-    ) -> DataFrame:
-        """Test each search only on the rows that hold the start of its longest literal run."""
+    def _through_automata(self, lowered: DataFrame, texts: list[str], filter_labels: bool) -> DataFrame:
+        """Test each search only on the rows that hold its longest literal run."""
         term = F.col("term")
-        probes = self._searches.select(
-            F.substring(longest_literal(term), 1, GRAM_LENGTH).alias("gram"),
-            F.struct("search_id", like_pattern(term).alias("pattern"), *LABELS).alias("search"),
-        )
-        grams = ", ".join(
-            f"regexp_extract_all(coalesce({text}, ''), '(?s)(?=(.{{{length}}})).', 1)"
-            for text in texts
-            for length in range(1, GRAM_LENGTH + 1)
-        )
-        row_grams = lowered.selectExpr(
-            key, f"explode(array_distinct(concat(array(''), {grams}))) AS gram"
-        )
-        candidates = lookup(lookup(row_grams, probes, "gram").drop("gram"), lowered, key)
-        hits = candidates.where(" OR ".join(f"{text} LIKE search.pattern" for text in texts))
-        if filter_labels:
-            hits = hits.where(_PASSES_FILTERS)
-        return hits.select(*lowered.columns, "search.search_id")
+        pattern = F.when(term.rlike(r"[%_\\]"), like_pattern(term))
+        probes = self._searches.select(longest_literal(term), "search_id", pattern, *LABELS)
+        blocks = batched(probes.toLocalIterator(), SEARCHES_PER_SCAN)
+        candidates = union_all([_candidates(lowered, texts, block) for block in blocks])
+        fits = " OR ".join(f"{text} LIKE search.pattern" for text in texts)
+        hits = candidates.where(_PASSES_FILTERS) if filter_labels else candidates
+        return hits.where(f"search.pattern IS NULL OR {fits}").select(*lowered.columns, "search.search_id")
+
+
+def _candidates(rows: DataFrame, texts: list[str], probes: Sequence[Row]) -> DataFrame:
+    """Each row once per ``search`` whose literal, the first value of its probe, is in a text."""
+    by_literal = defaultdict(list)
+    for literal, *search in probes:
+        by_literal[literal].append(tuple(search))
+    wildcards_only = by_literal.pop("", [])
+    result_type = ArrayType(DataType.fromDDL(_SEARCH))
+
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        automaton = ahocorasick.Automaton()
+        for literal in by_literal:
+            automaton.add_word(literal, literal)
+        automaton.make_automaton()
+
+        def searches(own: list[str | None]) -> list[tuple]:
+            met = {found for text in own if text and by_literal for _, found in automaton.iter(text)}
+            return wildcards_only + [search for literal in met for search in by_literal[literal]]
+
+        for batch in batches:
+            yield pa.array(map(searches, batch.to_pylist()), to_arrow_type(result_type))
+
+    return rows.withColumn("search", F.explode(F.arrow_udf(find, result_type)(F.array(*texts))))
 
 
 def _requested_pages(matches: DataFrame, searches: DataFrame, order: Order) -> DataFrame:
-    """Rank each search's matches and keep its page. Staged, so later joins know it is small."""
-    matches, measured = freeze_measured(matches)
-    ranked = number_within(matches, "search_id", order, row_count=measured["rows"])
-    pages = searches.select("search_id", "page_skip", "page_limit")
-    on_page = lookup(ranked, pages, "search_id").where(
-        "position - page_skip BETWEEN 1 AND page_limit"
-    )
-    return stage(on_page.drop("page_skip", "page_limit"))
+    """Each search's page of its matches. Staged, so that later joins know it is small.
+
+    Every task keeps only a search's first matches. A page too deep for that gets a distributed sort.
+    """
+    pages = searches.selectExpr("search_id", "page_skip", "bigint(page_skip) + page_limit AS page_end")
+    is_deep = F.col("page_end") > MAX_TOP_K
+    depth, any_deep = pages.agg(F.max(F.when(~is_deep, F.col("page_end"))), F.max(is_deep)).first()
+    paged = lookup(matches, pages, "search_id")
+    if any_deep:
+        paged = stage(paged)
+    position = F.row_number().over(Window.partitionBy("search_id").orderBy(*order))
+    ranked = paged.where(~is_deep).withColumn("position", position).where(f"position <= {depth or 1}")
+    ranked = ranked.withColumn("position", F.col("position").cast("bigint"))
+    if any_deep:
+        ranked = ranked.unionByName(number_within(paged.where(is_deep), "search_id", order))
+    on_page = ranked.where("position > page_skip AND position <= page_end")
+    with overriding(matches.sparkSession, _TOP_K_SETTING, MAX_TOP_K):
+        return stage(on_page.drop("page_skip", "page_end"))
 
 
 def batch_search_movies(catalog: Catalog, searches: DataFrame) -> DataFrame:

@@ -34,6 +34,8 @@ class Page:
         if self.limit is None or self.skip + self.limit > MAX_TOP_K:
             return self.cut(number_rows(rows, order))
         top = rows.orderBy(*order).offset(self.skip).limit(self.limit)
+        # Spark drops a limit that it knows to be idle, and the page would stay in several parts.
+        top = top.coalesce(1).sortWithinPartitions(*order)
         return freeze(top.withColumn("position", F.monotonically_increasing_id() + self.skip + 1))
 
     def cut(self, numbered: DataFrame) -> DataFrame:

@@ -1,11 +1,18 @@
 """What Spark actually runs: filters reach the scan, and nothing compares all rows with all."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
+from reelframe.catalog import utc_now
 from reelframe.functions.patterns import contains
+from reelframe.operators import saved_searches
+from reelframe.operators.changes import effects
+from reelframe.operators.decisions import decide
 from reelframe.queries import all_queries, browsing
+from reelframe.sources.tables import read_table
+from tests.support.tables import final_plan
 
 READS = [
     name
@@ -58,3 +65,21 @@ def test_counting_never_reads_the_texts(spark, awkward, plans_of, name):
     scans = re.findall("ReadSchema: .*", plans_of(all_queries()[name](spark, awkward.folder)))
     assert scans
     assert not any("commentary_text" in scan for scan in scans)
+
+
+def test_saved_searches_cut_to_their_page_before_the_shuffle(spark, awkward, monkeypatch):
+    plans, stage = [], saved_searches.stage
+    monkeypatch.setattr(saved_searches, "stage", lambda r: plans.append(final_plan(r)) or stage(r))
+    browsing.batch_search_commentaries(spark, awkward.folder)
+    assert re.search("WindowGroupLimit .* Partial", plans[-1])
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_mixed_batch_shuffles_the_stored_texts_once(spark, awkward, catalog):
+    decisions = decide(catalog, read_table(spark, awkward.folder, "change_requests"))
+    change = replace(effects(catalog, decisions, utc_now()).changes["commentaries"], inserts=None)
+    changed = change.apply(catalog.commentaries)._jdf.queryExecution()
+    plan = spark._jvm.PythonSQLUtils.explainString(changed, "formatted")
+    inputs = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert sum("commentary_text" in columns and "created_at" in columns for columns in inputs) == 1
+    assert [keys.columns for keys in change.touched_keys] == [["commentary_id"]]

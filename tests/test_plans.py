@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelframe.plans.components import connected_components
 from reelframe.plans.joins import lookup, pairs_sharing, prune
 from reelframe.plans.numbering import number_rows, number_within, running_totals
+from reelframe.plans.paging import Page
 from reelframe.plans.staging import scratch_scope, shared_folder, stage
 from reelframe.sources.filesystem import SharedPath
 from tests.support.tables import assert_same_rows, final_plan, rows_of, session_settings
@@ -121,3 +122,15 @@ def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_page_positions_hold_when_the_limit_is_idle(spark):
+    page = Page().of(spark.range(0, 10, 1, 4), [F.desc("id")])
+    assert_same_rows(page, [(n, 10 - n) for n in range(10)])
+
+
+def test_lookup_joins_a_small_table_plainly_and_matches_across_widths(spark):
+    rows, table = spark.range(100), spark.range(5).selectExpr("int(id) AS id")
+    assert lookup(rows, table, "id").count() == 5
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert "hash(" not in final_plan(lookup(rows, table, "id"))
