@@ -181,25 +181,32 @@ def unloaded_texts(documents: DataFrame) -> DataFrame:
 
     ``likely_song`` is the listed song that an unlisted key equals but for case and outer spaces.
     """
-    blocks = documents.selectExpr("file_path", "songs_order", "explode(commentaries) AS block")
-    listed = "array_contains(songs_order, entry.key)"
-    shadowed = "entry.nested AND exists(block.entries, e -> NOT e.nested AND e.key = entry.key)"
-    dropped = blocks.selectExpr(
-        "file_path",
-        "songs_order",
-        "block.language",
-        f"""explode(filter(block.entries, (entry, place) ->
-                place > 0 AND (NOT {listed} OR {shadowed}))) AS entry""",
+    layouts = f"""map_zip_with({_by_key("NOT e.nested")}, {_by_key("e.nested")},
+                               (key, flat, nested) -> array(flat, nested))"""
+    listed = "map_from_entries(transform(array_distinct(songs_order), song -> (song, 'shadowed')))"
+    is_dropped = """if(entry.nested, reason IS NULL OR pair[0] IS NOT NULL,
+                       reason IS NULL AND entry.key <> block.entries[0].key)"""
+    dropped = f"""flatten(transform(commentaries, block -> flatten(map_values(
+        map_zip_with({layouts}, {listed}, (key, pair, reason) -> transform(
+            filter(coalesce(pair, array()), entry -> {is_dropped}),
+            entry -> struct(key AS entry_key, int(NULL) AS place, struct(
+                block.language AS language, entry.nested AS nested, entry.text AS text,
+                coalesce(reason, 'unlisted') AS reason) AS lost)))))))"""
+    songs = "transform(songs_order, (song, i) -> struct(song AS entry_key, i AS place, NULL AS lost))"
+    # Only a file that loses a text sends its songs along, to meet that text's key in a window.
+    rows = documents.withColumn("dropped", F.expr(dropped)).selectExpr(
+        "file_path", f"inline(if(size(dropped) = 0, dropped, concat(dropped, {songs})))"
     )
-    lookalike = "filter(songs_order, song -> lower(trim(song)) = lower(trim(entry.key)))"
-    return dropped.selectExpr(
+    alike = "min_by(entry_key, place) OVER (PARTITION BY file_path, lower(trim(entry_key)))"
+    matched = rows.withColumn("lookalike", F.expr(alike)).where("place IS NULL")
+    return matched.selectExpr(
         "file_path",
-        "language",
-        "entry.key AS entry_key",
-        "entry.nested AS nested",
-        f"if({listed}, 'shadowed', 'unlisted') AS reason",
-        f"if({listed}, NULL, get({lookalike}, 0)) AS likely_song",
-        "entry.text AS commentary_text",
+        "lost.language",
+        "entry_key",
+        "lost.nested",
+        "lost.reason",
+        "if(lost.reason = 'unlisted', lookalike, NULL) AS likely_song",
+        "lost.text AS commentary_text",
     )
 
 

@@ -4,19 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.functions.text import words
-from reelframe.plans.parallel import task_count
+from reelframe.plans.parallel import spread
 
 
 def postings(commentaries: DataFrame) -> DataFrame:
     """One row per language, word and commentary, with the word's ``occurrences`` in it.
 
-    Rows are sharded by commentary, so a very common word makes no shard larger, and sorted within
-    each shard, so Parquet statistics let a search for one word skip the rest of it.
+    Words are counted inside their commentary's row, so nothing is shuffled and a very common word
+    makes no shard larger. Each shard is sorted, so Parquet statistics let a search for one word skip
+    the rest of it.
     """
-    sharded = commentaries.repartition(task_count(commentaries), "commentary_id")
-    uses = sharded.withColumn("word", F.explode(words("commentary_text")))
-    counted = uses.groupBy("language", "word", "commentary_id", "movie_id")
-    return counted.agg(F.expr("count(*) AS occurrences")).sortWithinPartitions("word", "language")
+    last_uses = "transform(words, (word, i) -> if(word <=> get(words, i + 1), -1, i))"
+    runs = """transform(ends, (last, run) -> struct(
+        words[last] AS word, bigint(last - coalesce(get(ends, run - 1), -1)) AS occurrences))"""
+    return (
+        spread(commentaries, "commentary_id")
+        .withColumn("words", F.sort_array(words("commentary_text")))
+        .withColumn("ends", F.expr(f"array_remove({last_uses}, -1)"))
+        .selectExpr("*", f"inline({runs})")
+        .select("language", "word", "commentary_id", "movie_id", "occurrences")
+        .sortWithinPartitions("word", "language")
+    )
 
 
 def word_statistics(index: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from reelframe import Catalog
 from reelframe.jobs.loading import REJECTED_FILES
 from reelframe.queries import documents
 from reelframe.sources.snapshots import Snapshot
+from tests.support.awkward_data import as_yaml, movie_document
 from tests.support.loader_model import CatalogModel, read_documents, valid_documents
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import assert_same_rows, rows_of, write_tables
 
 
 def stored_id(model: CatalogModel, table: str, **values) -> int | None:
@@ -178,3 +179,12 @@ def test_dropped_texts_are_explained(spark, data):
                 elif nested and key in flat:
                     expected.append((*entry, "shadowed", None, text))
     assert_same_rows(documents.unloaded_texts(spark, data.folder), expected)
+
+
+def test_lost_texts_of_a_document_with_very_many_songs(spark, tmp_path):
+    songs = [f"song {n}" for n in range(40_000)]
+    block = {"first": "about the film", "songs": {song.upper(): song for song in songs}}
+    raw = as_yaml(movie_document(songs_order=songs, commentaries={"Hindi": block}))
+    data = write_tables(tmp_path, {"movie_files": [{"file_path": "a.yaml", "file_bytes": raw}]})
+    lost = documents.unloaded_texts(spark, data.folder)
+    assert lost.where("likely_song = commentary_text").count() == len(songs)
