@@ -35,6 +35,10 @@ def _quoted(*names: str) -> str:
     return ", ".join(f'"{name}"' for name in names)
 
 
+def _same(key: tuple[str, ...]) -> str:
+    return " AND ".join(f"t.{_quoted(name)} = s.{_quoted(name)}" for name in key)
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"
 
@@ -145,12 +149,11 @@ class Database:
             column.name: f"CAST(s.{_quoted(column.name)} AS {self._column_type(column)})"
             for column in CATALOG_TABLES[table]
         }
-        same_key = " AND ".join(f"t.{_quoted(name)} = s.{_quoted(name)}" for name in key)
         updates = ", ".join(
             f"{_quoted(name)} = {values[name]}" for name in values if name not in key
         )
         return (
-            f"MERGE INTO {table} t USING {staging} s ON {same_key} "
+            f"MERGE INTO {table} t USING {staging} s ON {_same(key)} "
             + (f"WHEN MATCHED THEN UPDATE SET {updates} " if updates else "")
             + f"WHEN NOT MATCHED THEN INSERT ({_quoted(*values)}) "
             + f"VALUES ({', '.join(values.values())})"
@@ -168,17 +171,29 @@ class Database:
         done = f"run_id = {_literal(run_id)} AND target = '{table}'"
         return set(self.first_column(f"SELECT part FROM {PROGRESS_TABLE} WHERE {done}"))
 
-    def upsert_part(self, run_id: str, table: str, part: int, rows: DataFrame) -> None:
-        """Upsert rows by primary key, and note the part as done in the same transaction."""
+    def _stage(self, table: str, rows: DataFrame) -> str:
+        """Copy rows into the table's staging table, and return its name."""
         staging, expected = f"publish_staging_{table}", rows.count()
         writer = rows.repartition(self.connections, *PRIMARY_KEYS[table]).write.mode("overwrite")
         # A task that is lost just after its commit runs again and stages its rows twice.
         for _ in range(_STAGING_ATTEMPTS):
             writer.jdbc(self.url, staging, properties=dict(self.properties))
             if self.row_count(staging) == expected:
-                break
-        else:
-            raise RuntimeError(f"could not stage exactly {expected} rows in {staging}")
+                return staging
+        raise RuntimeError(f"could not stage exactly {expected} rows in {staging}")
+
+    def delete_rows(self, table: str, rows: DataFrame) -> None:
+        """Delete the rows with these primary keys, as one transaction."""
+        key = PRIMARY_KEYS[table]
+        staging = self._stage(table, rows.select(*key))
+        self.execute(
+            f"DELETE FROM {table} t WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {_same(key)})",
+            f"DROP TABLE {staging}",
+        )
+
+    def upsert_part(self, run_id: str, table: str, part: int, rows: DataFrame) -> None:
+        """Upsert rows by primary key, and note the part as done in the same transaction."""
+        staging = self._stage(table, rows)
         self.execute(
             self.merge_statement(table, staging),
             f"INSERT INTO {PROGRESS_TABLE} VALUES ({_literal(run_id)}, '{table}', {part})",

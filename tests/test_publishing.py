@@ -128,12 +128,14 @@ def test_database_publish_resumes_after_a_stop_and_then_updates(
         assert_same_rows(database.read_table(table), kept[table])
 
     renamed = kept["movies"][0] | {"movie_name": "Renamed"}
-    publishing.publish_to_database(
-        Catalog.of(spark, movies=frame(spark, "movies", [renamed])), database, "next"
-    )
+    smaller = Catalog.of(spark, movies=frame(spark, "movies", [renamed]))
+    publishing.publish_to_database(smaller, database, "next", remove_stale=False)
     titles = {row["movie_id"]: row["movie_name"] for row in rows_of(database.read_table("movies"))}
     assert (len(titles), titles[renamed["movie_id"]]) == (len(kept["movies"]), "Renamed")
 
+    publishing.publish_to_database(smaller, database, "last")
+    assert [database.row_count(table) for table in CATALOG_TABLES] == [1, 0, 0, 0, 0]
+
 
 def test_repeated_link_goes_to_the_database_once(spark):
     links = frame(spark, "movie_cast", [{"movie_id": 1, "cast_id": 2}] * 2)
