@@ -1,16 +1,23 @@
 """Repairs to a stored catalog, each as one commit with a table that says what it did."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelframe.catalog import Catalog, commit_catalog
 from reelframe.operators.curation import first_commentaries, merge_duplicate_movies
+from reelframe.operators.repair import refused_rows
+from reelframe.plans.joins import having_key
 from reelframe.plans.merging import TableChange
+from reelframe.plans.parallel import side_by_side
 from reelframe.plans.staging import scratch_scope, stage
+from reelframe.schemas import PRIMARY_KEYS
 from reelframe.sources.snapshots import Snapshot
 
 DEDUPED_COMMENTARIES = "deduped_commentaries"
 MERGED_MOVIES = "merged_movies"
 MERGED_SONGS = "merged_songs"
+DELETED_ACTORS = "deleted_actors"
+SET_ASIDE = "set_aside/"
 
 
 def remove_repeated_commentaries(spark: SparkSession, location: str) -> Snapshot:
@@ -43,3 +50,43 @@ def fold_duplicate_movies(spark: SparkSession, location: str) -> Snapshot:
             MERGED_SONGS: TableChange(inserts=merge.merged_songs),
         }
         return commit_catalog(snapshot, merge.changes | maps, catalog.id_marks)
+
+
+def repair_catalog(spark: SparkSession, location: str) -> Snapshot:
+    """Make the catalog satisfy its constraints, changing no value and no id.
+
+    The rows that break one, and those that depend on them, are appended whole to the table
+    ``set_aside/<name>`` with their ``table_name`` and ``reason``. A repeated link is kept once.
+    """
+    snapshot = Snapshot.open(spark, location)
+    catalog = Catalog.from_snapshot(snapshot)
+    with scratch_scope():
+        refused = refused_rows(catalog)
+        changes = {}
+        for table, reasons in zip(refused, side_by_side(spark, stage, refused.values())):
+            rows, key = catalog.table(table), list(PRIMARY_KEYS[table])
+            changes[table] = TableChange(deletes=[reasons.select(*key)])
+            if table == "movie_cast":
+                rows = rows.distinct()
+                changes[table] = TableChange(inserts=changes[table].apply(rows), truncate=True)
+            set_aside = rows.withColumn("table_name", F.lit(table)).join(reasons, key)
+            changes[SET_ASIDE + table] = TableChange(inserts=set_aside)
+        return commit_catalog(snapshot, changes, catalog.id_marks)
+
+
+def delete_actors(spark: SparkSession, location: str, actors: DataFrame) -> Snapshot:
+    """Delete the actors with the given ``cast_id`` and all their links; ``deleted_actors`` logs them.
+
+    An id that no actor has removes nothing, not even a link that carries it.
+    """
+    snapshot = Snapshot.open(spark, location)
+    catalog = Catalog.from_snapshot(snapshot)
+    with scratch_scope():
+        doomed = stage(having_key(catalog.cast_members, actors, "cast_id"))
+        removal = TableChange(deletes=[doomed.select("cast_id")])
+        changes = {
+            "cast_members": removal,
+            "movie_cast": removal,
+            DELETED_ACTORS: TableChange(inserts=doomed),
+        }
+        return commit_catalog(snapshot, changes, catalog.id_marks)

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from reelframe.catalog import Catalog
 from reelframe.operators.listings import MOVIE_COLUMNS, cast_names, with_cast_list
-from reelframe.plans.joins import having_key
+from reelframe.plans.joins import having_key, lacking_key, prune
 from reelframe.plans.numbering import number_within
 from reelframe.plans.paging import page_number
 from reelframe.plans.parallel import task_count
 from reelframe.schemas import COMMENTARY_FIELDS
+from reelframe.sources.tables import small_table
 
 COMMENTARIES_PER_PAGE = 100
 
@@ -55,12 +56,25 @@ def _headers(catalog: Catalog, movie_ids: MovieIds) -> DataFrame:
     return with_cast_list(movies, names).join(song_lists, "movie_id", "left")
 
 
-def movie_detail(catalog: Catalog, movie_ids: MovieIds = None) -> DataFrame:
+def _require_stored(catalog: Catalog, movie_ids: DataFrame | list[int]) -> None:
+    if not isinstance(movie_ids, DataFrame):
+        movie_ids = small_table(catalog.spark, [(id_,) for id_ in movie_ids], "movie_id bigint")
+    unknown = lacking_key(movie_ids, prune(catalog.movies, movie_ids, "movie_id"), "movie_id").first()
+    if unknown is not None:
+        raise LookupError(f"movie {unknown['movie_id']} not found")
+
+
+def movie_detail(catalog: Catalog, movie_ids: MovieIds = None, strict: bool = False) -> DataFrame:
     """Nested documents of all or some movies: cast, ordered songs and a page of commentaries.
 
     One movie may have millions of commentaries, so it gets one document per hundred of them. Its
     pages are dealt out over the tasks, and each such share gets one copy of the header.
+
+    A movie without children has one document with empty lists. An unknown id has none, or with
+    ``strict`` raises ``LookupError``.
     """
+    if strict and movie_ids is not None:
+        _require_stored(catalog, movie_ids)
     commentaries = _of_movies(catalog.commentaries.drop("created_at"), movie_ids)
     tasks = task_count(commentaries)
     shares = _SHARES_PER_TASK * tasks

@@ -1,14 +1,19 @@
 """Counts, profiles and sketches of the catalog. Each is one scan with partial aggregation."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.catalog import Catalog
 from reelframe.plans.merging import union_all
+from reelframe.plans.numbering import number_rows
+from reelframe.plans.paging import Page
 from reelframe.schemas import CATALOG_TABLES, STRING
 
+REPORTED_MOVIES = 5
+
 # 2^14 registers give a standard error of about 0.8%, from 8 KB per sketch.
 SKETCH_PRECISION = 14
 # Quantiles are off by at most one rank in this many.
@@ -54,6 +59,29 @@ def movies_per_year(catalog: Catalog) -> DataFrame:
     return by_year.agg(F.expr("count(*) AS num_movies"))
 
 
+def catalog_report(catalog: Catalog) -> DataFrame:
+    """The sections 'counts', 'years' and 'earliest', each with its rows numbered by ``position``."""
+    stats = catalog_stats(catalog)
+    totals = ", ".join(f"{place}L, '{name}', {name}" for place, name in enumerate(stats.columns, 1))
+    years = movies_per_year(catalog).withColumnRenamed("num_movies", "total")
+    movies = catalog.movies.selectExpr("release_date", "movie_name AS name", "director")
+    sections = {
+        "counts": stats.selectExpr(f"stack({len(stats.columns)}, {totals}) AS (position, name, total)"),
+        "years": number_rows(years, [F.asc_nulls_last("release_year")]),
+        "earliest": Page(limit=REPORTED_MOVIES).of(movies, list(map(F.asc_nulls_last, movies.columns))),
+    }
+    named = (rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named).selectExpr(
+        "section",
+        "int(position) AS position",
+        "name",
+        "release_year",
+        "release_date",
+        "director",
+        "total",
+    )
+
+
 def column_profile(catalog: Catalog) -> DataFrame:
     """Rows, nulls and total text length of every column, to compare a copy with its source."""
 

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.catalog import adopt_catalog
+from reelframe.catalog import Catalog, adopt_catalog
 from reelframe.jobs.changes import ChangeResult, apply_changes, replay_changes, reserve_ids
+from reelframe.jobs.versions import write_differences, write_movie_history
 from reelframe.operators.changes import cascade_sizes, with_request_counts
 from reelframe.operators.listings import MOVIE_COLUMNS, cast_names, with_cast_list
 from reelframe.operators.summaries import movie_overview, with_child_counts
+from reelframe.operators.versions import readable_differences
 from reelframe.plans.joins import lookup
 from reelframe.plans.merging import union_all
 from reelframe.plans.staging import new_location
@@ -148,3 +150,19 @@ def replay_change_log(spark: SparkSession, data_dir: str, out: str | None = None
     """Apply the requests as if one at a time; each request's outcome."""
     result = replay_changes(spark, *_inputs(spark, data_dir, out))
     return result.decisions.requests.select("seq", "request_type", "outcome")
+
+
+def movie_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every version of each movie, with its cast, as the requests change it one at a time."""
+    log = read_table(spark, data_dir, "change_requests")
+    location = out or new_location(spark, "history")
+    versions = write_movie_history(Catalog.from_folder(spark, data_dir), log, location)
+    return with_stored_movie_id(versions, data_dir).select("stored_movie_id", *versions.columns[1:])
+
+
+def diff_catalog_versions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Apply the requests as one batch; the rows that it inserted, updated and deleted on balance."""
+    result = _apply(spark, data_dir, out)
+    versions = result.before, result.after
+    differences = write_differences(*versions, f"{result.snapshot.location}/differences")
+    return readable_differences(*versions, differences)

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.catalog import Catalog, adopt_catalog
+from reelframe.functions.patterns import contains
 from reelframe.jobs import curation as jobs
 from reelframe.operators import curation
 from reelframe.operators.summaries import with_child_counts
+from reelframe.plans.merging import union_all
 from reelframe.plans.staging import new_location
+from reelframe.schemas import PRIMARY_KEYS
 from reelframe.sources.tables import read_table
 
 
@@ -45,6 +48,37 @@ def merge_duplicate_movies(spark: SparkSession, data_dir: str, out: str | None =
     )
 
 
+def repair_catalog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Set aside the rows that a database would refuse; every stored row with its outcome."""
+    location = adopt_catalog(spark, data_dir, out or new_location(spark, "catalog")).location
+    after = jobs.repair_catalog(spark, location)
+    return union_all(
+        [
+            after.read(prefix + table).selectExpr(
+                f"'{table}' AS table_name",
+                f"{key[0]} AS row_id",
+                "cast_id" if table == "movie_cast" else "bigint(NULL) AS cast_id",
+                f"{outcome} AS outcome",
+            )
+            for table, key in PRIMARY_KEYS.items()
+            for prefix, outcome in (("", "'kept'"), (jobs.SET_ASIDE, "reason"))
+        ]
+    )
+
+
+def delete_actors(
+    spark: SparkSession, data_dir: str, out: str | None = None, name: str = "dral"
+) -> DataFrame:
+    """Delete the actors whose name contains ``name``; the actors and distinct links that remain."""
+    before = adopt_catalog(spark, data_dir, out or new_location(spark, "catalog"))
+    actors = before.read("cast_members").where(contains("cast_name", name))
+    after = Catalog.from_snapshot(jobs.delete_actors(spark, before.location, actors))
+    links = after.movie_cast.distinct().selectExpr("'movie_cast' AS table_name", "cast_id", "movie_id")
+    return links.unionByName(
+        after.cast_members.selectExpr("'cast_members' AS table_name", "*"), allowMissingColumns=True
+    )
+
+
 def translation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each Hindi original, the languages it lacks and those where it was left untranslated."""
     return curation.translation_gaps(read_table(spark, data_dir, "commentaries"))

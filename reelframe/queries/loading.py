@@ -6,7 +6,8 @@ from reelframe.catalog import Catalog, adopt_catalog
 from reelframe.jobs import loading
 from reelframe.operators.details import with_song_names
 from reelframe.operators.listings import cast_names
-from reelframe.operators.summaries import table_counts, with_child_counts
+from reelframe.operators.summaries import catalog_report, table_counts, with_child_counts
+from reelframe.plans.joins import lookup
 from reelframe.plans.merging import union_all
 from reelframe.plans.staging import new_location
 from reelframe.sources.tables import read_table
@@ -17,9 +18,8 @@ COUNT_COLUMNS = ("cast_links", "songs", "commentaries")
 def with_stored_movie_id(movies: DataFrame, data_dir: str) -> DataFrame:
     """Add ``stored_movie_id``: the movie's id if ``data_dir`` has it, or null if it is new."""
     stored = read_table(movies.sparkSession, data_dir, "movies")
-    return movies.join(
-        stored.selectExpr("movie_id", "movie_id AS stored_movie_id"), "movie_id", "left"
-    )
+    ids = stored.selectExpr("movie_id", "movie_id AS stored_movie_id")
+    return lookup(movies, ids, "movie_id", "left")
 
 
 def load_catalog_dir(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -53,6 +53,15 @@ def load_catalog_tree(
     )
 
 
+def report_loaded_catalog(
+    spark: SparkSession, data_dir: str, depth: int = 2, out: str | None = None
+) -> DataFrame:
+    """Load a folder tree into the stored catalog; the report of the location, opened afresh."""
+    location = adopt_catalog(spark, data_dir, out or new_location(spark, "catalog")).location
+    loading.load_tree(spark, read_table(spark, data_dir, "movie_files"), location, depth)
+    return catalog_report(Catalog.open(spark, location))
+
+
 def rebuild_catalog_by_depth(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Write requests in plain Python, one at a time."""
 
 import re
+from collections.abc import Iterator
 from datetime import date
 
 from tests.support.loader_model import CREW, CatalogModel
@@ -110,14 +111,19 @@ def requests_of(data: DataSet, *types: str) -> list[dict]:
     return [row for _, row in sorted(by_seq.items()) if not types or row["request_type"] in types]
 
 
-def run_in_order(data: DataSet) -> tuple[CatalogModel, dict[int, str]]:
-    """The catalog and each ``seq``'s outcome when every request sees the ones before it."""
-    catalog, outcomes = CatalogModel(data), {}
+def replay(catalog: CatalogModel, data: DataSet) -> Iterator[tuple[dict, str]]:
+    """Apply the requests one at a time, yielding each with its outcome once it has taken effect."""
     for request in requests_of(data):
-        outcomes[request["seq"]] = _outcome(catalog, request)
-        if outcomes[request["seq"]] == "ok":
+        outcome = _outcome(catalog, request)
+        if outcome == "ok":
             _apply(catalog, request)
-    return catalog, outcomes
+        yield request, outcome
+
+
+def run_in_order(data: DataSet) -> tuple[CatalogModel, dict[int, str]]:
+    """The catalog and each ``seq``'s outcome when every request sees the ones before it."""
+    catalog = CatalogModel(data)
+    return catalog, {request["seq"]: outcome for request, outcome in replay(catalog, data)}
 
 
 def run_as_batch(data: DataSet, *types: str) -> tuple[CatalogModel, dict[int, str]]:

@@ -1,15 +1,18 @@
 """Whole loads leave the catalog that loading the files one by one would."""
 
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelframe import Catalog
 from reelframe.catalog import adopt_catalog
 from reelframe.jobs import loading
 from reelframe.operators.audits import audit_catalog
 from reelframe.operators.loading import LoadOptions
+from reelframe.queries import browsing
 from reelframe.queries import loading as queries
 from reelframe.schemas import CATALOG_TABLES
 from reelframe.sources.filesystem import SharedPath
@@ -161,3 +164,48 @@ def test_stopped_load_resumes_to_the_same_rows_and_ids(
     assert resumed.version == 2
     for table in unbroken.tables:
         assert_same_rows(resumed.read(table), unbroken.read(table))
+
+
+def test_folders_that_hold_files_of_one_name_both_load(spark, tmp_path, location):
+    for title in ("One", "Two"):
+        file = {"file_path": "short.yaml", "file_bytes": as_yaml(movie_document(title))}
+        assert loading.resume_load(spark, unpack([file], tmp_path / "in" / title), location, 0)
+    assert loading.resume_load(spark, str(tmp_path / "in"), location, 1) == []
+    assert_same_rows(Catalog.open(spark, location).movies.select("movie_name"), [("One",), ("Two",)])
+
+
+def test_load_in_many_commits_reads_each_file_once(spark, location):
+    reads = spark.sparkContext.accumulator(0)
+    document = as_yaml(movie_document())
+
+    @F.udf("binary")
+    def counted_read(path):
+        reads.add(1)
+        return document
+
+    paths = frame(spark, "movie_files", [{"file_path": f"{n}.yaml"} for n in range(6)])
+    files = paths.withColumn("file_bytes", counted_read.asNondeterministic()("file_path"))
+    assert len(loading.resume_load(spark, files, location, 0, commits=3)) == 3
+    assert reads.value == 6
+
+
+def test_loaded_location_serves_its_report_and_other_reads(spark, awkward, location):
+    report = queries.report_loaded_catalog(spark, awkward.folder, out=location)
+    model = CatalogModel(awkward).load(valid_documents(awkward, (2, 3)))
+
+    def nulls_last(values):
+        return [(value is None, value) for value in values]
+
+    sizes = {t: len(getattr(model, t)) for t in ("movies", "songs", "cast_members", "commentaries")}
+    movies = [(row["release_date"], row["movie_name"], row["director"]) for row in model.movies]
+    years = Counter(day and day.year for day, *_ in movies)
+    sections = {
+        "counts": [(name, None, None, None, total) for name, total in sizes.items()],
+        "years": [(None, year, None, None, n) for year, n in sorted(years.items(), key=nulls_last)],
+        "earliest": [(t, None, day, by, None) for day, t, by in sorted(movies, key=nulls_last)[:5]],
+    }
+    assert_same_rows(
+        report, [(name, n, *row) for name, rows in sections.items() for n, row in enumerate(rows, 1)]
+    )
+    assert_same_rows(browsing.catalog_stats(spark, location), [sizes])
+    assert Snapshot.open(spark, location).version == 2

@@ -6,8 +6,9 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from reelframe import Catalog
 from reelframe.functions.patterns import contains
-from reelframe.operators import details, listings, lookups, search
+from reelframe.operators import details, listings, lookups, saved_searches, search
 from reelframe.operators.saved_searches import Matcher
 from reelframe.plans import paging
 from reelframe.plans.paging import Page
@@ -15,7 +16,7 @@ from reelframe.queries import browsing, sql_definitions
 from reelframe.sources.snapshots import Snapshot
 from reelframe.sources.tables import read_table
 from tests.support.awkward_data import TERMS, TEXTS, TITLES
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import assert_same_rows, frame, rows_of
 
 
 def defined(data, name: str) -> list[dict]:
@@ -112,7 +113,7 @@ def test_null_or_empty_filter_is_switched_off(awkward, catalog, off):
     ("table", "texts"),
     [("movies", ["movie_name", "director"]), ("commentaries", ["commentary_text"])],
 )
-def test_many_searches_match_through_trigrams_as_few_do_directly(
+def test_many_searches_match_through_an_automaton_as_few_do_directly(
     spark, awkward, catalog, table, texts
 ):
     searches = read_table(spark, awkward.folder, "saved_searches").where("term <> ''")
@@ -127,6 +128,20 @@ def test_many_searches_match_through_trigrams_as_few_do_directly(
     assert_same_rows(joined, compiled)
 
 
+def test_deep_pages_of_saved_searches_are_the_same_by_sorting(spark, awkward, monkeypatch):
+    monkeypatch.setattr(saved_searches, "MAX_TOP_K", 10)
+    found = browsing.batch_search_commentaries(spark, awkward.folder)
+    assert_same_rows(found, defined(awkward, "batch_search_commentaries"))
+
+
+def test_unknown_movie_is_not_found_unlike_a_childless_one(spark):
+    catalog = Catalog.of(spark, movies=frame(spark, "movies", [{"movie_id": 1, "movie_name": "A"}]))
+    (document,) = details.movie_detail(catalog, [1], strict=True).collect()
+    assert document.songs == document.commentaries == []
+    with pytest.raises(LookupError, match="movie 2 not found"):
+        details.movie_detail(catalog, [1, 2], strict=True)
+
+
 def test_searches_that_cannot_run_are_reported(spark, awkward, location):
     browsing.batch_search_movies(spark, awkward.folder, location)
     expected = []
