@@ -55,7 +55,7 @@ def test_real_folder_tree_loads_like_the_table(spark, awkward, tmp_path, locatio
     model = CatalogModel().load(valid_documents(awkward, folders=(1, 2)))
     assert_same_catalog(result.catalog, model)
     assert_same_rows(
-        result.snapshot.read(loading.REJECTED_FILES).drop("message"),
+        result.snapshot.read(loading.REJECTED_FILES).select("file_path", "reason"),
         [(doc.path, doc.reason) for doc in found if doc.reason],
     )
     assert result.report == {

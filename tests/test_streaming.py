@@ -23,7 +23,7 @@ from tests.support.catalogs import assert_same_catalog
 from tests.support.change_model import run_as_batch
 from tests.support.loader_model import CatalogModel, read_documents, valid_documents
 from tests.support.record_model import STORED_TYPES, TableModel, read_records
-from tests.support.tables import SCHEMAS, arrow_table, assert_same_rows, rows_of
+from tests.support.tables import SCHEMAS, arrow_table, assert_same_rows
 
 
 @pytest.fixture
