@@ -44,7 +44,7 @@ class Catalog:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Catalog":
-        """The catalog in a folder: as jobs committed it, or else as ``movies.parquet`` and so on."""
+        """The catalog in a folder: as jobs committed it, or as ``movies.parquet`` and so on."""
         snapshot = Snapshot.open(spark, data_dir)
         if "movies" in snapshot.tables:
             return cls.from_snapshot(snapshot)

@@ -75,7 +75,7 @@ def repair_catalog(spark: SparkSession, location: str) -> Snapshot:
 
 
 def delete_actors(spark: SparkSession, location: str, actors: DataFrame) -> Snapshot:
-    """Delete the actors with the given ``cast_id`` and all their links; ``deleted_actors`` logs them.
+    """Delete actors by ``cast_id``, with all their links; ``deleted_actors`` logs them.
 
     An id that no actor has removes nothing, not even a link that carries it.
     """

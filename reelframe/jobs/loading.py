@@ -84,7 +84,9 @@ def load_overview(snapshot: Snapshot) -> DataFrame:
 def unseen_files(snapshot: Snapshot, files: DataFrame) -> DataFrame:
     """The files whose origin no commit has loaded or rejected yet."""
     files = with_origin(files)
-    logs = (snapshot.read(name, struct_of(origin=STRING)) for name in (LOADED_FILES, REJECTED_FILES))
+    logs = (
+        snapshot.read(name, struct_of(origin=STRING)) for name in (LOADED_FILES, REJECTED_FILES)
+    )
     done = union_all([with_origin(log).select("origin") for log in logs])
     return files.join(prune(done, files, "origin"), "origin", "anti")
 
@@ -179,8 +181,8 @@ def resume_load(
     """A tree load that may be stopped and started again, and loads every file exactly once.
 
     A stop loses at most the commit in progress. A start with nothing left to do changes nothing.
-    Files are known by their absolute path, so a rejected file that was repaired needs a new one to be
-    tried again, and a tree that was moved counts as new.
+    Files are known by their absolute path, so a rejected file that was repaired needs a new one to
+    be tried again, and a tree that was moved counts as new.
     """
     with scratch_scope():
         return list(load_in_commits(spark, source, location, depth, commits, options))

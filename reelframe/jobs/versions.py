@@ -1,4 +1,4 @@
-"""Store how a catalog changed. These jobs only read the catalog, and commit at their own location."""
+"""Store how a catalog changed. These jobs only read it, and commit at their own location."""
 
 from functools import partial
 
@@ -19,9 +19,11 @@ _PREFIX = "differences/"
 
 
 def write_differences(before: Catalog, after: Catalog, location: str) -> dict[str, DataFrame]:
-    """Write, per table, the whole old and new rows in which any two catalogs differ; return them."""
+    """Write and return, per table, the whole old and new rows in which two catalogs differ."""
     with scratch_scope():
-        found = side_by_side(before.spark, partial(table_differences, before, after), CATALOG_TABLES)
+        found = side_by_side(
+            before.spark, partial(table_differences, before, after), CATALOG_TABLES
+        )
         written = Snapshot.open(before.spark, location).replace_tables(
             {_PREFIX + table: rows for table, rows in zip(CATALOG_TABLES, found)}
         )
@@ -32,7 +34,8 @@ def write_movie_history(catalog: Catalog, log: DataFrame, location: str) -> Data
     """Write every version that replaying ``log`` takes the movies through, and return them.
 
     The version whose ``from_seq`` is a request's is that request's result, cast included. The state
-    after request ``n`` is the versions with ``from_seq`` null or at most ``n``, and no ``to_seq`` that is.
+    after request ``n`` is the versions with ``from_seq`` null or at most ``n``, and no ``to_seq``
+    that is.
     """
     with scratch_scope():
         decisions = decide(catalog, log, MOVIE_REQUESTS, partial(settle_in_order, catalog))

@@ -183,7 +183,10 @@ def _past_requested_ids(requests: DataFrame, measured: dict[str, Any], marks: Id
         union_all(unknown)
         .selectExpr("*", "explode(array(0, 1)) AS ahead")
         .groupBy("table_name", "needed", F.expr("id DIV needed - ahead"))
-        .agg(F.expr("max(if(ahead = 0, id, NULL)) AS last"), F.expr("min(if(ahead = 1, id, NULL)) AS next"))
+        .agg(
+            F.expr("max(if(ahead = 0, id, NULL)) AS last"),
+            F.expr("min(if(ahead = 1, id, NULL)) AS next"),
+        )
     )
     free = spans.where("coalesce(next - last > needed, true)").groupBy("table_name").min("last")
     return {**marks, **dict(free.collect())}

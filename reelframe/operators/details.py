@@ -59,7 +59,9 @@ def _headers(catalog: Catalog, movie_ids: MovieIds) -> DataFrame:
 def _require_stored(catalog: Catalog, movie_ids: DataFrame | list[int]) -> None:
     if not isinstance(movie_ids, DataFrame):
         movie_ids = small_table(catalog.spark, [(id_,) for id_ in movie_ids], "movie_id bigint")
-    unknown = lacking_key(movie_ids, prune(catalog.movies, movie_ids, "movie_id"), "movie_id").first()
+    unknown = lacking_key(
+        movie_ids, prune(catalog.movies, movie_ids, "movie_id"), "movie_id"
+    ).first()
     if unknown is not None:
         raise LookupError(f"movie {unknown['movie_id']} not found")
 

@@ -192,7 +192,7 @@ def unloaded_texts(documents: DataFrame) -> DataFrame:
             entry -> struct(key AS entry_key, int(NULL) AS place, struct(
                 block.language AS language, entry.nested AS nested, entry.text AS text,
                 coalesce(reason, 'unlisted') AS reason) AS lost)))))))"""
-    songs = "transform(songs_order, (song, i) -> struct(song AS entry_key, i AS place, NULL AS lost))"
+    songs = "transform(songs_order, (s, i) -> struct(s AS entry_key, i AS place, NULL AS lost))"
     # Only a file that loses a text sends its songs along, to meet that text's key in a window.
     rows = documents.withColumn("dropped", F.expr(dropped)).selectExpr(
         "file_path", f"inline(if(size(dropped) = 0, dropped, concat(dropped, {songs})))"

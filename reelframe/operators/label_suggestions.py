@@ -54,11 +54,15 @@ class LabelModel:
         uses = _tokens(commentaries).unpivot("token", list(LABELS), "field", "label")
         counts = stage(uses.groupBy("token", "field", "label").count())
         overall = counts.where(f"field = '{LABELS[0]}'").groupBy("token")
-        overall, corpus = stage_measured(overall.agg(F.expr("sum(count) AS uses")), uses="sum(uses)")
+        overall, corpus = stage_measured(
+            overall.agg(F.expr("sum(count) AS uses")), uses="sum(uses)"
+        )
         if not corpus["rows"]:
             raise ValueError("there are no commentaries to learn from")
 
-        by_field = (f"WHEN '{field}' THEN {each * corpus['rows']}D" for field, each in _SMOOTHING.items())
+        by_field = (
+            f"WHEN '{field}' THEN {each * corpus['rows']}D" for field, each in _SMOOTHING.items()
+        )
         sizes = counts.groupBy("label", "field").agg(
             F.expr("sum(count) AS size"), F.expr(f"CASE field {' '.join(by_field)} END AS blend")
         )
@@ -78,18 +82,24 @@ class LabelModel:
 
     def suggest(self, commentaries: DataFrame) -> DataFrame:
         """Add ``suggested_language`` and ``suggested_type``, from the text alone."""
-        known = lookup(_tokens(commentaries).select("commentary_id", "token"), self.evidence, "token")
+        known = lookup(
+            _tokens(commentaries).select("commentary_id", "token"), self.evidence, "token"
+        )
         tallies = (
             known.selectExpr("commentary_id", "posexplode(votes) AS (place, vote)")
             .groupBy("commentary_id", "vote.field", "vote.label", "vote.cost")
             .agg(F.expr("sum(vote.weight) AS weight"), F.expr("count_if(place = 0) AS tokens"))
-            .selectExpr("*", "weight - cost * sum(tokens) OVER (PARTITION BY commentary_id) AS odds")
+            .selectExpr(
+                "*", "weight - cost * sum(tokens) OVER (PARTITION BY commentary_id) AS odds"
+            )
         )
         best = (
             F.expr(f"max(if(field = '{field}', struct(odds, label), NULL)).label AS {column}")
             for field, column in SUGGESTION_COLUMNS.items()
         )
-        labelled = commentaries.join(tallies.groupBy("commentary_id").agg(*best), "commentary_id", "left")
+        labelled = commentaries.join(
+            tallies.groupBy("commentary_id").agg(*best), "commentary_id", "left"
+        )
         return labelled.select(*commentaries.columns, *SUGGESTION_COLUMNS.values())
 
 

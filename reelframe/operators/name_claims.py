@@ -7,7 +7,8 @@ A pass that overturns nothing ends the work, as a rule after a handful.
 
 Decisions that hang on each other through the whole log would take one such pass per slice. So when
 passes stop converging, a sweep takes over. Everything up to the first overturned slice is final and
-retires, and the next pass looks only twice as far as this one got, which keeps the total work linear.
+retires, and the next pass looks only twice as far as this one got, which keeps the total work
+linear.
 
 A hot row or name is spread over all slices, and shrinks to one row per slice before any window.
 """
@@ -98,7 +99,9 @@ def _decide_slice(claims: pd.DataFrame) -> pd.DataFrame:
     return claims.assign(accepted=decisions)
 
 
-def _decide_pass(claims: DataFrame, initial: DataFrame, slices: range) -> tuple[DataFrame, int, int]:
+def _decide_pass(claims: DataFrame, initial: DataFrame, slices: range) -> tuple[
+    DataFrame, int, int
+]:
     """The claims decided anew, how many that overturned, and the first slice that is not final."""
     informed = _with_inheritance(claims, initial).withColumn("assumed", F.col("accepted"))
     by_slice = informed.repartition(len(slices), "slice").groupBy("slice")

@@ -23,7 +23,9 @@ def _judge(rows: DataFrame, table: str, earlier: Mapping[str, DataFrame]) -> Dat
     links = [link for link in FOREIGN_KEYS if link.table == table]
     kept_columns = [column for column in rows.columns if column in ID_COLUMNS.values()]
     for _, column, parent in links:
-        rows = lookup(rows, earlier[parent].selectExpr(column, f"struct(*) AS {parent}"), column, "left")
+        rows = lookup(
+            rows, earlier[parent].selectExpr(column, f"struct(*) AS {parent}"), column, "left"
+        )
     faults = {
         "length": [f"length({column}) > {MAX_LENGTHS[column]}" for column in bounded],
         "dangling": [f"{link.column} IS NOT NULL AND {link.parent} IS NULL" for link in links],
@@ -34,7 +36,9 @@ def _judge(rows: DataFrame, table: str, earlier: Mapping[str, DataFrame]) -> Dat
             if link.parent == "songs"
         ],
     }
-    cases = (f"WHEN {' OR '.join(tests)} THEN '{fault}'" for fault, tests in faults.items() if tests)
+    cases = (
+        f"WHEN {' OR '.join(tests)} THEN '{fault}'" for fault, tests in faults.items() if tests
+    )
     rows = rows.withColumn("outcome", F.expr(f"CASE {' '.join(cases)} ELSE 'kept' END"))
     if table in UNIQUE_KEYS:
         name, key = UNIQUE_KEYS[table], ID_COLUMNS[table]
@@ -47,9 +51,9 @@ def _judge(rows: DataFrame, table: str, earlier: Mapping[str, DataFrame]) -> Dat
 def refused_rows(catalog: Catalog) -> dict[str, DataFrame]:
     """Per table, the primary key and ``reason`` of each row that cannot stay; a repeated link once.
 
-    The reason is the first that applies: 'length' for an over-long value, 'dangling' for a reference
-    to no row, 'cascade' for one to a row that is refused, 'wrong_parent' for a commentary on another
-    movie's song, and 'duplicate' for a unique name that a row of lower id keeps.
+    The reason is the first that applies: 'length' for an over-long value, 'dangling' for a
+    reference to no row, 'cascade' for one to a row that is refused, 'wrong_parent' for a commentary
+    on another movie's song, and 'duplicate' for a unique name that a row of lower id keeps.
     """
     judged: dict[str, DataFrame] = {}
 

@@ -90,7 +90,9 @@ class Matcher:
         )
         return by_question.withColumn("search_id", F.explode("ids")).drop("ids", *texts)
 
-    def _through_automata(self, lowered: DataFrame, texts: list[str], filter_labels: bool) -> DataFrame:
+    def _through_automata(
+        self, lowered: DataFrame, texts: list[str], filter_labels: bool
+    ) -> DataFrame:
         """Test each search only on the rows that hold its longest literal run."""
         term = F.col("term")
         pattern = F.when(term.rlike(r"[%_\\]"), like_pattern(term))
@@ -99,7 +101,9 @@ class Matcher:
         candidates = union_all([_candidates(lowered, texts, block) for block in blocks])
         fits = " OR ".join(f"{text} LIKE search.pattern" for text in texts)
         hits = candidates.where(_PASSES_FILTERS) if filter_labels else candidates
-        return hits.where(f"search.pattern IS NULL OR {fits}").select(*lowered.columns, "search.search_id")
+        return hits.where(f"search.pattern IS NULL OR {fits}").select(
+            *lowered.columns, "search.search_id"
+        )
 
 
 def _candidates(rows: DataFrame, texts: list[str], probes: Sequence[Row]) -> DataFrame:
@@ -117,7 +121,9 @@ def _candidates(rows: DataFrame, texts: list[str], probes: Sequence[Row]) -> Dat
         automaton.make_automaton()
 
         def searches(own: list[str | None]) -> list[tuple]:
-            met = {found for text in own if text and by_literal for _, found in automaton.iter(text)}
+            met = {
+                found for text in own if text and by_literal for _, found in automaton.iter(text)
+            }
             return wildcards_only + [search for literal in met for search in by_literal[literal]]
 
         for batch in batches:
@@ -129,16 +135,21 @@ def _candidates(rows: DataFrame, texts: list[str], probes: Sequence[Row]) -> Dat
 def _requested_pages(matches: DataFrame, searches: DataFrame, order: Order) -> DataFrame:
     """Each search's page of its matches. Staged, so that later joins know it is small.
 
-    Every task keeps only a search's first matches. A page too deep for that gets a distributed sort.
+    Every task keeps only a search's first matches. A page too deep for that gets a distributed
+    sort.
     """
-    pages = searches.selectExpr("search_id", "page_skip", "bigint(page_skip) + page_limit AS page_end")
+    pages = searches.selectExpr(
+        "search_id", "page_skip", "bigint(page_skip) + page_limit AS page_end"
+    )
     is_deep = F.col("page_end") > MAX_TOP_K
     depth, any_deep = pages.agg(F.max(F.when(~is_deep, F.col("page_end"))), F.max(is_deep)).first()
     paged = lookup(matches, pages, "search_id")
     if any_deep:
         paged = stage(paged)
     position = F.row_number().over(Window.partitionBy("search_id").orderBy(*order))
-    ranked = paged.where(~is_deep).withColumn("position", position).where(f"position <= {depth or 1}")
+    ranked = paged.where(~is_deep).withColumn("position", position).where(
+        f"position <= {depth or 1}"
+    )
     ranked = ranked.withColumn("position", F.col("position").cast("bigint"))
     if any_deep:
         ranked = ranked.unionByName(number_within(paged.where(is_deep), "search_id", order))

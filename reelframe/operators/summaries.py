@@ -60,15 +60,19 @@ def movies_per_year(catalog: Catalog) -> DataFrame:
 
 
 def catalog_report(catalog: Catalog) -> DataFrame:
-    """The sections 'counts', 'years' and 'earliest', each with its rows numbered by ``position``."""
+    """The sections 'counts', 'years' and 'earliest', each numbered by ``position``."""
     stats = catalog_stats(catalog)
     totals = ", ".join(f"{place}L, '{name}', {name}" for place, name in enumerate(stats.columns, 1))
     years = movies_per_year(catalog).withColumnRenamed("num_movies", "total")
     movies = catalog.movies.selectExpr("release_date", "movie_name AS name", "director")
     sections = {
-        "counts": stats.selectExpr(f"stack({len(stats.columns)}, {totals}) AS (position, name, total)"),
+        "counts": stats.selectExpr(
+            f"stack({len(stats.columns)}, {totals}) AS (position, name, total)"
+        ),
         "years": number_rows(years, [F.asc_nulls_last("release_year")]),
-        "earliest": Page(limit=REPORTED_MOVIES).of(movies, list(map(F.asc_nulls_last, movies.columns))),
+        "earliest": Page(limit=REPORTED_MOVIES).of(
+            movies, list(map(F.asc_nulls_last, movies.columns))
+        ),
     }
     named = (rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named).selectExpr(

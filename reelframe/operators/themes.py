@@ -51,7 +51,8 @@ class Themes(NamedTuple):
     """What was discovered.
 
     Attributes:
-        tags: ``movie_id``, ``theme_id`` and ``confidence`` of every movie that has any term, and its
+        tags: ``movie_id``, ``theme_id`` and ``confidence`` of every movie that has any term, and
+        its
             ``languages`` by amount of text.
         keywords: per ``theme_id`` and ``language``, its most telling ``keywords``.
     """
@@ -80,8 +81,10 @@ def _weighted_sum(weight: str, width: int) -> Column:
     return F.expr(f"array({', '.join(f'sum({weight} * vector[{i}])' for i in range(width))})")
 
 
-def _summed(model: DataFrame, function: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum over all batches of a small array that their ``vector`` and ``total`` give, flattened."""
+def _summed(
+    model: DataFrame, function: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """The flattened sum of a small array that each batch's ``vector`` and ``total`` give."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.ravel(sum((function(*map(_matrix, batch.columns)) for batch in batches), 0.0))
@@ -118,7 +121,9 @@ class _Corpus:
 
     def step(self, model: DataFrame, width: int, response: Callable) -> DataFrame:
         """Per term, the summed responses of the movies that use it."""
-        pulled = lookup(self.uses, self.movies(model, width, response), "movie_id").groupBy("term_id")
+        pulled = lookup(
+            self.uses, self.movies(model, width, response), "movie_id"
+        ).groupBy("term_id")
         pulled = pulled.agg(_weighted_sum("weight", width).alias("vector"))
         return self.vocabulary.join(pulled, "term_id")
 
@@ -136,7 +141,9 @@ def _axes(corpus: _Corpus, directions: DataFrame, width: int, kept: int) -> Data
     placed = _beside_language(stage(directions), "total", width)
 
     def centred(turn: np.ndarray) -> DataFrame:
-        turned = _vectors(lambda v, sums, n: (v - sums / n) @ turn, "vector", "sums", "language_total")
+        turned = _vectors(
+            lambda v, sums, n: (v - sums / n) @ turn, "vector", "sums", "language_total"
+        )
         return placed.withColumn("vector", turned)
 
     moments = _summed(centred(np.eye(width)), lambda vectors, total: (vectors * total).T @ vectors)
@@ -174,7 +181,9 @@ def _first_guess(axes: DataFrame, themes: int) -> DataFrame:
     centres = _unit(np.array([*spikes, -sum(spikes)]))
     for _ in range(_CENTRING_STEPS):
         centres = _unit(_summed(axes, partial(_pull_on, centres)).reshape(centres.shape))
-    return axes.withColumn("vector", _vectors(lambda v: _FIRST_CONFIDENCE * v @ centres.T, "vector"))
+    return axes.withColumn(
+        "vector", _vectors(lambda v: _FIRST_CONFIDENCE * v @ centres.T, "vector")
+    )
 
 
 def _memberships(log_lifts: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -184,22 +193,28 @@ def _memberships(log_lifts: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 def _log_lift(counts: DataFrame, themes: int) -> DataFrame:
-    """How much likelier each term is in each theme than in its language, as a log; and ``counts``."""
+    """How much likelier each term is in each theme than in its language, as a log."""
 
-    def lift(count: np.ndarray, sums: np.ndarray, total: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    def lift(
+        count: np.ndarray, sums: np.ndarray, total: np.ndarray, whole: np.ndarray
+    ) -> np.ndarray:
         expected = sums * total / whole
         return (count + _THEME_SMOOTHING) / (expected + _THEME_SMOOTHING) + 1 / _RESOLUTION
 
     lifts = _beside_language(stage(counts), "1", themes).withColumn("counts", F.col("vector"))
     lifts = lifts.withColumn("vector", _vectors(lift, "counts", "sums", "total", "language_total"))
     lifts = _beside_language(stage(lifts.drop("sums", "language_total")), "total", themes)
-    normalized = _vectors(lambda v, sums, n: np.log(v * n / sums), "vector", "sums", "language_total")
+    normalized = _vectors(
+        lambda v, sums, n: np.log(v * n / sums), "vector", "sums", "language_total"
+    )
     return lifts.withColumn("vector", normalized)
 
 
 def _keywords(model: DataFrame) -> DataFrame:
     scored = model.selectExpr(
-        "language", "term", "posexplode(zip_with(counts, vector, (n, x) -> n * x)) AS (place, salience)"
+        "language",
+        "term",
+        "posexplode(zip_with(counts, vector, (uses, lift) -> uses * lift)) AS (place, salience)",
     )
     rank = "row_number() OVER (PARTITION BY place, language ORDER BY salience DESC, term)"
     best = scored.withColumn("rank", F.expr(rank)).where(f"rank <= {KEYWORDS_PER_LANGUAGE}")

@@ -26,7 +26,7 @@ _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def table_differences(before: Catalog, after: Catalog, table: str) -> DataFrame:
-    """Per row that differs: its key, ``change_type``, ``changed_columns`` and whole ``old`` and ``new``.
+    """Per row that differs: its key, ``change_type``, ``changed_columns``, ``old`` and ``new``.
 
     Rows match by primary key, a repeated link counts once, and null equals null. The versions are
     compared by digest, so only the rows that differ are joined whole.
@@ -38,7 +38,9 @@ def table_differences(before: Catalog, after: Catalog, table: str) -> DataFrame:
     differing = stage(old.join(new, key, "full").where("NOT old <=> new").select(*key).distinct())
 
     old, new = (
-        rows.selectExpr(*key, f"struct(*) AS {side}").join(differing, key, "semi").dropDuplicates(key)
+        rows.selectExpr(*key, f"struct(*) AS {side}").join(
+            differing, key, "semi"
+        ).dropDuplicates(key)
         for side, rows in sides.items()
     )
     changed = ", ".join(
@@ -58,7 +60,7 @@ def table_differences(before: Catalog, after: Catalog, table: str) -> DataFrame:
 def readable_differences(
     before: Catalog, after: Catalog, differences: dict[str, DataFrame]
 ) -> DataFrame:
-    """All tables' differences by name: ``label`` and ``movie_name``, and ``row_id`` unless it is new.
+    """All differences with a ``label`` and ``movie_name``, and a ``row_id`` unless it is new.
 
     Names come from the later version, or for a delete from the earlier.
     """
@@ -95,10 +97,10 @@ def readable_differences(
 def movie_versions(
     catalog: Catalog, decisions: Decisions, block_requests: int = HOT_GROUP_ROWS
 ) -> DataFrame:
-    """Every movie as stored, with null ``from_seq``, and as each accepted create or patch leaves it.
+    """Every movie as stored, with null ``from_seq``, and as each create or patch leaves it.
 
-    ``to_seq`` and ``ended_by`` name the movie's next accepted request. One movie may draw most of the
-    log, so values are carried forward within blocks of the log, and then from block to block.
+    ``to_seq`` and ``ended_by`` name the movie's next accepted request. One movie may draw most of
+    the log, so values are carried forward within blocks of the log, and then from block to block.
     """
     fields = (*MOVIE_FIELDS, "cast_names")
     requests = decisions.accepted(*MOVIE_REQUESTS).selectExpr(
@@ -113,7 +115,8 @@ def movie_versions(
 
     across = "OVER (PARTITION BY movie_id ORDER BY block)"
     lasts = (
-        F.expr(f"max_by({f}, coalesce(seq, 0)) FILTER (WHERE {f} IS NOT NULL) AS {f}") for f in fields
+        F.expr(f"max_by({f}, coalesce(seq, 0)) FILTER (WHERE {f} IS NOT NULL) AS {f}")
+        for f in fields
     )
     borders = events.groupBy("movie_id", "block").agg(F.expr("min(request) AS request"), *lasts)
     borders = borders.selectExpr(

@@ -11,8 +11,8 @@ def postings(commentaries: DataFrame) -> DataFrame:
     """One row per language, word and commentary, with the word's ``occurrences`` in it.
 
     Words are counted inside their commentary's row, so nothing is shuffled and a very common word
-    makes no shard larger. Each shard is sorted, so Parquet statistics let a search for one word skip
-    the rest of it.
+    makes no shard larger. Each shard is sorted, so Parquet statistics let a search for one word
+    skip the rest of it.
     """
     last_uses = "transform(words, (word, i) -> if(word <=> get(words, i + 1), -1, i))"
     runs = """transform(ends, (last, run) -> struct(

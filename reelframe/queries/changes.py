@@ -161,7 +161,7 @@ def movie_history(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 
 def diff_catalog_versions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Apply the requests as one batch; the rows that it inserted, updated and deleted on balance."""
+    """Apply the requests as one batch; the rows inserted, updated and deleted on balance."""
     result = _apply(spark, data_dir, out)
     versions = result.before, result.after
     differences = write_differences(*versions, f"{result.snapshot.location}/differences")

@@ -73,7 +73,9 @@ def delete_actors(
     before = adopt_catalog(spark, data_dir, out or new_location(spark, "catalog"))
     actors = before.read("cast_members").where(contains("cast_name", name))
     after = Catalog.from_snapshot(jobs.delete_actors(spark, before.location, actors))
-    links = after.movie_cast.distinct().selectExpr("'movie_cast' AS table_name", "cast_id", "movie_id")
+    links = after.movie_cast.distinct().selectExpr(
+        "'movie_cast' AS table_name", "cast_id", "movie_id"
+    )
     return links.unionByName(
         after.cast_members.selectExpr("'cast_members' AS table_name", "*"), allowMissingColumns=True
     )

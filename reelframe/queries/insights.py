@@ -53,9 +53,10 @@ def movie_themes(spark: SparkSession, data_dir: str, out: str | None = None) ->
     learned = learning.learn_themes(catalog, out or new_location(spark, "themes"))
     tags = learned.read(learning.THEME_TAGS)
     spoken = tags.selectExpr("* EXCEPT (languages)", "posexplode(languages) AS (place, language)")
+    by_language = "sort_array(collect_list(struct(place, keywords)))"
     described = (
         lookup(spoken, learned.read(learning.THEME_KEYWORDS), ["language", "theme_id"])
         .groupBy("movie_id", "theme_id", "confidence")
-        .agg(F.expr("flatten(sort_array(collect_list(struct(place, keywords))).keywords) AS keywords"))
+        .agg(F.expr(f"flatten({by_language}.keywords) AS keywords"))
     )
     return catalog.movies.select("movie_id", "movie_name").join(described, "movie_id", "left")

@@ -97,9 +97,9 @@ def _walk(spark: SparkSession, folder: str, max_folders: int | None) -> DataFram
 def scan_folder(spark: SparkSession, folder: str, max_folders: int | None = None) -> DataFrame:
     """``file_path``, ``modified_at`` and ``file_bytes`` of every file in a tree, or of one file.
 
-    Paths are relative to ``folder``, and at most ``max_folders`` deep if that is given; ``origin`` is
-    the absolute path. A file is opened only if its row survives the filters on the other columns and
-    its bytes are used.
+    Paths are relative to ``folder``, and at most ``max_folders`` deep if that is given; ``origin``
+    is the absolute path. A file is opened only if its row survives the filters on the other columns
+    and its bytes are used.
     """
     folder = _absolute(folder)
     system, base = _open(folder)

@@ -17,7 +17,8 @@ from reelframe.plans.parallel import spread
 # Files decoded into Python objects at a time, which bounds a worker's memory.
 FILES_PER_SLICE = 256
 
-# Aliases can make a small file stand for more text than any machine holds. This is how much they may
+# Aliases can make a small file stand for more text than any machine holds. This is how much they
+# may
 # add to one file, counting characters plus a fixed cost for each value.
 MAX_EXPANSION = 1 << 27
 _VALUE_COST = 64

@@ -52,7 +52,9 @@ def merge_arrivals(snapshot: Snapshot, files: DataFrame, nested_songs: bool = Tr
     """Load the files that are new, as if all files so far had come in order of ``modified_at``."""
     options = LoadOptions(nested_songs=nested_songs)
     catalog = Catalog.from_snapshot(snapshot)
-    new_files = first_per_key(unseen_files(snapshot, files.where(is_yaml())), "origin", "modified_at")
+    new_files = first_per_key(
+        unseen_files(snapshot, files.where(is_yaml())), "origin", "modified_at"
+    )
     prepared, measured = stage_files(catalog, new_files, options)
     if not measured["rows"]:
         return snapshot
@@ -82,8 +84,9 @@ def watch_movie_folder(
 ) -> StreamingQuery:
     """Load the files that land in a tree, exactly those that a batch scan of it sees.
 
-    Spark's file source would skip empty files and names that start with ``_`` or ``.``. So the stream
-    only keeps time, and on each tick the executors list the tree and open the files that are new.
+    Spark's file source would skip empty files and names that start with ``_`` or ``.``. So the
+    stream only keeps time, and on each tick the executors list the tree and open the files that are
+    new.
     """
 
     def merge_new_files(snapshot: Snapshot, _tick: DataFrame) -> Snapshot:

@@ -181,12 +181,17 @@ def test_new_ids_take_the_first_gap_between_requested_ids(spark):
 def test_result_of_a_movie_write_holds_its_cast(spark, location):
     for batch in (
         [("create_movie", {"movie_name": title, "cast_names": ["Z", "Y", "Z"]}) for title in "AB"],
-        [("patch_movie", {"movie_id": 1, "cast_names": []}), ("patch_movie", {"movie_id": 2, "director": "D"})],
+        [
+            ("patch_movie", {"movie_id": 1, "cast_names": []}),
+            ("patch_movie", {"movie_id": 2, "director": "D"}),
+        ],
     ):
         after = apply_changes(spark, requests(spark, *batch), location).snapshot
     logged = rows_of(after.read(AFFECTED_ROWS).orderBy("request_type", "seq"))
     first, second = (
-        dict.fromkeys(FIELDS["movie"]) | {"movie_id": n, "movie_name": title, "cast_names": ["Y", "Z"]}
+        dict.fromkeys(FIELDS["movie"]) | {
+            "movie_id": n, "movie_name": title, "cast_names": ["Y", "Z"]
+        }
         for n, title in enumerate("AB", 1)
     )
     expected = [first, second, first | {"cast_names": []}, second | {"director": "D"}]

@@ -171,7 +171,9 @@ def test_folders_that_hold_files_of_one_name_both_load(spark, tmp_path, location
         file = {"file_path": "short.yaml", "file_bytes": as_yaml(movie_document(title))}
         assert loading.resume_load(spark, unpack([file], tmp_path / "in" / title), location, 0)
     assert loading.resume_load(spark, str(tmp_path / "in"), location, 1) == []
-    assert_same_rows(Catalog.open(spark, location).movies.select("movie_name"), [("One",), ("Two",)])
+    assert_same_rows(
+        Catalog.open(spark, location).movies.select("movie_name"), [("One",), ("Two",)]
+    )
 
 
 def test_load_in_many_commits_reads_each_file_once(spark, location):
@@ -205,7 +207,9 @@ def test_loaded_location_serves_its_report_and_other_reads(spark, awkward, locat
         "earliest": [(t, None, day, by, None) for day, t, by in sorted(movies, key=nulls_last)[:5]],
     }
     assert_same_rows(
-        report, [(name, n, *row) for name, rows in sections.items() for n, row in enumerate(rows, 1)]
+        report, [
+            (name, n, *row) for name, rows in sections.items() for n, row in enumerate(rows, 1)
+        ]
     )
     assert_same_rows(browsing.catalog_stats(spark, location), [sizes])
     assert Snapshot.open(spark, location).version == 2

@@ -62,7 +62,9 @@ def test_differences_are_the_net_effect_of_a_batch(spark, data):
         return found[column] if found else None
 
     for table, key in PRIMARY_KEYS.items():
-        old, new = ({tuple(map(row.get, key)): row for row in getattr(m, table)} for m in (before, after))
+        old, new = (
+            {tuple(map(row.get, key)): row for row in getattr(m, table)} for m in (before, after)
+        )
         for at in (at for at in old.keys() | new.keys() if old.get(at) != new.get(at)):
             kind = "delete" if at not in new else "update" if at in old else "insert"
             model, row = (after, new[at]) if at in new else (before, old[at])

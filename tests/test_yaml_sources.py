@@ -135,7 +135,9 @@ def test_text_forms_at_their_edges(spark):
         "{a: &x [1], b: [*x, *x]}": [("a", "[1]"), ("b", "[[1],[1]]")],
         f"a: {deep}": [("a", deep)],
     }
-    files = frame(spark, "record_files", [{"file_path": t, "file_bytes": t.encode()} for t in forms])
+    files = frame(
+        spark, "record_files", [{"file_path": t, "file_bytes": t.encode()} for t in forms]
+    )
     fields = "transform(records[0], field -> (field.key, field.text))"
     assert_same_rows(decode_record_files(files).selectExpr("file_path", fields), forms.items())
 
