@@ -1,4 +1,4 @@
-"""Arrow batches reshaped for numpy: texts in bounded chunks, and consecutive rows in whole groups."""
+"""Arrow batches reshaped for numpy: texts in bounded chunks, and sorted rows in whole groups."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 

@@ -9,7 +9,8 @@ GRAPH_DEGREE = 16
 # A search keeps exploring around at least this many of the nearest centroids it has seen.
 BEAM_WIDTH = 16
 
-# The least distance between two centroids that share a vector, as a share of that vector's distance.
+# The least distance between two centroids that share a vector, as a share of that vector's
+# distance.
 _CLEARANCE = 0.5
 
 _SPLIT_PASSES = 8

@@ -1,15 +1,15 @@
 """Linking 64-bit fingerprints by Hamming distance, through the anchor points of a covering code.
 
-After Afrati, Das Sarma, Rajaraman, Rule, Salihoglu and Ullman, "Anchor-points algorithms for Hamming
-and edit distances using MapReduce" (ICDT 2014). Every word has a *home*: the anchor that lies within
-the covering radius of it. It also *visits* each anchor within that radius plus the threshold, which
-by the triangle inequality includes the home of every partner. So comparing the residents of each
-anchor with its visitors finds all links.
-
-A code over all 64 bits would need thousands of visits per fingerprint. But two fingerprints within 4
-bits are within 2 in the low half or within 1 in the high half, so each half is covered on its own, by
-the perfect Hamming code of length 31. That makes 2^26 anchors per half and about 172 visits, of which
-half can be spared because a link would be found at the homes of both its ends.
+After Afrati, Das Sarma, Rajaraman, Rule, Salihoglu and Ullman, "Anchor-points algorithms for
+Hamming and edit distances using MapReduce" (ICDT 2014). Every word has a *home*: the anchor that
+lies within the covering radius of it. It also *visits* each anchor within that radius plus the
+threshold, which by the triangle inequality includes the home of every partner. So comparing the
+residents of each anchor with its visitors finds all links.
+
+A code over all 64 bits would need thousands of visits per fingerprint. But two fingerprints within
+4 bits are within 2 in the low half or within 1 in the high half, so each half is covered on its
+own, by the perfect Hamming code of length 31. That makes 2^26 anchors per half and about 172
+visits, of which half can be spared because a link would be found at the homes of both its ends.
 """
 
 import operator
@@ -34,7 +34,8 @@ COVERING_RADIUS = 1
 # Keeps the broadcast table of moves under 73,000 rows.
 MAX_DISTANCE = 7
 
-# An anchor with more residents or visitors than this is compared in tiles of about this many a side.
+# An anchor with more residents or visitors than this is compared in tiles of about this many a
+# side.
 TILE_SIDE = 1024
 
 # Tiles are planned from a sample that is expected to hold this many rows of a full side.
@@ -64,7 +65,7 @@ def _syndrome(word: str) -> str:
 
 
 def _anchors_within(fingerprints: DataFrame, reaches: list[int]) -> DataFrame:
-    """``fingerprint``, ``half``, its ``home`` there and each ``anchor`` within that half's reach."""
+    """Per ``fingerprint`` and half, each ``anchor`` within that half's reach, and its ``home``."""
     moves = small_table(
         fingerprints.sparkSession,
         [(half, *move) for half, reach in enumerate(reaches) for move in moves_within(reach)],

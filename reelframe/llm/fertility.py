@@ -1,8 +1,9 @@
 """Quality rules from how public tokenizers take to a text.
 
-Junk shows in its tokens: noise and markup need many tokens for few characters, broken encodings fall
-back to raw bytes, and loops use few different tokens. What is normal depends on the language, so each
-measure is held against a band around what the corpus shows for the same language and script.
+Junk shows in its tokens: noise and markup need many tokens for few characters, broken encodings
+fall back to raw bytes, and loops use few different tokens. What is normal depends on the language,
+so each measure is held against a band around what the corpus shows for the same language and
+script.
 """
 
 import unicodedata
@@ -56,7 +57,8 @@ TOLERANCES = {
 }
 
 _MEASURED = f"""struct<n_words: bigint, word_chars: bigint, n_symbols: bigint, n_dup_lines: bigint,
-    n_repeat_words: bigint, script: string, {", ".join(f"{m}: array<double>" for m in TOLERANCES)}>"""
+    n_repeat_words: bigint, script: string,
+    {", ".join(f"{m}: array<double>" for m in TOLERANCES)}>"""
 
 
 class _TokenMeter:
@@ -123,13 +125,14 @@ def measure_texts(
 ) -> DataFrame:
     """Add plain counts, ``base_failed``, ``script`` and the token measures, without a shuffle.
 
-    The counts are ``n_words``, their code points ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines
-    with a word that equal an earlier line) and ``n_repeat_words`` (words in an 8-word window that
-    occurs twice). A text fails the base rules if it has under 20 words or over 30% repeat.
+    The counts are ``n_words``, their code points ``word_chars``, ``n_symbols``, ``n_dup_lines``
+    (lines with a word that equal an earlier line) and ``n_repeat_words`` (words in an 8-word window
+    that occurs twice). A text fails the base rules if it has under 20 words or over 30% repeat.
 
-    ``chars_per_token``, ``byte_fallback_share`` and ``token_entropy`` hold one value per vocabulary,
-    for the words as if single spaces parted them. Entropy is relative to what the length allows, so
-    short and long prose compare. A null or wordless text has zeros throughout and script ``NONE``.
+    ``chars_per_token``, ``byte_fallback_share`` and ``token_entropy`` hold one value per
+    vocabulary, for the words as if single spaces parted them. Entropy is relative to what the
+    length allows, so short and long prose compare. A null or wordless text has zeros throughout and
+    script ``NONE``.
     """
 
     def prepare():
@@ -176,8 +179,9 @@ def fit_bands(
 ) -> DataFrame:
     """Per ``group``, its ``bands``: a ``low`` and ``high`` for each ``measure`` and ``vocabulary``.
 
-    A group is a script, or a script and a language, with ``min_group_docs`` texts that pass the base
-    rules. Quartiles come from a histogram of all those texts, in which exact copies count once.
+    A group is a script, or a script and a language, with ``min_group_docs`` texts that pass the
+    base rules. Quartiles come from a histogram of all those texts, in which exact copies count
+    once.
     """
     passing = measured.where(~F.col("base_failed")).select(
         F.array_compact(F.array(*_groups(lang_col))).alias("groups"), *tolerances
@@ -216,8 +220,8 @@ def fit_bands(
 def apply_bands(measured: DataFrame, bands: DataFrame, lang_col: str | None = "lang") -> DataFrame:
     """Add ``reasons``, the measures that are out of band under some vocabulary, and ``kept``.
 
-    The bands are those of the text's language, else of its script. With neither, only the base rules
-    apply. A value on the edge of a band is inside it.
+    The bands are those of the text's language, else of its script. With neither, only the base
+    rules apply. A value on the edge of a band is inside it.
     """
     key = spare_name(measured, "group")
     found = [spare_name(measured, f"bands{level}") for level in range(len(_groups(lang_col)))]
@@ -245,8 +249,9 @@ def judge_quality(
 ) -> DataFrame:
     """Replace the text by its measures, ``reasons`` and ``kept``, with bands fitted to ``docs``.
 
-    Texts are read once. Null and empty ones fail the base rules, and one without a language is judged
-    by its script. Repeated rows stay, other columns may be null, and an empty table stays empty.
+    Texts are read once. Null and empty ones fail the base rules, and one without a language is
+    judged by its script. Repeated rows stay, other columns may be null, and an empty table stays
+    empty.
     """
     measured = stage(measure_texts(docs, vocabularies, text_col).drop(text_col))
     return apply_bands(measured, stage(fit_bands(measured, lang_col)), lang_col)

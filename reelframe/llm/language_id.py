@@ -89,8 +89,9 @@ class LanguageModel:
     def decode(self, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """From each bit's probability of being one: the nearest language, its score and its margin.
 
-        The score is one minus the weighted loss. The margin is the lead over the runner-up as a share
-        of the distance between their codewords: 0 halfway between them, and 1 on the winner's.
+        The score is one minus the weighted loss. The margin is the lead over the runner-up as a
+        share of the distance between their codewords: 0 halfway between them, and 1 on the
+        winner's.
         """
         ones_cost, zeros_cost = self.reliability * ~self.code, self.reliability * self.code
         losses = ones @ ones_cost.T + (1 - ones) @ zeros_cost.T

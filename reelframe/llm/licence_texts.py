@@ -107,7 +107,9 @@ _COMMONS_TERMS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 _COMMONS_VERSIONS = ("3.0", "4.0")
 
 # The ways in which one sentence puts a work under a named licence.
-_STATEMENTS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
+_STATEMENTS = (
+    "Licensed under", "Released under", "Distributed under", "This work is licensed under"
+)
 
 
 def _names() -> dict[str, str]:

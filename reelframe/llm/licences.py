@@ -40,7 +40,8 @@ _SIGN = r"(?:©|\(c\))"
 _YEAR = r"(?:[0-9]{4}|[<\[{]y)"
 
 # A copyright statement runs to the end of its line, or to where the terms begin on that line.
-_TERMS = r"permission is|redistribution and|(?:this \w+ is )?(?:licensed|released|distributed) under"
+_STATEMENT = r"(?:this \w+ is )?(?:licensed|released|distributed) under"
+_TERMS = f"permission is|redistribution and|{_STATEMENT}"
 _COPYRIGHT = (
     rf"(?:copyright[ :]*+(?:{_SIGN}|{_YEAR})|©|\(c\) *+{_YEAR}).*?(?=$|{_TERMS})"
     rf"(?:\n{_MARGIN}all rights reserved\.?)?"
@@ -90,9 +91,9 @@ def scan_licences(
 ) -> DataFrame:
     """Per document: its id, ``digest``, ``licence`` and ``licences``.
 
-    ``digest`` is the SHA-256 of the entire text's canonical form, and ``licence`` the ``known`` text
-    that has the same one, or null. ``licences`` lists that one and also each known text that makes up
-    an entire paragraph or line, sorted and once each.
+    ``digest`` is the SHA-256 of the entire text's canonical form, and ``licence`` the ``known``
+    text that has the same one, or null. ``licences`` lists that one and also each known text that
+    makes up an entire paragraph or line, sorted and once each.
 
     Null and empty texts match nothing. Rows that agree in id, null included, and in digest count as
     one document. Other columns are ignored, and an empty table gives no rows.
@@ -103,7 +104,9 @@ def scan_licences(
         return F.transform(F.array_distinct(F.concat(F.array(lines), parts)), _digest)
 
     hashed = docs.select(
-        named(id_col).alias("id"), let(canonical_lines(text_or_empty(text_col)), digests).alias("all")
+        named(id_col).alias("id"), let(
+            canonical_lines(text_or_empty(text_col)), digests
+        ).alias("all")
     )
     # The outer form keeps Spark from adding a filter that would compute all digests a second time.
     units = hashed.select(

@@ -22,7 +22,7 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 def extend_hash(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """32-bit hashes of sequences that are one value longer. The high bits are the well mixed ones."""
+    """32-bit hashes of sequences that are one value longer. Only the high bits are well mixed."""
     return ((hashes >> 15) ^ hashes ^ values) * _MULTIPLIER
 
 
@@ -32,7 +32,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Bags:
-    """Sparse rows: each one's distinct ``features``, and the ``shares`` of the row that they are."""
+    """Sparse rows: each one's distinct ``features``, and their ``shares`` of it."""
 
     offsets: np.ndarray
     features: np.ndarray

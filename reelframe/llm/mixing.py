@@ -23,7 +23,9 @@ def _source_key(source: Column) -> Column:
 
 def with_sizes(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``size``, the number of words in the whole text; a null text has none."""
-    return docs.withColumn("size", F.regexp_count(text_or_empty(text_col), F.lit(WORD)).cast("long"))
+    return docs.withColumn(
+        "size", F.regexp_count(text_or_empty(text_col), F.lit(WORD)).cast("long")
+    )
 
 
 def source_sizes(docs: DataFrame, source_col: str = "source", size_col: str = "size") -> DataFrame:
@@ -96,7 +98,9 @@ def plan_copies(
     """
     key, found = spare_name(docs, "source"), spare_name(docs, "rates")
     fields = ("source_size", "target", "rate")
-    by_source = rates.select(_source_key(F.col("source")).alias(key), F.struct(*fields).alias(found))
+    by_source = rates.select(
+        _source_key(F.col("source")).alias(key), F.struct(*fields).alias(found)
+    )
     rated = lookup(docs.withColumn(key, _source_key(named(source_col))), by_source, key, "left")
 
     whole_row = F.struct(*map(named, docs.columns))

@@ -2,8 +2,8 @@
 
 After Chen et al., "SPANN" (NeurIPS 2021). Every vector is posted to its nearest centroid, and to a
 few more if it lies on a boundary. A query finds centroids through a graph held in memory and probes
-the lists whose distance is within a ratio of the nearest. That ratio is measured against brute force
-when the index is built, since it depends on how clustered the vectors are.
+the lists whose distance is within a ratio of the nearest. That ratio is measured against brute
+force when the index is built, since it depends on how clustered the vectors are.
 """
 
 import math
@@ -44,7 +44,7 @@ _POSTINGS = "id bigint, vector array<double>, lists array<int>"
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``postings`` holds every vector with its ``lists``; ``sizes`` counts each in its first list."""
+    """``postings`` holds every vector with its ``lists``; ``sizes`` counts each in its first."""
 
     postings: DataFrame
     graph: CentroidGraph
@@ -126,7 +126,7 @@ def exact_neighbours(vectors: DataFrame, queries: pa.Table, k: int, skip_own: bo
 def _ratio_for_recall(
     postings: DataFrame, graph: CentroidGraph, probes: pa.ChunkedArray, k: int, recall: float
 ) -> float:
-    """The least ratio at which ``probes``, indexed vectors, reach that share of their neighbours."""
+    """The least ratio at which some indexed vectors reach that share of their neighbours."""
     queries = pa.table({"id": np.arange(len(probes)), "vector": probes})
     truth = exact_neighbours(postings, queries, k + 1, skip_own=False).where("rank > 1")
     located = postings.join(F.broadcast(truth.selectExpr("query_id", "vec_id AS id")), "id")
@@ -151,10 +151,10 @@ def build_index(
 ) -> VectorIndex:
     """Index every usable vector, for searches that find ``target_recall`` of the ``k`` nearest.
 
-    There are about as many lists as the square root of the rows. Their centroids are fitted on at most
-    ``sample_rows`` distinct vectors with ``sample_values`` components in all, which also bounds the
-    graph that tasks receive. Distances exist only between vectors of one length, so the commonest
-    length is indexed, on a tie the shorter. Without usable rows the index is empty.
+    There are about as many lists as the square root of the rows. Their centroids are fitted on at
+    most ``sample_rows`` distinct vectors with ``sample_values`` components in all, which also
+    bounds the graph that tasks receive. Distances exist only between vectors of one length, so the
+    commonest length is indexed, on a tie the shorter. Without usable rows the index is empty.
     """
     vectors = usable_vectors(rows, id_col, vector_col)
     lengths = vectors.groupBy(F.size("vector").alias("dimension")).count()
@@ -176,7 +176,8 @@ def build_index(
 
     postings = _with_lists(vectors, assign)
     sizes = _list_counts(postings, F.col("lists")[0], F.count_distinct("id"), len(graph.centres))
-    # A sampled vector has drawn a centroid towards itself, so it needs a wider ratio than others do.
+    # A sampled vector has drawn a centroid towards itself, so it needs a wider ratio than others
+    # do.
     ratio = _ratio_for_recall(postings, graph, sample[:CALIBRATION_QUERIES], k, target_recall)
     return VectorIndex(postings, graph, sizes, ratio)
 
@@ -211,10 +212,11 @@ def search(
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` for each query's ``k`` nearest found.
 
-    ``score`` is the exact distance in double precision, and ties go to the smaller id. With fewer than
-    ``k`` candidates, all are returned. ``skip_own`` leaves out the indexed row with the query's id.
-    A query that is not usable, or of another length than the index, has no rows. Repeated rows count
-    once, and rows that share an id count as one with the least of their distances.
+    ``score`` is the exact distance in double precision, and ties go to the smaller id. With fewer
+    than ``k`` candidates, all are returned. ``skip_own`` leaves out the indexed row with the
+    query's id. A query that is not usable, or of another length than the index, has no rows.
+    Repeated rows count once, and rows that share an id count as one with the least of their
+    distances.
     """
     graph, ratio, sizes = index.graph, index.ratio, index.sizes
     asked = usable_vectors(queries, id_col, vector_col).where(F.size("vector") == index.dimension)
@@ -247,7 +249,7 @@ def measure_recall(
     vector_col: str = "embedding",
     max_queries: int = 1000,
 ) -> float:
-    """The share of true neighbours that ``search`` finds, for up to ``max_queries`` of the queries."""
+    """The share of true neighbours that ``search`` finds, for up to ``max_queries`` queries."""
     asked = usable_vectors(queries, id_col, vector_col).where(F.size("vector") == index.dimension)
     audited = stage(asked.orderBy(F.xxhash64("id")).limit(max_queries))
     truth = exact_neighbours(index.postings, audited.toArrow(), k, skip_own=True)

@@ -78,9 +78,9 @@ def _has_byte_parts(value: Column) -> Column:
 class Recognizer:
     """One kind of personal data.
 
-    ``pattern`` is tried only on texts that hold ``trigger``. A match that ``confirm`` accepts starts
-    at ``score``, which nearby ``supporting`` and ``opposing`` words then move. A ``certain`` kind is
-    reported whatever its score.
+    ``pattern`` is tried only on texts that hold ``trigger``. A match that ``confirm`` accepts
+    starts at ``score``, which nearby ``supporting`` and ``opposing`` words then move. A ``certain``
+    kind is reported whatever its score.
     """
 
     kind: str
@@ -239,7 +239,7 @@ def spans_in(
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """The text with a tag such as ``[EMAIL]`` for each span; overlapping spans share the first's."""
+    """The text with a tag such as ``[EMAIL]`` for each span; overlapping spans share one."""
 
     def rebuild(found: Column, covered: Column, blocks: Column) -> Column:
         def between(start: Column, end: Column) -> Column:

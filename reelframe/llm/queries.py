@@ -1,7 +1,8 @@
 """Ready-made runs of the corpus operators over a folder of Parquet tables.
 
 Each function takes ``(spark, data_dir)`` and works on the whole of ``documents``, ``embeddings`` or
-``pages``. Bulky outputs, such as token ids, are reported as digests so that two runs can be compared.
+``pages``. Bulky outputs, such as token ids, are reported as digests so that two runs can be
+compared.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,7 @@ from reelframe.llm import (
     url_filter,
 )
 from reelframe.llm.vocabularies import Vocabulary, vocabulary_path
-from reelframe.plans.parallel import spread
+from reelframe.plans.parallel import estimated_bytes
 from reelframe.plans.staging import stage
 from reelframe.sources.tables import literal_path, table_path
 
@@ -41,11 +42,16 @@ URL_RULES = (
     ("allow", "org/fr/"),
 )
 
+# Spark gives every core a split of its own once there are this many bytes for each.
+_SPLIT_BYTES = 4 << 20
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """A whole table, dealt out by its first column if it is too small to give every core a split."""
+    """A whole table. One that is a few small files is dealt out, so that every core has work."""
     rows = spark.read.parquet(literal_path(table_path(data_dir, table)))
-    return spread(rows, rows.columns[0])
+    cores = spark.sparkContext.defaultParallelism
+    is_lumpy = estimated_bytes(rows) < cores * _SPLIT_BYTES and len(rows.inputFiles()) < cores
+    return rows.repartition(cores, rows.columns[0]) if is_lumpy else rows
 
 
 def default_rates(sized: DataFrame) -> DataFrame:
@@ -130,7 +136,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words the mix under ``default_rates`` takes."""
-    sized = stage(mixing.with_sizes(read_corpus(spark, data_dir)).select("doc_id", "source", "size"))
+    sized = stage(
+        mixing.with_sizes(read_corpus(spark, data_dir)).select("doc_id", "source", "size")
+    )
     return mixing.plan_copies(sized, default_rates(sized)).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "rate", "copies"
     )

@@ -7,7 +7,8 @@ from reelframe.llm.columns import uniform
 from reelframe.plans.joins import lookup
 from reelframe.plans.staging import stage
 
-# The first, approximate cut keeps this many times the rows wanted, so the exact one is rarely short.
+# The first, approximate cut keeps this many times the rows wanted, so the exact one is rarely
+# short.
 _SLACK = 1.25
 
 
@@ -15,8 +16,8 @@ def bounded_sample(examples: DataFrame, max_rows: int, size: Column, max_size: i
     """Draw distinct values of ``example`` evenly from each non-null ``stratum``.
 
     A stratum gives at most ``max_rows`` examples, and none after their ``size`` has reached
-    ``max_size``. Copies count once, so a much repeated example cannot crowd out the others. ``draw``
-    gives the rows a reproducible order.
+    ``max_size``. Copies count once, so a much repeated example cannot crowd out the others.
+    ``draw`` gives the rows a reproducible order.
     """
     drawn = examples.select("stratum", "example", uniform(F.col("example")).alias("draw"))
     share = _SLACK * max_rows / F.approx_count_distinct("draw")

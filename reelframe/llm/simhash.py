@@ -100,8 +100,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one whole row of each of the ``near_duplicate_groups``.
 
-    That is the row of lowest id, with null last. A hash of the row breaks ties, and of repeated rows
-    one stays. The documents are read twice and shuffled once.
+    That is the row of lowest id, with null last. A hash of the row breaks ties, and of repeated
+    rows one stays. The documents are read twice and shuffled once.
     """
     whole_row = F.struct(*map(named, docs.columns)).cast("string")
     identity = F.struct(

@@ -50,7 +50,7 @@ class Words:
         return np.bincount(self.owners[chosen], minlength=len(self.counts))
 
     def since_last_use(self) -> np.ndarray:
-        """Per word, how many words back the same one stands in its text, or 0 if it is new there."""
+        """Per word, how many words back it last stood in its text, or 0 if it is new there."""
         order = np.sort(self.codes.astype(np.int64) << 32 | np.arange(len(self.codes))) & 0xFFFFFFFF
         before, after = order[:-1], order[1:]
         again = (self.codes[before] == self.codes[after]) & (
@@ -61,7 +61,7 @@ class Words:
         return distances
 
     def in_repeated_window(self, width: int) -> np.ndarray:
-        """Per word, whether it lies in ``width`` consecutive words that its text has more than once.
+        """Per word, whether it lies in ``width`` consecutive words that recur in its text.
 
         Windows are named exactly, by pairs of names of shorter ones. Only a window whose two parts
         both repeat can repeat, so ordinary prose drops out after the first step.

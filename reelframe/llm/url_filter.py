@@ -1,9 +1,9 @@
 """URL filtering in which a decision reaches every alias of a page.
 
 Redirects and canonical links say that two addresses are the same content. Connected components over
-those edges group the aliases, so a blocked site cannot come back under another name. A URL's own rule
-always decides. Without one, its aliases decide, and among them an explicit allow outranks any block;
-otherwise a blocked page could take down a trusted one just by pointing at it.
+those edges group the aliases, so a blocked site cannot come back under another name. A URL's own
+rule always decides. Without one, its aliases decide, and among them an explicit allow outranks any
+block; otherwise a blocked page could take down a trusted one just by pointing at it.
 """
 
 import string
@@ -68,14 +68,17 @@ def _without_dot_segments(path: Column) -> Column:
 def address_of(url: Column) -> Column:
     """One spelling for URLs that fetch the same thing; null if there is no host.
 
-    Scheme, user, default port, final dot, dot segments, tracking parameters and fragment are dropped.
+    Scheme, user, default port, final dot, dot segments, tracking parameters and fragment are
+    dropped.
     """
     host = F.regexp_replace(host_of(url), r"(?s)^.*@|\.?(?::(?:80|443)?)?\z", "")
     path = let(path_of(url), lambda p: F.when(p == "", "/").otherwise(_without_dot_segments(p)))
     parameters = F.split(_found(url, r"://[^?#]*+\??([^#]*)"), "&")
     query = F.array_join(F.filter(parameters, lambda p: (p != "") & ~p.rlike(_TRACKING)), "&")
     page = F.concat(F.lit("://"), F.nullif(host, F.lit("")), path)
-    return F.concat(page, let(query, lambda q: F.when(q == "", q).otherwise(F.concat(F.lit("?"), q))))
+    return F.concat(
+        page, let(query, lambda q: F.when(q == "", q).otherwise(F.concat(F.lit("?"), q)))
+    )
 
 
 def _resolve(base: Column, link: Column) -> Column:
@@ -115,9 +118,9 @@ def _section(path: Column) -> Column:
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The distinct rows of ``urls`` whose ``url`` a rule fits, with that ``rule`` and ``action``.
 
-    A rule fits its host and all subdomains if the path starts with the rule's. The longest wins, and
-    of equally long ones an allow. URLs meet rules by host suffix and first path segment, so the list
-    may be of any size. Rows of ``rules`` without a host or a known action are ignored.
+    A rule fits its host and all subdomains if the path starts with the rule's. The longest wins,
+    and of equally long ones an allow. URLs meet rules by host suffix and first path segment, so the
+    list may be of any size. Rows of ``rules`` without a host or a known action are ignored.
     """
     as_url = F.concat(F.lit("://"), F.col("rule"))
     listed = rules.where(F.col("action").isin(ALLOW, BLOCK)).select(
@@ -156,11 +159,12 @@ def filter_urls(
 
     ``rule`` is the one that fits the URL as written. Failing that, ``alias_rule`` is the one that
     decided through an alias, the first by code point if several could. With neither, the page is
-    allowed. Edges come from the pages' markup and from ``redirects``, rows of ``url`` and ``target``
-    such as a crawler logs. They count in both directions and may pass through uncrawled URLs.
+    allowed. Edges come from the pages' markup and from ``redirects``, rows of ``url`` and
+    ``target`` such as a crawler logs. They count in both directions and may pass through uncrawled
+    URLs.
 
-    A null or hostless URL has no rule and no aliases, and null markup has no links. Repeated rows and
-    null ids stay, other columns are ignored, and an empty table gives no rows.
+    A null or hostless URL has no rule and no aliases, and null markup has no links. Repeated rows
+    and null ids stay, other columns are ignored, and an empty table gives no rows.
     """
     url, address = F.col("url"), F.col("address")
     listed = stage(

@@ -13,7 +13,7 @@ import tiktoken
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # How byte-level rank files expect a text to be split before merging.
-RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 EncodeWords = Callable[[list[str]], list[list[int]]]
 
@@ -34,7 +34,7 @@ def _open_ranks(content: bytes) -> tuple[EncodeWords, np.ndarray]:
     lines = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(piece): int(rank) for piece, rank in lines}
     model = tiktoken.Encoding(
-        "ranks", pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
     fallback = np.zeros(max(ranks.values()) + 1, bool)
     for piece, rank in ranks.items():

@@ -26,7 +26,9 @@ def stage_results(spark, folder, out):
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, supplied, tmp_path):
     docs = stored(supplied)
     identified, unique, masked, mixed, encoded = stage_results(spark, supplied.folder, tmp_path)
-    assert all(list(rows[0].asDict()) == list(docs[0]) for rows in (identified, unique, masked, mixed))
+    assert all(
+        list(rows[0].asDict()) == list(docs[0]) for rows in (identified, unique, masked, mixed)
+    )
 
     assert set(identified) <= {tuple(doc.values()) for doc in docs}
     assert len(identified) >= 0.99 * len(docs)
@@ -47,7 +49,9 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, supplied, t
     assert 1.45 < sizes[1] / sizes[0] < 1.55
 
     library = Tokenizer.from_file(str(vocabulary_path(BPE_FILE)))
-    assert Counter((r.doc_id, r.text) for r in encoded) == Counter((r.doc_id, r.text) for r in mixed)
+    assert Counter((r.doc_id, r.text) for r in encoded) == Counter(
+        (r.doc_id, r.text) for r in mixed
+    )
     for row in encoded:
         assert row.ids == library.encode(row.text, add_special_tokens=False).ids
 

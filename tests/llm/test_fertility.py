@@ -33,7 +33,9 @@ def vocabularies():
 def repeat_words(words, width):
     windows = [tuple(words[i : i + width]) for i in range(len(words) - width + 1)]
     seen = Counter(windows)
-    return len({i + j for i, window in enumerate(windows) if seen[window] > 1 for j in range(width)})
+    return len(
+        {i + j for i, window in enumerate(windows) if seen[window] > 1 for j in range(width)}
+    )
 
 
 def plain_counts(text):
@@ -85,9 +87,13 @@ def test_each_script_is_held_to_its_own_band_despite_many_copies(spark, vocabula
     good += [(i, prose(i, syllables=ethiopic), "am") for i in range(40, 70)]
     # Made-up junk: encoded bytes, and prose with characters from no living script strewn in.
     noise = " ".join("".join(chance.choices("qxzJK0189+/", k=9)) for _ in range(120))
-    broken = " ".join(word + chr(0x10900 + i % 20) * (i % 4 == 0) for i, word in enumerate(prose(5).split()))
+    broken = " ".join(
+        word + chr(0x10900 + i % 20) * (i % 4 == 0) for i, word in enumerate(prose(5).split())
+    )
     junk = [(100, broken, "en"), *((i, noise, "en") for i in range(101, 201))]
-    found = {r.doc_id: r for r in judge_quality(documents(spark, good + junk), vocabularies).collect()}
+    found = {
+        r.doc_id: r for r in judge_quality(documents(spark, good + junk), vocabularies).collect()
+    }
     assert {id_ for id_, row in found.items() if row.kept} == {row[0] for row in good}
     assert found[40].byte_fallback_share[0] > found[100].byte_fallback_share[0]
     assert "byte_fallback_share" in found[100].reasons

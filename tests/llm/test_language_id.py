@@ -39,7 +39,9 @@ def predictions(spark, model, *texts):
 
 def test_query_is_right_on_held_out_documents(spark, supplied):
     docs = stored(supplied)
-    found = {row.doc_id: row for row in queries.language_predictions(spark, supplied.folder).collect()}
+    found = {
+        row.doc_id: row for row in queries.language_predictions(spark, supplied.folder).collect()
+    }
     held_out = [doc for doc in docs if zlib.crc32(str(doc["doc_id"]).encode()) % 4 == 2]
     assert len(found) == len(docs)
     assert {id_ for id_, row in found.items() if row.held_out} == {d["doc_id"] for d in held_out}

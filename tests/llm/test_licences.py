@@ -36,7 +36,9 @@ def test_query_finds_the_notices_that_are_lines_of_their_own(spark, supplied):
     result = queries.licence_scan(spark, supplied.folder)
     assert not runs_python(result)
     expected = {
-        doc["doc_id"]: sorted({NOTICES[line] for line in doc["text"].split("\n") if line in NOTICES})
+        doc["doc_id"]: sorted(
+            {NOTICES[line] for line in doc["text"].split("\n") if line in NOTICES}
+        )
         for doc in stored(supplied)
     }
     assert any(expected.values())
@@ -76,10 +78,14 @@ def test_only_entire_texts_paragraphs_and_lines_match(spark):
     assert found == [(None, []), (None, []), (None, ["Apache-2.0"]), (None, ["MIT"])]
 
 
-def test_known_texts_come_from_files_and_ties_go_to_the_first_name(spark, tmp_path, without_broadcasts):
+def test_known_texts_come_from_files_and_ties_go_to_the_first_name(
+    spark, tmp_path, without_broadcasts
+):
     for name in ("Made-Up-1.0", "Made-Up-2.0"):
         (tmp_path / f"{name}.txt").write_text("Do as you\n\nplease.")
-    odd = small_table(spark, [("Blank", "..."), (None, "x"), ("Null", None)], "licence string, text string")
+    odd = small_table(
+        spark, [("Blank", "..."), (None, "x"), ("Null", None)], "licence string, text string"
+    )
     known = read_licence_texts(spark, str(tmp_path)).union(odd)
     found = scan(spark, ["Do as you please!", "", "x"], known)
     assert [row.licence for row in found] == ["Made-Up-1.0", None, None]

@@ -62,7 +62,9 @@ def test_excess_is_reshared_until_no_source_overflows(spark):
 
 
 def test_copies_are_the_floor_plus_a_reproducible_draw(spark, without_broadcasts):
-    docs = spark.range(30_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'a', 'b') AS source", "1 AS size")
+    docs = spark.range(30_000).selectExpr(
+        "id AS doc_id", "if(id % 3 = 0, 'a', 'b') AS source", "1 AS size"
+    )
     weights = small_table(spark, [("a", 2.4), ("b", 0.6)], "source string, weight double")
     rates = mixing.repetition_rates(mixing.with_weights(mixing.source_sizes(docs), weights), 1.0, 4)
 

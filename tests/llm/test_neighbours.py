@@ -38,7 +38,9 @@ def test_query_reaches_its_recall_with_exact_scores(spark, supplied):
         apart = {id_: math.dist(vectors[query], v) for id_, v in vectors.items() if id_ != query}
         ids = [row.vec_id for row in neighbours]
         assert [row.rank for row in neighbours] == list(range(1, 11))
-        assert [row.score for row in neighbours] == pytest.approx(sorted(map(apart.get, ids)), 1e-12)
+        assert [row.score for row in neighbours] == pytest.approx(
+            sorted(map(apart.get, ids)), 1e-12
+        )
         hits += len(set(ids) & set(sorted(apart, key=apart.get)[:10]))
     assert hits >= 0.9 * 10 * len(found)
 
@@ -64,7 +66,10 @@ def test_graph_search_finds_the_nearest_centroid():
     points = clustered(8000)
     graph = CentroidGraph.fit(points, 400)
     sizes = np.full(len(graph.centres), 20)
-    right = [graph.route(p, 1.0, sizes, 1)[0] == distances(p, graph.centres).argmin() for p in points[:300]]
+    right = [
+        graph.route(p, 1.0, sizes, 1)[0] == distances(p, graph.centres).argmin()
+        for p in points[:300]
+    ]
     assert np.mean(right) >= 0.98
 
 

@@ -54,7 +54,9 @@ def masks_of(spark, *texts):
 
 
 def test_query_agrees_with_plain_patterns(spark, supplied):
-    found = {row.doc_id: row for row in queries.personal_data_spans(spark, supplied.folder).collect()}
+    found = {
+        row.doc_id: row for row in queries.personal_data_spans(spark, supplied.folder).collect()
+    }
     docs = stored(supplied)
     assert len(found) == len(docs)
     for doc in docs:
@@ -92,7 +94,9 @@ def test_checksums_decide(spark):
 
 def test_context_moves_the_score_but_never_drops_a_certain_kind(spark):
     far = "server" + " " * 50 + "1.2.3.4"
-    texts = ("1.2.3.4", "Server 1.2.3.4", "version 1.2.3.4", far, "219-09-9999", "219-09-9999 (SSN)")
+    texts = (
+        "1.2.3.4", "Server 1.2.3.4", "version 1.2.3.4", far, "219-09-9999", "219-09-9999 (SSN)"
+    )
     scores = [[span.score for span in spans] for spans in spans_of(spark, *texts)]
     assert scores == [[0.6], [0.9], [0.3], [0.6], [], [0.7]]
 

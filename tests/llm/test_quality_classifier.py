@@ -23,7 +23,9 @@ from tests.llm.corpus import (
 
 
 def test_query_agrees_with_labels_that_it_never_saw(spark, supplied):
-    kept = {row.doc_id: row.kept for row in queries.quality_scores(spark, supplied.folder).collect()}
+    kept = {
+        row.doc_id: row.kept for row in queries.quality_scores(spark, supplied.folder).collect()
+    }
     assert len(kept) == len(stored(supplied))
     verdicts = Counter((row["quality"], kept[row["doc_id"]]) for row in stored(supplied, "labels"))
     assert verdicts[1, False] <= 0.02 * verdicts[1, True]
@@ -46,7 +48,9 @@ def test_the_scorer_judges_texts_on_which_the_labellers_are_silent(spark):
         return prose(seed, syllables="win buy cash now")
 
     texts = [*map(prose, range(30)), *(spam(i).replace(" ", " $ ", 40) for i in range(30))]
-    labellers = [Labeller("symbols", good="symbol_share = 0 AND variety > 0.9", bad="symbol_share > 0.1")]
+    labellers = [
+        Labeller("symbols", good="symbol_share = 0 AND variety > 0.9", bad="symbol_share > 0.1")
+    ]
     model = train_quality_model(numbered(spark, texts), labellers=labellers)
     good, bad = sorted(score_quality(numbered(spark, [prose(77), spam(77)]), model).collect())
     assert good.score > 0.7 > bad.score

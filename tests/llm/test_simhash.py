@@ -109,7 +109,9 @@ def test_too_large_a_distance_is_refused(spark):
 
 
 def test_odd_rows_are_grouped(spark):
-    rows = [*ODD_ROWS, (8, LONG_TEXT + " tail"), (9, "Été ONE"), (10, "Été\x0bone"), (11, "été one")]
+    rows = [
+        *ODD_ROWS, (8, LONG_TEXT + " tail"), (9, "Été ONE"), (10, "Été\x0bone"), (11, "été one")
+    ]
     found = near_duplicate_groups(with_clashing_columns(documents(spark, rows))).collect()
     lowest = [1, 1, 1, None, 5, 5, 6, 6, 7, 1, 7, 9, 9, 11]
     assert Counter((id_, bits % 2**64, first) for id_, bits, first in found) == Counter(

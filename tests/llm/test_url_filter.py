@@ -20,7 +20,9 @@ def plain_verdict(url):
     fitting = [
         (len(rule), rule, action)
         for action, rule in queries.URL_RULES
-        if f".{host}".endswith("." + rule.split("/")[0]) and path.startswith(rule[rule.index("/") :])
+        if f".{host}".endswith("." + rule.split("/")[0]) and path.startswith(
+            rule[rule.index("/") :]
+        )
     ]
     return host, path, *max(fitting, default=(0, None, "allow"))[1:]
 
@@ -37,7 +39,9 @@ def verdicts(spark, pages: dict, redirects=()):
 
 
 def test_query_agrees_with_plain_rules(spark, supplied):
-    found = {row.page_id: row[1:5] for row in queries.url_verdicts(spark, supplied.folder).collect()}
+    found = {
+        row.page_id: row[1:5] for row in queries.url_verdicts(spark, supplied.folder).collect()
+    }
     assert found == {p["page_id"]: plain_verdict(p["url"]) for p in stored(supplied, "pages")}
 
 
@@ -104,10 +108,22 @@ def test_a_block_crosses_a_long_chain_and_a_hub(spark, without_broadcasts):
 
 
 def test_odd_rows_and_empty_tables(spark):
-    urls = [None, "", "example.net/en/", "://", "x://É.Example.NET/en/a://b", "http://planet/", "a://net/?"]
+    urls = [
+        None,
+        "",
+        "example.net/en/",
+        "://",
+        "x://É.Example.NET/en/a://b",
+        "http://planet/",
+        "a://net/?",
+    ]
     urls += ["http://example.com/de", "http://a.org/fr/" + "x" * 100_000, "http://a.org?/fr/"]
     rows = [*((i, url, None) for i, url in enumerate(urls)), *[(None, "http://a.net/", "")] * 2]
-    rules = rule_table(spark, [*queries.URL_RULES, *queries.URL_RULES, (None, "org/"), ("block", None)])
+    rules = rule_table(
+        spark, [*queries.URL_RULES, *queries.URL_RULES, (None, "org/"), ("block", None)]
+    )
     found = filter_urls(with_clashing_columns(small_table(spark, rows, PAGES)), rules).collect()
-    assert Counter(row[:5] for row in found) == Counter((i, *plain_verdict(url)) for i, url, _ in rows)
+    assert Counter(row[:5] for row in found) == Counter(
+        (i, *plain_verdict(url)) for i, url, _ in rows
+    )
     assert filter_urls(small_table(spark, [], PAGES), rule_table(spark, [])).isEmpty()
