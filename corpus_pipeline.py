@@ -1,7 +1,7 @@
 """Turn raw documents into a deduplicated, masked, mixed and tokenized training corpus.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before it kept. All but
-the last return the columns that they were given. An empty table passes through every stage.
+Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before it kept. All
+but the last return the columns that they were given. An empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from reelframe.sources.tables import read_parquet
 
 
 def _boxed(docs: DataFrame, *visible: str) -> DataFrame:
-    """The ``visible`` columns, and each whole ``row`` where an operator's results cannot replace it."""
+    """The ``visible`` columns, and each whole ``row`` out of reach of an operator's results."""
     return docs.select(F.struct(*map(named, docs.columns)).alias("row"), *visible)
 
 
@@ -39,13 +39,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags and count ``n_chars`` anew. Every row stays; null stays null."""
+    """Replace personal data by tags and count ``n_chars`` anew. A null text stays null."""
     masked = personal_data.mask_personal_data(docs)
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Emit each document 0, 1 or 2 times, so that the sources, null included, meet their weights."""
+    """Emit each document 0, 1 or 2 times, so that every source, null too, meets its weight."""
     rates = default_rates(mixing.with_sizes(docs))
     planned = mixing.plan_copies(_boxed(docs, "doc_id", "source"), rates)
     return mixing.emit_copies(planned).select("row.*")
@@ -71,7 +71,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, writing each one's result under ``out`` and reading it back.
+    """Apply the stages to ``documents``, writing each result under ``out`` and reading it back.
 
     ``out`` defaults to a new folder in ``spark.checkpoint.dir``.
     """
