@@ -7,9 +7,8 @@ from reelframe.llm.columns import uniform
 from reelframe.plans.joins import lookup
 from reelframe.plans.staging import stage
 
-# The first, approximate cut keeps this many times the rows wanted, so the exact one is rarely
-# short.
-_SLACK = 1.25
+# The first, approximate cut keeps more rows than are wanted, so that the exact one is not short.
+_SLACK, _SPARE_ROWS = 1.25, 30
 
 
 def bounded_sample(examples: DataFrame, max_rows: int, size: Column, max_size: int) -> DataFrame:
@@ -20,7 +19,7 @@ def bounded_sample(examples: DataFrame, max_rows: int, size: Column, max_size: i
     ``draw`` gives the rows a reproducible order.
     """
     drawn = examples.select("stratum", "example", uniform(F.col("example")).alias("draw"))
-    share = _SLACK * max_rows / F.approx_count_distinct("draw")
+    share = (_SLACK * max_rows + _SPARE_ROWS) / F.approx_count_distinct("draw")
     shares = stage(drawn.groupBy("stratum").agg(share.alias("share")))
     shortlist = lookup(drawn, shares, "stratum").where("draw < share")
     in_order = Window.partitionBy("stratum").orderBy("draw")
