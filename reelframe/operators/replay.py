@@ -12,7 +12,7 @@ from reelframe.operators.decisions import addresses
 from reelframe.operators.name_claims import MAX_SLICE_CLAIMS, NEVER, refused_claims
 from reelframe.operators.requests import DELETES, is_type, types_using
 from reelframe.plans.joins import having_key, lookup
-from reelframe.plans.staging import freeze, stage
+from reelframe.plans.staging import freeze, scratch_scope, stage
 
 _ROW = ["target_id", "table_name"]
 
@@ -79,6 +79,7 @@ def settle_in_order(
     )
     stored = having_key(names, claims, "name_key").join(deaths, _ROW, "left")
     initial = freeze(stored.selectExpr("table_name || target_id AS holder", *holding))
-    refused = refused_claims(claims, initial, max_slice_claims)
+    with scratch_scope() as outliving:
+        refused = outliving(refused_claims(claims, initial, max_slice_claims))
     decided = requests.join(refused.selectExpr("seq", "'duplicate' AS refusal"), "seq", "left")
     return decided.selectExpr("seq", "coalesce(problem, refusal, 'ok') AS outcome")
