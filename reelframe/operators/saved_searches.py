@@ -147,10 +147,12 @@ def _requested_pages(matches: DataFrame, searches: DataFrame, order: Order) -> D
     if any_deep:
         paged = stage(paged)
     position = F.row_number().over(Window.partitionBy("search_id").orderBy(*order))
-    ranked = paged.where(~is_deep).withColumn("position", position).where(
-        f"position <= {depth or 1}"
+    ranked = (
+        paged.where(~is_deep)
+        .withColumn("position", position)
+        .where(f"position <= {depth or 1}")
+        .withColumn("position", F.col("position").cast("bigint"))
     )
-    ranked = ranked.withColumn("position", F.col("position").cast("bigint"))
     if any_deep:
         ranked = ranked.unionByName(number_within(paged.where(is_deep), "search_id", order))
     on_page = ranked.where("position > page_skip AND position <= page_end")

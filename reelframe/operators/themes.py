@@ -52,8 +52,7 @@ class Themes(NamedTuple):
 
     Attributes:
         tags: ``movie_id``, ``theme_id`` and ``confidence`` of every movie that has any term, and
-        its
-            ``languages`` by amount of text.
+            its ``languages`` by amount of text.
         keywords: per ``theme_id`` and ``language``, its most telling ``keywords``.
     """
 
@@ -121,10 +120,8 @@ class _Corpus:
 
     def step(self, model: DataFrame, width: int, response: Callable) -> DataFrame:
         """Per term, the summed responses of the movies that use it."""
-        pulled = lookup(
-            self.uses, self.movies(model, width, response), "movie_id"
-        ).groupBy("term_id")
-        pulled = pulled.agg(_weighted_sum("weight", width).alias("vector"))
+        answered = lookup(self.uses, self.movies(model, width, response), "movie_id")
+        pulled = answered.groupBy("term_id").agg(_weighted_sum("weight", width).alias("vector"))
         return self.vocabulary.join(pulled, "term_id")
 
 

@@ -38,9 +38,9 @@ def table_differences(before: Catalog, after: Catalog, table: str) -> DataFrame:
     differing = stage(old.join(new, key, "full").where("NOT old <=> new").select(*key).distinct())
 
     old, new = (
-        rows.selectExpr(*key, f"struct(*) AS {side}").join(
-            differing, key, "semi"
-        ).dropDuplicates(key)
+        rows.selectExpr(*key, f"struct(*) AS {side}")
+        .join(differing, key, "semi")
+        .dropDuplicates(key)
         for side, rows in sides.items()
     )
     changed = ", ".join(
