@@ -99,9 +99,9 @@ def _decide_slice(claims: pd.DataFrame) -> pd.DataFrame:
     return claims.assign(accepted=decisions)
 
 
-def _decide_pass(claims: DataFrame, initial: DataFrame, slices: range) -> tuple[
-    DataFrame, int, int
-]:
+def _decide_pass(
+    claims: DataFrame, initial: DataFrame, slices: range
+) -> tuple[DataFrame, int, int]:
     """The claims decided anew, how many that overturned, and the first slice that is not final."""
     informed = _with_inheritance(claims, initial).withColumn("assumed", F.col("accepted"))
     by_slice = informed.repartition(len(slices), "slice").groupBy("slice")

@@ -207,9 +207,8 @@ def test_loaded_location_serves_its_report_and_other_reads(spark, awkward, locat
         "earliest": [(t, None, day, by, None) for day, t, by in sorted(movies, key=nulls_last)[:5]],
     }
     assert_same_rows(
-        report, [
-            (name, n, *row) for name, rows in sections.items() for n, row in enumerate(rows, 1)
-        ]
+        report,
+        [(name, n, *row) for name, rows in sections.items() for n, row in enumerate(rows, 1)],
     )
     assert_same_rows(browsing.catalog_stats(spark, location), [sizes])
     assert Snapshot.open(spark, location).version == 2
