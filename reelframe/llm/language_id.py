@@ -153,7 +153,8 @@ def identify_languages(
 
     A text is ambiguous if its margin is below ``min_margin``; a tie goes to the first language by
     code point. A null text, or one without a letter, is ``und`` with score and margin 0 and is not
-    ambiguous. Each row is judged alone, without a shuffle, so repeated rows stay.
+    ambiguous. Each row is judged alone, without a shuffle, so repeated rows stay and an empty table
+    stays empty.
     """
 
     def predict(texts: pa.Array) -> pa.Array:

@@ -104,9 +104,8 @@ def scan_licences(
         return F.transform(F.array_distinct(F.concat(F.array(lines), parts)), _digest)
 
     hashed = docs.select(
-        named(id_col).alias("id"), let(
-            canonical_lines(text_or_empty(text_col)), digests
-        ).alias("all")
+        named(id_col).alias("id"),
+        let(canonical_lines(text_or_empty(text_col)), digests).alias("all"),
     )
     # The outer form keeps Spark from adding a filter that would compute all digests a second time.
     units = hashed.select(

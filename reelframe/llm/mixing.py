@@ -94,7 +94,8 @@ def plan_copies(
     """Add the ``source_size``, ``target`` and ``rate`` of each row's source, and its ``copies``.
 
     The extra copy is drawn from a hash of ``seed`` and the id, so repeated rows draw alike; a row
-    without an id draws from all its values. A source that ``rates`` lacks gets no copies.
+    without an id draws from all its values. A source that ``rates`` lacks gets no copies. Every
+    row stays, whatever its text, and an empty table stays empty.
     """
     key, found = spare_name(docs, "source"), spare_name(docs, "rates")
     fields = ("source_size", "target", "rate")

@@ -216,7 +216,7 @@ def search(
     than ``k`` candidates, all are returned. ``skip_own`` leaves out the indexed row with the
     query's id. A query that is not usable, or of another length than the index, has no rows.
     Repeated rows count once, and rows that share an id count as one with the least of their
-    distances.
+    distances. Other columns are ignored, and an empty table or index gives no rows.
     """
     graph, ratio, sizes = index.graph, index.ratio, index.sizes
     asked = usable_vectors(queries, id_col, vector_col).where(F.size("vector") == index.dimension)
