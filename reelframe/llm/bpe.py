@@ -1,15 +1,16 @@
 """Byte-level BPE through a table of distinct words.
 
-Spark splits the texts into words, each distinct word is encoded once, and the ids are joined back by
-position. Word frequencies are very uneven, so that join has two parts. The commonest words, up to a
-byte budget, are broadcast and never shuffled. The others, none of which can be hot, go through a
-shuffled join and then fill the positions that they left open in their documents.
+Spark splits the texts into words, each distinct word is encoded once, and the ids are joined back
+by position. Word frequencies are very uneven, so that join has two parts. The commonest words,
+picked from a sample, are broadcast and never shuffled. All others, none of which is hot, go through
+a shuffled join and then fill the positions that they left open in their documents.
 
 The two broadcast joins, from word to ids and from id to piece, work on whole Arrow batches. A Spark
 row for every word and token would cost several times the rest of the job.
 """
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -25,23 +26,26 @@ from tokenizers import Tokenizer
 from reelframe.llm.batches import as_struct, in_chunks, over_texts
 from reelframe.llm.columns import named, spare_name, text_or_empty, with_fields
 from reelframe.plans.joins import lookup
-from reelframe.plans.staging import releasing_shuffles, stage
+from reelframe.plans.staging import releasing_shuffles, scratch_scope, stage
 
-BROADCAST_BYTES = 16 << 20
+BROADCAST_WORDS = 500_000
+SAMPLE_BYTES = 128 << 20
 
-# What a row of the broadcast table costs besides its word and ids.
-_OFFSET_BYTES = 8
-_JOINED_BYTES_AT_ONCE = 2 << 20
+_LONGEST_BROADCAST_WORD = 40
+_JOINED_BYTES_AT_ONCE = 4 << 20
 _PACKED_BYTES_AT_ONCE = 1 << 19
 
 # Parts the words on their way to Arrow. UTF-8 never uses this byte.
 _SEPARATOR = b"\xff"
 
-# Every cut made here is one that the tokenizer makes too, in any version of Unicode. It cuts further
+# Every cut made here is one that the tokenizer makes too, in any version of Unicode. It cuts
+# further
 # inside a word by itself, so encoding word by word gives the ids of the whole text.
 _ENDINGS = ".,;:!?"
 _SPACE, _OTHER = r"\p{IsWhite_Space}", r"\P{IsWhite_Space}"
-_WORD = rf"\n(?={_OTHER})|{_SPACE}*+(?:\p{{L}}++(?=[ {_ENDINGS}])|{_OTHER}++)|{_SPACE}++"
+_END = f"(?=[ {_ENDINGS}])"
+# The first choice is only a quick way to the commonest case of the third.
+_WORD = rf" [a-z]++{_END}|\n(?={_OTHER})|{_SPACE}*+(?:\p{{L}}++{_END}|{_OTHER}++)|{_SPACE}++"
 
 
 @dataclass(frozen=True)
@@ -93,8 +97,8 @@ def _words(text_col: str) -> Column:
     return F.regexp_extract_all(text_or_empty(text_col), F.lit(_WORD), 0)
 
 
-def word_table(docs: DataFrame, model: ByteLevelBpe, text_col: str = "text") -> DataFrame:
-    """Each distinct ``word`` of the texts, with its ``count`` and its ``ids``."""
+def word_table(uses: DataFrame, model: ByteLevelBpe, min_count: int = 1) -> DataFrame:
+    """Each distinct ``word`` that has ``min_count`` uses, with its ``count`` and its ``ids``."""
 
     def prepare():
         tokenizer = model.open()
@@ -104,59 +108,58 @@ def word_table(docs: DataFrame, model: ByteLevelBpe, text_col: str = "text") ->
             size=len(words),
         )
 
-    counts = docs.select(F.explode(_words(text_col)).alias("word")).groupBy("word").count()
+    counts = uses.groupBy("word").count().where(F.col("count") >= min_count)
     return counts.withColumn("ids", over_texts(F.col("word"), "array<int>", prepare))
 
 
-def _commonest(table: DataFrame, budget: int) -> pa.Table:
-    """The most frequent words with their ids, as many as fit ``budget`` bytes, commonest first."""
-    cost = _OFFSET_BYTES + F.octet_length("word") + 4 * F.size("ids")
-    # A logarithmic scale leaves a few hundred tiers, however large the corpus.
-    tier = F.floor(8 * F.log2(F.col("count") / cost))
-    for level, size in sorted(table.groupBy(tier).agg(F.sum(cost)).collect(), reverse=True):
-        budget -= size
-        if budget < 0:
-            table = table.where(tier > level)
-            break
-    ordered = table.toArrow().sort_by([("count", "descending")])
-    return ordered.select(["word", "ids"]).combine_chunks()
+def _common_words(docs: DataFrame, model: ByteLevelBpe, text_col: str, limit: int) -> pa.Table:
+    """Up to ``limit`` short words that recur in about ``SAMPLE_BYTES`` of text, commonest first."""
+    total = docs.agg(F.sum(F.octet_length(named(text_col)))).first()[0] or 1
+    sample = docs.sample(min(1.0, SAMPLE_BYTES / total), 0)
+    uses = sample.select(F.explode(_words(text_col)).alias("word"))
+    table = word_table(uses.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD), model, 2)
+    commonest = table.orderBy(F.desc("count"), "word").limit(limit)
+    return commonest.select("word", "ids").toArrow().combine_chunks()
 
 
 def _offsets(lengths: pa.Array) -> np.ndarray:
     return np.cumulative_sum(lengths.fill_null(0).to_numpy(), dtype=np.int32, include_initial=True)
 
 
-def _join_common(text_col: str, common: Broadcast) -> Column:
-    """Per text, the row of each word in ``common`` as compressed ``codes``, and the ``rare`` words."""
+def _with_common(text_col: str, common: Broadcast, result_type: str, result: Callable) -> Column:
+    """Per text, the ``result`` of joining its words to ``common``.
+
+    That function sees a chunk's words in a row, the code of each, which is its place in ``common``
+    from 1 or else 0, and the bounds of the texts.
+    """
 
     def join(texts: pa.Array) -> pa.Array:
         split = pc.split_pattern(texts, _SEPARATOR)
-        words, bounds = split.flatten().view(pa.string()), split.offsets.to_numpy()
-        local = words.dictionary_encode()
-        # The table is the larger side, so it probes the chunk's words and not they it.
-        met = pc.index_in(common.value["word"], local.dictionary).fill_null(-1).to_numpy()
-        rows = np.zeros(len(local.dictionary), "<u4")
-        rows[met[met >= 0]] = np.flatnonzero(met >= 0) + 1
-        codes = rows[local.indices.to_numpy()]
-
-        compress = zstandard.ZstdCompressor(level=1).compress
-        planes = np.split(codes.view(np.uint8).reshape(-1, 4).T, bounds[1:-1], axis=1)
-        missing = np.flatnonzero((codes == 0) & (pc.binary_length(words).to_numpy() > 0))
-        firsts = np.searchsorted(missing, bounds).astype(np.int32)
-        positions = (missing - np.repeat(bounds[:-1], np.diff(firsts))).astype(np.int32)
-        return as_struct(
-            codes=pa.array([compress(own.tobytes()) for own in planes]),
-            rare=pa.ListArray.from_arrays(firsts, as_struct(pos=positions, word=words.take(missing))),
-        )
+        words = split.flatten().view(pa.string())
+        codes = pc.index_in(words, common.value["word"]).fill_null(-1).to_numpy() + 1
+        return result(words, codes.astype("<u4"), split.offsets.to_numpy())
 
     separator = F.lit(_SEPARATOR).cast("string")
     parted = F.call_function("array_join", _words(text_col), separator).cast("binary")
-    result_type = "struct<codes: binary, rare: array<struct<pos: int, word: string>>>"
     return in_chunks([parted], result_type, lambda: join, _JOINED_BYTES_AT_ONCE)
 
 
+def _rare_words(words: pa.Array, codes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    missing = np.flatnonzero((codes == 0) & (pc.binary_length(words).to_numpy() > 0))
+    firsts = np.searchsorted(missing, bounds).astype(np.int32)
+    positions = (missing - np.repeat(bounds[:-1], np.diff(firsts))).astype(np.int32)
+    return pa.ListArray.from_arrays(firsts, as_struct(pos=positions, word=words.take(missing)))
+
+
+def _packed_codes(_words: pa.Array, codes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each text's codes byte plane by byte plane, which compresses to a third of the text."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    planes = np.split(codes.view(np.uint8).reshape(-1, 4).T, bounds[1:-1], axis=1)
+    return pa.array([compress(own.tobytes()) for own in planes])
+
+
 def _assemble(packed: pa.Array, fills: pa.ListArray, common: pa.Table) -> pa.ListArray:
-    """Per document, the ids of all its words: by code if common, else from ``fills`` by position."""
+    """Each text's ids: those of common words by code, the others from ``fills`` by position."""
     unpacked = map(zstandard.ZstdDecompressor().decompress, packed.to_pylist())
     planes = [np.frombuffer(raw, np.uint8).reshape(4, -1) for raw in unpacked]
     bounds = _offsets(pa.array([own.shape[1] for own in planes]))
@@ -183,26 +186,33 @@ def encode(
     id_col: str = "doc_id",
     text_col: str = "text",
     round_trip: bool = False,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    broadcast_words: int = BROADCAST_WORDS,
 ) -> DataFrame:
     """Replace the text by ``ids``, which equal the tokenizer's own for the whole text.
 
-    With ``round_trip``, the column ``decoded`` holds what ``decode`` makes of them, from the same pass.
+    With ``round_trip``, the column ``decoded`` holds what ``decode`` makes of them, from the same
+    pass.
 
-    No special token is added, but one spelled out in a text gets its id. Null and empty texts have no
-    ids. Every row stays, also if it is repeated or its id is null or shared, and an empty table stays
-    empty. ``broadcast_bytes`` changes the plan and never the result.
+    No special token is added, but one spelled out in a text gets its id. Null and empty texts have
+    no ids. Every row stays, also if it is repeated or its id is null or shared, and an empty table
+    stays empty. ``broadcast_words`` and the sample behind it change the plan and never the result.
     """
     spark = docs.sparkSession
     key, codes, fills = (spare_name(docs, stem) for stem in ("key", "codes", "fills"))
     identity = F.struct(named(id_col).alias("id"), F.xxhash64(named(text_col)).alias("content"))
-    with releasing_shuffles(spark):
-        table = stage(word_table(docs, model, text_col))
-        common = spark.sparkContext.broadcast(_commonest(table, broadcast_bytes))
-        joined = _join_common(text_col, common)
-        uses = docs.select(identity.alias(key), joined["rare"].alias("rare"))
-        answered = uses.select(key, F.inline("rare")).join(table, "word")
-        rare = stage(answered.groupBy(key).agg(F.collect_set(F.struct("pos", "ids")).alias(fills)))
+    with releasing_shuffles(spark), scratch_scope() as outliving:
+        common = spark.sparkContext.broadcast(_common_words(docs, model, text_col, broadcast_words))
+        left_open = _with_common(
+            text_col, common, "array<struct<pos:int,word:string>>", _rare_words
+        )
+        uses = docs.select(identity.alias(key), left_open.alias("rare"))
+        uses = stage(uses.select(key, F.inline("rare")))
+        answered = stage(
+            uses.join(stage(word_table(uses, model)), "word").select(key, "pos", "ids")
+        )
+        rare = outliving(
+            answered.groupBy(key).agg(F.collect_set(F.struct("pos", "ids")).alias(fills))
+        )
 
     pieces = model.pieces() if round_trip else None
 
@@ -211,8 +221,11 @@ def encode(
         return as_struct(ids=ids, **({"decoded": _join_pieces(ids, pieces)} if round_trip else {}))
 
     result_type = f"struct<ids: array<int>{', decoded: string' if round_trip else ''}>"
-    result = in_chunks([F.col(codes), F.col(fills)], result_type, lambda: finish, _PACKED_BYTES_AT_ONCE)
-    partial = docs.withColumns({key: identity, codes: joined["codes"]}).drop(text_col)
+    result = in_chunks(
+        [F.col(codes), F.col(fills)], result_type, lambda: finish, _PACKED_BYTES_AT_ONCE
+    )
+    packed = _with_common(text_col, common, "binary", _packed_codes)
+    partial = docs.withColumns({key: identity, codes: packed}).drop(text_col)
     return with_fields(lookup(partial, rare, key, "left"), result).drop(key, codes, fills)
 
 
