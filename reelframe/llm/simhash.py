@@ -113,5 +113,6 @@ def drop_near_duplicates(
     members = stage(docs.select(identity.alias("member"), signed))
     key = spare_name(docs, "identity")
     keepers = _first_reachable(members, max_distance).select(F.col("first").alias(key)).distinct()
-    once = docs.withColumn(key, identity).dropDuplicates([key])
+    # With exactly the keepers' type, the join reuses the partitioning of the step before it.
+    once = docs.withColumn(key, identity.cast(keepers.schema[key].dataType)).dropDuplicates([key])
     return once.join(keepers, key, "semi").drop(key)
