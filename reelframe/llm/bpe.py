@@ -78,6 +78,8 @@ class ByteLevelBpe:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # No word comes twice, and the cache's memory would outlive the tokenizer.
+        tokenizer.model._resize_cache(0)
         return tokenizer
 
     def pieces(self) -> pa.Array:
