@@ -14,6 +14,13 @@ from reelframe.llm.vocabularies import vocabulary_path
 from reelframe.plans.staging import new_location, releasing_shuffles
 from reelframe.sources.tables import read_parquet
 
+ARROW_BATCH_BYTES = 8 << 20
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches small: each is held several times outside the heap."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
 
 def _boxed(docs: DataFrame, *visible: str) -> DataFrame:
     """The ``visible`` columns, and each whole ``row`` out of reach of an operator's results."""
@@ -26,6 +33,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     The languages are learned from the documents' own labels. If there are none to learn from, every
     text with a letter stays as it is.
     """
+    _use_small_batches(spark)
     model = language_id.train_language_model(docs)
     judged = language_id.identify_languages(_boxed(docs, "text"), model)
     kept = judged.where(~F.col("ambiguous") & F.col("row.text").rlike(r"\p{L}"))
@@ -35,6 +43,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of lowest id from each SimHash group. Wordless texts form one group."""
+    _use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
@@ -56,6 +65,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Repeated documents stay repeated. A null text has no tokens and decodes to the empty text.
     """
+    _use_small_batches(spark)
     encoded = bpe.encode(docs, bpe.ByteLevelBpe.read(vocabulary_path(BPE_FILE)), round_trip=True)
     added = {"n_tokens": F.size("ids").cast("long"), "text": F.col("decoded")}
     return encoded.withColumns(added).drop("decoded")
