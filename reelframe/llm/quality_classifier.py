@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.llm.batches import as_struct, over_texts, run_starts
-from reelframe.llm.columns import named, with_fields
+from reelframe.llm.columns import named, uniform, with_fields
 from reelframe.llm.linear import BAG_TYPE, Bags, extend_hash, fit_logistic, sigmoid
 from reelframe.llm.sampling import bounded_sample
 from reelframe.llm.text_views import Characters, Words
+from reelframe.plans.staging import stage
 
 SAMPLE_ROWS = 8_000
 SAMPLE_CHARS = 16_000_000
@@ -105,8 +106,8 @@ def with_votes(
 def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """How often each labeller is right when it votes, from distinct vote patterns and their counts.
 
-    Labellers are taken to err independently and to be no worse than chance. The two classes get equal
-    prior odds, so that a lone vote for the rarer one still counts.
+    Labellers are taken to err independently and to be no worse than chance. The two classes get
+    equal prior odds, so that a lone vote for the rarer one still counts.
     """
     accuracy = np.full(votes.shape[1], _PRIOR_ACCURACY)
     cast = counts @ (votes != 0) + _PRIOR_VOTES
@@ -183,25 +184,33 @@ def train_quality_model(
     """
     if not 1 <= len(labellers) <= MAX_LABELLERS:
         raise ValueError(f"expected 1 to {MAX_LABELLERS} labellers, got {len(labellers)}")
-    voted = with_votes(docs.select(named(text_col).alias("example")), labellers, "example")
+    texts = docs.select(named(text_col).alias("text")).withColumn("digest", F.xxhash64("text"))
+    voted = with_votes(texts, labellers).select("digest", F.length("text").alias("size"), "votes")
+    voted = stage(voted)
     patterns = sorted(voted.groupBy("votes").count().collect())
     votes = np.array([row["votes"] for row in patterns]).reshape(-1, len(labellers))
     accuracies = estimate_accuracies(votes, np.array([row["count"] for row in patterns]))
 
     good = posterior(accuracies)
-    leaning = voted.where("n_words > 0").withColumn("stratum", F.when(good != 0.5, good > 0.5))
-    sample = bounded_sample(leaning, sample_rows // 2, F.length("example"), sample_chars // 2)
+    leaning = voted.where(good != 0.5).select(
+        (good > 0.5).alias("stratum"),
+        F.struct("digest", "size", good.alias("good")).alias("example"),
+    )
+    sample = bounded_sample(leaning, sample_rows // 2, F.col("example.size"), sample_chars // 2)
+    chosen = texts.join(F.broadcast(stage(sample.select("example.*"))), "digest")
 
     def featurize(texts: pa.Array) -> pa.Array:
         return word_features(texts).to_arrow()
 
-    bag = over_texts(F.col("example"), BAG_TYPE, lambda: featurize).alias("bag")
-    labelled = with_votes(sample, labellers, "example").select("draw", good.alias("good"), bag)
-    table = labelled.toArrow().sort_by("draw")
+    bag = over_texts(F.col("text"), BAG_TYPE, lambda: featurize).alias("bag")
+    once = chosen.dropDuplicates(["digest"]).withColumn("draw", uniform(F.col("text")))
+    table = once.select("draw", "good", bag).toArrow().sort_by("draw")
     weights = np.zeros((1, 1 << HASH_BITS), np.float32)
     if len(table):
         targets = table["good"].to_numpy()[:, None]
-        weights = fit_logistic(table["bag"].combine_chunks(), targets, np.ones(len(table)), HASH_BITS)
+        weights = fit_logistic(
+            table["bag"].combine_chunks(), targets, np.ones(len(table)), HASH_BITS
+        )
     names = [labeller.name for labeller in labellers]
     return QualityModel(dict(zip(names, accuracies.tolist())), weights)
 
@@ -211,8 +220,8 @@ def score_quality(
 ) -> DataFrame:
     """Add ``score``, the probability that the whole text is good, and ``kept`` if that is enough.
 
-    A null or wordless text scores 0, and a score of exactly ``min_score`` is kept. Each row is judged
-    alone, without a shuffle, so repeated rows stay and an empty table stays empty.
+    A null or wordless text scores 0, and a score of exactly ``min_score`` is kept. Each row is
+    judged alone, without a shuffle, so repeated rows stay and an empty table stays empty.
     """
 
     def score(texts: pa.Array) -> pa.Array:
