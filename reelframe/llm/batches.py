@@ -25,8 +25,8 @@ def slices_within(costs: np.ndarray, budget: int) -> Iterator[slice]:
         start = stop
 
 
-def _return_freed_memory() -> None:
-    """Workers are reused, and their allocators would otherwise keep the peak of every past job."""
+def return_freed_memory() -> None:
+    """Python processes live long, and their allocators would keep the peak of every past job."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 
@@ -47,7 +47,7 @@ def in_chunks(
         for batch in batches:
             for chunk in slices_within(pc.binary_length(batch.field(0)).to_numpy(), chunk_bytes):
                 yield function(*batch[chunk].flatten())
-            _return_freed_memory()
+            return_freed_memory()
 
     # The mark stops the optimizer from copying the call into a later filter and running it twice.
     return F.arrow_udf(compute, result_type).asNondeterministic()(F.struct(*columns))

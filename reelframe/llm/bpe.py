@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelframe.llm.batches import as_struct, in_chunks, over_texts
+from reelframe.llm.batches import as_struct, in_chunks, over_texts, return_freed_memory
 from reelframe.llm.columns import named, spare_name, text_or_empty, with_fields
 from reelframe.plans.joins import lookup
 from reelframe.plans.staging import releasing_shuffles, scratch_scope, stage
@@ -88,9 +88,11 @@ class ByteLevelBpe:
         hidden = sorted(set(range(256)) - set(visible))
         byte_of = {chr(byte): byte for byte in visible}
         byte_of |= {chr(256 + place): byte for place, byte in enumerate(hidden)}
+        settings = json.loads(self.definition)
+        added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         pieces = {
             id_: bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
-            for token, id_ in self.open().get_vocab().items()
+            for token, id_ in (settings["model"]["vocab"] | added).items()
         }
         return pa.array([pieces.get(id_, b"") for id_ in range(max(pieces) + 1)], pa.binary())
 
@@ -217,6 +219,7 @@ def encode(
         )
 
     pieces = model.pieces() if round_trip else None
+    return_freed_memory()
 
     def finish(packed: pa.Array, filling: pa.ListArray) -> pa.Array:
         ids = _assemble(packed, filling, common.value)
@@ -227,8 +230,8 @@ def encode(
         [F.col(codes), F.col(fills)], result_type, lambda: finish, _PACKED_BYTES_AT_ONCE
     )
     packed = _with_common(text_col, common, "binary", _packed_codes)
-    partial = docs.withColumns({key: identity, codes: packed}).drop(text_col)
-    return with_fields(lookup(partial, rare, key, "left"), result).drop(key, codes, fills)
+    coded = docs.withColumns({key: identity, codes: packed}).drop(text_col)
+    return with_fields(lookup(coded, rare, key, "left"), result).drop(key, codes, fills)
 
 
 def decode(
