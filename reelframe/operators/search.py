@@ -57,13 +57,17 @@ def search_commentaries(
     language: str | None = None,
     page: Page = Page(),
 ) -> DataFrame:
-    """Commentaries that contain ``term`` and pass the optional filters, by movie title."""
+    """Commentaries that contain ``term`` and pass the optional filters, by movie title.
+
+    The matches are ranked by their ids and titles alone, and only the page's texts are fetched.
+    """
     _require_term(term)
-    matches = catalog.commentaries.drop("created_at").where(
-        has_labels(commentary_type, language) & contains("commentary_text", term)
-    )
-    hits = page.of(with_movie_name(catalog, matches), HIT_ORDER)
-    return with_subject(catalog, hits).select(*HIT_COLUMNS, "position")
+    labelled = catalog.commentaries.where(has_labels(commentary_type, language))
+    matches = labelled.where(contains("commentary_text", term))
+    keys = matches.select("commentary_id", "movie_id", "song_id")
+    hits = page.of(with_movie_name(catalog, keys), HIT_ORDER)
+    texts = prune(labelled.select("commentary_id", *COMMENTARY_FIELDS), hits, "commentary_id")
+    return with_subject(catalog, hits).join(texts, "commentary_id").select(*HIT_COLUMNS, "position")
 
 
 def keyword_hits(catalog: Catalog, keyword: str) -> DataFrame:

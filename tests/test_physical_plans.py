@@ -7,7 +7,7 @@ import pytest
 
 from reelframe.catalog import utc_now
 from reelframe.functions.patterns import contains
-from reelframe.operators import saved_searches
+from reelframe.operators import saved_searches, search
 from reelframe.operators.changes import effects
 from reelframe.operators.decisions import decide
 from reelframe.queries import all_queries, browsing
@@ -83,3 +83,18 @@ def test_mixed_batch_shuffles_the_stored_texts_once(spark, awkward, catalog):
     inputs = re.findall(r"\) Exchange\nInput (.*)", plan)
     assert sum("commentary_text" in columns and "created_at" in columns for columns in inputs) == 1
     assert [keys.columns for keys in change.touched_keys] == [["commentary_id"]]
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_commentary_search_ranks_its_matches_without_their_texts(spark, catalog, plans_of):
+    search.search_commentaries(catalog, "a")
+    inputs = re.findall(r"\) Exchange\nInput (.*)", plans_of(spark.range(0)))
+    assert any("commentary_id" in columns for columns in inputs)
+    assert not any("commentary_text" in columns for columns in inputs)
+
+
+@pytest.mark.usefixtures("large_tables")
+def test_commentary_search_picks_the_texts_of_its_page_in_the_scan(spark, supplied, plans_of):
+    plans = plans_of(browsing.search_commentaries(spark, supplied.folder))
+    picked = r"BroadcastHashJoin\nLeft keys \[1\]: \[commentary_id.*\n.*\nJoin type: LeftSemi"
+    assert re.search(picked, plans)
