@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reelframe.llm.batches import as_struct, over_texts
 from reelframe.llm.columns import named, with_fields
 from reelframe.llm.linear import BAG_TYPE, Bags, extend_hash, fit_logistic, sigmoid
-from reelframe.llm.sampling import bounded_sample
+from reelframe.llm.sampling import bounded_sample, fit_on_executor
 from reelframe.llm.text_views import Characters
 
 UNDETERMINED = "und"
@@ -90,8 +90,7 @@ class LanguageModel:
         """From each bit's probability of being one: the nearest language, its score and its margin.
 
         The score is one minus the weighted loss. The margin is the lead over the runner-up as a
-        share of the distance between their codewords: 0 halfway between them, and 1 on the
-        winner's.
+        share of the distance between their codewords: 0 halfway between them, and 1 on the winner.
         """
         ones_cost, zeros_cost = self.reliability * ~self.code, self.reliability * self.code
         losses = ones @ ones_cost.T + (1 - ones) @ zeros_cost.T
@@ -103,6 +102,25 @@ class LanguageModel:
         return best, (1 - least[:, 0]).clip(0, 1).round(9), margin.clip(0, 1).round(9)
 
 
+def _fit_bits(table: pa.Table) -> LanguageModel:
+    """One classifier per bit, from each text's ``grams`` and its language as ``stratum``."""
+    if not len(table):
+        no_weights = np.zeros((1, 1 << HASH_BITS), np.float32)
+        return LanguageModel((UNDETERMINED,), codewords(1), np.ones((1, 1)), no_weights)
+
+    table = table.sort_by([("stratum", "ascending"), ("draw", "ascending")])
+    languages, truth, counts = np.unique(table["stratum"], return_inverse=True, return_counts=True)
+    bags = table["grams"].combine_chunks()
+    code = codewords(len(languages))
+    # A small language is heard more than its share, but a stray label cannot rival a real one.
+    weights = fit_logistic(bags, code[truth], counts[truth] ** -0.5, HASH_BITS)
+
+    right = np.zeros(code.shape)
+    np.add.at(right, truth, (Bags.from_arrow(bags).margins(weights) > 0) == code[truth])
+    accuracy = (right + 1) / (counts[:, None] + 2)
+    return LanguageModel(tuple(languages), code, accuracy / accuracy.sum(1, keepdims=True), weights)
+
+
 def train_language_model(
     labelled: DataFrame,
     text_col: str = "text",
@@ -128,22 +146,8 @@ def train_language_model(
         return character_grams(texts).to_arrow()
 
     grams = over_texts(F.col("example"), BAG_TYPE, lambda: featurize).alias("grams")
-    table = sample.select("stratum", "draw", grams).toArrow()
-    if not len(table):
-        no_weights = np.zeros((1, 1 << HASH_BITS), np.float32)
-        return LanguageModel((UNDETERMINED,), codewords(1), np.ones((1, 1)), no_weights)
-
-    table = table.sort_by([("stratum", "ascending"), ("draw", "ascending")])
-    languages, truth, counts = np.unique(table["stratum"], return_inverse=True, return_counts=True)
-    bags = table["grams"].combine_chunks()
-    code = codewords(len(languages))
-    # A small language is heard more than its share, but a stray label cannot rival a real one.
-    weights = fit_logistic(bags, code[truth], counts[truth] ** -0.5, HASH_BITS)
-
-    right = np.zeros(code.shape)
-    np.add.at(right, truth, (Bags.from_arrow(bags).margins(weights) > 0) == code[truth])
-    accuracy = (right + 1) / (counts[:, None] + 2)
-    return LanguageModel(tuple(languages), code, accuracy / accuracy.sum(1, keepdims=True), weights)
+    featurized = sample.select("stratum", "draw", grams)
+    return LanguageModel(**fit_on_executor(featurized, lambda table: vars(_fit_bits(table))))
 
 
 def identify_languages(

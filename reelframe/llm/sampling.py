@@ -1,8 +1,16 @@
-"""Bounded training samples that do not depend on partitioning."""
+"""Bounded training samples that do not depend on partitioning, and fitting models to them."""
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import TypeVar
+
+import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from reelframe.llm.batches import return_freed_memory
 from reelframe.llm.columns import uniform
 from reelframe.plans.joins import lookup
 from reelframe.plans.staging import stage
@@ -10,6 +18,8 @@ from reelframe.plans.staging import stage
 # The first, approximate cut keeps more rows than are wanted, so that the exact one is not short.
 _SLACK, _SPARE_ROWS = 1.25, 30
 
+Model = TypeVar("Model")
+
 
 def bounded_sample(examples: DataFrame, max_rows: int, size: Column, max_size: int) -> DataFrame:
     """Draw distinct values of ``example`` evenly from each non-null ``stratum``.
@@ -27,3 +37,23 @@ def bounded_sample(examples: DataFrame, max_rows: int, size: Column, max_size: i
     fits = (F.row_number().over(in_order) <= max_rows) & (spent < max_size)
     ranked = shortlist.dropDuplicates(["stratum", "draw"]).withColumn("fits", fits)
     return ranked.where("fits").select("stratum", "example", "draw")
+
+
+def fit_on_executor(sample: DataFrame, fit: Callable[[pa.Table], Model]) -> Model:
+    """Apply ``fit`` to a sample in one task, so that only the model leaves the executors.
+
+    The caller must bound ``sample``. Its rows come in any order, and there may be none. The model
+    must consist of built-in, numpy and Arrow values, since executors need not have this package.
+    """
+
+    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            packed = zstandard.compress(pickle.dumps(fit(pa.Table.from_batches(held))))
+            held.clear()
+            return_freed_memory()
+            yield pa.record_batch({"model": [packed]})
+
+    fitted = sample.repartition(1).mapInArrow(fit_all, "model binary").collect()
+    if not fitted:
+        return fit(to_arrow_schema(sample.schema).empty_table())
+    return pickle.loads(zstandard.decompress(fitted[0]["model"]))

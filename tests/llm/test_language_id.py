@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from reelframe.llm import queries
@@ -13,7 +14,7 @@ from reelframe.llm.language_id import (
     identify_languages,
     train_language_model,
 )
-from reelframe.llm.sampling import bounded_sample
+from reelframe.llm.sampling import bounded_sample, fit_on_executor
 from tests.llm.corpus import (
     ODD_ROWS,
     documents,
@@ -110,3 +111,12 @@ def test_a_sample_is_bounded_per_stratum_and_counts_copies_once(spark):
     assert Counter(row.stratum for row in set(sample)) == {"rare": 5, "common": 100}
     assert drawn(examples.repartition(7), 10_000) == sample
     assert Counter(row.stratum for row in drawn(examples, 40)) == {"rare": 5, "common": 10}
+
+
+def test_a_model_is_fitted_to_the_whole_sample_inside_a_task(spark):
+    def fit(table):
+        return sorted(table["id"].to_pylist()), TaskContext.get() is not None
+
+    sample = spark.range(25_000, numPartitions=5)
+    assert fit_on_executor(sample, fit) == (list(range(25_000)), True)
+    assert fit_on_executor(sample.where("id < 0"), fit)[0] == []
