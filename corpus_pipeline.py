@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.llm import bpe, language_id, mixing, personal_data, simhash
-from reelframe.llm.batches import return_freed_memory
 from reelframe.llm.columns import named
 from reelframe.llm.queries import BPE_FILE, default_rates, read_corpus
 from reelframe.llm.vocabularies import vocabulary_path
@@ -36,7 +35,6 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """
     _use_small_batches(spark)
     model = language_id.train_language_model(docs)
-    return_freed_memory()
     judged = language_id.identify_languages(_boxed(docs, "text"), model)
     kept = judged.where(~F.col("ambiguous") & F.col("row.text").rlike(r"\p{L}"))
     language = F.coalesce("row.lang", F.nullif("lang_pred", F.lit(language_id.UNDETERMINED)))
