@@ -25,6 +25,7 @@ from tokenizers import Tokenizer
 
 from reelframe.llm.batches import as_struct, in_chunks, over_texts, return_freed_memory
 from reelframe.llm.columns import named, spare_name, text_or_empty, with_fields
+from reelframe.llm.sampling import fit_on_executor
 from reelframe.plans.joins import lookup
 from reelframe.plans.staging import releasing_shuffles, scratch_scope, stage
 
@@ -39,8 +40,7 @@ _PACKED_BYTES_AT_ONCE = 1 << 19
 _SEPARATOR = b"\xff"
 
 # Every cut made here is one that the tokenizer makes too, in any version of Unicode. It cuts
-# further
-# inside a word by itself, so encoding word by word gives the ids of the whole text.
+# further inside a word by itself, so encoding word by word gives the ids of the whole text.
 _ENDINGS = ".,;:!?"
 _SPACE, _OTHER = r"\p{IsWhite_Space}", r"\P{IsWhite_Space}"
 _END = f"(?=[ {_ENDINGS}])"
@@ -123,7 +123,7 @@ def _common_words(docs: DataFrame, model: ByteLevelBpe, text_col: str, limit: in
     uses = sample.select(F.explode(_words(text_col)).alias("word"))
     table = word_table(uses.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD), model, 2)
     commonest = table.orderBy(F.desc("count"), "word").limit(limit)
-    return commonest.select("word", "ids").toArrow().combine_chunks()
+    return fit_on_executor(commonest.select("word", "ids"), lambda words: words.combine_chunks())
 
 
 def _offsets(lengths: pa.Array) -> np.ndarray:
