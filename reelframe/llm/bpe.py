@@ -130,6 +130,16 @@ def _offsets(lengths: pa.Array) -> np.ndarray:
     return np.cumulative_sum(lengths.fill_null(0).to_numpy(), dtype=np.int32, include_initial=True)
 
 
+def _codes(words: pa.Array, common: pa.ChunkedArray) -> np.ndarray:
+    """A hash join that builds on the chunk's distinct words, which are the smaller side."""
+    coded = words.dictionary_encode()
+    places = pc.index_in(common, coded.dictionary).fill_null(-1).to_numpy()
+    used = np.flatnonzero(places >= 0)
+    codes = np.zeros(len(coded.dictionary), "<u4")
+    codes[places[used]] = used + 1
+    return codes[coded.indices.to_numpy()]
+
+
 def _with_common(text_col: str, common: Broadcast, result_type: str, result: Callable) -> Column:
     """Per text, the ``result`` of joining its words to ``common``.
 
@@ -140,8 +150,7 @@ def _with_common(text_col: str, common: Broadcast, result_type: str, result: Cal
     def join(texts: pa.Array) -> pa.Array:
         split = pc.split_pattern(texts, _SEPARATOR)
         words = split.flatten().view(pa.string())
-        codes = pc.index_in(words, common.value["word"]).fill_null(-1).to_numpy() + 1
-        return result(words, codes.astype("<u4"), split.offsets.to_numpy())
+        return result(words, _codes(words, common.value["word"]), split.offsets.to_numpy())
 
     separator = F.lit(_SEPARATOR).cast("string")
     parted = F.call_function("array_join", _words(text_col), separator).cast("binary")
