@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelframe.llm.batches import as_lists, as_struct, over_texts
@@ -40,8 +40,9 @@ _CACHE_BYTES = 24 << 20
 class Tolerance:
     """How far a measure may lie from its group's median, on a side that is checked.
 
-    That is ``spreads`` times the interquartile range, but at least the side's share of the median
-    plus ``slack``, so that a group of near copies cannot narrow the band until ordinary texts fail.
+    That is ``spreads`` times the spread, but at least the side's share of the median plus
+    ``slack``, so that a group of near copies cannot narrow the band until ordinary texts fail. The
+    spread is twice the way from the median to the nearer quartile, since junk may hold the other.
     """
 
     below: float | None
@@ -181,7 +182,8 @@ def fit_bands(
 
     A group is a script, or a script and a language, with ``min_group_docs`` texts that pass the
     base rules. Quartiles come from a histogram of all those texts, in which exact copies count
-    once.
+    once. Plentiful junk drags the median towards itself, so they are taken a second time, from the
+    values inside the band that the first gave.
     """
     passing = measured.where(~F.col("base_failed")).select(
         F.array_compact(F.array(*_groups(lang_col))).alias("groups"), *tolerances
@@ -194,11 +196,9 @@ def fit_bands(
     )
     series = ["group", "measure", "vocabulary"]
     histogram = readings.groupBy(*series, F.round("value", 3).alias("value")).count()
-    quartiles = histogram.groupBy(*series).agg(
-        F.percentile("value", [0.25, 0.5, 0.75], F.col("count")).alias("q"),
-        F.sum("count").alias("docs"),
-    )
-    median, spread = F.col("q")[1], F.col("q")[2] - F.col("q")[0]
+    quartiles = F.percentile("value", [0.25, 0.5, 0.75], F.col("count"))
+    median = F.col("q")[1]
+    spread = 2 * F.least(median - F.col("q")[0], F.col("q")[2] - median)
 
     def reach(side: str) -> Column:
         by_measure = (
@@ -211,10 +211,13 @@ def fit_bands(
         )
         return F.coalesce(*by_measure, F.lit(np.inf))
 
-    low, high = (median - reach("below")).alias("low"), (median + reach("above")).alias("high")
-    band = F.struct("measure", "vocabulary", low, high)
-    large = quartiles.where(F.col("docs") >= min_group_docs)
-    return large.groupBy("group").agg(F.sort_array(F.collect_list(band)).alias("bands"))
+    low, high = median - reach("below"), median + reach("above")
+    band = F.struct("measure", "vocabulary", low.alias("low"), high.alias("high"))
+    whole = Window.partitionBy(*series)
+    rough = histogram.withColumns({"q": quartiles.over(whole), "docs": F.sum("count").over(whole)})
+    inside = rough.where((F.col("docs") >= min_group_docs) & F.col("value").between(low, high))
+    refitted = inside.groupBy(*series).agg(quartiles.alias("q"))
+    return refitted.groupBy("group").agg(F.sort_array(F.collect_list(band)).alias("bands"))
 
 
 def apply_bands(measured: DataFrame, bands: DataFrame, lang_col: str | None = "lang") -> DataFrame:

@@ -100,6 +100,29 @@ def test_each_script_is_held_to_its_own_band_despite_many_copies(spark, vocabula
     assert "chars_per_token" in found[101].reasons
 
 
+def test_junk_near_copies_in_a_third_of_the_rows_leave_the_bands_tight(
+    spark, supplied, vocabularies
+):
+    def rejected(texts):
+        judged = judge_quality(numbered(spark, texts), vocabularies)
+        return {row.doc_id for row in judged.collect() if row.reasons}
+
+    english = [doc["text"] for doc in stored(supplied) if doc["lang"] == "en"]
+    texts = [text for text in english if not plain_counts(text)[-1]]
+    # Made-up junk: symbols after every word, and three words changed in each copy.
+    chance, copies = random.Random(0), []
+    for seed in range(len(texts) // 2):
+        words = [word + "%&$*"[i % 4] * 3 for i, word in enumerate(prose(0).split())]
+        for word in prose(seed, 3).split():
+            words[chance.randrange(len(words))] = word
+        copies.append(" ".join(words))
+
+    alone, crowded = rejected(texts), rejected(texts + copies)
+    copy_ids = set(range(len(texts), len(texts) + len(copies)))
+    assert copy_ids <= crowded
+    assert len(alone ^ (crowded - copy_ids)) < 0.1 * len(alone)
+
+
 def test_odd_rows_and_empty_tables(spark, vocabularies):
     odd = [*ODD_ROWS, (8, "a\u00a0b\x1c\n\n \n \n#|\n#|\r\n#|")]
     rows = judge_quality(with_clashing_columns(documents(spark, odd)), vocabularies).collect()
