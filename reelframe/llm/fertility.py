@@ -54,7 +54,7 @@ class Tolerance:
 TOLERANCES = {
     "chars_per_token": Tolerance(below=0.15, above=0.4),
     "byte_fallback_share": Tolerance(below=None, above=0.5, slack=0.05),
-    "token_entropy": Tolerance(below=0.1, above=0.4, spreads=2.0),
+    "token_entropy": Tolerance(below=0.08, above=0.4, spreads=1.5),
 }
 
 _MEASURED = f"""struct<n_words: bigint, word_chars: bigint, n_symbols: bigint, n_dup_lines: bigint,

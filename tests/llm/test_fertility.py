@@ -10,9 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelframe.llm import queries
-from reelframe.llm.fertility import judge_quality, measure_texts
+from reelframe.llm.fertility import apply_bands, fit_bands, judge_quality, measure_texts
 from reelframe.llm.text_views import Words
 from reelframe.llm.vocabularies import Vocabulary, vocabulary_path
+from reelframe.sources.tables import small_table
 from tests.llm.corpus import (
     ODD_ROWS,
     documents,
@@ -56,7 +57,7 @@ def test_query_counts_exactly_and_rejects_junk_only(spark, supplied):
     labelled = [(label["quality"], found[label["doc_id"]]) for label in stored(supplied, "labels")]
     verdicts = Counter((quality, row.kept) for quality, row in labelled if not row.base_failed)
     assert verdicts[1, False] <= 0.01 * verdicts[1, True]
-    assert verdicts[0, False] >= 2 * verdicts[0, True]
+    assert verdicts[0, False] >= 8 * verdicts[0, True]
 
 
 @given(st.lists(st.text("ab \n", max_size=80), min_size=1, max_size=5), st.integers(1, 8))
@@ -123,6 +124,18 @@ def test_junk_near_copies_in_a_third_of_the_rows_leave_the_bands_tight(
     assert len(alone ^ (crowded - copy_ids)) < 0.1 * len(alone)
 
 
+def test_entropy_well_below_that_of_prose_is_out_of_band(spark):
+    entropies = [0.74, *(0.78 + i / 1000 for i in range(70))]
+    measured = small_table(
+        spark,
+        [("LATIN", "en", False, [2.2], [0.0], [entropy]) for entropy in entropies],
+        """script string, lang string, base_failed boolean, chars_per_token array<double>,
+        byte_fallback_share array<double>, token_entropy array<double>""",
+    )
+    rejected = apply_bands(measured, fit_bands(measured)).where("NOT kept").collect()
+    assert [(row.token_entropy, row.reasons) for row in rejected] == [([0.74], ["token_entropy"])]
+
+
 def test_odd_rows_and_empty_tables(spark, vocabularies):
     odd = [*ODD_ROWS, (8, "a\u00a0b\x1c\n\n \n \n#|\n#|\r\n#|")]
     rows = judge_quality(with_clashing_columns(documents(spark, odd)), vocabularies).collect()
