@@ -162,9 +162,19 @@ RECOGNIZERS = (
 )
 
 
-def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
-    width = F.lit(CONTEXT_CHARS)
-    context = F.concat_ws(" ", F.right(before, width), F.left(after, width))
+def _blocks(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0)
+
+
+def _between(blocks: Column, start: Column, end: Column) -> Column:
+    first, last = ((offset / _BLOCK_CHARS).cast("int") for offset in (start, end))
+    nearby = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+    return F.substr(nearby, start % _BLOCK_CHARS + 1, end - start)
+
+
+def _score(recognizer: Recognizer, blocks: Column, start: Column, end: Column) -> Column:
+    before = _between(blocks, F.greatest(start - CONTEXT_CHARS, F.lit(0)), start)
+    context = F.concat_ws(" ", before, _between(blocks, end, end + CONTEXT_CHARS))
 
     def mentions(words: str) -> Column:
         return context.rlike(rf"(?iU)\b(?:{words})\b").cast("int")
@@ -174,30 +184,40 @@ def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
     return F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0))
 
 
+def _unless_empty(items: Column, body: Callable[[Column], Column]) -> Column:
+    return let(items, lambda held: F.when(F.size(held) > 0, body(held)).otherwise(F.array()))
+
+
 def _confirmed_spans(text: Column, recognizer: Recognizer, rank: int) -> Column:
-    """The gaps between matches give both the offsets and the context, without a second search."""
+    """The gaps between matches give the offsets, by which the context is then cut from the text."""
 
     def locate(matches: Column, gaps: Column) -> Column:
-        def span(end: Column, i: Column) -> Column:
-            found = F.struct(
-                (end - F.length(matches[i])).alias("start"),
-                F.lit(rank).alias("rank"),
-                end.alias("end"),
-                F.lit(recognizer.kind).alias("kind"),
-                _score(recognizer, gaps[i], gaps[i + 1]).alias("score"),
-                F.lit(recognizer.certain).alias("certain"),
-            )
+        def place(end: Column, i: Column) -> Column:
+            found = F.struct((end - F.length(matches[i])).alias("start"), end.alias("end"))
             return F.when(recognizer.confirm(matches[i]), found)
 
         steps = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
-        return F.filter(F.transform(running(steps, operator.add), span), F.isnotnull)
+        return F.filter(F.transform(running(steps, operator.add), place), F.isnotnull)
+
+    def span(place: Column, blocks: Column) -> Column:
+        return F.struct(
+            place["start"].alias("start"),
+            F.lit(rank).alias("rank"),
+            place["end"].alias("end"),
+            F.lit(recognizer.kind).alias("kind"),
+            _score(recognizer, blocks, place["start"], place["end"]).alias("score"),
+            F.lit(recognizer.certain).alias("certain"),
+        )
 
-    return let(
+    confirmed = _unless_empty(
         F.regexp_extract_all(text, F.lit(recognizer.pattern), 0),
-        lambda matches: F.when(
-            F.size(matches) > 0,
-            let(F.split(text, recognizer.pattern), lambda gaps: locate(matches, gaps)),
-        ).otherwise(F.array()),
+        lambda matches: let(F.split(text, recognizer.pattern), lambda gaps: locate(matches, gaps)),
+    )
+    return _unless_empty(
+        confirmed,
+        lambda places: let(
+            _blocks(text), lambda blocks: F.transform(places, lambda place: span(place, blocks))
+        ),
     )
 
 
@@ -213,8 +233,8 @@ def spans_in(
     """An array of ``(kind, start, end, score)``, by start and then in the recognizers' order.
 
     Matches of one kind are leftmost and never overlap, and one that is not confirmed is not retried
-    in part. Context ends at the next match of the same pattern. A span whose kind is not certain
-    must reach ``min_score`` and must not lie inside an earlier span.
+    in part. Context is the ``CONTEXT_CHARS`` on each side, other matches included. A span whose
+    kind is not certain must reach ``min_score`` and must not lie inside an earlier span.
     """
     by_trigger = []
     for trigger, group in groupby(enumerate(recognizers), lambda ranked: ranked[1].trigger):
@@ -242,20 +262,15 @@ def masked(text: Column, spans: Column) -> Column:
     """The text with a tag such as ``[EMAIL]`` for each span; overlapping spans share one."""
 
     def rebuild(found: Column, covered: Column, blocks: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            first, last = ((offset / _BLOCK_CHARS).cast("int") for offset in (start, end))
-            nearby = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
-            return F.substr(nearby, start % _BLOCK_CHARS + 1, end - start)
-
         def piece(span: Column, i: Column) -> Column:
             tag = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
             opens = span["start"] >= covered[i]
-            return F.when(opens, F.concat(between(covered[i], span["start"]), tag))
+            return F.when(opens, F.concat(_between(blocks, covered[i], span["start"]), tag))
 
         rest = F.substr(text, F.element_at(covered, -1) + 1)
         return F.concat(F.array_join(F.transform(found, piece), ""), rest)
 
-    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0)
+    cut = _blocks(text)
     return let(
         spans,
         lambda found: F.when(F.size(found) == 0, text).otherwise(

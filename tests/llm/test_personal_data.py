@@ -101,6 +101,27 @@ def test_context_moves_the_score_but_never_drops_a_certain_kind(spark):
     assert scores == [[0.6], [0.9], [0.3], [0.6], [], [0.7]]
 
 
+def test_one_context_word_reaches_over_the_other_numbers_of_a_list(spark):
+    expected = {
+        "SSN 219-09-9999, 219-09-9998": "SSN [SSN], [SSN]",
+        "219-09-9999, 219-09-9998 (SSN)": "[SSN], [SSN] (SSN)",
+        "routing 123456789, 123456780": "routing 123456789, [ROUTING_NUMBER]",
+    }
+    assert masks_of(spark, *expected) == list(expected.values())
+
+
+def test_context_is_forty_characters_at_any_offset(spark):
+    unconfirmed = " 000-00-0000 "
+    expected = {
+        "😀" * offset + " " + unconfirmed.ljust(gap).join(ends): ["ssn"] * (gap == 37)
+        for offset in (0, *range(455, 515))
+        for gap in (37, 38)
+        for ends in (("SSN", "219-09-9999"), ("219-09-9999", "SSN"))
+    }
+    found = [[span.kind for span in spans] for spans in spans_of(spark, *expected)]
+    assert found == list(expected.values())
+
+
 def test_masking_covers_overlaps_and_numbers_that_run_together(spark):
     expected = {
         "😀 a@b.cc, 10.0.0.1.": "😀 [EMAIL], [IP].",
