@@ -1,10 +1,14 @@
-"""The published wording of short licences and of standard notices, by SPDX identifier.
+"""The published wording of licences and of standard notices, by SPDX identifier.
 
-Longer licences are read from files; see ``licences.read_licence_texts``.
+The long licences lie in ``long_licences``, one file each. Further ones can be read from a folder;
+see ``licences.read_licence_texts``.
 """
 
+from importlib.resources import files
 from itertools import product
 
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
@@ -127,6 +131,16 @@ def _names() -> dict[str, str]:
     return names
 
 
+def _long_licences() -> list[tuple[str, str]]:
+    """Each text in full, and without the optional advice on applying it that follows its terms."""
+    texts = []
+    for file in (files("reelframe.llm") / "long_licences").iterdir():
+        licence, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        texts += [(licence, form) for form in {text, terms + end, terms}]
+    return sorted(texts)
+
+
 def standard_texts() -> list[tuple[str, str]]:
     """Pairs of an identifier and a text that means it."""
     texts = [
@@ -144,4 +158,4 @@ def standard_texts() -> list[tuple[str, str]]:
         texts.append((licence, f"SPDX-License-Identifier: {licence}"))
         for statement, article in product(_STATEMENTS, ("", "the ")):
             texts.append((licence, f"{statement} {article}{name}."))
-    return texts
+    return texts + _long_licences()

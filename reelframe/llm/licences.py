@@ -66,7 +66,7 @@ def _digest(lines: Column) -> Column:
 
 
 def standard_licences(spark: SparkSession) -> DataFrame:
-    """``licence`` and ``text`` for common short licences, file headers and one-line notices."""
+    """``licence`` and ``text`` for common entire licences, file headers and one-line notices."""
     return small_table(spark, standard_texts(), "licence string, text string")
 
 

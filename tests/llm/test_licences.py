@@ -1,4 +1,7 @@
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from reelframe.llm import queries
 from reelframe.llm.licence_texts import standard_texts
@@ -14,6 +17,8 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
+
 NOTICES = {
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
     "All rights reserved.": "LicenseRef-All-Rights-Reserved",
@@ -50,6 +55,32 @@ def test_every_standard_text_is_told_from_the_others(spark):
     assert tuple(row.licence for row in scan(spark, texts)) == names
 
 
+def test_query_knows_entire_long_licences(spark, tmp_path):
+    files = {
+        "Apache-2.0": "Apache-2.0",
+        "CC0-1.0": "CC0-1.0",
+        "GPL-2": "GPL-2.0-only",
+        "GPL-3": "GPL-3.0-only",
+        "LGPL-2.1": "LGPL-2.1-only",
+        "LGPL-3": "LGPL-3.0-only",
+        "MPL-2.0": "MPL-2.0",
+    }
+    if not all((SYSTEM_LICENCES / name).exists() for name in files):
+        pytest.skip(f"needs the licence texts in {SYSTEM_LICENCES}")
+    expected = {(SYSTEM_LICENCES / name).read_text(): licence for name, licence in files.items()}
+    apache = next(iter(expected))
+    # The holder and the changed term are made up.
+    expected |= {
+        apache.replace("[yyyy] [name of copyright owner]", "2020 Ann Example"): "Apache-2.0",
+        apache.partition("APPENDIX")[0]: "Apache-2.0",
+        apache.partition("END OF TERMS")[0]: "Apache-2.0",
+        apache.replace("irrevocable", "revocable"): None,
+    }
+    numbered(spark, expected).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(queries.licence_scan(spark, str(tmp_path)).collect())
+    assert [row.licence for row in found] == list(expected.values())
+
+
 def test_immaterial_differences_keep_the_digest(spark):
     # The holders are made up.
     text = wording("BSD-3-Clause")
