@@ -8,10 +8,12 @@ force when the index is built, since it depends on how clustered the vectors are
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,12 +46,18 @@ _POSTINGS = "id bigint, vector array<double>, lists array<int>"
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``postings`` holds every vector with its ``lists``; ``sizes`` counts each in its first."""
+    """``postings`` holds every vector with its ``lists``; ``sizes`` counts each in its first.
+
+    Those vectors have one length. Each further length has its own index in ``others``, unless its
+    vectors are few enough to be compared directly. These lie in ``rare``, one list per length.
+    """
 
     postings: DataFrame
     graph: CentroidGraph
     sizes: np.ndarray
     ratio: float
+    others: tuple["VectorIndex", ...] = ()
+    rare: DataFrame | None = None
 
     @property
     def dimension(self) -> int:
@@ -77,6 +85,15 @@ def _with_lists(vectors: DataFrame, choose: Callable[[np.ndarray], list[np.ndarr
     return stage(vectors.withColumn("lists", F.arrow_udf(lists, "array<int>")("vector")))
 
 
+def _listed_by_length(vectors: DataFrame) -> DataFrame:
+    return stage(vectors.withColumn("lists", F.array(F.size("vector"))))
+
+
+def _by_length(rows: pa.Table | pa.RecordBatch) -> dict[int, pa.Table | pa.RecordBatch]:
+    lengths = pc.list_value_length(rows["vector"])
+    return {each: rows.filter(pc.equal(lengths, each)) for each in lengths.unique().to_pylist()}
+
+
 def _nearest(
     queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int, skip_own: bool
 ) -> pa.RecordBatch:
@@ -118,7 +135,11 @@ def exact_neighbours(vectors: DataFrame, queries: pa.Table, k: int, skip_own: bo
     """Brute force for a bounded table of queries, in one pass. Both have ``id`` and ``vector``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_nearest(queries, batch, k, skip_own) for batch in batches)
+        asked = _by_length(queries)
+        for batch in batches:
+            for length, rows in _by_length(batch).items():
+                if length in asked:
+                    yield _nearest(asked[length], rows, k, skip_own)
 
     return _top(vectors.select("id", "vector").mapInArrow(scan, _CANDIDATES), k)
 
@@ -153,18 +174,37 @@ def build_index(
 
     There are about as many lists as the square root of the rows. Their centroids are fitted on at
     most ``sample_rows`` distinct vectors with ``sample_values`` components in all, which also
-    bounds the graph that tasks receive. Distances exist only between vectors of one length, so the
-    commonest length is indexed, on a tie the shorter. Without usable rows the index is empty.
+    bounds the graph that tasks receive. Distances exist only between vectors of one length, so all
+    this holds for each length by itself. Without usable rows the index is empty.
     """
-    vectors = usable_vectors(rows, id_col, vector_col)
-    lengths = vectors.groupBy(F.size("vector").alias("dimension")).count()
-    commonest = lengths.orderBy(F.desc("count"), "dimension").first()
-    if commonest is None:
+    vectors, length = usable_vectors(rows, id_col, vector_col), F.size("vector")
+    counts = dict(vectors.groupBy(length).count().collect())
+    if not counts:
         graph = CentroidGraph.fit(np.zeros((1, 1)), 1)
         return VectorIndex(empty_table(rows.sparkSession, _POSTINGS), graph, np.zeros(1), 1.0)
-    vectors = vectors.where(F.size("vector") == commonest["dimension"])
 
-    wanted = _SAMPLED_PER_LIST * math.isqrt(commonest["count"]) + CALIBRATION_QUERIES
+    commonest, *further = sorted(counts, key=lambda each: (-counts[each], each))
+    indexed = [commonest, *(each for each in further if counts[each] > TILE_SIDE)]
+    settings = k, target_recall, sample_rows, sample_values, max_replicas
+    first, *others = (
+        _index_one_length(vectors.where(length == each), counts[each], *settings)
+        for each in indexed
+    )
+    has_rare = len(indexed) < len(counts)
+    rare = _listed_by_length(vectors.where(~length.isin(indexed))) if has_rare else None
+    return replace(first, others=tuple(others), rare=rare)
+
+
+def _index_one_length(
+    vectors: DataFrame,
+    count: int,
+    k: int,
+    target_recall: float,
+    sample_rows: int,
+    sample_values: int,
+    max_replicas: int,
+) -> VectorIndex:
+    wanted = _SAMPLED_PER_LIST * math.isqrt(count) + CALIBRATION_QUERIES
     examples = vectors.select(F.size("vector").alias("stratum"), F.col("vector").alias("example"))
     drawn = bounded_sample(examples, min(wanted, sample_rows), F.col("stratum"), sample_values)
     sample = drawn.toArrow().sort_by("draw")["example"]
@@ -201,6 +241,37 @@ def _tiled(rows: DataFrame, grids: DataFrame, own: str, other: str) -> DataFrame
     )
 
 
+def _routed(index: VectorIndex, asked: DataFrame, k: int) -> DataFrame:
+    """The queries as long as the index's centroids, with the ``lists`` that each must probe."""
+    graph, ratio, sizes = index.graph, index.ratio, index.sizes
+    return _with_lists(
+        asked.where(F.size("vector") == index.dimension),
+        lambda batch: [graph.route(query, ratio, sizes, k + 1) for query in batch],
+    )
+
+
+def _candidates(
+    routed: DataFrame, postings: DataFrame, k: int, skip_own: bool, tile_side: int
+) -> DataFrame:
+    """Each query's ``k`` nearest in every tile of its ``lists``."""
+
+    def bands(rows: DataFrame) -> dict[int, int]:
+        counts = rows.select(F.explode("lists").alias("list")).groupBy("list").count()
+        return {number: math.ceil(count / tile_side) for number, count in counts.collect()}
+
+    across, down = bands(routed), bands(postings)
+    used = [(number, across[number], down[number]) for number in across if number in down]
+    grids = small_table(routed.sparkSession, used, "list int, query_bands int, row_bands int")
+
+    def compare(probes: pa.Table, rows: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_nearest(probes, rows, k, skip_own)])
+
+    tile = ["list", "query_band", "row_band"]
+    probes = _tiled(routed, grids, "query_band", "row_band").groupBy(*tile)
+    posted = _tiled(postings, grids, "row_band", "query_band").groupBy(*tile)
+    return probes.cogroup(posted).applyInArrow(compare, _CANDIDATES)
+
+
 def search(
     index: VectorIndex,
     queries: DataFrame,
@@ -214,31 +285,16 @@ def search(
 
     ``score`` is the exact distance in double precision, and ties go to the smaller id. With fewer
     than ``k`` candidates, all are returned. ``skip_own`` leaves out the indexed row with the
-    query's id. A query that is not usable, or of another length than the index, has no rows.
+    query's id. A query meets the vectors of its own length, and has no rows if it is not usable.
     Repeated rows count once, and rows that share an id count as one with the least of their
     distances. Other columns are ignored, and an empty table or index gives no rows.
     """
-    graph, ratio, sizes = index.graph, index.ratio, index.sizes
-    asked = usable_vectors(queries, id_col, vector_col).where(F.size("vector") == index.dimension)
-    routed = _with_lists(
-        asked.distinct(), lambda batch: [graph.route(query, ratio, sizes, k + 1) for query in batch]
-    )
-
-    def bands(rows: DataFrame) -> list[int]:
-        counts = _list_counts(rows, F.explode("lists"), F.count("*"), len(graph.centres))
-        return np.ceil(counts / tile_side).astype(int).tolist()
-
-    grid = zip(range(len(graph.centres)), bands(routed), bands(index.postings))
-    used = [(number, across, down) for number, across, down in grid if across and down]
-    grids = small_table(queries.sparkSession, used, "list int, query_bands int, row_bands int")
-
-    def compare(probes: pa.Table, rows: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_nearest(probes, rows, k, skip_own)])
-
-    tile = ["list", "query_band", "row_band"]
-    probes = _tiled(routed, grids, "query_band", "row_band").groupBy(*tile)
-    posted = _tiled(index.postings, grids, "row_band", "query_band").groupBy(*tile)
-    return _top(probes.cogroup(posted).applyInArrow(compare, _CANDIDATES), k)
+    asked = usable_vectors(queries, id_col, vector_col).distinct()
+    sides = [(_routed(part, asked, k), part.postings) for part in (index, *index.others)]
+    if index.rare is not None:
+        sides.append((_listed_by_length(asked), index.rare))
+    found = (_candidates(routed, postings, k, skip_own, tile_side) for routed, postings in sides)
+    return _top(reduce(DataFrame.union, found), k)
 
 
 def measure_recall(
@@ -250,9 +306,11 @@ def measure_recall(
     max_queries: int = 1000,
 ) -> float:
     """The share of true neighbours that ``search`` finds, for up to ``max_queries`` queries."""
-    asked = usable_vectors(queries, id_col, vector_col).where(F.size("vector") == index.dimension)
+    asked = usable_vectors(queries, id_col, vector_col)
     audited = stage(asked.orderBy(F.xxhash64("id")).limit(max_queries))
-    truth = exact_neighbours(index.postings, audited.toArrow(), k, skip_own=True)
+    held = [index.postings, *(other.postings for other in index.others), index.rare]
+    vectors = reduce(DataFrame.union, (rows for rows in held if rows is not None))
+    truth = exact_neighbours(vectors, audited.toArrow(), k, skip_own=True)
     found = search(index, audited, k, "id", "vector").selectExpr("query_id", "vec_id", "1 AS hit")
     both = truth.join(found, ["query_id", "vec_id"], "left")
     return both.agg(F.expr("coalesce(avg(coalesce(hit, 0)), 1)")).first()[0]

@@ -95,6 +95,26 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     assert found[0] == [(0, 1, 1, math.sqrt(2)), (0, 2, 2, math.sqrt(2)), (0, 3, 3, 5.0)]
 
 
+def test_vectors_of_every_length_are_searched_among_their_own(spark):
+    counts = {8: 4300, 6: 4200, 5: 120, 3: 4}
+    points = [point for length, count in counts.items() for point in clustered(count, length)]
+    points = [point.astype(np.float32).tolist() for point in points]
+    rows = embeddings(spark, enumerate(points))
+    index, asked = build_index(rows), rows.where("vec_id % 20 = 0")
+    found = by_query(search(index, asked, tile_side=100))
+    assert set(found) == set(range(0, len(points), 20))
+    hits = defaultdict(list)
+    for query, neighbours in found.items():
+        own = points[query]
+        apart = {i: math.dist(own, p) for i, p in enumerate(points) if len(p) == len(own)}
+        ids = [row.vec_id for row in neighbours]
+        assert [row.score for row in neighbours] == pytest.approx(sorted(apart[i] for i in ids))
+        hits[len(own)] += [i in ids for i in sorted(apart, key=apart.get)[1:11]]
+    assert min(np.mean(hits[8]), np.mean(hits[6])) >= 0.95
+    assert all(hits[5] + hits[3])
+    assert measure_recall(index, asked) == pytest.approx(np.mean(sum(hits.values(), [])))
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_candidates_there_are_no_rows(spark, rows):
     table = embeddings(spark, rows)
