@@ -1,6 +1,7 @@
 """Bags of hashed features, and logistic models over them."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,10 +11,13 @@ from reelframe.llm.batches import as_struct, run_starts
 
 BAG_TYPE = "struct<features: array<int>, shares: array<float>>"
 
-TRAINING_STEPS = 400
+TRAINING_PASSES = 3
 _BATCH_ROWS = 32
 _LEARNING_RATE = 0.5
 
+# Passes over a small sample are too few steps for the weights to settle, so these come first.
+_WARM_UP_STEPS = 400
+
 # Keeps a feature that is seen only a few times from getting a large weight.
 _DAMPING = 1e-3
 
@@ -80,19 +84,28 @@ class Bags:
         return np.stack([self.row_sums(model[self.features] * values) for model in weights], axis=1)
 
 
+def _mini_batches(importance: np.ndarray) -> Iterator[np.ndarray]:
+    random = np.random.default_rng(0)
+    shares = importance / importance.sum()
+    yield from random.choice(len(shares), (_WARM_UP_STEPS, _BATCH_ROWS), p=shares)
+    visits = np.rint(importance / importance.min()).astype(int)
+    rows = np.repeat(np.arange(len(visits)), visits)
+    for _ in range(TRAINING_PASSES):
+        yield from np.array_split(random.permutation(rows), math.ceil(len(rows) / _BATCH_ROWS))
+
+
 def fit_logistic(
     bags: pa.StructArray, targets: np.ndarray, importance: np.ndarray, bits: int
 ) -> np.ndarray:
     """One row of weights per column of ``targets``, which are probabilities, by AdaGrad.
 
-    Mini-batches draw the rows in proportion to ``importance``, from a fixed seed.
+    A warm-up draws rows in proportion to ``importance``, which must be positive. Whole shuffled
+    passes follow, each visiting the least important rows once and the others proportionally more
+    often. The seed is fixed.
     """
     weights = np.zeros((targets.shape[1], 1 << bits), np.float32)
     squares = np.full_like(weights, _DAMPING)
-    draws = np.random.default_rng(0).choice(
-        len(bags), (TRAINING_STEPS, _BATCH_ROWS), p=importance / importance.sum()
-    )
-    for rows in draws:
+    for rows in _mini_batches(importance):
         batch = Bags.from_arrow(bags.take(rows))
         errors = sigmoid(batch.margins(weights)) - targets[rows]
         values = np.sqrt(batch.shares)
