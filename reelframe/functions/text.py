@@ -8,7 +8,8 @@ ELLIPSIS = "..."
 # A word: a run of letters, combining marks and digits, so vowel signs stay inside it.
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # The same, except that each Chinese character, written without spaces, stands alone.
-_TERM = r"\p{IsHan}|[\p{L}\p{M}\p{N}&&[^\p{IsHan}]]+"
+# None lies below U+2E80, and ruling those out first spares a slow lookup of their script.
+_TERM = r"[\p{L}\p{M}\p{N}&&[\x00-⹿\P{IsHan}]]+|[⺀-\x{10FFFF}&&\p{IsHan}]"
 
 
 def words(column: str) -> Column:

@@ -8,7 +8,7 @@ languages tie those distributions together.
 Power iteration finds the main directions in which movies differ. They give the starting point for
 expectation-maximization, which from a random start tends to merge some themes and split others.
 The model is a table with a vector for every term of every language, and each step of either method
-joins it to the terms' uses and aggregates. Only matrices of themes by themes are ever gathered.
+multiplies it by the blocks of the terms' uses. Only matrices of themes by themes are ever gathered.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,13 +17,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.catalog import Catalog
 from reelframe.functions.text import terms
-from reelframe.plans.joins import lookup
-from reelframe.plans.parallel import spread
+from reelframe.plans.joins import lacking_key, lookup
+from reelframe.plans.parallel import shard_count, spread
+from reelframe.plans.sparse import SparseMatrix, packed, reading_pieces
 from reelframe.plans.staging import stage, stage_measured
 from reelframe.sources.tables import empty_table
 
@@ -42,7 +44,12 @@ _RESOLUTION = 4096
 _CENTRING_STEPS = 5
 # The first guess is softened by this factor, so that refining can still overrule it.
 _FIRST_CONFIDENCE = 0.3
+# A movie with more bytes of text than this is counted by many tasks.
+_LARGE_MOVIE_BYTES = 1 << 20
 
+_USES = """weights binary, movie_id_places binary, term_id_places binary,
+    movie_id_keys array<bigint>, terms array<struct<language: string, term: string, total: bigint>>,
+    amounts array<struct<movie_id: bigint, language: string, amount: bigint>>"""
 _TAGS = "movie_id bigint, theme_id int, confidence double, languages array<string>"
 _KEYWORDS = "theme_id int, language string, keywords array<string>"
 
@@ -93,36 +100,106 @@ def _summed(
     return np.array([value for _, value in sorted(parts.groupBy("cell").sum("value").collect())])
 
 
-class _Corpus:
-    """Which movie uses which term how much. A model is ``vocabulary`` with a ``vector`` column."""
+def _pairs(
+    firsts: np.ndarray, seconds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair's place among the distinct pairs of two codes, and the two codes of those."""
+    base = int(seconds.max()) + 1
+    coded = pa.array(firsts.astype(np.int64) * base + seconds).dictionary_encode()
+    return coded.indices.to_numpy(), *np.divmod(coded.dictionary.to_numpy(), base)
+
+
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A shard's uses as one piece of the matrix, with its weights by term and by movie."""
+    batches = [batch for batch in batches if len(batch["terms"].flatten())]
+    if not batches:
+        return
+    texts = pa.concat_batches(batches)
+    owners = pc.list_parent_indices(texts["terms"]).to_numpy()
+    movies, languages, words = (
+        column.dictionary_encode(null_encoding="encode")
+        for column in (texts["movie_id"], texts["language"], texts["terms"].flatten())
+    )
+    term, language, word = _pairs(languages.indices.to_numpy()[owners], words.indices.to_numpy())
+    use, movie, term = _pairs(movies.indices.to_numpy()[owners], term)
+    # A use weighs as much as its number of texts has binary digits.
+    _, weights = np.frexp(np.bincount(use, texts["count"].to_numpy()[owners]))
+    amount, speaker, spoken = _pairs(movie, language[term])
+    totals = {
+        "language": languages.dictionary.take(language),
+        "term": words.dictionary.take(word),
+        "total": np.bincount(term, weights).astype(np.int64),
+    }
+    amounts = {
+        "movie_id": movies.dictionary.take(speaker),
+        "language": languages.dictionary.take(spoken),
+        "amount": np.bincount(amount, weights).astype(np.int64),
+    }
+    lists = {
+        "movie_id_keys": movies.dictionary,
+        "terms": pa.record_batch(totals).to_struct_array(),
+        "amounts": pa.record_batch(amounts).to_struct_array(),
+    }
+    numbers = {"weights": weights, "movie_id_places": movie, "term_id_places": term}
+    yield pa.record_batch(
+        {name: packed(each) for name, each in numbers.items()}
+        | {name: pa.ListArray.from_arrays([0, len(each)], each) for name, each in lists.items()}
+    )
 
-    def __init__(self, catalog: Catalog):
-        used = spread(catalog.commentaries, "commentary_id").select(
-            "movie_id",
-            F.expr("lower(trim(language)) AS language"),
-            F.explode(F.array_distinct(terms("commentary_text"))).alias("term"),
-        )
-        weights = used.groupBy(*used.columns).agg(F.expr("int(log2(count(*))) + 1 AS weight"))
-        weights = lookup(weights, catalog.movies.select("movie_id"), "movie_id", "semi")
-        self.uses, measured = stage_measured(
-            weights.withColumn("term_id", F.xxhash64("language", "term")), mass="sum(weight)"
-        )
+
+def _uses(catalog: Catalog) -> DataFrame:
+    """Which stored movie uses which term how much, in pieces of bounded size."""
+    texts = catalog.commentaries.where("movie_id IS NOT NULL")
+    size = F.expr("sum(octet_length(commentary_text)) AS bytes")
+    sizes = stage(texts.groupBy("movie_id").agg(size))
+    # Unlike all movies, these two kinds are usually few enough to spare the texts a shuffle.
+    unknown = stage(lacking_key(sizes.select("movie_id"), catalog.movies, "movie_id"))
+    large = stage(sizes.where(f"bytes > {_LARGE_MOVIE_BYTES}").select("movie_id"))
+    texts = lookup(spread(texts, "commentary_id"), unknown, "movie_id", "anti")
+    texts = texts.withColumn("language", F.expr("lower(trim(language))"))
+    used = F.array_distinct(terms("commentary_text"))
+    whole = lookup(texts, large, "movie_id", "anti").withColumn("terms", used)
+    whole = whole.selectExpr("movie_id", "language", "terms", "1L AS count", "0 AS slice")
+    sliced = (
+        lookup(texts, large, "movie_id", "semi")
+        .withColumn("term", F.explode(used))
+        .groupBy("movie_id", "language", "term")
+        .count()
+        .selectExpr("movie_id", "language", "array(term) AS terms", "count", "hash(term) AS slice")
+    )
+    shards = whole.union(sliced).repartition(shard_count(catalog.commentaries), "movie_id", "slice")
+    shards = shards.selectExpr("bigint(movie_id) AS movie_id", "language", "terms", "count")
+    return shards.mapInArrow(_count_uses, _USES).selectExpr(
+        "*",
+        "transform(terms, used -> xxhash64(used.language, used.term)) AS term_id_keys",
+        "spark_partition_id() AS piece",
+    )
+
+
+class _Corpus(SparseMatrix):
+    """The uses as a matrix of movies by terms. A model is ``vocabulary`` with a ``vector``."""
+
+    def __init__(self, uses: DataFrame):
+        amounts = uses.selectExpr("inline(amounts)").groupBy("movie_id", "language")
+        totals = uses.selectExpr("inline(terms)").groupBy("language", "term")
+        totals = totals.agg(F.expr("sum(total) AS total"))
+        with reading_pieces(uses.sparkSession):
+            self.amounts = stage(amounts.agg(F.expr("sum(amount) AS amount")))
+            self.vocabulary, measured = stage_measured(
+                totals.selectExpr("xxhash64(language, term) AS term_id", "*"), mass="sum(total)"
+            )
         self.mass = measured["mass"]
-        self.vocabulary = stage(
-            self.uses.groupBy("term_id", "language", "term").agg(F.expr("sum(weight) AS total"))
-        )
+        super().__init__(uses, ("movie_id", "term_id"))
 
     def movies(self, model: DataFrame, width: int, response: Callable) -> DataFrame:
         """Per movie, its ``response`` to the sum of its terms' vectors and to their number."""
-        sums = lookup(self.uses, model.select("term_id", "vector"), "term_id").groupBy("movie_id")
-        sums = sums.agg(_weighted_sum("weight", width).alias("sums"), F.expr("sum(weight) AS size"))
-        return sums.select("movie_id", _vectors(response, "sums", "size").alias("vector"))
+        sums = self.times(model, "term_id", width)
+        return sums.select("movie_id", _vectors(response, "vector", "size").alias("vector"))
 
     def step(self, model: DataFrame, width: int, response: Callable) -> DataFrame:
         """Per term, the summed responses of the movies that use it."""
-        answered = lookup(self.uses, self.movies(model, width, response), "movie_id")
-        pulled = answered.groupBy("term_id").agg(_weighted_sum("weight", width).alias("vector"))
-        return self.vocabulary.join(pulled, "term_id")
+        pulled = self.times(self.movies(model, width, response), "movie_id", width)
+        return self.vocabulary.join(pulled.drop("size"), "term_id")
 
 
 def _beside_language(model: DataFrame, weight: str, width: int) -> DataFrame:
@@ -222,8 +299,7 @@ def _keywords(model: DataFrame) -> DataFrame:
 
 
 def _tags(corpus: _Corpus, model: DataFrame, themes: int) -> DataFrame:
-    amounts = corpus.uses.groupBy("movie_id", "language").agg(F.expr("sum(weight) AS amount"))
-    languages = amounts.groupBy("movie_id").agg(
+    languages = corpus.amounts.groupBy("movie_id").agg(
         F.expr("sort_array(collect_list(struct(-amount, language))).language AS languages")
     )
     tags = corpus.movies(model, themes, _memberships).selectExpr(
@@ -234,14 +310,7 @@ def _tags(corpus: _Corpus, model: DataFrame, themes: int) -> DataFrame:
     return tags.join(languages, "movie_id")
 
 
-def discover_themes(catalog: Catalog, themes: int = THEMES) -> Themes:
-    """Fit ``themes`` themes to the commentaries of stored movies, and tag each movie with one."""
-    if themes < 2:
-        raise ValueError(f"there must be at least 2 themes, got {themes}")
-    corpus = _Corpus(catalog)
-    if not corpus.mass:
-        return Themes(empty_table(catalog.spark, _TAGS), empty_table(catalog.spark, _KEYWORDS))
-
+def _fit(corpus: _Corpus, themes: int) -> DataFrame:
     width = 2 * themes
     noise = f"transform(sequence(1, {width}), axis -> hash(term_id, axis) % 1024 / 1024)"
     directions = corpus.vocabulary.withColumn("vector", F.expr(noise))
@@ -253,4 +322,16 @@ def discover_themes(catalog: Catalog, themes: int = THEMES) -> Themes:
     model = _first_guess(stage(_axes(corpus, directions, width, themes - 1)), themes)
     for _ in range(REFINING_PASSES):
         model = _log_lift(corpus.step(model, themes, _memberships), themes)
-    return Themes(_tags(corpus, model, themes), _keywords(model))
+    return model
+
+
+def discover_themes(catalog: Catalog, themes: int = THEMES) -> Themes:
+    """Fit ``themes`` themes to the commentaries of stored movies, and tag each movie with one."""
+    if themes < 2:
+        raise ValueError(f"there must be at least 2 themes, got {themes}")
+    uses, measured = stage_measured(_uses(catalog))
+    if not measured["rows"]:
+        return Themes(empty_table(catalog.spark, _TAGS), empty_table(catalog.spark, _KEYWORDS))
+    with _Corpus(uses) as corpus:
+        model = _fit(corpus, themes)
+        return Themes(stage(_tags(corpus, model, themes)), _keywords(model))
