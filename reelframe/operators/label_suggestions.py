@@ -2,16 +2,21 @@
 
 The model is a table of counts, built by aggregates and applied by a join. It holds every label and
 every term of the training rows, and a label that is only a slip loses through its small prior.
+Texts are scored in shards, each of which is sent the votes of its own tokens once, so nothing is
+shuffled for every pair of a text and a label.
 """
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.functions.text import terms
 from reelframe.plans.joins import lookup
-from reelframe.plans.parallel import spread
+from reelframe.plans.parallel import shard_count, spread
 from reelframe.plans.staging import stage, stage_measured
 from reelframe.schemas import LABELS
 from reelframe.sources.tables import literal_path
@@ -25,17 +30,49 @@ _SMOOTHING = {"language": 0.1, "commentary_type": 3.0}
 # Every text has this token, so its count is the label's number of rows.
 _ANY_TEXT = "any text"
 
+# A text's tokens: its distinct terms, and its size on a logarithmic scale.
+_TOKENS = f"""array_union(terms, array('{_ANY_TEXT}',
+    'characters ' || int(3 * log2(length(commentary_text) + 1)),
+    'terms ' || int(3 * log2(size(terms) + 1))))"""
+
 # Log odds are whole multiples of one over this, so that sums are the same in any order.
 _RESOLUTION = 1 << 20
 
 
-def _tokens(commentaries: DataFrame) -> DataFrame:
-    """One row per text and ``token``: its distinct terms, and its size on a logarithmic scale."""
-    split = spread(commentaries, "commentary_id").withColumn("terms", terms("commentary_text"))
-    others = f"""array('{_ANY_TEXT}',
-                       'characters ' || int(3 * log2(length(commentary_text) + 1)),
-                       'terms ' || int(3 * log2(size(terms) + 1)))"""
-    return split.withColumn("token", F.expr(f"explode(array_union(terms, {others}))"))
+def _with_terms(commentaries: DataFrame) -> DataFrame:
+    return commentaries.withColumn("terms", terms("commentary_text"))
+
+
+def _best_labels(texts: pa.Table, ballots: pa.Table) -> pa.Table:
+    """Per commentary of a shard, each field's label with the highest odds; the last wins a tie."""
+    ids = pc.unique(texts["commentary_id"])
+    tokens = texts["tokens"].combine_chunks()
+    places = pc.index_in(tokens.flatten(), ballots["token"].combine_chunks())
+    owners = pc.index_in(texts["commentary_id"], ids).take(pc.list_parent_indices(tokens))
+    owners = owners.filter(places.is_valid()).to_numpy().astype(np.intp)
+    places = places.drop_null().to_numpy().astype(np.intp)
+    known = np.bincount(owners, minlength=len(ids))
+
+    listed = ballots["votes"].combine_chunks()
+    votes = pa.Table.from_struct_array(listed.flatten())
+    labels = (
+        votes.append_column("place", pc.list_parent_indices(listed))
+        .group_by(["field", "label", "cost"], use_threads=False)
+        .aggregate([("place", "list"), ("weight", "list")])
+        .sort_by("label")
+    )
+    suggested = {"commentary_id": ids}
+    for field, column in SUGGESTION_COLUMNS.items():
+        rivals = labels.filter(pc.equal(labels["field"], field))
+        highest, winners = np.full(len(ids), -np.inf), np.full(len(ids), -1)
+        for rival, cost in enumerate(rivals["cost"].to_pylist()):
+            weights = np.zeros(len(ballots))
+            weights[rivals["place_list"][rival].values] = rivals["weight_list"][rival].values
+            odds = np.bincount(owners, weights[places], len(ids)) - cost * known
+            winners[(odds >= highest) & (known > 0)] = rival
+            highest = np.maximum(highest, odds)
+        suggested[column] = rivals["label"].take(pa.array(winners, mask=winners < 0))
+    return pa.table(suggested)
 
 
 @dataclass(frozen=True)
@@ -51,7 +88,9 @@ class LabelModel:
 
     @classmethod
     def train(cls, commentaries: DataFrame) -> "LabelModel":
-        uses = _tokens(commentaries).unpivot("token", list(LABELS), "field", "label")
+        texts = _with_terms(spread(commentaries, "commentary_id"))
+        uses = texts.withColumn("token", F.expr(f"explode({_TOKENS})"))
+        uses = uses.unpivot("token", list(LABELS), "field", "label")
         counts = stage(uses.groupBy("token", "field", "label").count())
         overall = counts.where(f"field = '{LABELS[0]}'").groupBy("token")
         overall, corpus = stage_measured(
@@ -82,24 +121,20 @@ class LabelModel:
 
     def suggest(self, commentaries: DataFrame) -> DataFrame:
         """Add ``suggested_language`` and ``suggested_type``, from the text alone."""
-        known = lookup(
-            _tokens(commentaries).select("commentary_id", "token"), self.evidence, "token"
-        )
-        tallies = (
-            known.selectExpr("commentary_id", "posexplode(votes) AS (place, vote)")
-            .groupBy("commentary_id", "vote.field", "vote.label", "vote.cost")
-            .agg(F.expr("sum(vote.weight) AS weight"), F.expr("count_if(place = 0) AS tokens"))
-            .selectExpr(
-                "*", "weight - cost * sum(tokens) OVER (PARTITION BY commentary_id) AS odds"
-            )
-        )
-        best = (
-            F.expr(f"max(if(field = '{field}', struct(odds, label), NULL)).label AS {column}")
-            for field, column in SUGGESTION_COLUMNS.items()
-        )
-        labelled = commentaries.join(
-            tallies.groupBy("commentary_id").agg(*best), "commentary_id", "left"
+        shards = shard_count(commentaries)
+        texts = _with_terms(commentaries.repartition(shards, "commentary_id"))
+        shard = f"pmod(hash(commentary_id), {shards}) AS shard"
+        texts = stage(texts.selectExpr(shard, "commentary_id", f"{_TOKENS} AS tokens"))
+        wanted = texts.selectExpr("shard", "explode(tokens) AS token").distinct()
+        ballots = lookup(stage(wanted), self.evidence, "token")
+        texts, ballots = (
+            rows.repartitionById(shards, "shard").groupBy("shard") for rows in (texts, ballots)
         )
+        schema = commentaries.selectExpr(
+            "commentary_id", *(f"string(NULL) AS {name}" for name in SUGGESTION_COLUMNS.values())
+        ).schema
+        best = texts.cogroup(ballots).applyInArrow(_best_labels, schema.toNullable())
+        labelled = commentaries.join(best, "commentary_id", "left")
         return labelled.select(*commentaries.columns, *SUGGESTION_COLUMNS.values())
 
 
