@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.functions.text import words
-from reelframe.plans.parallel import spread
+from reelframe.plans.parallel import shard_count
 
 
 def postings(commentaries: DataFrame) -> DataFrame:
     """One row per language, word and commentary, with the word's ``occurrences`` in it.
 
-    Words are counted inside their commentary's row, so nothing is shuffled and a very common word
-    makes no shard larger. Each shard is sorted, so Parquet statistics let a search for one word
-    skip the rest of it.
+    The texts are dealt into shards of bounded size, and words are counted inside their commentary's
+    row, so neither a larger table nor a very common word makes a shard larger. Each shard is
+    sorted, so Parquet statistics let a search for one word skip the rest of it.
     """
     last_uses = "transform(words, (word, i) -> if(word <=> get(words, i + 1), -1, i))"
     runs = """transform(ends, (last, run) -> struct(
         words[last] AS word, bigint(last - coalesce(get(ends, run - 1), -1)) AS occurrences))"""
     return (
-        spread(commentaries, "commentary_id")
+        commentaries.repartition(shard_count(commentaries), "commentary_id")
         .withColumn("words", F.sort_array(words("commentary_text")))
         .withColumn("ends", F.expr(f"array_remove({last_uses}, -1)"))
         .selectExpr("*", f"inline({runs})")
@@ -28,10 +28,24 @@ def postings(commentaries: DataFrame) -> DataFrame:
 
 
 def word_statistics(index: DataFrame) -> DataFrame:
-    """How often each word of the index is used, and by how many commentaries and movies."""
-    return index.groupBy("language", "word").agg(
+    """How often each word of the index is used, and by how many commentaries and movies.
+
+    Postings are dealt into shards before they are counted. They compress so well that a task would
+    otherwise hold tens of millions of pairs of a word and a movie for one split of the index.
+    """
+    use = ["language", "word", "movie_id"]
+    by_movie = (
+        index.repartition(shard_count(index), *use)
+        .groupBy(*use)
+        .agg(
+            F.expr("sum(occurrences) AS occurrences"),
+            F.expr("count(*) AS commentary_count"),
+            F.expr("min(commentary_id) AS first_commentary_id"),
+        )
+    )
+    return by_movie.groupBy("language", "word").agg(
         F.expr("sum(occurrences) AS occurrences"),
-        F.expr("count(*) AS commentary_count"),
-        F.expr("count(DISTINCT movie_id) AS movie_count"),
-        F.expr("min(commentary_id) AS first_commentary_id"),
+        F.expr("sum(commentary_count) AS commentary_count"),
+        F.expr("count(movie_id) AS movie_count"),
+        F.expr("min(first_commentary_id) AS first_commentary_id"),
     )
