bpe_round_trip: return rare words to their texts in one narrow shuffle

Symptom: Encoding 0.51 GB of documents wrote and read 1,207 MB of shuffle, 2.37 times the input.
Evidence: The tokens of rare words were shuffled by document twice, to group them (264 MB) and to join them (196 MB), and every rare word carried a hash of its text.
Fix: Count the rows per id first. Unless an id is hot, one shuffle serves both the grouping and the join, and unique ids travel without the hash. Hot ids keep the join that Spark can split.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 804 -> 725 s, shuffle 1.33 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 2.70 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 126 -> 103 MB; at 6 GB of input CPU 4750 -> 4582 s, shuffle 12.12 -> 8.25 GB, spill 2.48 -> 0.00 GB, read 28.26 -> 26.78 GB, longest task 42 -> 30 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 0.6 GB of input CPU 498 -> 544 s, shuffle 0.46 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.81 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -28,6 +28,7 @@ from reelframe.llm.columns import named, spare_name, text_or_empty, with_fields
 from reelframe.llm.sampling import fit_on_executor
 from reelframe.plans.joins import lookup
 from reelframe.plans.staging import releasing_shuffles, scratch_scope, stage
+from reelframe.session import overriding
 
 BROADCAST_WORDS = 500_000
 SAMPLE_BYTES = 128 << 20
@@ -35,6 +36,10 @@ SAMPLE_BYTES = 128 << 20
 _LONGEST_BROADCAST_WORD = 40
 _JOINED_BYTES_AT_ONCE = 4 << 20
 _PACKED_BYTES_AT_ONCE = 1 << 19
+_COALESCE_SETTING = "spark.sql.adaptive.coalescePartitions.enabled"
+
+# An id with more rows than this may need several tasks to assemble them.
+_HOT_ID_ROWS = 1_000
 
 # Parts the words on their way to Arrow. UTF-8 never uses this byte.
 _SEPARATOR = b"\xff"
@@ -126,6 +131,22 @@ def _common_words(docs: DataFrame, model: ByteLevelBpe, text_col: str, limit: in
     return fit_on_executor(commonest.select("word", "ids"), lambda words: words.combine_chunks())
 
 
+def _identity(docs: DataFrame, id_col: str, text_col: str) -> tuple[Column, bool]:
+    """The narrowest key that leads a word back to its text, and whether that key may be hot.
+
+    The key travels with every rare word, so it holds a hash of the text only if ids are null or
+    shared.
+    """
+    sizes = docs.select(named(id_col).alias("id")).groupBy("id").count()
+    # Ids compress so well that a task sized by their bytes would count millions of them.
+    with overriding(docs.sparkSession, _COALESCE_SETTING, "false"):
+        most, any_null = sizes.selectExpr("coalesce(max(count), 0)", "any(id IS NULL)").first()
+    if most <= 1 and not any_null:
+        return named(id_col), False
+    content = F.xxhash64(named(text_col)).alias("content")
+    return F.struct(named(id_col).alias("id"), content), most > _HOT_ID_ROWS
+
+
 def _offsets(lengths: pa.Array) -> np.ndarray:
     return np.cumulative_sum(lengths.fill_null(0).to_numpy(), dtype=np.int32, include_initial=True)
 
@@ -212,20 +233,27 @@ def encode(
     """
     spark = docs.sparkSession
     key, codes, fills = (spare_name(docs, stem) for stem in ("key", "codes", "fills"))
-    identity = F.struct(named(id_col).alias("id"), F.xxhash64(named(text_col)).alias("content"))
     with releasing_shuffles(spark), scratch_scope() as outliving:
+        identity, may_be_hot = _identity(docs, id_col, text_col)
         common = spark.sparkContext.broadcast(_common_words(docs, model, text_col, broadcast_words))
         left_open = _with_common(
             text_col, common, "array<struct<pos:int,word:string>>", _rare_words
         )
         uses = docs.select(identity.alias(key), left_open.alias("rare"))
         uses = stage(uses.select(key, F.inline("rare")))
-        answered = stage(
-            uses.join(stage(word_table(uses, model)), "word").select(key, "pos", "ids")
-        )
-        rare = outliving(
-            answered.groupBy(key).agg(F.collect_set(F.struct("pos", "ids")).alias(fills))
-        )
+        answered = lookup(uses, stage(word_table(uses, model)), "word").select(key, "pos", "ids")
+
+        packed = _with_common(text_col, common, "binary", _packed_codes)
+        coded = docs.withColumns({key: identity, codes: packed}).drop(text_col)
+        gathered = F.collect_set(F.struct("pos", "ids")).alias(fills)
+        if may_be_hot:
+            rare = outliving(stage(answered).groupBy(key).agg(gathered))
+            filled = lookup(coded, rare, key, "left")
+        else:
+            # With no key to split, one shuffle serves both the grouping and the join. It comes
+            # first, since rows that lie in the order of their words hardly combine by text.
+            rare = outliving(answered).repartition(key).groupBy(key).agg(gathered)
+            filled = coded.join(rare, key, "left")
 
     pieces = model.pieces() if round_trip else None
     return_freed_memory()
@@ -238,9 +266,7 @@ def encode(
     result = in_chunks(
         [F.col(codes), F.col(fills)], result_type, lambda: finish, _PACKED_BYTES_AT_ONCE
     )
-    packed = _with_common(text_col, common, "binary", _packed_codes)
-    coded = docs.withColumns({key: identity, codes: packed}).drop(text_col)
-    return with_fields(lookup(coded, rare, key, "left"), result).drop(key, codes, fills)
+    return with_fields(filled, result).drop(key, codes, fills)
 
 
 def decode(
