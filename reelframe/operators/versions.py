@@ -25,29 +25,38 @@ _LABELS = {
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+def _differing(both: DataFrame, key: list[str], value: str) -> DataFrame:
+    """Per key that one version lacks or whose SQL ``value`` varies: its ``old`` and ``new`` one."""
+    # The versions come from separate scans, so grouping before the shuffle would combine nothing.
+    by_key = both.dropna(subset=key).repartition(*key).groupBy(*key)
+    pairs = by_key.agg(
+        F.expr(f"first({value}) FILTER (WHERE is_old) AS old"),
+        F.expr(f"first({value}) FILTER (WHERE NOT is_old) AS new"),
+        F.expr(f"min({value}) <> max({value}) AS varies"),
+    )
+    return pairs.where("old IS NULL OR new IS NULL OR varies").drop("varies")
+
+
 def table_differences(before: Catalog, after: Catalog, table: str) -> DataFrame:
     """Per row that differs: its key, ``change_type``, ``changed_columns``, ``old`` and ``new``.
 
-    Rows match by primary key, a repeated link counts once, and null equals null. The versions are
-    compared by digest, so only the rows that differ are joined whole.
+    Rows match by primary key, a repeated link counts once, and null equals null. Short rows are
+    compared whole, in one read of each version. Commentaries are first compared by digest, so that
+    a few changes do not shuffle all the texts.
     """
-    key = list(PRIMARY_KEYS[table])
-    sides = {"old": before.table(table), "new": after.table(table)}
-    digest = F.unhex(F.sha2(F.to_json(F.struct("*"), _EXACT_JSON), 256))
-    old, new = (rows.select(*key, digest.alias(side)) for side, rows in sides.items())
-    differing = stage(old.join(new, key, "full").where("NOT old <=> new").select(*key).distinct())
-
-    old, new = (
-        rows.selectExpr(*key, f"struct(*) AS {side}")
-        .join(differing, key, "semi")
-        .dropDuplicates(key)
-        for side, rows in sides.items()
-    )
+    key, columns = list(PRIMARY_KEYS[table]), before.table(table).columns
+    old = before.table(table).withColumn("is_old", F.lit(True))
+    both = old.unionByName(after.table(table).withColumn("is_old", F.lit(False)))
+    if table == "commentaries":
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*columns), _EXACT_JSON), 256))
+        digests = both.select(*key, "is_old", digest.alias("digest"))
+        both = both.join(stage(_differing(digests, key, "digest").select(*key)), key)
+
     changed = ", ".join(
         f"if(old IS NULL OR new IS NULL OR old.{column} <=> new.{column}, NULL, '{column}')"
-        for column in sorted(sides["old"].columns)
+        for column in sorted(columns)
     )
-    return old.join(new, key, "full").selectExpr(
+    return _differing(both, key, f"struct({', '.join(columns)})").selectExpr(
         *key,
         "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"
         " AS change_type",

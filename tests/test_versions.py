@@ -2,19 +2,21 @@
 
 from functools import partial
 
+import pytest
+
 from reelframe import Catalog
 from reelframe.catalog import adopt_catalog
 from reelframe.jobs import curation
 from reelframe.operators.audits import audit_catalog
 from reelframe.operators.decisions import decide
 from reelframe.operators.replay import settle_in_order
-from reelframe.operators.versions import movie_versions
+from reelframe.operators.versions import movie_versions, table_differences
 from reelframe.queries import changes
 from reelframe.schemas import CATALOG_TABLES, MOVIE_FIELDS, PRIMARY_KEYS
 from reelframe.sources.tables import read_table
 from tests.support.change_model import replay, run_as_batch
 from tests.support.loader_model import CatalogModel
-from tests.support.tables import SCHEMAS, assert_same_rows, write_tables
+from tests.support.tables import SCHEMAS, assert_same_rows, final_plan, frame, write_tables
 
 
 def watched_versions(data) -> list[list]:
@@ -77,6 +79,47 @@ def test_differences_are_the_net_effect_of_a_batch(spark, data):
     assert_same_rows(changes.diff_catalog_versions(spark, data.folder), expected)
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("table", ["movies", "cast_members", "movie_cast", "songs"])
+def test_short_rows_are_compared_in_one_read_and_one_shuffle(spark, catalog, supplied, table):
+    later = Catalog.from_folder(spark, supplied.folder)
+    plan = final_plan(table_differences(catalog, later, table))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 1)
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize(("table", "field"), [("songs", "song_name"), ("commentaries", "language")])
+def test_differences_of_rows_with_nulls_and_repeated_ids(spark, table, field):
+    (key,) = PRIMARY_KEYS[table]
+    # Per id, its values in the earlier and in the later version.
+    values = {
+        None: (["a"], ["b"]),
+        1: ([None], [None]),
+        2: ([None], [""]),
+        3: (["a", "a"], ["a"]),
+        4: (["a", "a"], ["b", "b"]),
+        5: (["a", "a"], []),
+        6: ([], [None, None]),
+        7: (["a", "b"], ["a", "b"]),
+    }
+
+    def version(side: int) -> Catalog:
+        rows = [{key: id_, field: value} for id_, own in values.items() for value in own[side]]
+        return Catalog.of(spark, **{table: frame(spark, table, rows)})
+
+    found = table_differences(version(0), version(1), table)
+    assert_same_rows(
+        found.select(key, "change_type"),
+        [(2, "update"), (4, "update"), (5, "delete"), (6, "insert"), (7, "update")],
+    )
+    unambiguous = found.where(f"{key} <> 7")
+    assert_same_rows(
+        unambiguous.selectExpr(key, "changed_columns", f"old.{field} AS was", f"new.{field}"),
+        [(2, [field], None, ""), (4, [field], "a", "b"), (5, [], "a", None), (6, [], None, None)],
+    )
+    assert table_differences(Catalog.of(spark), Catalog.of(spark), table).isEmpty()
+
+
 def test_repair_loses_no_row_and_leaves_nothing_to_repair(spark, awkward, tmp_path, location):
     tables = {table: awkward.rows(table) for table in SCHEMAS}
     doubled = write_tables(tmp_path / "in", tables | {"movie_cast": 2 * tables["movie_cast"]})
