@@ -158,7 +158,8 @@ def effects(catalog: Catalog, decisions: Decisions, batch_time: datetime) -> Eff
 
 def _with_final_cast(catalog: Catalog, decisions: Decisions, movies: DataFrame) -> DataFrame:
     """Add ``cast_names``: the movie's last accepted list, or else its stored cast."""
-    reached = decisions.requests.where("table_name = 'movies'").selectExpr("row_id AS movie_id")
+    requests = decisions.accepted("create_movie", "patch_movie", "delete_movie")
+    reached = requests.selectExpr("row_id AS movie_id")
     listed = last_per_key(_cast_lists(decisions), "movie_id", "seq")
     return (
         movies.join(cast_names(catalog, reached.distinct()), "movie_id", "left")

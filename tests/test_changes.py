@@ -178,6 +178,20 @@ def test_new_ids_take_the_first_gap_between_requested_ids(spark):
     assert decisions.id_marks["movies"] == 6
 
 
+def test_requests_of_odd_types_keep_them_and_count_once(spark):
+    kinds = ["create_movie", "", "a/b=c", None]
+    batch = requests(spark, *((kind, {"movie_name": "A"}) for kind in kinds))
+    decisions = decide(Catalog.of(spark), batch.union(batch))
+    decided = rows_of(decisions.requests.orderBy("seq"))
+    assert [row["request_type"] for row in decided] == kinds
+    assert decisions.requests.columns[-3:] == ["outcome", "table_name", "row_id"]
+    assert decisions.accepted_types == {"create_movie"}
+    assert_same_rows(decisions.accepted("create_movie"), decided[:1])
+    assert_same_rows(decisions.rejected().drop("seq"), [("", "invalid"), ("a/b=c", "invalid")])
+    assert decisions.accepted().isEmpty()
+    assert decide(Catalog.of(spark), batch.limit(0)).rejected().isEmpty()
+
+
 def test_result_of_a_movie_write_holds_its_cast(spark, location):
     for batch in (
         [("create_movie", {"movie_name": title, "cast_names": ["Z", "Y", "Z"]}) for title in "AB"],

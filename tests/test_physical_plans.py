@@ -85,6 +85,14 @@ def test_mixed_batch_shuffles_the_stored_texts_once(spark, awkward, catalog):
     assert [keys.columns for keys in change.touched_keys] == [["commentary_id"]]
 
 
+def test_requests_of_one_type_are_read_without_the_others(spark, awkward, catalog):
+    decisions = decide(catalog, read_table(spark, awkward.folder, "change_requests"))
+    for wanted in (decisions.accepted("create_movie", "patch_song"), decisions.rejected()):
+        found = len(wanted.collect())
+        scan = wanted._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert 0 < found == scan.metrics().apply("numOutputRows").value()
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_commentary_search_ranks_its_matches_without_their_texts(spark, catalog, plans_of):
     search.search_commentaries(catalog, "a")
