@@ -13,6 +13,7 @@ from reelframe.plans.joins import having_key, lacking_key, prune
 from reelframe.plans.numbering import number_within
 from reelframe.plans.paging import page_number
 from reelframe.plans.parallel import task_count
+from reelframe.plans.staging import stage_measured
 from reelframe.schemas import COMMENTARY_FIELDS
 from reelframe.sources.tables import small_table
 
@@ -81,9 +82,14 @@ def movie_detail(catalog: Catalog, movie_ids: MovieIds = None, strict: bool = Fa
     tasks = task_count(commentaries)
     shares = _SHARES_PER_TASK * tasks
     entry = f"struct(commentary_id, song_id, {', '.join(COMMENTARY_FIELDS)})"
+    sizes, measured = stage_measured(
+        commentaries.groupBy("movie_id").count(), total="coalesce(sum(count), 0)"
+    )
+    numbered = number_within(
+        commentaries, "movie_id", ["commentary_id"], row_count=measured["total"], sizes=sizes
+    )
     pages = (
-        number_within(commentaries, "movie_id", ["commentary_id"])
-        .selectExpr("*", page_number(COMMENTARIES_PER_PAGE))
+        numbered.selectExpr("*", page_number(COMMENTARIES_PER_PAGE))
         .withColumn("share", F.expr(f"(page - 1) % {shares}"))
         .repartition(tasks, "movie_id", "share")
         .groupBy("movie_id", "share", "page")
@@ -92,7 +98,7 @@ def movie_detail(catalog: Catalog, movie_ids: MovieIds = None, strict: bool = Fa
     last_share = f"least(coalesce(count - 1, 0) DIV {COMMENTARIES_PER_PAGE}, {shares - 1})"
     headers = (
         _headers(catalog, movie_ids)
-        .join(commentaries.groupBy("movie_id").count(), "movie_id", "left")
+        .join(sizes.where(f"count > {COMMENTARIES_PER_PAGE}"), "movie_id", "left")
         .selectExpr("*", f"explode(sequence(0, {last_share})) AS share")
     )
     return headers.join(pages.hint("merge"), ["movie_id", "share"], "left").selectExpr(

@@ -19,6 +19,9 @@ Order = Sequence[str | Column]
 # A group with more rows than this is numbered across tasks instead of in one window.
 HOT_GROUP_ROWS = 50_000
 
+# Beyond this share of the rows, copying those of the hot groups costs more than a second scan.
+_MAX_STAGED_SHARE = 1 / 3
+
 # monotonically_increasing_id() holds the partition number above a row counter of this many bits.
 _COUNTER_BITS = 33
 _RANGE = f"int(shiftright(_slot, {_COUNTER_BITS}))"
@@ -82,6 +85,7 @@ def number_within(
     name: str = "position",
     *,
     row_count: int | None = None,
+    sizes: DataFrame | None = None,
     hot_group_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Add a bigint column that counts the rows of each group from 1. Keys must not be null.
@@ -89,17 +93,25 @@ def number_within(
     Ordinary groups use a window; hot groups are found by a pre-aggregated count and split into
     ranges. ``rows`` is read more than once, so freeze it first if it is costly. Passing its
     ``row_count`` skips the count when no group can be hot.
+
+    For a table too large to freeze, also pass ``sizes``, the staged ``count`` of each group. It is
+    then not counted again, and hot groups that are a small part of it are fetched only once.
     """
     keys = key_list(keys)
     in_window = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
     if row_count is not None and row_count <= hot_group_rows:
         return rows.withColumn(name, in_window)
-    hot, found = freeze_measured(rows.groupBy(*keys).count().where(f"count > {hot_group_rows}"))
+    counts = rows.groupBy(*keys).count() if sizes is None else sizes
+    hot, found = freeze_measured(counts.where(f"count > {hot_group_rows}"))
     if not found["rows"]:
         return rows.withColumn(name, in_window)
 
-    starts, _ = running_totals(hot, keys, {"_start": "count"})
+    starts, totals = running_totals(hot, keys, {"_start": "count"})
     starts = stage(starts.drop("count"))
     ordinary = lookup(rows, starts, keys, "anti").withColumn(name, in_window)
-    split = number_rows(lookup(rows, starts, keys), [*keys, *order], name)
+    hot_rows = lookup(rows, starts, keys)
+    if sizes is not None and row_count and totals["_start"] <= _MAX_STAGED_SHARE * row_count:
+        # Sorting into ranges reads its input twice, first to pick their bounds.
+        hot_rows = stage(hot_rows)
+    split = number_rows(hot_rows, [*keys, *order], name)
     return ordinary.unionByName(split.withColumn(name, F.expr(f"{name} - _start")).drop("_start"))
