@@ -16,7 +16,7 @@ from reelframe.operators.changes import affected_rows, effects
 from reelframe.operators.decisions import Decisions, assign_ids, decide
 from reelframe.operators.replay import settle_in_order
 from reelframe.plans.merging import TableChange
-from reelframe.plans.staging import scratch_scope
+from reelframe.plans.staging import releasing_shuffles, scratch_scope
 from reelframe.sources.snapshots import Snapshot
 
 REJECTED_REQUESTS = "rejected_requests"
@@ -43,7 +43,7 @@ def _commit(
 ) -> ChangeResult:
     if decisions.last_seq is None:
         return ChangeResult(catalog, catalog, snapshot, decisions)
-    with scratch_scope():
+    with releasing_shuffles(catalog.spark), scratch_scope():
         changes, marks = effects(catalog, decisions, batch_time or utc_now())
         logs = {
             REJECTED_REQUESTS: TableChange(inserts=decisions.rejected()),

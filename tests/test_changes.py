@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 
 from reelframe import Catalog
-from reelframe.catalog import adopt_catalog
+from reelframe.catalog import adopt_catalog, commit_catalog
 from reelframe.jobs.changes import AFFECTED_ROWS, REJECTED_REQUESTS, apply_changes, replay_changes
 from reelframe.operators.changes import effects
 from reelframe.operators.decisions import decide
@@ -192,6 +192,18 @@ def test_requests_of_odd_types_keep_them_and_count_once(spark):
     assert decide(Catalog.of(spark), batch.limit(0)).rejected().isEmpty()
 
 
+def test_a_commit_frees_its_shuffle_files_and_restores_the_session(spark, location, monkeypatch):
+    setting, during = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", []
+
+    def recording(*args, **properties):
+        during.append(spark.conf.get(setting))
+        return commit_catalog(*args, **properties)
+
+    monkeypatch.setattr("reelframe.jobs.changes.commit_catalog", recording)
+    apply_changes(spark, requests(spark, ("create_movie", {"movie_name": "A"})), location)
+    assert (during, spark.conf.get(setting)) == (["true"], "false")
+
+
 def test_result_of_a_movie_write_holds_its_cast(spark, location):
     for batch in (
         [("create_movie", {"movie_name": title, "cast_names": ["Z", "Y", "Z"]}) for title in "AB"],
